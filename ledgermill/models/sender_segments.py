@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
@@ -44,19 +44,18 @@ def segment_senders(txs: DataFrame, segments: int = 6, starts: int = 2) -> DataF
         **{f"mean_{at}": F.avg(feature) for at, feature in enumerate(features)},
         **{f"spread_{at}": F.stddev_pop(feature) for at, feature in enumerate(features)},
     )
-    if not senders.rows:
+    coordinates = [
+        (feature - senders.measures[f"mean_{at}"]) / spread
+        for at, feature in enumerate(features)
+        if (spread := senders.measures[f"spread_{at}"] or 0) > _MIN_SPREAD
+    ]
+    if not coordinates:
         return senders.frame.withColumn("segment", F.lit(0))
 
-    def standardised(at: int, feature: Column) -> Column:
-        mean, spread = senders.measures[f"mean_{at}"], senders.measures[f"spread_{at}"]
-        return (feature - mean) / spread if spread > _MIN_SPREAD else F.lit(0.0)
-
-    point = F.array(*(standardised(at, feature) for at, feature in enumerate(features)))
-    points = senders.frame.withColumn("features", array_to_vector(point))
-    fits = (
-        KMeans(k=segments, seed=seed, tol=0.02, maxIter=50, predictionCol="segment").fit(points)
-        for seed in range(starts)
-    )
+    points = senders.frame.withColumn("features", array_to_vector(F.array(*coordinates)))
+    # The block solver fails when there are fewer different points than segments.
+    kmeans = KMeans(k=segments, solver="row", tol=0.02, maxIter=50, predictionCol="segment")
+    fits = (kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
