@@ -32,7 +32,7 @@ from ledgermill.reports import (
     uploads,
 )
 from ledgermill.sources import object_store
-from ledgermill.streaming import events, sessions, totals
+from ledgermill.streaming import block_match, events, sessions, totals
 
 _JOBS = (
     object_store.list_export_files,
@@ -118,9 +118,9 @@ _JOBS = (
     scam_addresses.scam_address_classifier,
     scam_categories.scam_category_classifier,
     sender_segments.sender_segments,
+    block_match.stream_tx_block_match,
     events.stream_tx_ingest,
     events.stream_scam_alerts,
-    events.stream_tx_block_match,
     sessions.stream_sender_sessions,
     totals.stream_monthly_activity,
     totals.stream_contract_totals,

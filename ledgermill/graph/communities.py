@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgermill.graph.edges import both_directions, compose, relabel
 from ledgermill.operators.frames import union_all
 from ledgermill.operators.joins import SkewedSide
-from ledgermill.storage.scratch import Saved, Steps
+from ledgermill.storage.scratch import Saved, save
 
 _SWEEPS_PER_LEVEL = 3
 _FINAL_SWEEPS = 2
@@ -27,13 +27,13 @@ def find_communities(edges: Saved) -> DataFrame:
     community becomes one vertex of the next, smaller level. At the end the original vertices get
     another chance to move, which corrects early mistakes. Direction plays no role.
     """
-    steps, mappings = Steps(), []
-    level = original = _Level(both_directions(edges.frame), steps)
+    mappings = []
+    level = original = _Level(both_directions(edges.frame))
     if not edges.rows:
         return original.alone().select("id", "label")
     while True:
         mappings.append(level.improve(level.alone(), _SWEEPS_PER_LEVEL))
-        finer, level = level, _Level(relabel(level.arcs, mappings[-1]), steps)
+        finer, level = level, _Level(relabel(level.arcs, mappings[-1]))
         if level.modularity - finer.modularity < _MIN_GAIN:
             break
     merged = original.vertices.frame.join(compose(mappings), "id")
@@ -43,12 +43,11 @@ def find_communities(edges: Saved) -> DataFrame:
 class _Level:
     """An undirected graph, stored as arcs in both directions."""
 
-    def __init__(self, arcs: DataFrame, steps: Steps) -> None:
-        self._steps = steps
-        self.arcs = steps.save(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))).frame
+    def __init__(self, arcs: DataFrame) -> None:
+        self.arcs = save(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))).frame
         is_loop = F.col("src") == F.col("dst")
         self._by_neighbour = SkewedSide(self.arcs.where(~is_loop), "dst")
-        self.vertices = steps.save(
+        self.vertices = save(
             self.arcs.groupBy(F.col("src").alias("id")).agg(
                 F.sum("weight").cast("double").alias("strength"),
                 F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("inside"),
@@ -70,7 +69,7 @@ class _Level:
     def improve(self, members: DataFrame, sweeps: int) -> Saved:
         """Move the vertices (``id``, ``strength``, ``label``) between communities."""
         for sweep in range(sweeps):
-            saved = self._steps.save(self._sweep(members, to_larger=sweep % 2 == 0))
+            saved = save(self._sweep(members, to_larger=sweep % 2 == 0))
             members = saved.frame
         return saved
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.graph.edges import both_directions, compose, first_label, relabel
 from ledgermill.operators.joins import SkewedSide
-from ledgermill.storage.scratch import Saved, Steps
+from ledgermill.storage.scratch import Saved, save
 
 
 def connected_components(edges: Saved) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: Saved) -> DataFrame:
     order. The graph shrinks by a constant factor every time, so even a long chain takes a
     logarithmic number of steps, and a hub's neighbours only ever meet in an aggregate.
     """
-    steps, mappings = Steps(), []
+    mappings = []
     for seed in count():
         arcs = both_directions(edges.frame).select("src", "dst")
         nearest = (
@@ -28,8 +28,8 @@ def connected_components(edges: Saved) -> DataFrame:
             .agg(first_label(seed))
         )
         two_hops = SkewedSide(arcs, "src").join_sized(nearest, 2 * edges.size)
-        mappings.append(steps.save(two_hops.groupBy(F.col("dst").alias("id")).agg(first_label(seed))))
-        edges = steps.save(
+        mappings.append(save(two_hops.groupBy(F.col("dst").alias("id")).agg(first_label(seed))))
+        edges = save(
             relabel(edges.frame, mappings[-1])
             .where(F.col("src") != F.col("dst"))
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))

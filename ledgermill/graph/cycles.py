@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermill.graph.edges import both_directions, first_label, with_end_labels
 from ledgermill.operators.frames import union_all
 from ledgermill.operators.joins import SkewedSide, lookup_join
-from ledgermill.storage.scratch import Saved, Steps
+from ledgermill.storage.scratch import Saved, save
 
 # Trimming is repeated while it leaves less than this share of the edges.
 _WORTH_TRIMMING = 0.7
@@ -23,19 +23,18 @@ def strong_components(edges: Saved) -> DataFrame:
     descendants. If that is the same one, the two lie in one component. Otherwise an edge between
     vertices with different findings is on no cycle, so the graph falls apart for the next pass.
     """
-    steps = Steps()
     found = [edges.frame.select(F.col("src").alias("id"), F.col("dst").alias("label")).limit(0)]
-    while (edges := _trim(edges, steps)).rows:
-        firsts = _first_relatives(edges, steps, seed=len(found))
+    while (edges := _trim(edges)).rows:
+        firsts = _first_relatives(edges, seed=len(found))
         label = F.col("label")
         closed = label["ancestor"] == label["descendant"]
         found.append(firsts.frame.where(closed).select("id", label["ancestor"].alias("label")))
         labelled = with_end_labels(edges.frame, firsts.where(~closed))
-        edges = steps.save(labelled.where("src_label = dst_label").select("src", "dst"))
+        edges = save(labelled.where("src_label = dst_label").select("src", "dst"))
     return union_all(found)
 
 
-def _trim(edges: Saved, steps: Steps) -> Saved:
+def _trim(edges: Saved) -> Saved:
     """Drop the edges of vertices that nothing enters or nothing leaves."""
     while edges.rows:
         inner = (
@@ -45,13 +44,13 @@ def _trim(edges: Saved, steps: Steps) -> Saved:
             .where("label")
         )
         before = edges.rows
-        edges = steps.save(with_end_labels(edges.frame, steps.save(inner)).select("src", "dst"))
+        edges = save(with_end_labels(edges.frame, save(inner)).select("src", "dst"))
         if edges.rows > _WORTH_TRIMMING * before:
             break
     return edges
 
 
-def _first_relatives(edges: Saved, steps: Steps, seed: int) -> Saved:
+def _first_relatives(edges: Saved, seed: int) -> Saved:
     """Per ``id``, a ``label`` struct of its first ``ancestor`` and ``descendant``, itself included.
 
     Labels travel along the edges, and also jump: an ancestor's ancestor is an ancestor. That takes
@@ -61,13 +60,13 @@ def _first_relatives(edges: Saved, steps: Steps, seed: int) -> Saved:
     arcs = both_directions(edges.frame)
     along_arcs = SkewedSide(arcs, keys)
     vertices = arcs.select("reversed", F.explode(F.array("src", "dst")).alias("src")).distinct()
-    state = steps.save(vertices.withColumn("label", F.col("src")))
+    state = save(vertices.withColumn("label", F.col("src")))
     while True:
         labels = state.select(*keys, "label")
         own = labels.frame.withColumnRenamed("src", "dst")
         jumps = lookup_join(own.withColumnRenamed("label", "src"), labels, keys)
         offers = union_all([own.withColumn("old", F.col("label")), jumps, along_arcs.join(labels)])
-        state = steps.save(
+        state = save(
             offers.groupBy("reversed", F.col("dst").alias("src")).agg(
                 first_label(seed), F.max("old").alias("old")
             ),
@@ -80,4 +79,4 @@ def _first_relatives(edges: Saved, steps: Steps, seed: int) -> Saved:
         return F.max(F.when(F.col("reversed") == direction, F.col("label")))
 
     relatives = F.struct(found(0).alias("ancestor"), found(1).alias("descendant"))
-    return steps.save(state.frame.groupBy(F.col("src").alias("id")).agg(relatives.alias("label")))
+    return save(state.frame.groupBy(F.col("src").alias("id")).agg(relatives.alias("label")))

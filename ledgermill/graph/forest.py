@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import lookup_join
-from ledgermill.storage.scratch import Saved, Steps
+from ledgermill.storage.scratch import Saved, save
 
 # Each step makes every pointer reach this many times as far.
 _STRIDE = 4
@@ -20,14 +20,13 @@ def longest_paths(nodes: DataFrame) -> DataFrame:
 
     Columns: ``name``, ``root_name``, ``depth`` and ``on_path``.
     """
-    steps = Steps()
-    nodes = steps.save(nodes).frame
-    pointers = _jump_to_roots(nodes, steps)
+    nodes = save(nodes).frame
+    pointers = jump_to_roots(nodes)
     depths = pointers[-1].frame.select("id", F.col("target").alias("root"), "distance")
-    placed = steps.save(nodes.select("id", "name").join(depths, "id")).frame
+    placed = save(nodes.select("id", "name").join(depths, "id")).frame
 
     depth = F.col("distance")
-    trees = steps.save(
+    trees = save(
         placed.groupBy("root").agg(
             F.min_by("name", depth).alias("root_name"),
             F.min_by("id", F.struct(-depth, "name")).alias("tip"),
@@ -38,7 +37,7 @@ def longest_paths(nodes: DataFrame) -> DataFrame:
     # A node that is alone at its depth must be on the path, which leaves only the forks open.
     alone = placed.groupBy("root", depth).agg(F.min("id").alias("id"), F.count("*").alias("peers"))
     known = alone.where("peers = 1").select("id").union(trees.frame.select("tip"))
-    on_path = _with_ancestors(known, pointers, trees.measures["on_paths"] or 0, steps)
+    on_path = _with_ancestors(known, pointers, trees.measures["on_paths"] or 0)
     return (
         lookup_join(placed, trees.select("root", "root_name"), "root")
         .join(on_path.withColumn("marked", F.lit(True)), "id", "left")
@@ -46,8 +45,11 @@ def longest_paths(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _jump_to_roots(nodes: DataFrame, steps: Steps) -> list[Saved]:
-    """Tables in which each node points 1, 4, 16, ... steps up, the last one to its root."""
+def jump_to_roots(nodes: DataFrame) -> list[Saved]:
+    """Tables in which each ``id`` has a ``target`` 1, 4, 16, ... steps up, at that ``distance``.
+
+    Pointers stop at the root, and in the last table all that have a root have ``arrived`` there.
+    """
     is_root = F.isnull("parent")
     pointers = nodes.select(
         "id",
@@ -55,10 +57,12 @@ def _jump_to_roots(nodes: DataFrame, steps: Steps) -> list[Saved]:
         (~is_root).cast("bigint").alias("distance"),
         is_root.alias("arrived"),
     )
-    tables = []
+    tables, travelling = [], None
     while True:
-        tables.append(steps.save(pointers, travelling=F.count_if(~F.col("arrived"))))
-        if not tables[-1].measures["travelling"]:
+        tables.append(save(pointers, travelling=F.count_if(~F.col("arrived"))))
+        before, travelling = travelling, tables[-1].measures["travelling"]
+        # If a step brings no pointer home, the rest are going in circles.
+        if travelling in (0, before):
             return tables
         pointers = tables[-1].frame
         onward = tables[-1].select(
@@ -71,14 +75,14 @@ def _jump_to_roots(nodes: DataFrame, steps: Steps) -> list[Saved]:
 
 
 def _with_ancestors(
-    marked: DataFrame, pointers: list[Saved], expected: int, steps: Steps
+    marked: DataFrame, pointers: list[Saved], expected: int
 ) -> DataFrame:
     """Add ever more distant ancestors to the marked ids, until ``expected`` nodes are marked."""
     for table in pointers:
         for _ in range(_STRIDE - 1):
             reached = lookup_join(marked, table.select("id", "target"), "id")
             marked = reached.select(F.explode(F.array("id", "target")).alias("id"))
-        saved = steps.save(marked.distinct())
+        saved = save(marked.distinct())
         marked = saved.frame
         if saved.rows == expected:
             break

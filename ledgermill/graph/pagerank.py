@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from ledgermill.graph.edges import Graph
 from ledgermill.operators.frames import union_all
 from ledgermill.operators.joins import SkewedSide
-from ledgermill.storage.scratch import Saved, Steps
+from ledgermill.settings import HOT_KEY_ROWS
+from ledgermill.storage.scratch import Saved, save
 
-# Iterations that share one plan also share one shuffle of the edges.
-_ITERATIONS_PER_STEP = 8
+# Iterations that share one plan also share one shuffle of the edges, but take longer to plan.
+_ITERATIONS_PER_STEP = 6
 
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -33,53 +34,61 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
         raise ValueError("The damping must lie in [0, 1) and the tolerance must be positive.")
     allowed_residual = tolerance / (1 + tolerance)
     is_active = F.col("residual") > allowed_residual / 4
+    estimate = F.col("rank") + F.col("residual")
 
-    steps, by_sender = Steps(), SkewedSide(graph.edges.frame, "src")
-    ranks = graph.vertices.frame.selectExpr("id AS src", "out_degree", "0D AS rank", "1D AS residual")
+    by_sender = SkewedSide(graph.edges.frame, "src")
+    vertices = graph.vertices.frame
+    # A hub's edges are dealt into shards, so that no task has to take them all.
+    shards = F.ceil(F.col("out_degree") / HOT_KEY_ROWS.of(vertices.sparkSession))
+    ranks = vertices.selectExpr("id AS src", "out_degree", "0D AS rank", "1D AS residual")
     while True:
-        state = steps.save(
-            ranks,
-            active=F.count_if(is_active),
-            largest=F.max("residual"),
-            total=F.sum(F.col("rank") + F.col("residual")),
+        state = save(
+            ranks, active=F.count_if(is_active), largest=F.max("residual"), total=F.sum(estimate)
         )
         if (state.measures["largest"] or 0) <= allowed_residual:
             break
         active = state.where(is_active, state.measures["active"])
         links = by_sender.join(active.select("src", "out_degree")).select(
-            "src", "dst", (damping / F.col("out_degree")).alias("share")
+            "src",
+            F.pmod(F.hash("dst"), shards).alias("shard"),
+            "dst",
+            (damping / F.col("out_degree")).alias("share"),
         )
-        ranks = _pass_on(state.frame, active, steps.save(links).frame)
+        held = active.frame.select("src", F.col("residual").alias("amount"), shards.alias("shards"))
+        ranks = _pass_on(state.frame, held, save(links, last_shard=F.max("shard")))
 
-    score = (F.col("rank") + F.col("residual")) / F.lit(state.measures["total"])
-    scores = state.frame.select(F.col("src").alias("id"), score.alias("score"))
-    return graph.vertices.frame.join(scores, "id")
+    score = (estimate / F.lit(state.measures["total"])).alias("score")
+    return vertices.join(state.frame.select(F.col("src").alias("id"), score), "id")
 
 
-def _pass_on(state: DataFrame, active: Saved, links: DataFrame) -> DataFrame:
-    """Let the active vertices pass on what they hold and receive, for several iterations."""
-    along_links = SkewedSide(links, "src")
-    held = active.frame.selectExpr("src", "residual AS amount")
-
-    def received(amounts: DataFrame) -> DataFrame:
-        passed = along_links.join_sized(amounts, active.size)
-        return passed.selectExpr("dst AS src", "amount * share AS received")
-
+def _pass_on(state: DataFrame, held: DataFrame, links: Saved) -> DataFrame:
+    """Let the vertices in ``held`` pass on what they hold and receive, for several iterations."""
     amounts = held
     for _ in range(_ITERATIONS_PER_STEP - 1):
         amounts = (
-            union_all([held, received(amounts)])
+            held.union(_send(amounts, links))
             .groupBy("src")
-            .agg(F.expr("sum(amount) + coalesce(sum(received), 0) AS amount"))
-            .where("amount IS NOT NULL")
+            .agg(F.sum("amount").alias("amount"), F.max("shards").alias("shards"))
+            .where("shards IS NOT NULL")
         )
+    sent = amounts.selectExpr("src", "amount AS rank", "-amount AS residual")
+    received = _send(amounts, links).selectExpr("src", "amount AS residual")
     return (
-        union_all([state, amounts, received(amounts)])
-        .fillna(0)
+        union_all([state, sent, received])
         .groupBy("src")
         .agg(
             F.max("out_degree").alias("out_degree"),
-            F.expr("sum(rank + amount) AS rank"),
-            F.expr("sum(residual + received - amount) AS residual"),
+            F.sum("rank").alias("rank"),
+            F.sum("residual").alias("residual"),
         )
     )
+
+
+def _send(amounts: DataFrame, links: Saved) -> DataFrame:
+    """What arrives at the far end of each link, in the columns of ``amounts`` but without shards."""
+    keys = ["src"]
+    if links.measures["last_shard"]:
+        keys.append("shard")
+        amounts = amounts.selectExpr("*", "explode(sequence(0, greatest(shards - 1, 0))) AS shard")
+    joined = links.frame.join(amounts.hint("shuffle_hash"), keys)
+    return joined.selectExpr("dst AS src", "amount * share AS amount", "bigint(NULL) AS shards")

@@ -4,46 +4,81 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermill.graph.forest import jump_to_roots
 from ledgermill.operators.frames import union_all
-from ledgermill.operators.joins import SkewedSide
-from ledgermill.storage.scratch import Steps
+from ledgermill.operators.joins import SkewedSide, lookup_join
+from ledgermill.storage.scratch import save
+
+# Most searches end within this many steps. One that doesn't is worth the cost of shortcuts.
+_PLAIN_STEPS = 16
 
 
 def follow_trails(first_hops: DataFrame, edges: DataFrame) -> DataFrame:
     """Every vertex that a trail reaches, with its fewest ``hops`` and earliest ``reached_at``.
 
     Trails begin with ``first_hops`` (``dst``, ``time``) and go on along ``edges`` (``src``,
-    ``dst``, ``time``), which should be stored, as every step reads them. Arriving earlier never
-    closes an option, so only the vertices whose arrival just improved are followed further.
+    ``dst``, ``time``), which should be stored, as every step reads them. Trails are never listed.
+    A vertex keeps only the arrivals that no other beats in both hops and time, and only new ones
+    are followed further.
 
     Columns: ``id``, ``hops`` and ``reached_at``.
     """
-    steps, along_edges = Steps(), SkewedSide(edges, "src")
-    arrival, known = F.min("time"), F.min("reached_at")
-    improved = F.col("improved")
-    reached = first_hops.groupBy("dst").agg(
-        F.lit(1).alias("hops"), arrival.alias("reached_at"), F.lit(True).alias("improved")
-    )
-    for hops in count(2):
-        state = steps.save(reached, improved=F.count_if(improved))
-        if not state.measures["improved"]:
+    is_new = F.col("is_new")
+    along_edges = SkewedSide(edges.select("src", "dst", "time", F.lit(1).alias("length")), "src")
+    arrivals = first_hops.selectExpr("dst", "1 AS hops", "time", "true AS is_new")
+    for step in count(1):
+        state = save(_unbeaten(arrivals), new=F.count_if(is_new))
+        if not state.measures["new"]:
             break
-        frontier = state.where(improved, state.measures["improved"])
-        onward = (
-            along_edges.join(frontier.select(F.col("dst").alias("src"), "reached_at"))
-            .where(F.col("time") >= F.col("reached_at"))
-            .select("dst", "time", F.lit(hops).alias("hops"))
-        )
-        reached = (
-            union_all([state.frame, onward])
-            .groupBy("dst")
-            .agg(
-                F.min("hops").alias("hops"),
-                F.least(arrival, known).alias("reached_at"),
-                (known.isNull() | (arrival < known)).alias("improved"),
-            )
-        )
-    return state.frame.select(F.col("dst").alias("id"), "hops", "reached_at")
+        frontier = state.where(is_new, state.measures["new"])
+        if step == _PLAIN_STEPS:
+            along_edges, frontier = SkewedSide(_skip_relays(first_hops, edges), "src"), state
+        departures = frontier.select(F.col("dst").alias("src"), "hops", F.col("time").alias("since"))
+        onward = along_edges.join(departures).where("time >= since")
+        known = state.frame.withColumn("is_new", F.lit(False))
+        arrivals = known.union(onward.selectExpr("dst", "hops + length", "time", "true"))
+    return state.frame.groupBy(F.col("dst").alias("id")).agg(
+        F.min("hops").alias("hops"), F.min("time").alias("reached_at")
+    )
+
+
+def _unbeaten(arrivals: DataFrame) -> DataFrame:
+    """Per vertex and number of hops the earliest arrival, if no shorter trail is as early."""
+    known_time = F.min(F.when(~F.col("is_new"), F.col("time")))
+    shorter = Window.partitionBy("dst").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        arrivals.groupBy("dst", "hops")
+        .agg(F.min("time").alias("time"), (~known_time.eqNullSafe(F.min("time"))).alias("is_new"))
+        .withColumn("beaten", F.min("time").over(shorter) <= F.col("time"))
+        .where("beaten IS NOT TRUE")
+        .drop("beaten")
+    )
+
+
+def _skip_relays(first_hops: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges, with those that leave a chain of relays moved to its start and given a ``length``.
+
+    A relay has a single incoming edge. Laundering passes money through thousands of them, and
+    pointer jumping covers such a chain in a logarithmic number of steps. Relays that form a closed
+    circle can't be reached, and their edges are dropped.
+    """
+    relays = save(
+        union_all([first_hops.select("dst", "time"), edges])
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.count("*").alias("ways_in"), F.min("src").alias("src"), F.min("time").alias("time"))
+        .where("ways_in = 1")
+    )
+    entered = relays.select(F.col("id").alias("src"), F.col("time").alias("entered"))
+    chains = lookup_join(relays.frame, entered, "src", "left").select(
+        "id", F.when(F.col("entered") <= F.col("time"), F.col("src")).alias("parent")
+    )
+    places = jump_to_roots(chains)[-1].frame.withColumnRenamed("id", "src")
+    shortcuts = (
+        lookup_join(edges, places.join(entered.frame, "src"), "src", "left")
+        .where("entered IS NULL OR (arrived AND entered <= time)")
+        .selectExpr("nvl(target, src) AS src", "dst", "time", "int(nvl(distance, 0) + 1) AS length")
+    )
+    return save(shortcuts).frame

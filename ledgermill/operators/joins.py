@@ -18,10 +18,7 @@ from ledgermill.storage.scratch import Saved, save
 # The list of hot keys is broadcast, and this bounds it. A key that misses the list has under a
 # ten-thousandth of the rows and is joined in the ordinary way.
 _MAX_HOT_KEYS = 10_000
-
-# This is part of a stream's stored state, so it can't change while a checkpoint is in use.
 _STREAM_SHARDS = 16
-
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -39,7 +36,7 @@ class SkewedSide:
     A right side whose measured size allows it is broadcast. Otherwise the left side's hot keys are
     cut into shards and only their partners are copied to each shard, which leaves the result as it
     is. Adaptive execution can't be relied on for this: it doesn't split a join that directly
-    follows an aggregation.
+    follows an aggregation. A stream's keys can't be counted in advance, so all of them are cut.
     """
 
     def __init__(
@@ -54,32 +51,36 @@ class SkewedSide:
         saved = right if isinstance(right, Saved) else save(right)
         return self.join_sized(saved.frame, saved.size, how)
 
-    def join_sized(self, right: DataFrame, size: int, how: str = "inner") -> DataFrame:
+    def join_sized(self, right: DataFrame, size: float, how: str = "inner") -> DataFrame:
         """Join with a right side that is known to take at most ``size`` bytes."""
         if how not in _JOIN_TYPES:
             raise ValueError(f"The join type must be one of {_JOIN_TYPES}, not {how!r}.")
         if size <= BROADCAST_BYTES.of(self._frame.sparkSession):
             return self._frame.join(F.broadcast(right), self._keys, how)
-        if not self._hot.rows:
+        if not self._frame.isStreaming and not self._hot.rows:
             return self._frame.join(right, self._keys, how)
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard")
+        copies = self._with_shard_counts(right).select(*right.columns, every_shard)
+        return self._sharded.join(copies, [*self._keys, "_shard"], how).drop("_shard")
 
-        hot = F.broadcast(self._hot.frame)
-        shards = F.coalesce("_shards", F.lit(1))
+    @cached_property
+    def _hot(self) -> Saved:
+        return hot_keys(self._frame, self._keys, self._rows_per_task)
+
+    @cached_property
+    def _sharded(self) -> DataFrame:
+        columns = self._frame.columns
         # Unlike a random number, this salt is the same when a task is retried. The partition id
         # spreads exact copies of one row.
-        salt = F.hash(F.spark_partition_id(), *self._frame.columns)
+        salt = F.hash(F.spark_partition_id(), *columns)
         # A null key matches nothing, so its rows may go anywhere.
-        shard = F.when(present(*self._keys), F.pmod(salt, shards)).otherwise(salt)
-        left = self._frame.join(hot, self._keys, "left").withColumn("_shard", shard)
-        copies = right.join(hot, self._keys, "left").withColumn(
-            "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
-        )
-        joined = left.drop("_shards").join(copies.drop("_shards"), [*self._keys, "_shard"], how)
-        return joined.drop("_shard")
+        shard = F.when(present(*self._keys), F.pmod(salt, F.col("_shards"))).otherwise(salt)
+        return self._with_shard_counts(self._frame).select(*columns, shard.alias("_shard"))
 
-    @cached_property
-    def _hot(self) -> Saved:
-        return hot_keys(self._frame, self._keys, self._rows_per_task)
+    def _with_shard_counts(self, side: DataFrame) -> DataFrame:
+        if self._frame.isStreaming:
+            return side.withColumn("_shards", F.lit(_STREAM_SHARDS))
+        return side.join(F.broadcast(self._hot.frame), self._keys, "left").fillna({"_shards": 1})
 
 
 def lookup_join(
@@ -87,19 +88,3 @@ def lookup_join(
 ) -> DataFrame:
     """Join possibly skewed facts with a lookup table of any size. See ``SkewedSide``."""
     return SkewedSide(facts, keys).join(lookup, how)
-
-
-def stream_join(stream: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner-join a possibly skewed stream with a fixed table or with another stream.
-
-    A stream's hot keys can't be counted in advance. Unless the right side is a table small enough
-    to broadcast, every key is therefore cut into the same number of shards.
-    """
-    if not right.isStreaming:
-        saved = save(right)
-        right = saved.frame
-        if saved.size <= BROADCAST_BYTES.of(stream.sparkSession):
-            return stream.join(F.broadcast(right), key)
-    left = stream.withColumn("_shard", F.pmod(F.hash(*stream.columns), F.lit(_STREAM_SHARDS)))
-    copies = right.withColumn("_shard", F.explode(F.lit(list(range(_STREAM_SHARDS)))))
-    return left.join(copies, [key, "_shard"]).drop("_shard")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.numbers import WEI, quotient_digits
 from ledgermill.operators.joins import SkewedSide, lookup_join
 from ledgermill.operators.numbering import number_rows
-from ledgermill.storage.scratch import save
+from ledgermill.storage.scratch import checkpoint, save
 
 _NODE_BITS = 6
 _LARGEST_AMOUNT = Decimal(10**38 - 1)
@@ -44,6 +44,16 @@ class Nearness:
         amount = amount.cast("double")
         return F.sequence(self.band(amount * (1 - reach)), self.band(amount * (1 + reach)))
 
+    def bounds(self, amount: Column) -> dict[str, Column]:
+        """The exact ``_least`` and ``_most`` near amounts, in sortable form."""
+        # Decimal division is quick, but overflows beyond 32 digits.
+        slack = F.coalesce(
+            F.floor(F.try_divide(amount, F.lit(self.parts))),
+            quotient_digits(amount, self.parts, fraction=False).cast(WEI),
+        )
+        most = F.coalesce(F.try_add(amount, slack), F.lit(_LARGEST_AMOUNT))
+        return {"_least": _sortable(amount - slack), "_most": _sortable(most)}
+
 
 def first_near_match(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], nearness: Nearness
@@ -55,8 +65,12 @@ def first_near_match(
     """
     cell = [*keys, "_band"]
     amount, root = F.col("amount"), F.lit(0).cast("bigint")
-    placed = events.withColumns({"_band": nearness.band(amount), "_node": root})
-    searches = probes.withColumns({"_band": F.explode(nearness.bands_near(amount)), "_node": root})
+    placed = events.withColumns(
+        {"_band": nearness.band(amount), "_node": root, "amount": _sortable(amount)}
+    )
+    searches = probes.withColumns(
+        {**nearness.bounds(amount), "_until": F.col("time") + nearness.max_delay, "_node": root}
+    ).withColumn("_band", F.explode(nearness.bands_near(amount)))
 
     sizes = placed.groupBy(*cell).count()
     crowded = save(sizes.where(F.col("count") > 2**_NODE_BITS), largest=F.max("count"))
@@ -64,75 +78,64 @@ def first_near_match(
         by_event, by_search = SkewedSide(placed, cell), SkewedSide(searches, cell)
         ranked = number_rows(by_event.join(crowded, "left_semi"), [*cell, "time", "id"], "_rank")
         height = ((crowded.measures["largest"] - 1).bit_length() - 1) // _NODE_BITS
-        at_leaves = _descend(by_search.join(crowded, "left_semi"), ranked, cell, height, nearness)
+        at_leaves = _descend(by_search.join(crowded, "left_semi"), ranked, cell, height)
         in_leaves = ranked.withColumn("_node", F.shiftright("_rank", _NODE_BITS)).drop("_rank")
         placed = by_event.join(crowded, "left_anti").unionByName(in_leaves)
         searches = by_search.join(crowded, "left_anti").unionByName(at_leaves)
 
     time = F.col("time")
     leaves = placed.select(*cell, "_node", _entry(time, F.col("id"), time, amount, amount))
-    match = F.min(F.get("_viable", 0))
+    match = F.min("_match")
     return (
-        _viable_entries(searches, leaves, cell, nearness)
+        _follow_entries(searches, leaves, cell)
         .groupBy(*probes.columns)
         .agg(match["first"].alias("match_time"), match["name"].alias("match_id"))
     )
 
 
-def _descend(
-    searches: DataFrame, ranked: DataFrame, cell: Sequence[str], height: int, nearness: Nearness
-) -> DataFrame:
+def _descend(searches: DataFrame, ranked: DataFrame, cell: Sequence[str], height: int) -> DataFrame:
     """Move each search from the root of its cell to the few leaves that can hold its match."""
+    child = F.col("_child")
     for level in range(height, 0, -1):
-        child = F.col("_child")
         parent = F.lit(0).cast("bigint") if level == height else F.shiftright(child, _NODE_BITS)
         children = (
             ranked.groupBy(*cell, F.shiftright("_rank", _NODE_BITS * level).alias("_child"))
             .agg(_entry(F.min("time"), child, F.max("time"), F.min("amount"), F.max("amount")))
             .withColumn("_node", parent)
         )
-        # A child that began before the probe may owe its near amount to an event that is too
-        # early. The next viable child is then followed as well.
-        followed = F.when(F.get("_viable", 0)["first"] < F.col("time"), 2).otherwise(1)
-        searches = (
-            _viable_entries(searches, children, cell, nearness)
-            .withColumn("_node", F.explode(F.slice(F.col("_viable.name"), 1, followed)))
-            .drop("_viable")
-        )
-        searches = save(searches).frame
+        followed = _follow_entries(searches, children, cell)
+        searches = checkpoint(followed.withColumn("_node", F.col("_match.name")).drop("_match"))
     return searches
 
 
+def _sortable(amount: Column) -> Column:
+    """An amount as text of a fixed width, which compares much faster than a wide decimal."""
+    return F.lpad(amount.cast("string"), 38, "0")
+
+
 def _entry(first: Column, name: Column, last: Column, least: Column, most: Column) -> Column:
     """The span of times and amounts of a node or a single event. Entries sort by time."""
     parts = {"first": first, "name": name, "last": last, "least": least, "most": most}
     return F.struct(*(part.alias(label) for label, part in parts.items())).alias("_entry")
 
 
-def _viable_entries(
-    searches: DataFrame, entries: DataFrame, cell: Sequence[str], nearness: Nearness
-) -> DataFrame:
-    """The searches whose node has entries that may match, with those in ``_viable``."""
+def _follow_entries(searches: DataFrame, entries: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Each search with, as ``_match``, the first entry of its node that is near enough.
+
+    An entry that began before the probe may owe its near amount to an event that is too early.
+    The search then also goes on with the next such entry.
+    """
     node = [*cell, "_node"]
     nodes = entries.groupBy(*node).agg(F.sort_array(F.collect_list("_entry")).alias("_entries"))
-    amount, time = F.col("amount"), F.col("time")
-    slack = quotient_digits(amount, nearness.parts, fraction=False).cast(WEI)
-    bounds = F.struct(
-        (amount - slack).alias("_least"),
-        F.coalesce(F.try_add(amount, slack), F.lit(_LARGEST_AMOUNT)).alias("_most"),
-    )
+    time, least, most = F.col("time"), F.col("_least"), F.col("_most")
 
-    def is_viable(entry: Column) -> Column:
-        in_time = (entry["last"] >= time) & (entry["first"] <= time + nearness.max_delay)
-        least, most = F.col("_least"), F.col("_most")
+    def is_near(entry: Column) -> Column:
+        in_time = (entry["last"] >= time) & (entry["first"] <= F.col("_until"))
         return in_time & (entry["least"].between(least, most) | entry["most"].between(least, most))
 
-    # The generators keep Catalyst from working out the bounds again for every entry.
+    followed = F.when(F.get("_near", 0)["first"] < time, 2).otherwise(1)
     return (
         lookup_join(searches, nodes, node)
-        .select("*", F.inline(F.array(bounds)))
-        .select(
-            *searches.columns, F.explode(F.array(F.filter("_entries", is_viable))).alias("_viable")
-        )
-        .where(F.size("_viable") > 0)
+        .withColumn("_near", F.filter("_entries", is_near))
+        .select(*searches.columns, F.explode(F.slice("_near", 1, followed)).alias("_match"))
     )

@@ -15,7 +15,7 @@ from ledgermill.functions.columns import ColumnOrName, present
 from ledgermill.functions.numbers import ratio, whole_quotient
 from ledgermill.operators.joins import SkewedSide, lookup_join
 from ledgermill.settings import HOT_KEY_ROWS
-from ledgermill.storage.scratch import Saved, Steps, checkpoint
+from ledgermill.storage.scratch import Saved, save, checkpoint
 
 # The first histogram has this many bands per factor of e; later ones split a cell this many ways.
 _RESOLUTION = 1024
@@ -57,9 +57,8 @@ def order_statistics(
     finer_cell = F.when(F.col("_rows") <= sortable_rows, own).otherwise(
         F.floor(ratio(own - low, high - low) * _RESOLUTION)
     )
-    steps = Steps()
     while True:
-        saved = steps.save(targets, largest=F.max(F.when(~settled, F.col("_rows"))))
+        saved = save(targets, largest=F.max(F.when(~settled, F.col("_rows"))))
         targets = saved.frame.where(settled)
         if saved.measures["largest"] is None:
             break

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import ColumnOrName
+from ledgermill.storage.scratch import save
 
 
 def top_k(frame: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
@@ -52,5 +53,6 @@ def latest_per_key(
 
 def preview(frame: DataFrame, cap: int, *order: ColumnOrName) -> DataFrame:
     """The first ``cap`` rows in order, each saying in ``full_rows`` how many there were."""
-    full_rows = frame.agg(F.count("*")).scalar()
-    return frame.orderBy(*order).limit(cap).withColumn("full_rows", full_rows)
+    full = save(frame)
+    first_rows = full.frame.orderBy(*order).limit(cap)
+    return first_rows.withColumn("full_rows", F.lit(full.rows).cast("bigint"))

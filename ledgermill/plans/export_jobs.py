@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgermill.operators.frames import union_all
 from ledgermill.reports import activity, contracts, footprint, gas, miners, scam_inflow
 from ledgermill.reports.tallies import read_tallies, roll_up
+from ledgermill.storage.parallel import side_by_side
 from ledgermill.storage.runs import Run
 from ledgermill.storage.scratch import as_table, checkpoint
 
@@ -124,8 +125,9 @@ def complete_run(run: Run, data_dir: str, results: Sequence[Result]) -> list[Dat
     """Store those of the results that the run hasn't finished, and read all of them back."""
     pending = [result for result in results if not run.is_finished(result.name)]
     exports = Exports(run.spark, data_dir, share_scan=len({result.job for result in pending}) > 1)
-    for result in pending:
-        run.write_json(result.name, result.compute(exports))
+    with side_by_side(run.spark) as start:
+        for result in pending:
+            start(run.write_json, result.name, result.compute(exports))
     return [run.read_json(result.name, result.schema) for result in results]
 
 

@@ -12,6 +12,7 @@ from ledgermill.functions.numbers import ratio
 from ledgermill.operators.frames import union_all
 from ledgermill.sources.tables import UPLOADS
 from ledgermill.sources.uploads import COUNT, NUMBER, STRING, has_shape, tuple_of, upload_records
+from ledgermill.storage.parallel import side_by_side
 from ledgermill.storage.runs import Run
 
 # Rankings of contracts carried this constant beside each total.
@@ -73,12 +74,13 @@ def old_uploads_to_csv(
     """Flatten uploaded scam and gas results to four CSV tables, and derive means from those."""
     run = Run(spark, "old_uploads_to_csv", output_dir)
     uploads = UPLOADS.read(spark, data_dir)
-    tables = []
-    for sheet in SHEETS:
-        flat = sheet.flatten(uploads)
-        run.write_csv(sheet.name, flat)
-        tables.append(sheet.with_means(run.read_csv(sheet.name, flat.schema)))
-    return union_all(tables)
+    flat = {sheet: sheet.flatten(uploads) for sheet in SHEETS}
+    with side_by_side(spark) as start:
+        for sheet, rows in flat.items():
+            start(run.write_csv, sheet.name, rows)
+    return union_all(
+        sheet.with_means(run.read_csv(sheet.name, rows.schema)) for sheet, rows in flat.items()
+    )
 
 
 def list_figures(uploads: DataFrame) -> DataFrame:

@@ -14,12 +14,7 @@ from ledgermill.operators.joins import lookup_join
 from ledgermill.operators.unions import count_reached
 from ledgermill.reports.addresses import list_both_sides, total_by_recipient
 from ledgermill.reports.tallies import sums
-from ledgermill.sources.feed import (
-    PAYMENT_COLUMNS,
-    distinct_addresses,
-    is_payment,
-    latest_deliveries,
-)
+from ledgermill.sources.feed import distinct_addresses, drop_superseded, is_payment
 from ledgermill.sources.tables import LISTINGS, TXS
 from ledgermill.storage.scratch import checkpoint, save
 
@@ -29,17 +24,22 @@ def list_scam_addresses(listings: DataFrame) -> DataFrame:
     return listings.where(present("address")).select("scam_id", "address").distinct()
 
 
+def _paid_to(txs: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The transactions that, as last delivered, give a positive value to one of the addresses."""
+    paid = txs.where(present("to_address") & (F.col("value") > 0)).selectExpr(
+        "tx_hash", "loaded_at", "from_address", "to_address AS address", "value", "block_timestamp"
+    )
+    return drop_superseded(lookup_join(paid, addresses, "address", "left_semi"), txs)
+
+
 def profile_scams(txs: DataFrame, listings: DataFrame) -> DataFrame:
     """Per scam, paid or not: its addresses, payments, distinct victims, span and best month.
 
     Only positive values count, and each transaction once per scam, as last delivered.
     """
-    paid = (
-        latest_deliveries(txs, *PAYMENT_COLUMNS)
-        .where((F.col("value") > 0) & present("block_timestamp"))
-        .withColumnRenamed("to_address", "address")
+    payments = checkpoint(
+        _paid_to(txs, distinct_addresses(listings)).where(present("block_timestamp"))
     )
-    payments = checkpoint(lookup_join(paid, distinct_addresses(listings), "address", "left_semi"))
     addresses = save(list_scam_addresses(listings))
 
     address_months = payments.groupBy("address", utc_month().alias("month")).agg(
@@ -92,22 +92,18 @@ def scam_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_repeat_victims(txs: DataFrame, listings: DataFrame) -> DataFrame:
     """Unlisted senders that paid two or more scam addresses, with the scams behind those."""
-    listed = save(distinct_addresses(listings))
-    paid = (
-        latest_deliveries(txs, "from_address", "to_address", "value")
-        .where((F.col("value") > 0) & present("from_address"))
-        .selectExpr("from_address AS victim", "to_address AS address", "value")
-    )
+    listed = distinct_addresses(listings)
     losses = checkpoint(
-        lookup_join(paid, listed, "address", "left_semi")
-        .groupBy("victim", "address")
+        _paid_to(txs, listed)
+        .where(present("from_address"))
+        .groupBy(F.col("from_address").alias("victim"), "address")
         .agg(F.count("*").alias("payment_count"), F.sum("value").alias("total_lost"))
     )
     victims = save(
         losses.groupBy("victim")
         .agg(F.count("*").alias("address_count"), *sums("payment_count", "total_lost"))
         .where(F.col("address_count") > 1)
-        .join(listed.frame.toDF("victim"), "victim", "left_anti")
+        .join(listed.toDF("victim"), "victim", "left_anti")
     )
     addresses_paid = lookup_join(losses.select("victim", "address"), victims, "victim", "left_semi")
     scams = list_scam_addresses(listings).select("address", "scam_id")
@@ -127,10 +123,11 @@ def time_cashouts(txs: DataFrame, listings: DataFrame) -> DataFrame:
 
     One cash-out may serve many payments. Its columns are null if the money never moved.
     """
-    sides = list_both_sides(latest_deliveries(txs, *PAYMENT_COLUMNS).where(is_payment())).select(
-        "address", "other", "is_sender", "tx_hash", "block_timestamp"
+    sides = list_both_sides(txs.where(is_payment())).select(
+        "tx_hash", "loaded_at", "address", "other", "is_sender", "block_timestamp"
     )
-    moves = checkpoint(lookup_join(sides, distinct_addresses(listings), "address", "left_semi"))
+    at_scams = lookup_join(sides, distinct_addresses(listings), "address", "left_semi")
+    moves = checkpoint(drop_superseded(at_scams, txs))
     incoming, outgoing = moves.where(~F.col("is_sender")), moves.where("is_sender")
     matched = with_next_event(incoming, outgoing, ["address"], "block_timestamp", ["tx_hash", "other"])
     return matched.select(

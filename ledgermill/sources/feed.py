@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
 from ledgermill.operators.ranking import latest_per_key
+from ledgermill.settings import BROADCAST_BYTES
+from ledgermill.storage.scratch import save
 
 PAYMENT_COLUMNS = ("from_address", "to_address", "value", "block_timestamp")
 
+_FINGERPRINT_ROW_BYTES = 16
+
 
 def latest_deliveries(txs: DataFrame, *columns: str) -> DataFrame:
     """One row per ``tx_hash``, with the named columns of its latest delivery.
@@ -19,6 +23,21 @@ def latest_deliveries(txs: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(txs, ["tx_hash"], "loaded_at", columns)
 
 
+def drop_superseded(picked: DataFrame, txs: DataFrame) -> DataFrame:
+    """Of some deliveries picked from the feed, those that are their transaction's latest, once.
+
+    For a small selection this is far cheaper than ``latest_deliveries``. Of the whole feed it reads
+    only hashes and times, and if the picked hashes can be broadcast it shuffles next to nothing.
+    """
+    saved = save(picked.distinct())
+    fingerprint = F.xxhash64("tx_hash").alias("_fingerprint")
+    times = txs.select("tx_hash", "loaded_at", fingerprint)
+    if saved.rows * _FINGERPRINT_ROW_BYTES <= BROADCAST_BYTES.of(txs.sparkSession):
+        times = times.join(F.broadcast(saved.frame.select(fingerprint)), "_fingerprint", "left_semi")
+    latest = times.groupBy("tx_hash").agg(F.max("loaded_at").alias("loaded_at"))
+    return saved.frame.join(latest, ["tx_hash", "loaded_at"], "left_semi").drop("loaded_at")
+
+
 def distinct_blocks(blocks: DataFrame, *columns: str) -> DataFrame:
     """One row per ``block_hash`` with the named columns. Deliveries of one block are identical."""
     return blocks.select("block_hash", *columns).distinct()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -17,7 +18,8 @@ from ledgermill.storage.files import join_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_STEPS_PER_TABLE = 6
+# A size of at least 1E+1000 bytes.
+_RUNAWAY_ESTIMATE = re.compile(r"E\+\d{4}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,45 +67,9 @@ class Saved:
 
 def save(frame: DataFrame, **measures: Column) -> Saved:
     """Checkpoint a DataFrame, measuring its size and the given aggregates in the same pass."""
-    return _measured(frame, measures, checkpoint)
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def as_table(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: better for large results that are read in parts."""
-    spark = frame.sparkSession
-    path = fresh_folder(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-class Steps:
-    """Saves the successive states of an iterative job.
-
-    A checkpoint inherits the size estimate of its plan, and a self-join squares that estimate, so
-    after a few dozen steps the optimizer would be multiplying numbers with millions of digits.
-    Every few steps the state is written as a table instead, whose size is that of its files.
-    """
-
-    def __init__(self) -> None:
-        self._taken = 0
-
-    def save(self, frame: DataFrame, **measures: Column) -> Saved:
-        self._taken += 1
-        return _measured(frame, measures, checkpoint if self._taken % _STEPS_PER_TABLE else as_table)
-
-
-def _measured(
-    frame: DataFrame, measures: Mapping[str, Column], store: Callable[[DataFrame], DataFrame]
-) -> Saved:
     row_bytes = _row_bytes(frame.schema)
     observation = Observation()
-    stored = store(
+    stored = checkpoint(
         frame.observe(
             observation,
             F.expr("count(1) AS _rows"),
@@ -116,14 +82,40 @@ def _measured(
     return Saved(stored, seen.pop("_rows"), seen.pop("_size"), seen.pop("_widest"), seen)
 
 
-def _row_bytes(schema: T.StructType) -> str:
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and cut its lineage.
+
+    A checkpoint inherits the size estimate of its plan, and each self-join squares that estimate,
+    so a loop would soon have the optimizer multiply numbers of millions of digits. Once an estimate
+    has run away, a table is written instead, whose size is that of its files.
+    """
+    shared_folder(frame.sparkSession)
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().toString()
+    return as_table(frame) if _RUNAWAY_ESTIMATE.search(estimate) else frame.checkpoint()
+
+
+def as_table(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: better for large results that are read in parts."""
+    spark = frame.sparkSession
+    path = fresh_folder(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def _row_bytes(schema: T.StructType, prefix: str = "") -> str:
     """SQL for the bytes that a row takes in memory: a word per field plus the variable parts."""
-    terms = [f"{8 * (len(schema) + 1)}L"]
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            terms.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
-        elif isinstance(field.dataType, T.DecimalType):
-            terms.append("16")
-    return " + ".join(terms)
+    variable = (_variable_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema)
+    return " + ".join([f"{8 * (len(schema) + 1)}L", *variable])
+
+
+def _variable_bytes(value: str, kind: T.DataType) -> str:
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        return _row_bytes(kind, f"{value}.")
+    if isinstance(kind, T.ArrayType):
+        item_bytes = _variable_bytes("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 0L, (total, item) -> total + 8 + {item_bytes}), 0)"
+    if isinstance(kind, (T.MapType, T.VariantType)):
+        return f"coalesce(octet_length(to_json({value})), 0)"
+    return "16" if isinstance(kind, T.DecimalType) else "0"

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.storage.files import create_marker, join_path, list_names
+from ledgermill.storage.parallel import side_by_side
 from ledgermill.storage.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -58,16 +59,19 @@ class VersionedFolder:
         log.info("Committed %s", folder)
 
     def publish(
-        self, tables: Mapping[str, DataFrame], partitions: Mapping[str, str] | None = None
+        self,
+        tables: Mapping[str, DataFrame],
+        partitions: Mapping[str, str] | None = None,
+        number: int | None = None,
     ) -> dict[str, DataFrame]:
         """Commit Parquet tables together as the next version, and return them as written.
 
         ``partitions`` names, for some of the tables, the column by which to divide them.
         """
-        with self.new_version() as folder:
+        with self.new_version(number) as folder, side_by_side(self.spark) as start:
             for name, table in tables.items():
                 divided_by = (partitions or {}).get(name)
-                table.write.parquet(join_path(folder, name), partitionBy=divided_by)
+                start(table.write.parquet, join_path(folder, name), partitionBy=divided_by)
 
         def as_written(name: str, table: DataFrame) -> DataFrame:
             stored = self.spark.read.schema(table.schema).parquet(join_path(folder, name))

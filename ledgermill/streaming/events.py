@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import utc_month
-from ledgermill.operators.joins import stream_join
+from ledgermill.operators.joins import lookup_join
 from ledgermill.reports.scam_cases import list_scam_addresses
 from ledgermill.sources.exports import stream_lines
 from ledgermill.sources.layouts import TRANSACTION
 from ledgermill.sources.records import TX_TIME, sift_lines, typed_fields
-from ledgermill.sources.tables import BLOCKS, LISTINGS, TXS
+from ledgermill.sources.tables import LISTINGS, TXS
 from ledgermill.storage.versions import output_path
 from ledgermill.streaming.running import AppendedTable, run_streams
 
@@ -43,7 +43,7 @@ def raise_alerts(txs: DataFrame, listings: DataFrame) -> DataFrame:
     """One alert per positive payment and scam that lists its recipient."""
     payments = txs.where(F.col("value") > 0).select("tx_hash", "to_address", "value")
     scams = list_scam_addresses(listings).withColumnRenamed("address", "to_address")
-    alerts = stream_join(payments, scams, "to_address")
+    alerts = lookup_join(payments, scams, "to_address")
     return alerts.select("tx_hash", "scam_id", "to_address", "value").dropDuplicates()
 
 
@@ -55,21 +55,3 @@ def stream_scam_alerts(
     table = AppendedTable(alerts, output_path(spark, output_dir, "scam_alerts"))
     run_streams(spark, table.writer, every=every)
     return table.read()
-
-
-def match_blocks(txs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each distinct transaction and block it was delivered in, once that block has arrived too."""
-    placements = txs.select("tx_hash", "block_hash").dropDuplicates()
-    headers = blocks.select("block_hash", "block_number", "miner", "block_timestamp")
-    matches = stream_join(placements, headers.dropDuplicates(["block_hash"]), "block_hash")
-    return matches.select("tx_hash", *headers.columns)
-
-
-def stream_tx_block_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Attach the block and its miner to each transaction, whichever of the two arrives first."""
-    matches = match_blocks(TXS.stream(spark, data_dir), BLOCKS.stream(spark, data_dir))
-    table = AppendedTable(matches, output_path(spark, output_dir, "tx_blocks"))
-    run_streams(spark, table.writer, every=every)
-    return table.read()

@@ -12,7 +12,7 @@ import pytest
 from ledgermill.functions.numbers import ETHER
 from ledgermill.reports import blocks, network, scam_network
 from ledgermill.statements import statement
-from ledgermill.storage.scratch import Steps
+from ledgermill.storage import scratch
 from tests.comparing import assert_matches_sql, assert_rows, fetch, rows_of
 from tests.ledgers import tx, write_ledger
 
@@ -28,14 +28,15 @@ def any_ledger(request) -> str:
 
 @pytest.fixture
 def saved_steps(monkeypatch) -> list:
-    """Gains an entry for each step that an iterative job saves."""
-    taken, save = [], Steps.save
+    """Gains an entry for each intermediate result that a job saves."""
+    taken, checkpoint = [], scratch.checkpoint
 
-    def counting_save(self, frame, **measures):
+    def counting_checkpoint(frame):
         taken.append(frame.columns)
-        return save(self, frame, **measures)
+        assert len(taken) < 200, "the job doesn't converge"
+        return checkpoint(frame)
 
-    monkeypatch.setattr(Steps, "save", counting_save)
+    monkeypatch.setattr(scratch, "checkpoint", counting_checkpoint)
     return taken
 
 
@@ -168,6 +169,17 @@ def test_the_shortest_trail_need_not_be_the_earliest(spark, tmp_path):
     assert_rows(scam_network.scam_fund_tracing(spark, ledger, service_senders=2), expected)
 
 
+def test_a_long_laundering_chain_is_traced_in_few_steps(spark, tmp_path, saved_steps):
+    chain = [tx(f"r{n}", f"r{n + 1}", time=n if n != 900 else 0) for n in range(1_000)]
+    peels = [tx(f"r{n}", f"p{n % 3}", time=2_000 - n) for n in range(50, 1_000, 50)]
+    detours = [tx("r5", "r300", time=350), tx("p1", "q", time=1_500), tx("r40", "early", time=38)]
+    circle = [tx("x", "y", time=7), tx("y", "x", time=7), tx("y", "z", time=8)]
+    txs, listings = chain + peels + detours + circle, [{"scam_id": "1", "address": "r0"}]
+    ledger = write_ledger(tmp_path, ledger_txs=txs, scam_listings=listings)
+    assert_rows(scam_network.scam_fund_tracing(spark, ledger), trails_by_search(ledger, 50))
+    assert len(saved_steps) < 40
+
+
 def test_planted_communities_are_found_despite_a_hub(spark, tmp_path, at_any_size):
     random = Random(0)
     groups = [[f"{letter}{n:02}" for n in range(12)] for letter in "abcde"]

@@ -38,6 +38,14 @@ def test_saving_measures_bytes_and_not_only_rows(spark):
     assert 1_300 <= saved.size <= 1_400
 
 
+def test_repeated_self_joins_stay_quick_to_plan(spark):
+    numbers, tables_written = spark.range(3), 0
+    for _ in range(7):
+        numbers = save(numbers.join(numbers, "id").join(numbers, "id")).frame
+        tables_written += bool(numbers.inputFiles())
+    assert tables_written == 1 and numbers.count() == 3
+
+
 def test_only_committed_versions_are_visible(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

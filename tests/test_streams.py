@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from ledgermill.catalog import CATALOG
 from ledgermill.settings import STREAM_BATCH_BYTES
 from ledgermill.statements import statement
-from ledgermill.storage.keyed_table import KeyedTable
+from ledgermill.storage import versions
 from ledgermill.streaming import events, sessions, totals
 from tests.awkward_ledger import awkward_tables
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -44,19 +44,22 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, file_by_file, name)
         assert_matches_sql(result, str(ledger), statement(name))
 
 
-@pytest.mark.parametrize("name", ["stream_contract_totals", "stream_sender_sessions"])
+@pytest.mark.parametrize(
+    "name", ["stream_contract_totals", "stream_sender_sessions", "stream_tx_block_match"]
+)
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
-def test_a_crashed_batch_is_applied_once(spark, awkward_ledger, tmp_path, file_by_file, name, committed):
-    apply = KeyedTable.apply
-
-    def crash_in_second_batch(table, batch_id, *changes, **named):
-        if batch_id == 0 or committed:
-            apply(table, batch_id, *changes, **named)
-        if batch_id == 1:
+def test_a_crashed_batch_counts_once(spark, awkward_ledger, tmp_path, file_by_file, name, committed):
+    create_marker = versions.create_marker
+
+    def crash_in_first_batch(spark, path):
+        crashes = "/rows/" in path
+        if committed or not crashes:
+            create_marker(spark, path)
+        if crashes:
             raise OSError("made-up failure")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "apply", crash_in_second_batch)
+        patch.setattr(versions, "create_marker", crash_in_first_batch)
         CATALOG[name](spark, awkward_ledger, str(tmp_path))
     result = CATALOG[name](spark, awkward_ledger, str(tmp_path))
     assert_matches_sql(result, awkward_ledger, statement(name))
