@@ -71,6 +71,7 @@ _JOBS = (
     blocks.block_utilization,
     blocks.main_chain_blocks,
     contracts.top_contracts,
+    contracts.top_contracts_recovered,
     contracts.top_contracts_per_month,
     contracts.top_contract_gas_vs_rest,
     contracts.dormant_contracts,
@@ -87,8 +88,10 @@ _JOBS = (
     gas.monthly_contract_gas,
     gas.gas_price_percentiles,
     gas.gas_overpayments,
+    gas.monthly_fee_split,
     miners.top_miners,
     miners.miner_concentration,
+    miners.miner_abandoned_blocks,
     miners.miner_fee_offers,
     network.address_pagerank,
     network.address_components,
@@ -96,12 +99,14 @@ _JOBS = (
     network.address_communities,
     quality.validation_report,
     quality.block_tx_reconciliation,
+    quality.export_feed_reconciliation,
     quality.missing_block_ranges,
     quality.sender_nonce_gaps,
     quality.late_arrival_report,
     scam_cases.scam_lifecycle,
     scam_cases.repeat_scam_victims,
     scam_cases.scam_cashout_delay,
+    scam_cases.scam_cashout_destinations,
     scam_cases.scam_match_audit,
     scam_inflow.scam_monthly_by_category,
     scam_inflow.scam_totals,

@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         store.attach(spark, location)
 
     job = CATALOG[args.job]
-    options = {option.name: getattr(args, option.name) for option in _options(job)}
+    options = {name: getattr(args, name) for name in _options(job)}
     result = job(spark, args.data_dir, **options)
     if args.output_dir and "output_dir" not in options:
         result = _store(Run(spark, args.job, args.output_dir), result, args.format)
@@ -44,26 +44,31 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgermill", description="Analyse a public ledger.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in CATALOG.items():
-        description = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--data-dir", required=True, help="folder or URI of the input")
-        options = {option.name: option.default for option in _options(job)}
-        stores_itself = "output_dir" in options
-        command.add_argument("--output-dir", required=stores_itself, help="folder or URI to write to")
-        if not stores_itself:
-            command.add_argument("--format", choices=("json", "csv"), default="json")
-        for option, default in options.items():
-            if option != "output_dir":
-                command.add_argument(
-                    "--" + option.replace("_", "-"),
-                    default=default,
-                    type=str if default is None else type(default),
-                    help="default: %(default)s",
-                )
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
+        _add_job_options(command, job)
         _add_store_options(command)
     return parser
 
 
+def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    defaults = _options(job)
+    stores_itself = "output_dir" in defaults
+    command.add_argument("--data-dir", required=True, help="folder or URI of the input")
+    command.add_argument("--output-dir", required=stores_itself, help="folder or URI to write to")
+    if not stores_itself:
+        command.add_argument("--format", choices=("json", "csv"), default="json")
+    for option, default in defaults.items():
+        if option != "output_dir":
+            command.add_argument(
+                "--" + option.replace("_", "-"),
+                default=default,
+                type=str if default is None else type(default),
+                help="default: %(default)s",
+            )
+
+
 def _add_store_options(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("object store", "for s3a:// locations")
     group.add_argument("--endpoint", help="host name of the store")
@@ -72,10 +77,10 @@ def _add_store_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--tls", action=argparse.BooleanOptionalAction, default=True)
 
 
-def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    """A job's parameters after the session and the input. The store has options of its own."""
-    _, _, *rest = inspect.signature(job).parameters.values()
-    return [parameter for parameter in rest if parameter.name != "store"]
+def _options(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """The defaults of a job's optional parameters. The store has options of its own."""
+    _, _, *optional = inspect.signature(job).parameters.values()
+    return {option.name: option.default for option in optional if option.name != "store"}
 
 
 def _store(run: Run, result: DataFrame, file_format: str) -> DataFrame:

@@ -81,7 +81,8 @@ class _Level:
         size = self.vertices.size
         volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
         placed = SkewedSide(members, "label").join_sized(volumes, size)
-        ties = self._by_neighbour.join_sized(placed.selectExpr("id AS dst", "label", "volume"), size)
+        neighbours = placed.selectExpr("id AS dst", "label", "volume")
+        ties = self._by_neighbour.join_sized(neighbours, size)
         # A row with a strength stands for the vertex's own community.
         options = (
             union_all([ties.withColumnRenamed("src", "id"), placed.withColumn("weight", F.lit(0))])

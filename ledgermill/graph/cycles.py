@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.graph.edges import both_directions, first_label, with_end_labels
@@ -75,7 +75,7 @@ def _first_relatives(edges: Saved, seed: int) -> Saved:
         if not state.measures["changed"]:
             break
 
-    def found(direction: int):
+    def found(direction: int) -> Column:
         return F.max(F.when(F.col("reversed") == direction, F.col("label")))
 
     relatives = F.struct(found(0).alias("ancestor"), found(1).alias("descendant"))

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from ledgermill.graph.edges import Graph
 from ledgermill.operators.frames import union_all
-from ledgermill.operators.joins import SkewedSide
+from ledgermill.operators.joins import SkewedSide, lookup_join
 from ledgermill.settings import HOT_KEY_ROWS
-from ledgermill.storage.scratch import Saved, save
+from ledgermill.storage.scratch import checkpoint, save
 
 # Iterations that share one plan also share one shuffle of the edges, but take longer to plan.
-_ITERATIONS_PER_STEP = 6
+_ITERATIONS_PER_STEP = 4
+# A vertex rests only far below the allowed residual, or its neighbours would keep waking it.
+_RESTING_SHARE = 0.02
 
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -33,46 +35,54 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must lie in [0, 1) and the tolerance must be positive.")
     allowed_residual = tolerance / (1 + tolerance)
-    is_active = F.col("residual") > allowed_residual / 4
+    is_active = F.col("residual") > allowed_residual * _RESTING_SHARE
     estimate = F.col("rank") + F.col("residual")
 
-    by_sender = SkewedSide(graph.edges.frame, "src")
     vertices = graph.vertices.frame
+    task_rows = HOT_KEY_ROWS.of(vertices.sparkSession)
     # A hub's edges are dealt into shards, so that no task has to take them all.
-    shards = F.ceil(F.col("out_degree") / HOT_KEY_ROWS.of(vertices.sparkSession))
-    ranks = vertices.selectExpr("id AS src", "out_degree", "0D AS rank", "1D AS residual")
-    while True:
-        state = save(
-            ranks, active=F.count_if(is_active), largest=F.max("residual"), total=F.sum(estimate)
-        )
-        if (state.measures["largest"] or 0) <= allowed_residual:
-            break
-        active = state.where(is_active, state.measures["active"])
-        links = by_sender.join(active.select("src", "out_degree")).select(
+    shards = F.ceil(F.col("out_degree") / task_rows)
+    degrees = graph.vertices.select(F.col("id").alias("src"), "out_degree")
+    all_links = checkpoint(
+        lookup_join(graph.edges.frame, degrees, "src").select(
             "src",
             F.pmod(F.hash("dst"), shards).alias("shard"),
             "dst",
             (damping / F.col("out_degree")).alias("share"),
         )
+    )
+    by_sender = SkewedSide(all_links, "src")
+    ranks = vertices.selectExpr("id AS src", "out_degree", "0D AS rank", "1D AS residual")
+    progress = {
+        "largest": F.max("residual"),
+        "total": F.sum(estimate),
+        "active": F.count_if(is_active),
+        "active_hubs": F.count_if(is_active & (shards > 1)),
+        "resting_links": F.sum(F.when(is_active, 0).otherwise(F.col("out_degree"))),
+    }
+    while ((state := save(ranks, **progress)).measures["largest"] or 0) > allowed_residual:
+        active, links = state.where(is_active, state.measures["active"]), all_links
+        if state.measures["resting_links"] > task_rows:
+            links = checkpoint(by_sender.join(active.select("src"), "left_semi"))
         held = active.frame.select("src", F.col("residual").alias("amount"), shards.alias("shards"))
-        ranks = _pass_on(state.frame, held, save(links, last_shard=F.max("shard")))
+        ranks = _pass_on(state.frame, held, links, sharded=state.measures["active_hubs"] > 0)
 
     score = (estimate / F.lit(state.measures["total"])).alias("score")
     return vertices.join(state.frame.select(F.col("src").alias("id"), score), "id")
 
 
-def _pass_on(state: DataFrame, held: DataFrame, links: Saved) -> DataFrame:
+def _pass_on(state: DataFrame, held: DataFrame, links: DataFrame, sharded: bool) -> DataFrame:
     """Let the vertices in ``held`` pass on what they hold and receive, for several iterations."""
     amounts = held
     for _ in range(_ITERATIONS_PER_STEP - 1):
         amounts = (
-            held.union(_send(amounts, links))
+            held.union(_send(amounts, links, sharded))
             .groupBy("src")
             .agg(F.sum("amount").alias("amount"), F.max("shards").alias("shards"))
             .where("shards IS NOT NULL")
         )
     sent = amounts.selectExpr("src", "amount AS rank", "-amount AS residual")
-    received = _send(amounts, links).selectExpr("src", "amount AS residual")
+    received = _send(amounts, links, sharded).selectExpr("src", "amount AS residual")
     return (
         union_all([state, sent, received])
         .groupBy("src")
@@ -84,11 +94,11 @@ def _pass_on(state: DataFrame, held: DataFrame, links: Saved) -> DataFrame:
     )
 
 
-def _send(amounts: DataFrame, links: Saved) -> DataFrame:
-    """What arrives at the far end of each link, in the columns of ``amounts`` but without shards."""
+def _send(amounts: DataFrame, links: DataFrame, sharded: bool) -> DataFrame:
+    """What arrives at the far end of each link, in the columns of ``amounts``."""
     keys = ["src"]
-    if links.measures["last_shard"]:
+    if sharded:
         keys.append("shard")
         amounts = amounts.selectExpr("*", "explode(sequence(0, greatest(shards - 1, 0))) AS shard")
-    joined = links.frame.join(amounts.hint("shuffle_hash"), keys)
+    joined = links.join(amounts.hint("shuffle_hash"), keys)
     return joined.selectExpr("dst AS src", "amount * share AS amount", "bigint(NULL) AS shards")

@@ -36,7 +36,9 @@ def follow_trails(first_hops: DataFrame, edges: DataFrame) -> DataFrame:
         frontier = state.where(is_new, state.measures["new"])
         if step == _PLAIN_STEPS:
             along_edges, frontier = SkewedSide(_skip_relays(first_hops, edges), "src"), state
-        departures = frontier.select(F.col("dst").alias("src"), "hops", F.col("time").alias("since"))
+        departures = frontier.select(
+            F.col("dst").alias("src"), "hops", F.col("time").alias("since")
+        )
         onward = along_edges.join(departures).where("time >= since")
         known = state.frame.withColumn("is_new", F.lit(False))
         arrivals = known.union(onward.selectExpr("dst", "hops + length", "time", "true"))

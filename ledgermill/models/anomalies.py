@@ -44,7 +44,9 @@ def score_anomalies(txs: DataFrame) -> DataFrame:
     )
     compared, findings = ledger.frame, {figure: [] for figure in _FIGURES}
     for group, key, figures in _PEER_GROUPS:
-        moments = [_moments(figure, ledger.measures).alias(f"{group}_{figure}") for figure in figures]
+        moments = [
+            _moments(figure, ledger.measures).alias(f"{group}_{figure}") for figure in figures
+        ]
         compared = lookup_join(compared, ledger.frame.groupBy(key).agg(*moments), key, "left")
         for figure in figures:
             name = f"{group}_{figure}"
@@ -84,7 +86,8 @@ def _distance(figure: str, moments: Column, ledger: Mapping[str, float | None])
     # The prior lends its spread, but a group's distance from the ledger is a habit, not spread.
     others = F.greatest(moments["count"] - 1, F.lit(1))
     squares = moments["squares"] - own**2 - (moments["sum"] - own) ** 2 / others
-    return (own - mean) / F.sqrt(F.greatest((squares + prior_squares) / peers, F.lit(_MIN_LOG_VARIANCE)))
+    variance = F.greatest((squares + prior_squares) / peers, F.lit(_MIN_LOG_VARIANCE))
+    return (own - mean) / F.sqrt(variance)
 
 
 def _finding(z: Column, reason: str) -> Column:

@@ -37,11 +37,8 @@ def fit_size_model(blocks: DataFrame) -> SizeModel:
     that is constant, or a linear function of the other, is thus recognised for certain and gets 0.
     """
     pairs = list(combinations_with_replacement(_COLUMNS, 2))
-    count, *totals = blocks.agg(
-        F.count("*"),
-        *(sum_or_zero(name) for name in _COLUMNS),
-        *(sum_or_zero(F.col(first).cast("decimal(19,0)") * F.col(second)) for first, second in pairs),
-    ).first()
+    products = [F.col(first).cast("decimal(19,0)") * F.col(second) for first, second in pairs]
+    count, *totals = blocks.agg(F.count("*"), *map(sum_or_zero, [*_COLUMNS, *products])).first()
     if not count:
         return SizeModel(0.0, 0.0, 0.0)
     mean = {name: Fraction(total) / count for name, total in zip([*_COLUMNS, *pairs], totals)}
@@ -64,7 +61,9 @@ def fit_size_model(blocks: DataFrame) -> SizeModel:
     return SizeModel(float(base), float(per_tx), float(per_gas))
 
 
-def block_size_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def block_size_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each block's size beside its ``fitted_size``, to plan storage and spot unusual blocks."""
     blocks = distinct_blocks(BLOCKS.read(spark, data_dir), *_COLUMNS).where(present(*_COLUMNS))
     model = fit_size_model(blocks)

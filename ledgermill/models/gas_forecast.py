@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
@@ -26,7 +26,7 @@ def median_daily_prices(txs: DataFrame) -> DataFrame:
 
 
 def forecast_prices(daily: DataFrame, test_days: int = 90) -> DataFrame:
-    """The last ``test_days`` of a daily series, with the ``previous_price`` and a ``forecast_price``.
+    """The last ``test_days`` of a daily series, with ``previous_price`` and ``forecast_price``.
 
     On a log scale the forecast is the recent level, plus what that weekday usually adds, plus the
     part of the last surprise that usually persists. All three are fitted anew for every day, from
@@ -39,7 +39,7 @@ def forecast_prices(daily: DataFrame, test_days: int = 90) -> DataFrame:
     level, weekday, last_surprise = F.col("level"), F.col("weekday"), F.col("last_surprise")
     surprise = log_price - level - weekday
 
-    def total(value, window):
+    def total(value: Column, window: WindowSpec) -> Column:
         return F.coalesce(F.sum(value).over(window), F.lit(0.0))
 
     weekday_effect = total(log_price - level, same_weekday) / (

@@ -62,10 +62,11 @@ def _features() -> Column:
     def log_days(side: str) -> Column:
         return F.log1p((F.col(f"{side}.last") - F.col(f"{side}.first")) / DAY_SECONDS)
 
+    habits = ("log_value", "typed_share", "log_nonce")
     features = [
         *(F.log1p(name) for name in ("got.txs", "got.parties", "sent.txs", "sent.parties")),
-        *(F.col(f"got.{name}") for name in ("log_value", "value_spread", "typed_share", "log_nonce")),
-        *(F.col(f"sent.{name}") for name in ("log_value", "typed_share", "log_nonce")),
+        *(F.col(f"{side}.{name}") for side in ("got", "sent") for name in habits),
+        F.col("got.value_spread"),
         log_days("got"),
         log_days("sent"),
         F.isnull("sent"),
@@ -110,7 +111,7 @@ def score_recipients(txs: DataFrame, listings: DataFrame, contracts: DataFrame)
 
 def evaluate_scores(scores: DataFrame) -> DataFrame:
     """One row: the held-out ``addresses``, how many are ``listed``, and the ``area_under_roc``."""
-    held_out = scores.where("held_out").select(F.col("is_listed").cast("double").alias("label"), "score")
+    held_out = scores.where("held_out").selectExpr("double(is_listed) AS label", "score")
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(held_out)
     both_kinds = F.min("label") < F.max("label")
     return held_out.agg(
@@ -123,7 +124,7 @@ def evaluate_scores(scores: DataFrame) -> DataFrame:
 def scam_address_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score addresses by how much they behave like listed scams, so unlisted ones can be checked."""
+    """Score addresses by how much they behave like listed scams, to find unlisted ones."""
     txs, listings = TXS.read(spark, data_dir), LISTINGS.read(spark, data_dir)
     scores = score_recipients(txs, listings, CONTRACTS.read(spark, data_dir))
     Run(spark, "scam_address_classifier", output_dir).write_json("quality", evaluate_scores(scores))

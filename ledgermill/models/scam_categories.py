@@ -46,11 +46,8 @@ def predict_categories(listings: DataFrame) -> DataFrame:
         .where(sum(F.col(category) for category in learned) >= _MIN_SCAMS_PER_WORD),
         **{category: F.sum(category) for category in learned},
     )
-    evidence = (
-        lookup_join(words, vocabulary, "word")
-        .groupBy("scam_id")
-        .agg(*(F.sum(_log_likelihood(category, vocabulary)).alias(category) for category in learned))
-    )
+    likelihoods = [F.sum(_log_likelihood(name, vocabulary)).alias(name) for name in learned]
+    evidence = lookup_join(words, vocabulary, "word").groupBy("scam_id").agg(*likelihoods)
     posteriors = [
         F.struct(
             (F.coalesce(category, F.lit(0.0)) + math.log(scams.measures[category])).alias("score"),

@@ -17,7 +17,7 @@ _MIN_SPREAD = 1e-12
 
 
 def describe_senders(txs: DataFrame) -> DataFrame:
-    """Per sender of transactions with gas: their number, distinct recipients, value and mean gas."""
+    """Per sender of transactions with gas: their number, recipients, value and mean gas."""
     return (
         txs.where(present("from_address", "gas"))
         .groupBy("from_address")

@@ -33,9 +33,8 @@ def with_next_event(
     ).withColumn("_span", F.shiftright(time, _SPAN_BITS))
     first_event = F.min("_event")
 
-    later_spans = (
-        Window.partitionBy(*keys).orderBy(F.desc("_span")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("_span"))
+    later_spans = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     spans = (
         moments.groupBy(*keys, "_span")
         .agg(first_event.alias("_event"))

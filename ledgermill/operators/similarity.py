@@ -24,7 +24,7 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     ordered from rare to common, two similar sets must share one of their first few elements.
     Common elements therefore pair nothing, and no true pair is missed.
 
-    Columns: ``first`` and ``second`` (the smaller and the greater name), ``shared``, ``similarity``.
+    Columns: the names ``first`` and ``second``, in order, then ``shared`` and ``similarity``.
     """
     sets = _distinct_sets(save(members), threshold)
     size = F.col("size")
@@ -92,19 +92,18 @@ def _without_lone_giants(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     This keeps an owner that has gathered a large share of all elements out of an array.
     """
-    size = F.col("count")
-    sizes = members.groupBy("owner").count()
+    size = F.col("size")
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     large = save(sizes.where(size >= int(_ORDINARY_SET_SIZE * threshold)))
     if not large.rows:
         return members
     # Classes are wide enough that partners lie in the same class or in neighbouring ones.
     size_class = F.floor(F.log(float(2 / threshold), size))
-    nearby = large.frame.select(F.explode(F.sequence(size_class - 1, size_class + 1)).alias("_class"))
-    lone_classes = nearby.groupBy("_class").count().where(size == 1)
-    giants = large.frame.where(size > _ORDINARY_SET_SIZE).select("owner", size_class.alias("_class"))
-    return lookup_join(
-        members, lookup_join(giants, lone_classes, "_class", "left_semi"), "owner", "left_anti"
-    )
+    nearby = F.explode(F.sequence(size_class - 1, size_class + 1)).alias("_class")
+    lone_classes = large.frame.select(nearby).groupBy("_class").count().where("count = 1")
+    giants = large.frame.where(size > _ORDINARY_SET_SIZE).withColumn("_class", size_class)
+    lone_giants = giants.join(lone_classes, "_class", "left_semi")
+    return lookup_join(members, lone_giants, "owner", "left_anti")
 
 
 def _times_ceil(number: Column, factor: Fraction) -> Column:

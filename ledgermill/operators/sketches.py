@@ -37,7 +37,7 @@ def overlap(first: ColumnOrName, second: ColumnOrName) -> tuple[Column, Column]:
 
 
 def frequent_values(frame: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """Every value that has at least ``share`` of the non-null rows, and none below ``share - error``.
+    """Every value with at least ``share`` of the non-null rows, and none below ``share - error``.
 
     Columns: ``column``, ``approx_count`` (too high by at most ``error`` of the rows) and
     ``total_rows``.

@@ -172,8 +172,11 @@ def scam_inflow_job(
     """
     categories, scams = _run_job(spark, "scam_inflow_job", data_dir, output_dir, run_id)
     totals = ("total_value", "tx_count")
-    return categories.selectExpr("'category' AS report", "category AS label", "month", *totals).union(
-        scams.selectExpr("'scam'", "scam_id", "'all'", *totals)
+    return union_all(
+        [
+            categories.selectExpr("'category' AS report", "category AS label", "month", *totals),
+            scams.selectExpr("'scam' AS report", "scam_id AS label", "'all' AS month", *totals),
+        ]
     )
 
 

@@ -50,7 +50,8 @@ def scam_ranking(
 ) -> DataFrame:
     """Write every exported scam's total as CSV, and return those with the highest mean payment."""
     by_scam = checkpoint(ScamInflow.from_exports(spark, data_dir).by_scam())
-    Run(spark, "scam_ranking", output_dir).write_csv("scam_totals", select_scam_totals(by_scam, unit))
+    sheet = select_scam_totals(by_scam, unit)
+    Run(spark, "scam_ranking", output_dir).write_csv("scam_totals", sheet)
     return rank_scams(by_scam, k, unit)
 
 
@@ -60,12 +61,14 @@ def match_scam_payments(txs: DataFrame, listings: DataFrame) -> DataFrame:
         "tx_hash", utc_month().alias("month"), "from_address", "to_address", "value"
     )
     scams = listings.selectExpr("address AS to_address", "scam_id", "category")
-    return lookup_join(payments, scams, "to_address").select(*payments.columns, "scam_id", "category")
+    matched = lookup_join(payments, scams, "to_address")
+    return matched.select(*payments.columns, "scam_id", "category")
 
 
 def scam_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every payment to a listed scam address as CSV, as evidence behind the totals."""
-    payments = checkpoint(match_scam_payments(TXS.read(spark, data_dir), LISTINGS.read(spark, data_dir)))
+    txs, listings = TXS.read(spark, data_dir), LISTINGS.read(spark, data_dir)
+    payments = checkpoint(match_scam_payments(txs, listings))
     Run(spark, "scam_payments", output_dir).write_csv("payments", payments)
     return payments
 

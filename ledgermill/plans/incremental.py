@@ -66,4 +66,6 @@ def incremental_monthly_totals(
             deliveries = deliveries.where(is_new)
     history = output.publish({"history": apply_loads(history, deliveries)})["history"]
     avg_gas_price = ratio("total_gas_price", "price_count").alias("avg_gas_price")
-    return history.select("load_month", "month", "added_txs", "tx_count", "total_value", avg_gas_price)
+    return history.select(
+        "load_month", "month", "added_txs", "tx_count", "total_value", avg_gas_price
+    )

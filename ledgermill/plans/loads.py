@@ -8,10 +8,8 @@ the earlier load and a failed one leaves it in place. Lines that can't be used g
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import utc_month
-from ledgermill.functions.text import split_fields
 from ledgermill.operators.frames import union_all
 from ledgermill.sources.exports import read_numbered_lines
 from ledgermill.sources.layouts import BLOCK, CONTRACT, HASH_COLUMNS, LAYOUTS, TRANSACTION, Layout
@@ -20,6 +18,7 @@ from ledgermill.sources.records import (
     CONTRACT_WIDTH,
     TX_TIME,
     Rule,
+    needs_quoting,
     sift_lines,
     typed_fields,
 )
@@ -66,7 +65,7 @@ def load_contracts(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     lines = read_numbered_lines(spark, data_dir, CONTRACT)
     usable, rejected = sift_lines(lines, CONTRACT_WIDTH, quoted=True)
-    recovered = (F.array_size(split_fields("line")) != CONTRACT.width).alias("recovered")
+    recovered = needs_quoting(CONTRACT).alias("recovered")
     tables = {
         "contracts": usable.select("line_id", *typed_fields(CONTRACT), recovered),
         "rejected": rejected,

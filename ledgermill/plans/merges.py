@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
+from ledgermill.operators.ranking import latest_per_key
 from ledgermill.sources.exports import read_numbered_lines
 from ledgermill.sources.feed import latest_deliveries
-from ledgermill.operators.ranking import latest_per_key
 from ledgermill.sources.layouts import SCAM, TRANSACTION
 from ledgermill.sources.records import SCAM_WIDTH, TX_TIME, sift_lines, typed_fields
 from ledgermill.sources.tables import LISTINGS, TXS
@@ -40,13 +40,13 @@ def compact_deliveries(txs: DataFrame) -> DataFrame:
 
     A ``block_count`` above 1 means that the transaction moved after its block was abandoned.
     """
+    latest = F.max_by(F.struct(*_TX_FIELDS, "loaded_at"), "loaded_at").alias("latest")
+    # A distinct count in the same aggregation would shuffle the wide rows twice.
+    blocks = txs.groupBy("tx_hash").agg(F.count_distinct("block_hash").alias("block_count"))
     return (
         txs.groupBy("tx_hash")
-        .agg(
-            F.max_by(F.struct(*_TX_FIELDS, "loaded_at"), "loaded_at").alias("latest"),
-            F.count("*").alias("deliveries"),
-        )
-        .join(txs.groupBy("tx_hash").agg(F.count_distinct("block_hash").alias("block_count")), "tx_hash")
+        .agg(latest, F.count("*").alias("deliveries"))
+        .join(blocks, "tx_hash")
         .select("tx_hash", "latest.*", "deliveries", "block_count")
     )
 
@@ -69,11 +69,12 @@ def upsert_transactions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     def packed(table: DataFrame, name: str) -> DataFrame:
         return table.select("tx_hash", F.struct(*_TX_FIELDS).alias(name))
 
-    outcome = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("replaced")
+    old, new = F.col("old"), F.col("new")
+    outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("replaced")
     return (
         packed(stored, "old")
         .join(packed(incoming, "new"), "tx_hash", "full")
-        .select("tx_hash", F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
+        .select("tx_hash", F.coalesce(new, old).alias("row"), outcome.alias("outcome"))
         .select("tx_hash", "row.*", "outcome")
     )
 
@@ -91,30 +92,42 @@ def merge_tx_export(spark: SparkSession, data_dir: str, output_dir: str | None =
         stored = latest_deliveries(TXS.read(spark, data_dir), *_TX_FIELDS)
     usable, _ = sift_lines(read_numbered_lines(spark, data_dir, TRANSACTION), TX_TIME)
     exported = usable.select("line_id", *typed_fields(TRANSACTION, empty_as_null=True))
-    incoming = latest_per_key(exported.where(present("tx_hash")), ["tx_hash"], "line_id", _TX_FIELDS)
+    hashed = exported.where(present("tx_hash"))
+    incoming = latest_per_key(hashed, ["tx_hash"], "line_id", _TX_FIELDS)
     merged = output.publish({"transactions": upsert_transactions(stored, incoming)})["transactions"]
     return merged.select("tx_hash", "outcome", *_TX_SUMMARY)
 
 
 def compare_scam_lists(stored: DataFrame, download: DataFrame) -> DataFrame:
-    """Per scam and address, the ``old`` and the ``new`` record and the ``outcome`` of comparing.
+    """Per scam and address, the ``old`` record, the one that holds ``now``, and the ``outcome``.
 
     Only category and status count as a change. Where a key repeats, the download's last line is
     used, and the stored record that sorts first with nulls last.
     """
     nulls_last = [part for name in _SCAM_FIELDS for part in (F.isnull(name), F.col(name))]
     record = F.struct(*_SCAM_FIELDS)
-    old = stored.where(present(*_SCAM_KEY)).groupBy(*_SCAM_KEY).agg(
-        F.min_by(record, F.struct(*nulls_last)).alias("old"), F.max("withdrawn").alias("was_withdrawn")
+    old = (
+        stored.where(present(*_SCAM_KEY))
+        .groupBy(*_SCAM_KEY)
+        .agg(
+            F.min_by(record, F.struct(*nulls_last)).alias("old"),
+            F.max("withdrawn").alias("was_withdrawn"),
+        )
+    )
+    new = (
+        download.where(present(*_SCAM_KEY))
+        .groupBy(*_SCAM_KEY)
+        .agg(F.max_by(record, "line_id").alias("new"))
     )
-    new = download.where(present(*_SCAM_KEY)).groupBy(*_SCAM_KEY).agg(F.max_by(record, "line_id").alias("new"))
     outcome = (
         F.when(F.isnull("new"), "withdrawn")
         .when(F.isnull("old") | F.col("was_withdrawn"), "added")
         .when(F.expr("old.category <=> new.category AND old.status <=> new.status"), "same")
         .otherwise("changed")
     )
-    return old.join(new, _SCAM_KEY, "full").select(*_SCAM_KEY, "old", "new", outcome.alias("outcome"))
+    return old.join(new, _SCAM_KEY, "full").select(
+        *_SCAM_KEY, "old", F.coalesce("new", "old").alias("now"), outcome.alias("outcome")
+    )
 
 
 def merge_scam_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,11 +142,12 @@ def merge_scam_list(spark: SparkSession, data_dir: str, output_dir: str | None =
         stored = output.read("listings")
     else:
         stored = LISTINGS.read(spark, data_dir).withColumn("withdrawn", F.lit(False))
-    usable, rejected = sift_lines(read_numbered_lines(spark, data_dir, SCAM), SCAM_WIDTH, quoted=True)
+    lines = read_numbered_lines(spark, data_dir, SCAM)
+    usable, rejected = sift_lines(lines, SCAM_WIDTH, quoted=True)
     download = usable.select("line_id", *typed_fields(SCAM, empty_as_null=True))
 
-    compared = checkpoint(compare_scam_lists(stored, download)).withColumn("now", F.coalesce("new", "old"))
-    listings = compared.select(*_SCAM_KEY, "now.*", F.isnull("new").alias("withdrawn"))
+    compared = checkpoint(compare_scam_lists(stored, download))
+    listings = compared.selectExpr(*_SCAM_KEY, "now.*", "outcome = 'withdrawn' AS withdrawn")
     changes = compared.selectExpr(
         *_SCAM_KEY,
         "outcome",
@@ -142,4 +156,5 @@ def merge_scam_list(spark: SparkSession, data_dir: str, output_dir: str | None =
         "old.category AS old_category",
         "old.status AS old_status",
     )
-    return output.publish({"listings": listings, "changes": changes, "rejected": rejected})["changes"]
+    tables = {"listings": listings, "changes": changes, "rejected": rejected}
+    return output.publish(tables)["changes"]

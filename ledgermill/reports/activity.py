@@ -106,10 +106,11 @@ def summarise_days(txs: DataFrame) -> DataFrame:
     # From here on there is one row per day, so these windows need no partitions.
     day = F.col("day")
     eve_of_next = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), day)
+    own_figures = F.when(F.unix_date(day) == F.col("date"), F.struct(*days.columns))
     calendar = (
         days.withColumn("until", eve_of_next)
         .withColumn("date", F.explode(F.sequence(F.unix_date(day), F.unix_date("until"))))
-        .select("date", F.when(F.unix_date(day) == F.col("date"), F.struct(*days.columns)).alias("own"))
+        .select("date", own_figures.alias("own"))
     )
     week = Window.orderBy("date").rangeBetween(1 - _WEEK_DAYS, 0)
     week_price = ratio(F.sum("own.total_gas_price").over(week), F.sum("own.price_count").over(week))

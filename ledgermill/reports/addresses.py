@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
@@ -33,7 +33,9 @@ def total_by_recipient(txs: DataFrame, among: DataFrame | None = None) -> DataFr
         .groupBy(F.col("to_address").alias("address"))
         .agg(F.count("*").alias("tx_count"), sum_or_zero("value").alias("total_value"))
     )
-    return totals if among is None else totals.join(distinct_addresses(among), "address", "left_semi")
+    if among is None:
+        return totals
+    return totals.join(distinct_addresses(among), "address", "left_semi")
 
 
 def total_by_recipient_month(txs: DataFrame) -> DataFrame:
@@ -46,16 +48,14 @@ def total_by_recipient_month(txs: DataFrame) -> DataFrame:
 
 
 def list_both_sides(txs: DataFrame) -> DataFrame:
-    """Each transaction once per known party: its ``address``, the ``other`` one and ``is_sender``."""
+    """Each transaction once per known party, with ``address``, ``other`` and ``is_sender``."""
 
-    def side(address: str, other: str, is_sender: bool):
-        return F.struct(
-            F.col(address).alias("address"),
-            F.col(other).alias("other"),
-            F.lit(is_sender).alias("is_sender"),
-        )
+    def side(address: Column, other: Column, is_sender: bool) -> Column:
+        role = F.lit(is_sender).alias("is_sender")
+        return F.struct(address.alias("address"), other.alias("other"), role)
 
-    sides = F.array(side("from_address", "to_address", True), side("to_address", "from_address", False))
+    sender, recipient = F.col("from_address"), F.col("to_address")
+    sides = F.array(side(sender, recipient, True), side(recipient, sender, False))
     return txs.select("*", F.inline(sides)).where(present("address"))
 
 

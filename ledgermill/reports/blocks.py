@@ -18,7 +18,8 @@ from ledgermill.storage.scratch import save
 def with_parent(blocks: DataFrame, *columns: str) -> DataFrame:
     """Give distinct blocks the struct ``parent``, with those columns of the block before."""
     saved = save(blocks)
-    parents = saved.select(F.col("block_hash").alias("parent_hash"), F.struct(*columns).alias("parent"))
+    parent = F.struct(*columns).alias("parent")
+    parents = saved.select(F.col("block_hash").alias("parent_hash"), parent)
     return lookup_join(saved.frame, parents, "parent_hash", "left")
 
 

@@ -15,9 +15,10 @@ from ledgermill.operators.ranking import top_k, top_k_per_group
 from ledgermill.operators.similarity import similar_sets
 from ledgermill.reports.addresses import total_by_recipient, total_by_recipient_month
 from ledgermill.reports.tallies import read_tallies, sums
-from ledgermill.sources.exports import read_records
+from ledgermill.sources.exports import read_lines, read_records
 from ledgermill.sources.feed import distinct_addresses
-from ledgermill.sources.records import CONTRACT_WIDTH
+from ledgermill.sources.layouts import CONTRACT
+from ledgermill.sources.records import CONTRACT_WIDTH, needs_quoting, sift_lines, typed_fields
 from ledgermill.sources.tables import CONTRACTS, TXS
 from ledgermill.storage.scratch import checkpoint
 
@@ -61,6 +62,22 @@ def top_contracts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return rank_contracts(read_tallies(spark, data_dir), contracts, k)
 
 
+def top_contracts_recovered(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The best-paid exported contracts when quoting is honoured and each address counts once.
+
+    Plain comma splitting loses every contract that lists several methods. Those that
+    ``top_contracts`` can therefore never show are marked as ``recovered``.
+    """
+    usable, _ = sift_lines(read_lines(spark, data_dir, CONTRACT), CONTRACT_WIDTH, quoted=True)
+    contracts = checkpoint(
+        usable.groupBy(*typed_fields(CONTRACT, ["address"])).agg(
+            F.bool_and(needs_quoting(CONTRACT)).alias("recovered")
+        )
+    )
+    ranking = rank_contracts(read_tallies(spark, data_dir), contracts, k)
+    return ranking.join(contracts, "address").select(*ranking.columns, "recovered").orderBy("place")
+
+
 def rank_contracts_by_month(txs: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """Each month's ``k`` best-paid contracts, with their share of what all contracts received."""
     received = checkpoint(
@@ -137,8 +154,9 @@ def group_clones(contracts: DataFrame, txs: DataFrame) -> DataFrame:
         .select(F.sha2("bytecode", 256).alias("code_hash"), "address")
         .distinct()
     )
+    received = total_by_recipient(txs, among=contracts)
     return (
-        lookup_join(checkpoint(members), total_by_recipient(txs, among=contracts), "address", "left")
+        lookup_join(checkpoint(members), received, "address", "left")
         .groupBy("code_hash")
         .agg(
             F.count("*").alias("contract_count"),

@@ -55,7 +55,7 @@ def approx_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_value_quantiles(
     txs: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), rank_error: float = 0.005
 ) -> DataFrame:
-    """Per month and ``pct``, a real value whose rank is off by at most ``rank_error`` of the rows."""
+    """Per month and ``pct``, a real value that is at most ``rank_error`` of the rows away."""
     values = txs.where(present("block_timestamp")).select(utc_month().alias("month"), "value")
     quantiles = order_statistics(values, ["month"], "value", percents, rank_error)
     return quantiles.toDF("month", "pct", "tx_count", "value_at")
@@ -90,8 +90,9 @@ def estimate_shared_audiences(txs: DataFrame, contracts: DataFrame, k: int = 20)
     calls = txs.where(present("from_address", "to_address")).select(
         "from_address", F.col("to_address").alias("address")
     )
-    counts = calls.groupBy("address").count().join(distinct_addresses(contracts), "address", "left_semi")
-    busiest = top_k(counts, k, F.desc("count"), "address").drop("count")
+    counts = calls.groupBy("address").count()
+    called = counts.join(distinct_addresses(contracts), "address", "left_semi")
+    busiest = top_k(called, k, F.desc("count"), "address").drop("count")
     audiences = checkpoint(
         lookup_join(calls, busiest, "address")
         .groupBy("place", "address", merge_group())

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import present
 from ledgermill.functions.dates import utc_month
 from ledgermill.functions.numbers import ratio, sum_or_zero
-from ledgermill.operators.joins import hot_keys
+from ledgermill.operators.joins import hot_keys, lookup_join
 from ledgermill.operators.quantiles import order_statistics, with_group_median
 from ledgermill.reports.contracts import count_listings, read_exported_contracts
 from ledgermill.reports.tallies import read_tallies, sums
-from ledgermill.sources.feed import latest_deliveries
-from ledgermill.sources.tables import TXS
+from ledgermill.sources.feed import distinct_blocks, latest_deliveries
+from ledgermill.sources.tables import BLOCKS, TXS
 
 _PERCENTS = (10, 50, 90, 99)
 
@@ -131,3 +131,32 @@ def find_overpayments(txs: DataFrame, factor: int = 10) -> DataFrame:
 def gas_overpayments(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
     """Transactions that offered far more for gas than others in the same block."""
     return find_overpayments(TXS.read(spark, data_dir), factor)
+
+
+def split_fees(txs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per month of the block, how much of the fees offered is base fee and how much is tip.
+
+    The base fee is burned and only the rest reaches the miner, so a gas price alone overstates
+    what miners earn. A block without a base fee burns nothing, and no transaction burns more than
+    it offers. Transactions count as last delivered, if they have a gas, a price and a dated block.
+    """
+    offers = latest_deliveries(txs, "block_hash", "gas", "gas_price")
+    dated = distinct_blocks(blocks, "block_timestamp", "base_fee").where(present("block_timestamp"))
+    gas, price = F.col("gas"), F.col("gas_price")
+    burned = F.sum(gas * F.least(price, F.coalesce("base_fee", F.lit(0))))
+    offered = F.sum(gas * price)
+    return (
+        lookup_join(offers.where(present(gas, price)), dated, "block_hash")
+        .groupBy(utc_month().alias("month"))
+        .agg(
+            F.count("*").alias("tx_count"),
+            burned.alias("burned"),
+            (offered - burned).alias("tips"),
+            ratio(burned, offered).alias("burned_share"),
+        )
+    )
+
+
+def monthly_fee_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fees offered in each month, split into what is burned and what is left for miners."""
+    return split_fees(TXS.read(spark, data_dir), BLOCKS.read(spark, data_dir))

@@ -9,6 +9,7 @@ from ledgermill.functions.columns import present
 from ledgermill.functions.dates import utc_month
 from ledgermill.functions.numbers import ratio, sum_or_zero, whole_quotient
 from ledgermill.operators.ranking import top_k
+from ledgermill.reports.blocks import mark_main_chain
 from ledgermill.sources.exports import read_records
 from ledgermill.sources.feed import distinct_blocks, latest_deliveries
 from ledgermill.sources.records import BLOCK_SIZE
@@ -67,6 +68,29 @@ def miner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_concentration(BLOCKS.read(spark, data_dir))
 
 
+def count_abandoned(blocks: DataFrame) -> DataFrame:
+    """Per miner, the number and size of its main-chain blocks and of its abandoned ones."""
+    main, size = F.col("on_main"), F.col("size")
+    return (
+        distinct_blocks(blocks, "miner", "size")
+        .where(present("miner"))
+        .join(mark_main_chain(blocks), "block_hash")
+        .groupBy("miner")
+        .agg(
+            F.count_if(main).alias("main_blocks"),
+            sum_or_zero(F.when(main, size)).alias("main_size"),
+            F.count_if(~main).alias("abandoned_blocks"),
+            sum_or_zero(F.when(~main, size)).alias("abandoned_size"),
+            F.avg((~main).cast("int")).alias("abandoned_share"),
+        )
+    )
+
+
+def miner_abandoned_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miners' totals without the blocks that the chain abandoned, and how much each one lost."""
+    return count_abandoned(BLOCKS.read(spark, data_dir))
+
+
 def total_fee_offers(blocks: DataFrame, txs: DataFrame) -> DataFrame:
     """Per miner and month of the block, its blocks, their transactions and the fees offered.
 

@@ -13,8 +13,16 @@ from ledgermill.operators.frames import union_all
 from ledgermill.operators.gaps import missing_ranges
 from ledgermill.sources.exports import read_lines
 from ledgermill.sources.feed import distinct_blocks
-from ledgermill.sources.layouts import LAYOUTS
-from ledgermill.sources.records import RULES, Rule, has_width, with_fields
+from ledgermill.sources.layouts import LAYOUTS, TRANSACTION
+from ledgermill.sources.records import (
+    RULES,
+    TX_TIME,
+    Rule,
+    has_width,
+    sift_lines,
+    typed_fields,
+    with_fields,
+)
 from ledgermill.sources.tables import BLOCKS, TXS
 
 
@@ -77,6 +85,52 @@ def block_tx_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_blocks(BLOCKS.read(spark, data_dir), TXS.read(spark, data_dir))
 
 
+def reconcile_sources(exported: DataFrame, txs: DataFrame) -> DataFrame:
+    """Per month, how many transactions the export and the feed each lack, share or dispute.
+
+    A shared transaction is ``agreed`` if some line and some delivery have the same parties, value,
+    gas, price and time, and otherwise ``disputed``. It counts in the earliest month given for it.
+    """
+    compared = F.struct("from_address", "to_address", *TRANSACTION.checked_fields)
+
+    def versions(rows: DataFrame, source: str) -> DataFrame:
+        return rows.where(present("tx_hash", "block_timestamp")).select(
+            "tx_hash",
+            F.xxhash64(F.to_json(compared)).alias("version"),
+            "block_timestamp",
+            F.lit(True).alias(source),
+        )
+
+    in_export, in_feed = F.col("in_export"), F.col("in_feed")
+    seen = [
+        F.bool_or(in_export).alias("in_export"),
+        F.bool_or(in_feed).alias("in_feed"),
+        F.min("block_timestamp").alias("block_timestamp"),
+    ]
+    return (
+        union_all([versions(exported, "in_export"), versions(txs, "in_feed")])
+        .fillna(False)
+        .groupBy("tx_hash", "version")
+        .agg(*seen)
+        .groupBy("tx_hash")
+        .agg(*seen, F.bool_or(in_export & in_feed).alias("agrees"))
+        .groupBy(utc_month().alias("month"))
+        .agg(
+            F.count_if(~in_feed).alias("export_only"),
+            F.count_if(~in_export).alias("feed_only"),
+            F.count_if("agrees").alias("agreed"),
+            F.count_if(in_export & in_feed & ~F.col("agrees")).alias("disputed"),
+        )
+    )
+
+
+def export_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the text export and the feed disagree, to check before one backfills the other."""
+    usable, _ = sift_lines(read_lines(spark, data_dir, TRANSACTION), TX_TIME)
+    exported = usable.select(*typed_fields(TRANSACTION, empty_as_null=True))
+    return reconcile_sources(exported, TXS.read(spark, data_dir))
+
+
 def missing_block_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of block numbers that the feed skipped and that have to be exported again."""
     return missing_ranges(BLOCKS.read(spark, data_dir), "block_number")

@@ -90,29 +90,40 @@ def scam_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_scams(TXS.read(spark, data_dir), LISTINGS.read(spark, data_dir))
 
 
-def find_repeat_victims(txs: DataFrame, listings: DataFrame) -> DataFrame:
-    """Unlisted senders that paid two or more scam addresses, with the scams behind those."""
-    listed = distinct_addresses(listings)
-    losses = checkpoint(
-        _paid_to(txs, listed)
-        .where(present("from_address"))
-        .groupBy(F.col("from_address").alias("victim"), "address")
-        .agg(F.count("*").alias("payment_count"), F.sum("value").alias("total_lost"))
+def _total_dealings(
+    payments: DataFrame, listings: DataFrame, party: str, min_addresses: int
+) -> DataFrame:
+    """Sum payments between a scam ``address`` and an unlisted ``party``, per party.
+
+    Columns: the party, ``address_count``, ``scam_count`` (the scams that list any of those
+    addresses), ``payment_count`` and ``total_value``.
+    """
+    dealings = checkpoint(
+        payments.where(present(party))
+        .groupBy(party, "address")
+        .agg(F.count("*").alias("payment_count"), F.sum("value").alias("total_value"))
     )
-    victims = save(
-        losses.groupBy("victim")
-        .agg(F.count("*").alias("address_count"), *sums("payment_count", "total_lost"))
-        .where(F.col("address_count") > 1)
-        .join(listed.toDF("victim"), "victim", "left_anti")
+    parties = save(
+        dealings.groupBy(party)
+        .agg(F.count("*").alias("address_count"), *sums("payment_count", "total_value"))
+        .where(F.col("address_count") >= min_addresses)
+        .join(distinct_addresses(listings, party), party, "left_anti")
     )
-    addresses_paid = lookup_join(losses.select("victim", "address"), victims, "victim", "left_semi")
+    links = lookup_join(dealings.select(party, "address"), parties, party, "left_semi")
     scams = list_scam_addresses(listings).select("address", "scam_id")
-    scam_counts = count_reached(save(addresses_paid), save(scams), "scam_count")
-    return victims.frame.join(scam_counts, "victim").select(
-        "victim", "address_count", "scam_count", "payment_count", "total_lost"
+    scam_counts = count_reached(save(links), save(scams), "scam_count")
+    return parties.frame.join(scam_counts, party).select(
+        party, "address_count", "scam_count", "payment_count", "total_value"
     )
 
 
+def find_repeat_victims(txs: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each unlisted ``victim`` that paid two or more scam addresses, and its ``total_lost``."""
+    losses = _paid_to(txs, distinct_addresses(listings)).withColumnRenamed("from_address", "victim")
+    victims = _total_dealings(losses, listings, "victim", min_addresses=2)
+    return victims.withColumnRenamed("total_value", "total_lost")
+
+
 def repeat_scam_victims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders who paid several scam addresses, and what they lost."""
     return find_repeat_victims(TXS.read(spark, data_dir), LISTINGS.read(spark, data_dir))
@@ -129,7 +140,9 @@ def time_cashouts(txs: DataFrame, listings: DataFrame) -> DataFrame:
     at_scams = lookup_join(sides, distinct_addresses(listings), "address", "left_semi")
     moves = checkpoint(drop_superseded(at_scams, txs))
     incoming, outgoing = moves.where(~F.col("is_sender")), moves.where("is_sender")
-    matched = with_next_event(incoming, outgoing, ["address"], "block_timestamp", ["tx_hash", "other"])
+    matched = with_next_event(
+        incoming, outgoing, ["address"], "block_timestamp", ["tx_hash", "other"]
+    )
     return matched.select(
         "tx_hash",
         F.col("address").alias("scam_address"),
@@ -144,6 +157,24 @@ def scam_cashout_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_cashouts(TXS.read(spark, data_dir), LISTINGS.read(spark, data_dir))
 
 
+def total_cashouts(txs: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per unlisted ``destination``, how many scam addresses and scams paid it, and how much.
+
+    A destination that several scams empty into is an exchange, or shows a common owner.
+    """
+    listed = distinct_addresses(listings)
+    sent = txs.where(is_payment()).selectExpr(
+        "tx_hash", "loaded_at", "from_address AS address", "to_address AS destination", "value"
+    )
+    flows = drop_superseded(lookup_join(sent, listed, "address", "left_semi"), txs)
+    return _total_dealings(flows, listings, "destination", min_addresses=1)
+
+
+def scam_cashout_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where scam addresses send their takings, and how many scams share each destination."""
+    return total_cashouts(TXS.read(spark, data_dir), LISTINGS.read(spark, data_dir))
+
+
 def audit_matching(txs: DataFrame, listings: DataFrame) -> DataFrame:
     """Per scam and address as typed, the transactions that differ from it only in case or spaces.
 
@@ -162,7 +193,7 @@ def audit_matching(txs: DataFrame, listings: DataFrame) -> DataFrame:
     exact_count = F.coalesce("tx_count", F.lit(0))
     misses = (
         spellings.join(received.drop("loose"), "address", "left")
-        .join(all_spellings, "loose")
+        .transform(lookup_join, all_spellings, "loose")
         .select(
             "address",
             exact_count.alias("exact_count"),

@@ -164,4 +164,5 @@ def scam_category_series(
     spark: SparkSession, data_dir: str, category: str = "Phishing", unit: int = HUNDRED_ETHER
 ) -> DataFrame:
     """One scam category's monthly inflow with its running total."""
-    return follow_category(TXS.read(spark, data_dir), LISTINGS.read(spark, data_dir), category, unit)
+    txs, listings = TXS.read(spark, data_dir), LISTINGS.read(spark, data_dir)
+    return follow_category(txs, listings, category, unit)

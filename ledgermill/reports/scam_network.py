@@ -94,7 +94,8 @@ def trace_funds(
         .agg((F.count("is_source") > 0).alias("is_source"))
     )
     is_source = F.col("is_source")
-    sent = lookup_join(payments, roles.select(F.col("address").alias("src"), is_source), "src", "left")
+    sender_roles = roles.select(F.col("address").alias("src"), is_source)
+    sent = lookup_join(payments, sender_roles, "src", "left")
     # A source may send at any time, so a trail gains nothing by passing through another one.
     into_sources = roles.where(is_source).select(F.col("address").alias("dst"))
     usable = checkpoint(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
@@ -25,7 +25,7 @@ def find_latest_runs(uploads: DataFrame) -> DataFrame:
     in a real date and time, such as renamed ones, are ignored.
     """
 
-    def part(template: str):
+    def part(template: str) -> Column:
         return F.regexp_replace("object_path", _RUN_PATH, template)
 
     # Times stay text: in this form they sort correctly, and no time zone can shift or skip them.

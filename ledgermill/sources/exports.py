@@ -1,7 +1,8 @@
 """Readers for the lines of the four comma-separated exports.
 
-An export under a root folder is either a line table, ``<export>.parquet``, or a folder of text
-files, ``<export>/``. Both give ``file_name`` and ``line``.
+An export under a root folder is the first of these that exists: a line table such as
+``tx_lines.parquet``, a folder of text files such as ``tx_lines/``, or one text file such as
+``transactions.csv``. All give ``file_name`` and ``line``.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgermill.operators.numbering import number_chunked_rows
 from ledgermill.sources.layouts import Layout
 from ledgermill.sources.records import Rule, valid_records
-from ledgermill.sources.tables import Table, file_stream
-from ledgermill.storage.files import join_path
+from ledgermill.sources.tables import Table, file_stream, stream_pattern
+from ledgermill.storage.files import exists, join_path
 
 
 def line_table(layout: Layout) -> Table:
@@ -25,7 +26,7 @@ def read_lines(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
     table = line_table(layout)
     if table.exists(spark, root):
         return table.read(spark, root).select("file_name", "line")
-    return read_text_files(spark, join_path(root, layout.export)).select("file_name", "line")
+    return read_text_files(spark, root, layout).select("file_name", "line")
 
 
 def read_numbered_lines(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
@@ -37,7 +38,7 @@ def read_numbered_lines(spark: SparkSession, root: str, layout: Layout) -> DataF
     table = line_table(layout)
     if table.exists(spark, root):
         return table.read(spark, root)
-    lines = read_text_files(spark, join_path(root, layout.export))
+    lines = read_text_files(spark, root, layout)
     numbered = number_chunked_rows(lines, ["file_path", "split_start"], "position")
     return numbered.select((F.col("position") + 1).alias("line_id"), "file_name", "line")
 
@@ -47,7 +48,7 @@ def stream_lines(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
     table = line_table(layout)
     if table.exists(spark, root):
         return table.stream(spark, root)
-    text = file_stream(spark).text(join_path(root, layout.export))
+    text = file_stream(spark).text(stream_pattern(root, _text_name(spark, root, layout)))
     return text.select(_own_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
@@ -56,16 +57,17 @@ def read_records(spark: SparkSession, root: str, rule: Rule, *names: str) -> Dat
     return valid_records(read_lines(spark, root, rule.layout), rule, *names)
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of a folder of UTF-8 text files, with where it came from.
+def read_text_files(spark: SparkSession, root: str, layout: Layout) -> DataFrame:
+    """Every line of an export's UTF-8 text files, with where it came from.
 
     A file that was written in parts may lie in a subfolder ``file_name=<name>``. Columns:
     ``file_name``, ``line``, ``file_path`` and ``split_start``, the offset of the line's split.
     """
-    text = spark.read.text(folder)
+    path = join_path(root, _text_name(spark, root, layout))
+    text = spark.read.text(path)
     file_name = _own_file_name()
     if "file_name" in text.columns:
-        text = spark.read.schema("value string, file_name string").text(folder)
+        text = spark.read.schema("value string, file_name string").text(path)
         file_name = F.coalesce("file_name", F.lit(""))
     return text.select(
         file_name.alias("file_name"),
@@ -75,6 +77,10 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _text_name(spark: SparkSession, root: str, layout: Layout) -> str:
+    return layout.export if exists(spark, join_path(root, layout.export)) else layout.single_file
+
+
 def _own_file_name() -> Column:
     # Spark reports the name percent-encoded, but a plus sign in it is not a space.
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -33,7 +33,8 @@ def drop_superseded(picked: DataFrame, txs: DataFrame) -> DataFrame:
     fingerprint = F.xxhash64("tx_hash").alias("_fingerprint")
     times = txs.select("tx_hash", "loaded_at", fingerprint)
     if saved.rows * _FINGERPRINT_ROW_BYTES <= BROADCAST_BYTES.of(txs.sparkSession):
-        times = times.join(F.broadcast(saved.frame.select(fingerprint)), "_fingerprint", "left_semi")
+        wanted = F.broadcast(saved.frame.select(fingerprint))
+        times = times.join(wanted, "_fingerprint", "left_semi")
     latest = times.groupBy("tx_hash").agg(F.max("loaded_at").alias("loaded_at"))
     return saved.frame.join(latest, ["tx_hash", "loaded_at"], "left_semi").drop("loaded_at")
 

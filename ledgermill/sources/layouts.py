@@ -10,13 +10,14 @@ from ledgermill.functions.numbers import WEI
 
 @dataclass(frozen=True)
 class Layout:
-    """The positional layout of one export.
+    """The positional layout of one export, and its name as a table and as a single file.
 
     A line is a header if each of ``header_fields`` holds its own name. ``checked_fields`` are the
     numbers that some report needs, in the order in which their faults are reported.
     """
 
     export: str
+    single_file: str
     types: Mapping[str, str]
     header_fields: tuple[str, ...]
     checked_fields: tuple[str, ...] = ()
@@ -38,6 +39,7 @@ HASH_COLUMNS = ("sha3_uncles", "logs_bloom", "transactions_root", "state_root",
 
 TRANSACTION = Layout(
     export="tx_lines",
+    single_file="transactions.csv",
     types={
         "tx_hash": "string",
         "nonce": "bigint",
@@ -61,6 +63,7 @@ TRANSACTION = Layout(
 
 BLOCK = Layout(
     export="block_lines",
+    single_file="blocks.csv",
     types={
         "block_number": "bigint",
         "block_hash": "string",
@@ -84,6 +87,7 @@ BLOCK = Layout(
 
 CONTRACT = Layout(
     export="contract_lines",
+    single_file="contracts.csv",
     types={
         "address": "string",
         "bytecode": "string",
@@ -97,6 +101,7 @@ CONTRACT = Layout(
 
 SCAM = Layout(
     export="scam_lines",
+    single_file="scams.csv",
     types=dict.fromkeys(
         ("scam_id", "scam_name", "url", "coin", "category", "subcategory", "address", "status"),
         "string",

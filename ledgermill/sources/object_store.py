@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgermill.operators.frames import union_all
 from ledgermill.sources.exports import read_text_files
 from ledgermill.sources.layouts import LAYOUTS
-from ledgermill.storage.files import join_path
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,7 @@ def list_export_files(
     if store is not None:
         store.attach(spark, root)
     lines = union_all(
-        read_text_files(spark, join_path(root, layout.export)).select(
+        read_text_files(spark, root, layout).select(
             F.lit(layout.export).alias("export_name"),
             "file_name",
             F.octet_length("line").alias("bytes"),

@@ -67,6 +67,11 @@ def has_width(layout: Layout) -> Column:
     return F.array_size("fields") == layout.width
 
 
+def needs_quoting(layout: Layout) -> Column:
+    """True for a line that splitting at every comma would give the wrong width."""
+    return F.array_size(split_fields("line")) != layout.width
+
+
 def is_header(layout: Layout) -> Column:
     return all_of(*(raw_field(layout, name) == name for name in layout.header_fields))
 

@@ -28,8 +28,7 @@ class Table:
 
     def stream(self, spark: SparkSession, root: str) -> DataFrame:
         """The table's files as they arrive."""
-        # A file stream refuses the path of a single file, but takes a glob that matches one.
-        pattern = join_path(root, "{%s.parquet}" % self.name)
+        pattern = stream_pattern(root, f"{self.name}.parquet")
         return file_stream(spark).schema(self.schema).parquet(pattern)
 
 
@@ -38,6 +37,11 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", STREAM_BATCH_BYTES.of(spark))
 
 
+def stream_pattern(root: str, name: str) -> str:
+    """A glob for just this file or folder, since a stream refuses the plain path of a file."""
+    return join_path(root, "{" + name + "}")
+
+
 TXS = Table("ledger_txs", f"{TRANSACTION.schema}, loaded_at timestamp")
 BLOCKS = Table("ledger_blocks", BLOCK.schema)
 CONTRACTS = Table("ledger_contracts", CONTRACT.schema)

@@ -34,7 +34,7 @@ class KeyedTable:
         return batch_id in self._folder.versions
 
     def apply(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Commit a batch's new and changed rows and the keys that it removes, unless it already is."""
+        """Commit a batch's changed rows and removed keys, unless that batch is already in."""
         if self.has_batch(batch_id):
             return
         rows = upserts.withColumn("_deleted", F.lit(False))

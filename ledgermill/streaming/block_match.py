@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
 from ledgermill.operators.frames import union_all
-from ledgermill.operators.joins import lookup_join
+from ledgermill.operators.joins import SkewedSide
 from ledgermill.sources.tables import BLOCKS, TXS
 from ledgermill.storage.files import join_path
 from ledgermill.storage.keyed_table import KeyedTable
@@ -53,11 +53,9 @@ class BlockMatches:
         if self._batches.versions:
             unmatched = unmatched.unionByName(self._batches.read("waiting"))
         wanted = unmatched.select("block_hash").distinct()
-        headers = save(self._blocks.read(lambda stored: stored.join(wanted, "block_hash", "left_semi")))
-        tables = {
-            "matched": lookup_join(unmatched, headers, "block_hash"),
-            "waiting": lookup_join(unmatched, headers, "block_hash", "left_anti"),
-        }
+        found = self._blocks.read(lambda stored: stored.join(wanted, "block_hash", "left_semi"))
+        by_block, headers = SkewedSide(unmatched, "block_hash"), save(found)
+        tables = {"matched": by_block.join(headers), "waiting": by_block.join(headers, "left_anti")}
         self._batches.publish(tables, number=batch_id)
 
 

@@ -31,7 +31,7 @@ def type_new_lines(usable: DataFrame) -> DataFrame:
 def stream_tx_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Load arriving export lines into a typed table, without resent lines and with bad ones aside."""
+    """Load arriving export lines into a typed table, dropping resent ones and keeping rejects."""
     usable, bad = sift_lines(stream_lines(spark, data_dir, TRANSACTION), TX_TIME)
     loaded = AppendedTable(type_new_lines(usable), output_path(spark, output_dir, "ingested_txs"))
     rejected = AppendedTable(bad, output_path(spark, output_dir, "ingest_rejects"))

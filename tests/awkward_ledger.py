@@ -107,7 +107,9 @@ def _transactions(random: Random, first_hash: int = 0) -> list[dict]:
             "value": random.choice(_VALUES) if random.random() < 0.99 else 10**35 + 1,
             "gas": random.choice((0, 21_000, 10**9)),
             "gas_price": random.choice(_PRICES),
-            "input_data": random.choice(("", "0x", "0x0000000", "0x00000001", "0x00000002ff", "😀" * 11)),
+            "input_data": random.choice(
+                ("", "0x", "0x0000000", "0x00000001", "0x00000002ff", "😀" * 11)
+            ),
             "block_timestamp": time,
             "loaded_at": instant(time + lag),
         }
@@ -123,7 +125,10 @@ def _blocks(random: Random) -> list[dict]:
             "block_number": n + random.choice((0, 0, 0, -1)) + 1 + (2**62 if n > 70 else 0),
             "block_hash": f"0xb{n}",
             "parent_hash": f"0xb{random.choice((n - 1, n - 1, n - 1, n - 2, n - 3, 5))}",
-            **{name: random.choice(("", "0", "0x", "0x00f0", "000f", " 0x😀0")) for name in HASH_COLUMNS},
+            **{
+                name: random.choice(("", "0", "0x", "0x00f0", "000f", " 0x😀0"))
+                for name in HASH_COLUMNS
+            },
             "miner": random.choice(("0xa0", "0xa1", *_ODD_ADDRESSES)),
             "difficulty": random.choice(_VALUES),
             "size": random.choice((0, 500, 500, 1_000)),
@@ -187,30 +192,38 @@ def _field_text(random: Random, value) -> str:
     if isinstance(value, bool):
         return random.choice((str(value), str(value).upper(), "yes", " true"))
     if isinstance(value, int) and random.random() < 0.15:
-        return random.choice((f"+{value}", f"00{value}", f" {value}\t", random.choice(_ODD_NUMBERS)))
+        return random.choice(
+            (f"+{value}", f"00{value}", f" {value}\t", random.choice(_ODD_NUMBERS))
+        )
     if isinstance(value, list):
         return ",".join(item or "" for item in value)
     return "" if value is None else str(value)
 
 
 def _uploads(random: Random) -> list[dict]:
-    files = ("categories.txt", "listings.txt", "gas.txt", "prices.txt", "counts.csv", "xgas.txt", "")
+    files = (
+        "categories.txt", "listings.txt", "gas.txt", "prices.txt", "counts.csv", "xgas.txt", ""
+    )
     times = (
-        *("01-02-2023_00:00:00", "31-01-2023_23:59:59", "29-02-2024_12:00:00", "31-12-1994_12:00:00"),
-        *("29-02-2023_12:00:00", "01-13-2023_00:00:00", "01-01-2023_24:00:00", "1-01-2023_00:00:00"),
-        "01-02-2023_00:00:00 copy",
+        *("01-02-2023_00:00:00", "31-01-2023_23:59:59", "29-02-2024_12:00:00"),
+        *("31-12-1994_12:00:00", "29-02-2023_12:00:00", "01-13-2023_00:00:00"),
+        *("01-01-2023_24:00:00", "1-01-2023_00:00:00", "01-02-2023_00:00:00 copy"),
     )
     bodies = {}
     for _ in range(260):
         file = random.choice(files)
-        folder = random.choice(("a/", "a/", "/", "a/b/", "")) + random.choice(("gas", "scams1", "", "$1"))
+        folder = random.choice(("a/", "a/", "/", "a/b/", "")) + random.choice(
+            ("gas", "scams1", "", "$1")
+        )
         body = random.choice(_ODD_BODIES) if random.random() < 0.5 else _body(random, file)
         bodies[f"{folder}{random.choice(times)}/{file}"] = body
     return [{"object_path": path, "body": body} for path, body in bodies.items()]
 
 
 def _body(random: Random, file: str) -> str:
-    texts = ("2020-01", "1994-12", "2020-13", "2020-1", "", " x ", 'a,"b"\\', "two\r\nlines", "é«»", "ct")
+    texts = (
+        "2020-01", "1994-12", "2020-13", "2020-1", "", " x ", 'a,"b"\\', "two\r\nlines", "é«»", "ct"
+    )
     records = []
     for _ in range(random.randrange(1, 5)):
         total = random.choice((0, -3, 9e-05, 2.1e19, 10**25, 0.1 + 0.2))

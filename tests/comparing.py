@@ -56,5 +56,6 @@ def _agree(found, wanted) -> bool:
 
 def _sort_key(row: Sequence) -> list[tuple]:
     return [
-        (value is None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row
+        (value is None, float(f"{value:.9g}") if isinstance(value, float) else value)
+        for value in row
     ]

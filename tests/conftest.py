@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, and it skipped 31 December 1994, so any use of local time shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",

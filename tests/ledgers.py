@@ -92,7 +92,10 @@ def _to_arrow(schema: str, rows: Sequence[Mapping]) -> pa.Table:
     arrow_schema = _arrow_schema(schema)
     amounts = {field.name for field in arrow_schema if pa.types.is_decimal(field.type)}
     exact = [
-        {key: Decimal(cell) if key in amounts and cell is not None else cell for key, cell in row.items()}
+        {
+            key: Decimal(cell) if key in amounts and cell is not None else cell
+            for key, cell in row.items()
+        }
         for row in rows
     ]
     return pa.Table.from_pylist(exact, arrow_schema)

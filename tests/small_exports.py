@@ -50,7 +50,7 @@ BLOCK_LINES = """\
 """
 
 
-def write_small_exports(folder: Path) -> str:
+def write_small_exports(folder: Path, single_files: bool = False) -> str:
     exports = (
         (TRANSACTION, TX_LINES),
         (CONTRACT, CONTRACT_LINES),
@@ -58,6 +58,7 @@ def write_small_exports(folder: Path) -> str:
         (BLOCK, BLOCK_LINES),
     )
     for layout, lines in exports:
-        (folder / layout.export).mkdir(parents=True)
-        (folder / layout.export / "export.csv").write_text(",".join(layout.names) + "\n" + lines)
+        path = folder / (layout.single_file if single_files else f"{layout.export}/export.csv")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(",".join(layout.names) + "\n" + lines)
     return str(folder)

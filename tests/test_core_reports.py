@@ -17,7 +17,7 @@ from tests.small_exports import write_small_exports
 
 @pytest.fixture(scope="module")
 def exports(tmp_path_factory) -> str:
-    return write_small_exports(tmp_path_factory.mktemp("exports"))
+    return write_small_exports(tmp_path_factory.mktemp("exports"), single_files=True)
 
 
 def test_validation_rules(spark, exports):
@@ -83,7 +83,9 @@ def test_means_that_no_double_tells_apart_are_ranked_exactly(spark):
     base = 10**36
     totals = [("1", 3 * base, 3), ("2", 7 * base + 1, 7), ("3", 6 * base + 1, 6), ("10", base, 1)]
     by_scam = frame_of(spark, f"scam_id string, wei {WEI}, tx_count bigint", totals)
-    assert [row.scam_id for row in scam_inflow.rank_scams(by_scam).collect()] == ["3", "2", "1", "10"]
+    assert [row.scam_id for row in scam_inflow.rank_scams(by_scam).collect()] == [
+        "3", "2", "1", "10"
+    ]
 
 
 def test_gas_means_weigh_transactions_equally(spark, exports):
@@ -100,4 +102,6 @@ def test_the_footprint_leaves_out_the_header(spark, exports):
 
 def test_rolled_up_tallies_give_the_same_report(spark, exports):
     tallies = read_tallies(spark, exports)
-    assert_rows(activity.summarise_months(roll_up(tallies)), rows_of(activity.summarise_months(tallies)))
+    assert_rows(
+        activity.summarise_months(roll_up(tallies)), rows_of(activity.summarise_months(tallies))
+    )

@@ -60,10 +60,14 @@ def test_sketches_beyond_their_exact_range_ignore_repeats_and_order(spark):
 
 
 def test_value_quantiles(spark, any_ledger):
-    months = {month: sorted(value for (value,) in rows if value is not None)
-              for month, rows in dated(any_ledger, "value").items()}
+    months = {
+        month: sorted(value for (value,) in rows if value is not None)
+        for month, rows in dated(any_ledger, "value").items()
+    }
     result = sorted(rows_of(estimates.approx_value_quantiles(spark, any_ledger)))
-    expected = [(month, pct, len(months[month])) for month in months for pct in (25, 50, 75, 90, 99)]
+    expected = [
+        (month, pct, len(months[month])) for month in months for pct in (25, 50, 75, 90, 99)
+    ]
     assert_rows([row[:3] for row in result], expected)
     assert result == sorted(result, key=lambda row: (row[0], row[3]))
     for month, pct, n, value in result:

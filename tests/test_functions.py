@@ -22,7 +22,9 @@ def check(spark, function, expected: dict, kind: str = "string") -> None:
 
 def test_integers(spark):
     readable = {"+7": 7, "007": 7, " \t-7 ": -7, str(2**63 - 1): 2**63 - 1}
-    unreadable = ["7.0", "", "null", "0x5f3a", "1_000", "12 500", "\x0b7", "7\n", "٣", str(2**63), None]
+    unreadable = [
+        "7.0", "", "null", "0x5f3a", "1_000", "12 500", "\x0b7", "7\n", "٣", str(2**63), None
+    ]
     check(spark, numbers.parse_integer, {**readable, **dict.fromkeys(unreadable)})
 
 
@@ -30,7 +32,9 @@ def test_amounts(spark):
     readable = {"1.5e+18": 15 * 10**17, "2E3": 2000, "7.": 7, " 9" + "9" * 37: 10**38 - 1}
     halves = {".5": 1, "2.5": 3, "-2.5": -3, "0.49": 0, "5e-1": 1}
     zeros = {"0e50": 0, ".0e99999999999": 0, "1e-400": 0, "1e-999999999": 0}
-    unreadable = ["", ".", "e5", "NaN", "Infinity", "5d", "1e38", "9" * 38 + ".5", "1e999999999", None]
+    unreadable = [
+        "", ".", "e5", "NaN", "Infinity", "5d", "1e38", "9" * 38 + ".5", "1e999999999", None
+    ]
     check(spark, numbers.parse_amount, {**readable, **halves, **zeros, **dict.fromkeys(unreadable)})
 
 
@@ -47,11 +51,15 @@ def test_long_division_is_exact_and_sorts_like_the_quotient(spark):
     )
     quotients = {row.key: Fraction(int(row.total), row.n) for row in rows}
     assert all(int(row.whole) == int(row.total) // row.n for row in rows)
-    assert [quotients[key] for key in sorted(quotients)] == sorted({Fraction(*pair) for pair in pairs})
+    assert [quotients[key] for key in sorted(quotients)] == sorted(
+        {Fraction(*pair) for pair in pairs}
+    )
 
 
 def test_months_are_those_of_utc(spark):
-    months = {0: "1970-01", 788_918_399: "1994-12", 788_918_400: "1995-01", 253_402_300_799: "9999-12"}
+    months = {
+        0: "1970-01", 788_918_399: "1994-12", 788_918_400: "1995-01", 253_402_300_799: "9999-12"
+    }
     check(spark, dates.utc_month, {**months, None: None}, "bigint")
 
 
@@ -77,7 +85,9 @@ def test_strict_csv_reverses_a_csv_writer(spark):
 
 
 def test_strict_csv_reports_broken_quoting(spark):
-    check(spark, text.split_quoted_fields, dict.fromkeys(['a"b', '"a', '"a"b', ' "a"', '"a"",b', '"']))
+    check(
+        spark, text.split_quoted_fields, dict.fromkeys(['a"b', '"a', '"a"b', ' "a"', '"a"",b', '"'])
+    )
 
 
 def test_cleaning_keeps_small_numbers_small(spark):

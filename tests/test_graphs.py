@@ -57,7 +57,9 @@ def test_pagerank_solves_its_equations(spark, any_ledger):
     degrees = [(row.address, row.in_degree, row.out_degree) for row in rows]
     assert_rows(degrees, [(name, received[name], sent[name]) for name in names])
     if names:
-        exact = np.linalg.solve(np.eye(len(names)) - 0.85 * passed, [0.15 / len(names)] * len(names))
+        exact = np.linalg.solve(
+            np.eye(len(names)) - 0.85 * passed, [0.15 / len(names)] * len(names)
+        )
         assert max(abs(row.score / exact[at[row.address]] - 1) for row in rows) <= 1e-3
 
 
@@ -113,7 +115,9 @@ def test_a_deep_chain_with_a_long_rival_branch(spark, tmp_path, saved_steps):
 
     chain = branch("m", None, 0, 700) + branch("a", "m399", 400, 300) + branch("z", "m9", 10, 100)
     ledger = write_ledger(tmp_path, ledger_blocks=chain)
-    assert_matches_sql(blocks.main_chain_blocks(spark, ledger), ledger, statement("main_chain_blocks"))
+    assert_matches_sql(
+        blocks.main_chain_blocks(spark, ledger), ledger, statement("main_chain_blocks")
+    )
     assert len(saved_steps) < 20
 
 
@@ -165,7 +169,9 @@ def test_the_shortest_trail_need_not_be_the_earliest(spark, tmp_path):
         scam_listings=[{"scam_id": "1", "address": "scam"}],
         ledger_contracts=[{"address": "scam"}],
     )
-    expected = [("a", 1, 10, False), ("b", 1, 10, False), ("c", 3, 50, False), ("shop", 4, 60, True)]
+    expected = [
+        ("a", 1, 10, False), ("b", 1, 10, False), ("c", 3, 50, False), ("shop", 4, 60, True)
+    ]
     assert_rows(scam_network.scam_fund_tracing(spark, ledger, service_senders=2), expected)
 
 
@@ -183,15 +189,22 @@ def test_a_long_laundering_chain_is_traced_in_few_steps(spark, tmp_path, saved_s
 def test_planted_communities_are_found_despite_a_hub(spark, tmp_path, at_any_size):
     random = Random(0)
     groups = [[f"{letter}{n:02}" for n in range(12)] for letter in "abcde"]
-    txs = [tx(*pair) for group in groups for pair in combinations(group, 2) if random.random() < 0.8]
+    txs = [
+        tx(*pair) for group in groups for pair in combinations(group, 2) if random.random() < 0.8
+    ]
     txs += [tx(name, "hub") for group in groups for name in group]
     txs += [tx("a01", "scam", 5), tx("a02", "scam", 7), tx("b01", "scam", 0), tx("b01", None)]
-    ledger = write_ledger(tmp_path, ledger_txs=txs, scam_listings=[{"scam_id": "1", "address": "scam"}])
+    ledger = write_ledger(
+        tmp_path, ledger_txs=txs, scam_listings=[{"scam_id": "1", "address": "scam"}]
+    )
 
     rows = {row.address: row for row in network.address_communities(spark, ledger).collect()}
     assert all(rows[name].community_id == group[0] for group in groups for name in group)
     assert [name for name, row in rows.items() if row.is_scam] == ["scam"]
-    exposure = {row.community_id: (row.scam_addresses, row.victims, row.lost_to_scams) for row in rows.values()}
+    exposure = {
+        row.community_id: (row.scam_addresses, row.victims, row.lost_to_scams)
+        for row in rows.values()
+    }
     assert exposure.pop("a00") == (1, 2, 12)
     assert set(exposure.values()) == {(0, 0, 0)}
 

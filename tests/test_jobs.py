@@ -70,7 +70,9 @@ def test_each_run_gets_a_folder_named_by_job_and_time(spark, exports, tmp_path):
 
 def test_series_and_rankings_are_stored_in_order(spark, sample_ledger, tmp_path, as_if_large):
     export_jobs.run_all_reports(spark, sample_ledger, str(tmp_path), "one")
-    orders = dict.fromkeys(("monthly_counts", "monthly_means", "gas_prices", "contract_gas"), "month")
+    orders = dict.fromkeys(
+        ("monthly_counts", "monthly_means", "gas_prices", "contract_gas"), "month"
+    )
     for name, key in {**orders, "top_contracts": "place", "top_miners": "place"}.items():
         keys = [record[key] for record in json_records(tmp_path / "all_reports_one" / name)]
         assert len(keys) >= 10 and keys == sorted(keys)
@@ -103,7 +105,9 @@ def test_a_rerun_replaces_the_load_and_loses_no_line(spark, awkward_ledger, tmp_
     for _ in range(2):
         loads.load_transactions(spark, awkward_ledger, str(tmp_path))
     output = open_output(spark, str(tmp_path), "transactions")
-    stored = output.read("transactions").select("line_id").union(output.read("rejected").select("line_id"))
+    stored = output.read("transactions").select("line_id").union(
+        output.read("rejected").select("line_id")
+    )
     assert_rows(stored, fetch(awkward_ledger, "SELECT line_id FROM tx_lines"))
     assert (Path(output.current) / "transactions" / "month=1994-12").is_dir()
 
@@ -148,7 +152,9 @@ def test_merging_the_same_scam_list_again_changes_nothing(spark, awkward_ledger,
 def test_a_withdrawn_scam_can_return(spark, tmp_path):
     listing = {"scam_id": "1", "address": "0xaa", "category": "Phishing"}
     for download, outcome in (([], "withdrawn"), (["1,,,,Phishing,,0xaa,"], "added")):
-        ledger = write_ledger(tmp_path / outcome, scam_listings=[listing], scam_lines=numbered(download))
+        ledger = write_ledger(
+            tmp_path / outcome, scam_listings=[listing], scam_lines=numbered(download)
+        )
         assert merges.merge_scam_list(spark, ledger, str(tmp_path)).first().outcome == outcome
         stored = open_output(spark, str(tmp_path), "scam_list").read("listings")
         assert rows_of(stored.select("category", "withdrawn")) == [("Phishing", not download)]
@@ -157,8 +163,12 @@ def test_a_withdrawn_scam_can_return(spark, tmp_path):
 def test_compaction_stores_every_column(spark, awkward_ledger, tmp_path):
     merges.compact_ledger_txs(spark, awkward_ledger, str(tmp_path))
     stored = open_output(spark, str(tmp_path), "compacted_txs").read("transactions")
-    latest = f"SELECT {', '.join(TRANSACTION.names)}, epoch_us(loaded_at) FROM ({statement('latest_txs')})"
-    assert_rows(stored.selectExpr(*TRANSACTION.names, "unix_micros(loaded_at)"), fetch(awkward_ledger, latest))
+    fields = ", ".join(TRANSACTION.names)
+    latest = f"SELECT {fields}, epoch_us(loaded_at) FROM ({statement('latest_txs')})"
+    assert_rows(
+        stored.selectExpr(*TRANSACTION.names, "unix_micros(loaded_at)"),
+        fetch(awkward_ledger, latest),
+    )
 
 
 def test_loads_are_applied_once_and_without_the_earlier_rows(spark, awkward_ledger, tmp_path):
@@ -176,7 +186,9 @@ def test_loads_are_applied_once_and_without_the_earlier_rows(spark, awkward_ledg
 
 def test_csv_extracts_keep_odd_text_and_every_digit(spark, awkward_ledger, tmp_path):
     payments = extracts.scam_payments(spark, awkward_ledger, str(tmp_path))
-    as_text = [tuple("" if cell is None else str(cell) for cell in row) for row in payments.collect()]
+    as_text = [
+        tuple("" if cell is None else str(cell) for cell in row) for row in payments.collect()
+    ]
     written = csv_records(tmp_path, "payments")
     assert list(written[0]) == payments.columns
     assert_rows([tuple(record.values()) for record in written], as_text)
@@ -184,7 +196,9 @@ def test_csv_extracts_keep_odd_text_and_every_digit(spark, awkward_ledger, tmp_p
 
 def test_the_scam_sheet_is_not_cut_to_the_ranking(spark, exports, tmp_path):
     assert extracts.scam_ranking(spark, exports, str(tmp_path), k=1).count() == 1
-    assert sorted(record["scam_id"] for record in csv_records(tmp_path, "scam_totals")) == list("1234")
+    assert sorted(
+        record["scam_id"] for record in csv_records(tmp_path, "scam_totals")
+    ) == list("1234")
 
 
 def test_old_uploads_become_flat_sheets_and_a_list_of_failures(spark, tmp_path):
@@ -199,4 +213,6 @@ def test_old_uploads_become_flat_sheets_and_a_list_of_failures(spark, tmp_path):
     assert list(record) == ["object_path", "record_no", "scam_id", "total", "tx_count"]
 
     assert old_uploads.parse_old_uploads(spark, ledger, str(output)).count() == 2
-    assert [record["object_path"] for record in csv_records(output, "unreadable")] == ["b/listings.txt"]
+    assert [record["object_path"] for record in csv_records(output, "unreadable")] == [
+        "b/listings.txt"
+    ]

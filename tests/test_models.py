@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import math
-from collections import defaultdict
 from pathlib import Path
 from random import Random
 
@@ -36,7 +35,9 @@ MODELS = (
 
 
 def reported(output_dir: Path) -> dict:
-    (line,) = [line for path in output_dir.rglob("*.json") for line in path.read_text().splitlines()]
+    (line,) = [
+        line for path in output_dir.rglob("*.json") for line in path.read_text().splitlines()
+    ]
     return json.loads(line)
 
 
@@ -66,9 +67,15 @@ def test_address_scores_separate_held_out_scams(spark, big_sample_ledger, tmp_pa
 
 
 def test_held_out_listings_affect_no_score(spark, sample_ledger):
-    txs, listings, contracts = (table.read(spark, sample_ledger) for table in (TXS, LISTINGS, CONTRACTS))
+    txs, listings, contracts = (
+        table.read(spark, sample_ledger) for table in (TXS, LISTINGS, CONTRACTS)
+    )
     scores, blinded = (
-        dict(scam_addresses.score_recipients(txs, known, contracts).select("address", "score").collect())
+        dict(
+            scam_addresses.score_recipients(txs, known, contracts).select(
+                "address", "score"
+            ).collect()
+        )
         for known in (listings, listings.where(~F.trim("address").rlike("[0-3]$")))
     )
     assert blinded == pytest.approx(scores, abs=1e-9)
@@ -85,7 +92,9 @@ def test_addresses_are_scored_with_next_to_nothing_to_learn_from(spark, tmp_path
 
 
 def test_categories_of_held_out_scams(spark, big_sample_ledger, tmp_path):
-    rows = scam_categories.scam_category_classifier(spark, big_sample_ledger, str(tmp_path)).collect()
+    rows = scam_categories.scam_category_classifier(
+        spark, big_sample_ledger, str(tmp_path)
+    ).collect()
     judged = [row for row in rows if row.held_out and row.known_category]
     accuracy = np.mean([row.predicted_category == row.known_category for row in judged])
     assert accuracy >= 0.7
@@ -138,8 +147,12 @@ def test_a_forecast_knows_nothing_of_its_own_day_or_later_ones(spark, sample_led
     honest = sorted(rows_of(gas_forecast.forecast_prices(daily).select("day", "forecast_price")))
     shock_day = honest[10][0]
     shock = F.when(F.col("day") >= shock_day, 100).otherwise(1)
-    shocked = gas_forecast.forecast_prices(daily.withColumn("actual_price", daily.actual_price * shock))
-    assert_rows(shocked.where(F.col("day") <= shock_day).select("day", "forecast_price"), honest[:11])
+    shocked = gas_forecast.forecast_prices(
+        daily.withColumn("actual_price", daily.actual_price * shock)
+    )
+    assert_rows(
+        shocked.where(F.col("day") <= shock_day).select("day", "forecast_price"), honest[:11]
+    )
 
 
 @pytest.mark.parametrize("ledger", ["sample_ledger", "big_sample_ledger"])
@@ -211,7 +224,9 @@ def test_anomalies_are_judged_against_the_right_peers(spark, tmp_path, at_any_si
         tx(None, None, 0, None, tx_hash="blank"),
     ]
     ledger = write_ledger(tmp_path, ledger_txs=usual + odd + odd)
-    rows = sorted(anomalies.tx_anomaly_scores(spark, ledger).collect(), key=lambda row: -row.anomaly_score)
+    rows = sorted(
+        anomalies.tx_anomaly_scores(spark, ledger).collect(), key=lambda row: -row.anomaly_score
+    )
     assert len(rows) == len(usual + odd)
     figures = {row.tx_hash: row.reason.split()[0] for row in rows[:3]}
     assert figures == {"splurge": "value", "slip": "gas_price", "glutton": "gas"}

@@ -44,7 +44,9 @@ def test_a_lookup_join_equals_a_plain_join(spark, at_any_size, how):
 @pytest.mark.parametrize("key", ["hot", None])
 def test_a_lookup_join_spreads_a_hot_key(spark, as_if_large, key):
     facts = frame_of(spark, "key string, n bigint", [(key, n) for n in range(900)])
-    joined = lookup_join(facts, frame_of(spark, "key string, tag bigint", [("hot", 1)]), "key", "left")
+    joined = lookup_join(
+        facts, frame_of(spark, "key string, tag bigint", [("hot", 1)]), "key", "left"
+    )
     loads = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
     assert max(loads.values()) < 450
 
@@ -142,10 +144,15 @@ def test_near_matches_at_any_tree_height(spark, event_count):
     random = Random(event_count)
 
     def payments(count: int, amounts) -> list[tuple]:
-        return [(random.choice("aaaab"), f"{n:x}", random.randrange(900), amounts()) for n in range(count)]
+        return [
+            (random.choice("aaaab"), f"{n:x}", random.randrange(900), amounts())
+            for n in range(count)
+        ]
 
     # Most events have one amount, so that a probe must pass over many of them to find a rare one.
-    events = payments(event_count, lambda: 1_000 if random.random() < 0.9 else random.randrange(940, 1_060))
+    events = payments(
+        event_count, lambda: 1_000 if random.random() < 0.9 else random.randrange(940, 1_060)
+    )
     probes = payments(400, lambda: random.randrange(880, 1_130))
     limits = (1, 19, 20, 21, 10**38 - 1, 95 * 10**36 - 1, 95 * 10**36)
     events += [(f"edge{a}", f"e{a}", 50, a) for a in limits]
@@ -167,7 +174,13 @@ def test_near_matches_at_any_tree_height(spark, event_count):
 
 
 def test_spans_merge_up_to_exactly_the_gap(spark):
-    spans = [("a", 0, 100, 1), ("a", 20, 20, 1), ("a", 110, 110, None), ("a", 121, 121, 1), ("b", 9, 9, 1)]
+    spans = [
+        ("a", 0, 100, 1),
+        ("a", 20, 20, 1),
+        ("a", 110, 110, None),
+        ("a", 121, 121, 1),
+        ("b", 9, 9, 1),
+    ]
     frame = frame_of(spark, "key string, session_start bigint, session_end bigint, n bigint", spans)
     sessions = [("a", 0, 110, 2), ("a", 121, 121, 1), ("b", 9, 9, 1)]
     assert_rows(merge_spans(frame, ["key"], 10, ["n"]), sessions)
@@ -180,7 +193,9 @@ def test_counting_through_a_set_that_many_owners_share(spark, at_any_size, share
     links |= {(random.randrange(100), random.randrange(1, 30)) for _ in range(60)}
     members = {(0, element) for element in range(200)}
     members |= {(random.randrange(1, 25), random.randrange(300)) for _ in range(100)}
-    reached = grouped((owner, element) for owner, via in links for of, element in members if of == via)
+    reached = grouped(
+        (owner, element) for owner, via in links for of, element in members if of == via
+    )
     counts = count_reached(
         save(frame_of(spark, "owner bigint, via bigint", links)),
         save(frame_of(spark, "via bigint, element bigint", members)),

@@ -32,7 +32,9 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_saving_measures_bytes_and_not_only_rows(spark):
-    texts = frame_of(spark, "text string, items array<string>", [("é" * 500, ["x" * 300]), (None, None)])
+    texts = frame_of(
+        spark, "text string, items array<string>", [("é" * 500, ["x" * 300]), (None, None)]
+    )
     saved = save(texts, longest=F.max(F.length("text")))
     assert (saved.rows, saved.measures) == (2, {"longest": 500})
     assert 1_300 <= saved.size <= 1_400

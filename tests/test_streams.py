@@ -48,7 +48,9 @@ def test_batches_and_restarts_do_not_matter(spark, tmp_path, file_by_file, name)
     "name", ["stream_contract_totals", "stream_sender_sessions", "stream_tx_block_match"]
 )
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
-def test_a_crashed_batch_counts_once(spark, awkward_ledger, tmp_path, file_by_file, name, committed):
+def test_a_crashed_batch_counts_once(
+    spark, awkward_ledger, tmp_path, file_by_file, name, committed
+):
     create_marker = versions.create_marker
 
     def crash_in_first_batch(spark, path):
@@ -68,7 +70,9 @@ def test_a_crashed_batch_counts_once(spark, awkward_ledger, tmp_path, file_by_fi
 def test_a_late_row_bridges_two_sessions(spark, tmp_path):
     def arrive(*times: int | None) -> list[tuple]:
         deliver(tmp_path, "ledger_txs", [tx("a", "b", 5, time) for time in times])
-        return sorted(rows_of(sessions.stream_sender_sessions(spark, str(tmp_path), f"{tmp_path}/out")))
+        return sorted(
+            rows_of(sessions.stream_sender_sessions(spark, str(tmp_path), f"{tmp_path}/out"))
+        )
 
     assert arrive(10_000, 13_600) == [("a", 10_000, 10_000, 1, 5), ("a", 13_600, 13_600, 1, 5)]
     assert arrive(11_800) == [("a", 10_000, 13_600, 3, 15)]
@@ -89,6 +93,12 @@ def test_text_files_are_ingested_once_and_bad_lines_kept(spark, tmp_path):
     assert_rows(rejects.groupBy("file_name", "reason").count(), expected)
 
 
+def test_an_export_in_one_file_can_be_streamed(spark, tmp_path):
+    months = totals.stream_monthly_activity(spark, write_small_exports(tmp_path, single_files=True))
+    expected = [("2017-12", 1, 1e18, 10), ("2018-01", 4, 8.75e18, 35), ("2018-02", 2, 9e15, 70)]
+    assert_rows(months, expected)
+
+
 def test_a_delivery_is_late_by_a_microsecond(spark, tmp_path):
     txs = [
         tx("a", "b", time=900, gas_price=7, loaded_at=instant(4_500)),
@@ -97,7 +107,9 @@ def test_a_delivery_is_late_by_a_microsecond(spark, tmp_path):
     ledger, output = write_ledger(tmp_path / "in", ledger_txs=txs), tmp_path / "out"
     windows = totals.stream_gas_price_windows(spark, ledger, str(output))
     assert_rows(windows, [(start, 1, 7, 7, 7) for start in (-1_800, -900, 0, 900)])
-    assert_rows(spark.read.parquet(str(output / "late_txs" / "rows")).select("tx_hash"), [("late",)])
+    assert_rows(
+        spark.read.parquet(str(output / "late_txs" / "rows")).select("tx_hash"), [("late",)]
+    )
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
