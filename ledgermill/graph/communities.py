@@ -6,13 +6,16 @@ Modularity discounts the ties that a vertex's volume alone would explain.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.numbers import sum_or_zero
 from ledgermill.graph.edges import both_directions, compose, relabel
 from ledgermill.operators.frames import union_all
-from ledgermill.operators.joins import SkewedSide
-from ledgermill.storage.scratch import Saved, save
+from ledgermill.operators.joins import SkewedSide, lookup_join
+from ledgermill.storage.scratch import Saved, checkpoint, save
 
 _SWEEPS_PER_LEVEL = 3
 _FINAL_SWEEPS = 2
@@ -44,9 +47,8 @@ class _Level:
     """An undirected graph, stored as arcs in both directions."""
 
     def __init__(self, arcs: DataFrame) -> None:
-        self.arcs = save(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))).frame
+        self.arcs = checkpoint(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         is_loop = F.col("src") == F.col("dst")
-        self._by_neighbour = SkewedSide(self.arcs.where(~is_loop), "dst")
         self.vertices = save(
             self.arcs.groupBy(F.col("src").alias("id")).agg(
                 F.sum("weight").cast("double").alias("strength"),
@@ -73,6 +75,13 @@ class _Level:
             members = saved.frame
         return saved
 
+    @cached_property
+    def _ties(self) -> SkewedSide:
+        """Each vertex's ``id`` and ``strength`` beside every neighbour, to join on ``dst``."""
+        arcs = self.arcs.where(F.col("src") != F.col("dst")).withColumnRenamed("src", "id")
+        ties = lookup_join(arcs, self.vertices.select("id", "strength"), "id")
+        return SkewedSide(checkpoint(ties), "dst")
+
     def _sweep(self, members: DataFrame, to_larger: bool) -> DataFrame:
         """Move every vertex whose best community is larger than its own, or else smaller.
 
@@ -81,15 +90,13 @@ class _Level:
         size = self.vertices.size
         volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
         placed = SkewedSide(members, "label").join_sized(volumes, size)
-        neighbours = placed.selectExpr("id AS dst", "label", "volume")
-        ties = self._by_neighbour.join_sized(neighbours, size)
-        # A row with a strength stands for the vertex's own community.
+        ties = self._ties.join_sized(placed.selectExpr("id AS dst", "label", "volume"), size)
+        # A row without a neighbour stands for the vertex's own community.
         options = (
-            union_all([ties.withColumnRenamed("src", "id"), placed.withColumn("weight", F.lit(0))])
-            .groupBy("id", "label", "volume")
-            .agg(F.sum("weight").alias("weight"), (F.count("strength") > 0).alias("is_own"))
+            union_all([ties, placed])
+            .groupBy("id", "strength", "label", "volume")
+            .agg(sum_or_zero("weight").alias("weight"), F.bool_or(F.isnull("dst")).alias("is_own"))
         )
-        options = SkewedSide(options, "id").join(self.vertices.select("id", "strength"))
 
         is_own, strength = F.col("is_own"), F.col("strength")
         others_volume = F.col("volume") - F.when(is_own, strength).otherwise(0)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import SkewedSide, lookup_join
-from ledgermill.storage.scratch import Saved, save
+from ledgermill.storage.scratch import Saved, checkpoint, save
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Graph:
     @classmethod
     def from_pairs(cls, pairs: DataFrame) -> Graph:
         """Build a graph from distinct pairs of names in ``src`` and ``dst``."""
-        pairs = save(pairs).frame
+        pairs = checkpoint(pairs)
         ends = pairs.select(F.posexplode(F.array("src", "dst")).alias("is_dst", "name"))
         vertices = save(
             ends.groupBy("name")
@@ -45,7 +45,7 @@ class Graph:
         Every member gets its ``name``, its group's smallest name as ``group``, the ``group_size``
         and the given aggregates over the group.
         """
-        members = save(labels.join(self.vertices.frame.select("id", "name"), "id")).frame
+        members = checkpoint(labels.join(self.vertices.frame.select("id", "name"), "id"))
         groups = members.groupBy("label").agg(
             F.min("name").alias("group"),
             F.count("*").alias("group_size"),
@@ -56,10 +56,11 @@ class Graph:
 
 def with_end_labels(edges: DataFrame, labels: Saved) -> DataFrame:
     """Add ``src_label`` and ``dst_label``. Edges with an unlabelled end are left out."""
+    labelled = edges
     for end in ("src", "dst"):
         at_end = labels.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label"))
-        edges = lookup_join(edges, at_end, end)
-    return edges
+        labelled = lookup_join(labelled, at_end, end, counted_on=edges)
+    return labelled
 
 
 def relabel(edges: DataFrame, labels: Saved) -> DataFrame:

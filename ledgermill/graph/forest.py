@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.joins import lookup_join
-from ledgermill.storage.scratch import Saved, save
-
-# Each step makes every pointer reach this many times as far.
-_STRIDE = 4
+from ledgermill.operators.joins import fits_broadcast, lookup_join
+from ledgermill.storage.scratch import Saved, checkpoint, save
 
 
 def longest_paths(nodes: DataFrame) -> DataFrame:
@@ -20,10 +17,10 @@ def longest_paths(nodes: DataFrame) -> DataFrame:
 
     Columns: ``name``, ``root_name``, ``depth`` and ``on_path``.
     """
-    nodes = save(nodes).frame
+    nodes = checkpoint(nodes)
     pointers = jump_to_roots(nodes)
     depths = pointers[-1].frame.select("id", F.col("target").alias("root"), "distance")
-    placed = save(nodes.select("id", "name").join(depths, "id")).frame
+    placed = checkpoint(nodes.select("id", "name").join(depths, "id"))
 
     depth = F.col("distance")
     trees = save(
@@ -46,7 +43,7 @@ def longest_paths(nodes: DataFrame) -> DataFrame:
 
 
 def jump_to_roots(nodes: DataFrame) -> list[Saved]:
-    """Tables in which each ``id`` has a ``target`` 1, 4, 16, ... steps up, at that ``distance``.
+    """Tables in which each ``id`` has a ``target`` ever further up, at a given ``distance``.
 
     Pointers stop at the root, and in the last table all that have a root have ``arrived`` there.
     """
@@ -68,18 +65,21 @@ def jump_to_roots(nodes: DataFrame) -> list[Saved]:
         onward = tables[-1].select(
             F.col("id").alias("target"), F.struct("target", "distance", "arrived").alias("next")
         )
-        for _ in range(_STRIDE - 1):
+        for _ in range(_jumps_per_step(tables[-1])):
             pointers = lookup_join(pointers, onward, "target").selectExpr(
                 "id", "next.target", "distance + next.distance AS distance", "next.arrived"
             )
 
 
-def _with_ancestors(
-    marked: DataFrame, pointers: list[Saved], expected: int
-) -> DataFrame:
+def _jumps_per_step(pointers: Saved) -> int:
+    """One jump doubles a pointer's reach. More of them pay only if they need no shuffle."""
+    return 3 if fits_broadcast(pointers.frame.sparkSession, pointers.size) else 1
+
+
+def _with_ancestors(marked: DataFrame, pointers: list[Saved], expected: int) -> DataFrame:
     """Add ever more distant ancestors to the marked ids, until ``expected`` nodes are marked."""
     for table in pointers:
-        for _ in range(_STRIDE - 1):
+        for _ in range(_jumps_per_step(table)):
             reached = lookup_join(marked, table.select("id", "target"), "id")
             marked = reached.select(F.explode(F.array("id", "target")).alias("id"))
         saved = save(marked.distinct())

@@ -47,7 +47,8 @@ def score_anomalies(txs: DataFrame) -> DataFrame:
         moments = [
             _moments(figure, ledger.measures).alias(f"{group}_{figure}") for figure in figures
         ]
-        compared = lookup_join(compared, ledger.frame.groupBy(key).agg(*moments), key, "left")
+        habits = ledger.frame.groupBy(key).agg(*moments)
+        compared = lookup_join(compared, habits, key, "left", counted_on=ledger.frame)
         for figure in figures:
             name = f"{group}_{figure}"
             compared = compared.withColumn(name, _distance(figure, F.col(name), ledger.measures))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
@@ -22,6 +22,11 @@ _STREAM_SHARDS = 16
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """True if a join side of ``size`` bytes may be sent to every executor."""
+    return size <= BROADCAST_BYTES.of(spark)
+
+
 def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> Saved:
     """The keys with too many rows for one task, and the number of ``_shards`` that each needs."""
     rows_per_task = rows_per_task or HOT_KEY_ROWS.of(frame.sparkSession)
@@ -37,13 +42,21 @@ class SkewedSide:
     cut into shards and only their partners are copied to each shard, which leaves the result as it
     is. Adaptive execution can't be relied on for this: it doesn't split a join that directly
     follows an aggregation. A stream's keys can't be counted in advance, so all of them are cut.
+
+    Finding the hot keys takes a pass over the left side. If that is costly to compute, give as
+    ``counted_on`` a cheaper table in which the same keys are hot.
     """
 
     def __init__(
-        self, frame: DataFrame, keys: str | Sequence[str], rows_per_task: int | None = None
+        self,
+        frame: DataFrame,
+        keys: str | Sequence[str],
+        counted_on: DataFrame | None = None,
+        rows_per_task: int | None = None,
     ) -> None:
         self._frame = frame
         self._keys = [keys] if isinstance(keys, str) else list(keys)
+        self._counted_on = frame if counted_on is None else counted_on
         self._rows_per_task = rows_per_task
 
     def join(self, right: DataFrame | Saved, how: str = "inner") -> DataFrame:
@@ -51,11 +64,11 @@ class SkewedSide:
         saved = right if isinstance(right, Saved) else save(right)
         return self.join_sized(saved.frame, saved.size, how)
 
-    def join_sized(self, right: DataFrame, size: float, how: str = "inner") -> DataFrame:
+    def join_sized(self, right: DataFrame, size: int, how: str = "inner") -> DataFrame:
         """Join with a right side that is known to take at most ``size`` bytes."""
         if how not in _JOIN_TYPES:
             raise ValueError(f"The join type must be one of {_JOIN_TYPES}, not {how!r}.")
-        if size <= BROADCAST_BYTES.of(self._frame.sparkSession):
+        if fits_broadcast(self._frame.sparkSession, size):
             return self._frame.join(F.broadcast(right), self._keys, how)
         if not self._frame.isStreaming and not self._hot.rows:
             return self._frame.join(right, self._keys, how)
@@ -65,7 +78,7 @@ class SkewedSide:
 
     @cached_property
     def _hot(self) -> Saved:
-        return hot_keys(self._frame, self._keys, self._rows_per_task)
+        return hot_keys(self._counted_on, self._keys, self._rows_per_task)
 
     @cached_property
     def _sharded(self) -> DataFrame:
@@ -84,7 +97,11 @@ class SkewedSide:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame | Saved, keys: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame | Saved,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join possibly skewed facts with a lookup table of any size. See ``SkewedSide``."""
-    return SkewedSide(facts, keys).join(lookup, how)
+    return SkewedSide(facts, keys, counted_on).join(lookup, how)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.numbers import whole_quotient
 from ledgermill.operators.joins import SkewedSide, lookup_join
-from ledgermill.storage.scratch import Saved, save
+from ledgermill.storage.scratch import Saved, checkpoint, save
 
 # Each probe meets every set indexed under its element, so shards are far smaller than usual.
 _PROBES_PER_TASK = 500
@@ -47,17 +47,16 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     in_order = (smaller_size < larger_size) | (
         (smaller_size == larger_size) & (F.col("smaller") < F.col("larger"))
     )
-    pairs = (
-        SkewedSide(probes, "element", _PROBES_PER_TASK)
+    pairs = candidates = checkpoint(
+        SkewedSide(probes, "element", rows_per_task=_PROBES_PER_TASK)
         .join(index)
         .where(in_order & (possible >= needed))
         .select("larger", "smaller", "larger_size", "smaller_size")
         .distinct()
     )
-    pairs = save(pairs).frame
     for side in ("larger", "smaller"):
         named = sets.select(F.col("owner").alias(side), F.col("elements").alias(f"{side}_set"))
-        pairs = lookup_join(pairs, named, side)
+        pairs = lookup_join(pairs, named, side, counted_on=candidates)
 
     shared = F.col("shared")
     return (

@@ -146,7 +146,7 @@ def split_fees(txs: DataFrame, blocks: DataFrame) -> DataFrame:
     burned = F.sum(gas * F.least(price, F.coalesce("base_fee", F.lit(0))))
     offered = F.sum(gas * price)
     return (
-        lookup_join(offers.where(present(gas, price)), dated, "block_hash")
+        lookup_join(offers.where(present(gas, price)), dated, "block_hash", counted_on=txs)
         .groupBy(utc_month().alias("month"))
         .agg(
             F.count("*").alias("tx_count"),

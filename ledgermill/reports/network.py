@@ -45,7 +45,7 @@ def connect_accounts(txs: DataFrame, contracts: DataFrame) -> DataFrame:
 
     Contracts link nothing, or every user of a popular one would fall into the same group.
     """
-    links = checkpoint(
+    links = pairs = checkpoint(
         _transfers(txs)
         .where(F.col("value") > 0)
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
@@ -54,7 +54,7 @@ def connect_accounts(txs: DataFrame, contracts: DataFrame) -> DataFrame:
     known_contracts = save(distinct_addresses(contracts))
     for end in ("src", "dst"):
         at_end = known_contracts.select(F.col("address").alias(end))
-        links = lookup_join(links, at_end, end, "left_anti")
+        links = lookup_join(links, at_end, end, "left_anti", counted_on=pairs)
     graph = Graph.from_pairs(links)
     return graph.name_groups(connected_components(graph.edges)).selectExpr(
         "name AS address", "group AS component_id", "group_size AS component_size"

@@ -95,12 +95,10 @@ def trace_funds(
     )
     is_source = F.col("is_source")
     sender_roles = roles.select(F.col("address").alias("src"), is_source)
-    sent = lookup_join(payments, sender_roles, "src", "left")
+    sent = lookup_join(payments, sender_roles, "src", "left").where(is_source.isNull() | is_source)
     # A source may send at any time, so a trail gains nothing by passing through another one.
     into_sources = roles.where(is_source).select(F.col("address").alias("dst"))
-    usable = checkpoint(
-        lookup_join(sent.where(is_source.isNull() | is_source), into_sources, "dst", "left_anti")
-    )
+    usable = checkpoint(lookup_join(sent, into_sources, "dst", "left_anti", counted_on=payments))
     reached = follow_trails(usable.where(is_source), usable.where(is_source.isNull()))
     return (
         reached.withColumnRenamed("id", "address")

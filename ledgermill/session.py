@@ -30,3 +30,8 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """True if the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")

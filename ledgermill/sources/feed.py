@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
+from ledgermill.operators.joins import fits_broadcast
 from ledgermill.operators.ranking import latest_per_key
-from ledgermill.settings import BROADCAST_BYTES
 from ledgermill.storage.scratch import save
 
 PAYMENT_COLUMNS = ("from_address", "to_address", "value", "block_timestamp")
@@ -32,7 +32,7 @@ def drop_superseded(picked: DataFrame, txs: DataFrame) -> DataFrame:
     saved = save(picked.distinct())
     fingerprint = F.xxhash64("tx_hash").alias("_fingerprint")
     times = txs.select("tx_hash", "loaded_at", fingerprint)
-    if saved.rows * _FINGERPRINT_ROW_BYTES <= BROADCAST_BYTES.of(txs.sparkSession):
+    if fits_broadcast(txs.sparkSession, saved.rows * _FINGERPRINT_ROW_BYTES):
         wanted = F.broadcast(saved.frame.select(fingerprint))
         times = times.join(wanted, "_fingerprint", "left_semi")
     latest = times.groupBy("tx_hash").agg(F.max("loaded_at").alias("loaded_at"))

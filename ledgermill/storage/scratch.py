@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgermill.functions.columns import ColumnOrName
+from ledgermill.session import is_local
 from ledgermill.storage.files import join_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        if not named and not context.master.startswith("local"):
+        if not named and not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="ledgermill-"))
     return named or context.getCheckpointDir()

@@ -13,6 +13,7 @@ from ledgermill.storage.files import join_path
 from ledgermill.storage.keyed_table import KeyedTable
 from ledgermill.storage.scratch import checkpoint, save
 from ledgermill.storage.versions import VersionedFolder, output_path
+from ledgermill.streaming.repeats import drop_repeats
 from ledgermill.streaming.running import for_each_batch, run_streams
 
 _PLACEMENT = ["tx_hash", "block_hash"]
@@ -21,7 +22,7 @@ _HEADER = ["block_hash", "block_number", "miner", "block_timestamp"]
 
 def first_arrivals(txs: DataFrame, blocks: DataFrame) -> DataFrame:
     """Both feeds as one, without repeats. The rows of blocks have no ``tx_hash``."""
-    return union_all([txs.select(_PLACEMENT), blocks.select(_HEADER)]).dropDuplicates(_PLACEMENT)
+    return drop_repeats(union_all([txs.select(_PLACEMENT), blocks.select(_HEADER)]), _PLACEMENT)
 
 
 class BlockMatches:

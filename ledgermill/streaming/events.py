@@ -13,19 +13,18 @@ from ledgermill.sources.layouts import TRANSACTION
 from ledgermill.sources.records import TX_TIME, sift_lines, typed_fields
 from ledgermill.sources.tables import LISTINGS, TXS
 from ledgermill.storage.versions import output_path
+from ledgermill.streaming.repeats import drop_repeats
 from ledgermill.streaming.running import AppendedTable, run_streams
 
 _INGESTED = ("from_address", "to_address", "value", "gas", "gas_price", "block_timestamp")
+_ALERT = ("tx_hash", "scam_id", "to_address", "value")
 
 
 def type_new_lines(usable: DataFrame) -> DataFrame:
-    """A typed row for each distinct line. Only a line's SHA-256 is shuffled and remembered."""
+    """A typed row for each distinct line. Only a line's SHA-256 is remembered."""
     digest = F.unhex(F.sha2("line", 256)).alias("digest")
-    return (
-        usable.select(digest, *typed_fields(TRANSACTION, ["tx_hash", *_INGESTED]))
-        .dropDuplicates(["digest"])
-        .select("tx_hash", utc_month().alias("month"), *_INGESTED)
-    )
+    typed = usable.select(digest, *typed_fields(TRANSACTION, ["tx_hash", *_INGESTED]))
+    return drop_repeats(typed, ["digest"]).select("tx_hash", utc_month().alias("month"), *_INGESTED)
 
 
 def stream_tx_ingest(
@@ -44,7 +43,7 @@ def raise_alerts(txs: DataFrame, listings: DataFrame) -> DataFrame:
     payments = txs.where(F.col("value") > 0).select("tx_hash", "to_address", "value")
     scams = list_scam_addresses(listings).withColumnRenamed("address", "to_address")
     alerts = lookup_join(payments, scams, "to_address")
-    return alerts.select("tx_hash", "scam_id", "to_address", "value").dropDuplicates()
+    return drop_repeats(alerts.select(*_ALERT), _ALERT)
 
 
 def stream_scam_alerts(

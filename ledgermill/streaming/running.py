@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgermill.session import is_local
 from ledgermill.storage.files import exists, join_path
 from ledgermill.storage.keyed_table import KeyedTable
 from ledgermill.storage.scratch import checkpoint
@@ -81,9 +82,13 @@ def run_streams(spark: SparkSession, *writers: DataStreamWriter, every: str | No
     If one fails, the others are stopped and its error is raised.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    defaults = dict(_STATE_STORE_DEFAULTS)
+    if is_local(spark):
+        # Each shuffle partition opens a state store, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     queries = []
     try:
-        with _session_defaults(spark, _STATE_STORE_DEFAULTS):
+        with _session_defaults(spark, defaults):
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
         while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):

@@ -12,13 +12,14 @@ import pytest
 
 from ledgermill.plans import export_jobs, extracts, incremental, loads, merges, old_uploads
 from ledgermill.sources.layouts import HASH_COLUMNS, TRANSACTION
+from ledgermill.sources.tables import UPLOADS
 from ledgermill.statements import statement
 from ledgermill.storage import versions
 from ledgermill.storage.runs import Run
 from ledgermill.storage.versions import open_output
 from tests.awkward_ledger import awkward_tables
 from tests.comparing import assert_matches_sql, assert_rows, fetch, rows_of
-from tests.ledgers import numbered, write_ledger
+from tests.ledgers import frame_of, numbered, write_ledger
 from tests.small_exports import write_small_exports
 
 
@@ -216,3 +217,10 @@ def test_old_uploads_become_flat_sheets_and_a_list_of_failures(spark, tmp_path):
     assert [record["object_path"] for record in csv_records(output, "unreadable")] == [
         "b/listings.txt"
     ]
+
+
+def test_a_very_long_upload_is_read_whole(spark):
+    body = json.dumps([[str(n), ["é" * (50_000 if n == 0 else 1), n]] for n in range(100_000)])
+    uploads = frame_of(spark, UPLOADS.schema, [("whole", body), ("cut", body[:-1])])
+    totals = old_uploads.list_figures(uploads).groupBy("object_path").sum("figure")
+    assert rows_of(totals) == [("whole", sum(range(100_000)))]

@@ -11,9 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from ledgermill.catalog import CATALOG
 from ledgermill.settings import STREAM_BATCH_BYTES
+from ledgermill.sources.tables import TXS
 from ledgermill.statements import statement
 from ledgermill.storage import versions
 from ledgermill.streaming import events, sessions, totals
+from ledgermill.streaming.repeats import drop_repeats
+from ledgermill.streaming.running import AppendedTable
 from tests.awkward_ledger import awkward_tables
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.ledgers import deliver, instant, tx, write_ledger
@@ -67,6 +70,17 @@ def test_a_crashed_batch_counts_once(
     assert_matches_sql(result, awkward_ledger, statement(name))
 
 
+def test_masses_of_copies_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    deliver(tmp_path, "ledger_txs", [tx("a", None)] * 20_000 + [tx("a", "b"), tx("a", "")])
+    distinct = drop_repeats(TXS.stream(spark, str(tmp_path)), ["from_address", "to_address"])
+    table = AppendedTable(distinct, str(tmp_path / "out"))
+    query = table.writer.trigger(availableNow=True).start()
+    assert query.awaitTermination(120)
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert_rows(table.read().select("to_address"), [(None,), ("b",), ("",)])
+
+
 def test_a_late_row_bridges_two_sessions(spark, tmp_path):
     def arrive(*times: int | None) -> list[tuple]:
         deliver(tmp_path, "ledger_txs", [tx("a", "b", 5, time) for time in times])
