@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import present
 from ledgermill.functions.dates import DAY_SECONDS, utc_day, utc_month
 from ledgermill.functions.numbers import ratio, sum_or_zero
+from ledgermill.operators.joins import lookup_join
 from ledgermill.operators.near_match import Nearness, first_near_match
 from ledgermill.sources.feed import (
     PAYMENT_COLUMNS,
     distinct_addresses,
+    drop_superseded,
     is_payment,
     latest_deliveries,
 )
@@ -138,10 +140,8 @@ def find_round_trips(txs: DataFrame, nearness: Nearness = ROUND_TRIP) -> DataFra
     One return may answer several payments. Two addresses may trade any number of times: their
     payments are searched, not paired.
     """
-    payments = checkpoint(
-        latest_deliveries(txs, *PAYMENT_COLUMNS)
-        .where(is_payment())
-        .withColumnsRenamed({"tx_hash": "id", "value": "amount", "block_timestamp": "time"})
+    payments = checkpoint(drop_superseded(_two_way_payments(txs), txs)).withColumnsRenamed(
+        {"tx_hash": "id", "value": "amount", "block_timestamp": "time"}
     )
     returns = payments.selectExpr(
         "id", "to_address AS from_address", "from_address AS to_address", "amount", "time"
@@ -156,6 +156,19 @@ def find_round_trips(txs: DataFrame, nearness: Nearness = ROUND_TRIP) -> DataFra
     )
 
 
+def _two_way_payments(txs: DataFrame) -> DataFrame:
+    """The deliveries of payments between addresses that have each paid the other, which few have.
+
+    Pairs are known by a hash. A collision only lets a few payments through that then match nothing.
+    """
+    sender, recipient = F.col("from_address"), F.col("to_address")
+    pair = F.xxhash64(F.least(sender, recipient), F.greatest(sender, recipient)).alias("pair")
+    payments = txs.where(is_payment()).select("tx_hash", "loaded_at", *PAYMENT_COLUMNS, pair)
+    both_ways = F.bool_or(sender < recipient) & F.bool_or(sender > recipient)
+    pairs = payments.groupBy("pair").agg(both_ways.alias("both_ways")).where("both_ways")
+    return lookup_join(payments, pairs.select("pair"), "pair", "left_semi").drop("pair")
+
+
 def round_trip_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that came straight back at nearly the same value, which inflates volume."""
     return find_round_trips(TXS.read(spark, data_dir))
