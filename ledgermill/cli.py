@@ -20,9 +20,13 @@ _SHOWN_ROWS = 20
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result.
 
-    A job that stores nothing itself has its whole result stored when ``--output-dir`` is given.
+    The whole result is stored if ``--format`` is given, and with ``--output-dir`` alone for a job
+    that stores nothing itself.
     """
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.format and not args.output_dir:
+        parser.error("--format needs --output-dir")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgermill").setLevel(logging.INFO)
 
@@ -34,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = CATALOG[args.job]
     options = {name: getattr(args, name) for name in _options(job)}
     result = job(spark, args.data_dir, **options)
-    if args.output_dir and "output_dir" not in options:
+    if args.format or (args.output_dir and "output_dir" not in options):
         result = _store(Run(spark, args.job, args.output_dir), result, args.format)
     result.show(_SHOWN_ROWS, truncate=80)
 
@@ -57,8 +61,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     stores_itself = "output_dir" in defaults
     command.add_argument("--data-dir", required=True, help="folder or URI of the input")
     command.add_argument("--output-dir", required=stores_itself, help="folder or URI to write to")
-    if not stores_itself:
-        command.add_argument("--format", choices=("json", "csv"), default="json")
+    command.add_argument("--format", choices=("json", "csv"), help="store the returned table")
     for option, default in defaults.items():
         if option != "output_dir":
             command.add_argument(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgermill.graph.forest import jump_to_roots
 from ledgermill.operators.frames import union_all
 from ledgermill.operators.joins import SkewedSide, lookup_join
-from ledgermill.storage.scratch import save
+from ledgermill.storage.scratch import checkpoint, save
 
 # Most searches end within this many steps. One that doesn't is worth the cost of shortcuts.
 _PLAIN_STEPS = 16
@@ -83,4 +83,4 @@ def _skip_relays(first_hops: DataFrame, edges: DataFrame) -> DataFrame:
         .where("entered IS NULL OR (arrived AND entered <= time)")
         .selectExpr("nvl(target, src) AS src", "dst", "time", "int(nvl(distance, 0) + 1) AS length")
     )
-    return save(shortcuts).frame
+    return checkpoint(shortcuts)

@@ -18,6 +18,8 @@ from ledgermill.storage.scratch import Saved, save
 # The list of hot keys is broadcast, and this bounds it. A key that misses the list has under a
 # ten-thousandth of the rows and is joined in the ordinary way.
 _MAX_HOT_KEYS = 10_000
+# Enough to spread one key evenly over all tasks. More would only make more copies of its partners.
+_SHARDS_PER_PARTITION = 16
 _STREAM_SHARDS = 16
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -29,10 +31,18 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
 
 def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> Saved:
     """The keys with too many rows for one task, and the number of ``_shards`` that each needs."""
-    rows_per_task = rows_per_task or HOT_KEY_ROWS.of(frame.sparkSession)
-    shards = F.ceil(F.count("*") / rows_per_task).cast("int").alias("_shards")
-    heavy = frame.groupBy(*keys).agg(shards).where(F.col("_shards") > 1)
-    return save(heavy.orderBy(F.desc("_shards")).limit(_MAX_HOT_KEYS))
+    spark = frame.sparkSession
+    rows_per_task = rows_per_task or HOT_KEY_ROWS.of(spark)
+    most_shards = _SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(most_shards))
+    return save(
+        frame.groupBy(*keys)
+        .count()
+        .where(F.col("count") > rows_per_task)
+        .orderBy(F.desc("count"))
+        .limit(_MAX_HOT_KEYS)
+        .select(*keys, shards.cast("int").alias("_shards"))
+    )
 
 
 class SkewedSide:

@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from ledgermill.functions.dates import month_start
 from ledgermill.functions.numbers import ratio
 from ledgermill.operators.frames import union_all
-from ledgermill.sources.tables import UPLOADS
-from ledgermill.sources.uploads import COUNT, NUMBER, STRING, has_shape, tuple_of, upload_records
+from ledgermill.sources.uploads import (
+    COUNT,
+    NUMBER,
+    STRING,
+    has_shape,
+    read_uploads,
+    tuple_of,
+    upload_records,
+)
 from ledgermill.storage.parallel import side_by_side
 from ledgermill.storage.runs import Run
 
@@ -73,7 +80,7 @@ def old_uploads_to_csv(
 ) -> DataFrame:
     """Flatten uploaded scam and gas results to four CSV tables, and derive means from those."""
     run = Run(spark, "old_uploads_to_csv", output_dir)
-    uploads = UPLOADS.read(spark, data_dir)
+    uploads = read_uploads(spark, data_dir)
     flat = {sheet: sheet.flatten(uploads) for sheet in SHEETS}
     with side_by_side(spark) as start:
         for sheet, rows in flat.items():
@@ -113,7 +120,7 @@ def parse_old_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn uploaded results into typed rows, and write a CSV list of the unreadable uploads."""
-    uploads = UPLOADS.read(spark, data_dir)
+    uploads = read_uploads(spark, data_dir)
     body_bytes = F.octet_length("body").alias("body_bytes")
     unreadable = uploads.where(~has_shape()).select("object_path", body_bytes)
     Run(spark, "parse_old_uploads", output_dir).write_csv("unreadable", unreadable)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import present
 from ledgermill.functions.text import join_fields, split_fields, strip_punctuation, strip_tokens
 from ledgermill.operators.joins import lookup_join
-from ledgermill.sources.tables import UPLOADS
+from ledgermill.sources.uploads import read_uploads
 
 # <bucket>/<job><dd-MM-yyyy_HH:mm:ss>/<file>
 _RUN_PATH = (
@@ -52,7 +52,7 @@ def find_latest_runs(uploads: DataFrame) -> DataFrame:
 
 def latest_old_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest upload of every result file, flagged if its job's newest run lacks it."""
-    return find_latest_runs(UPLOADS.read(spark, data_dir))
+    return find_latest_runs(read_uploads(spark, data_dir))
 
 
 def clean_bodies(uploads: DataFrame) -> DataFrame:
@@ -74,4 +74,4 @@ def clean_bodies(uploads: DataFrame) -> DataFrame:
 
 def clean_upload_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded results stripped of brackets, quotes and punctuation, with their first record."""
-    return clean_bodies(UPLOADS.read(spark, data_dir))
+    return clean_bodies(read_uploads(spark, data_dir))

@@ -6,9 +6,12 @@ Spark's JSON parser extracts the values, but it ignores whatever follows the fir
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.sources.tables import UPLOADS
+from ledgermill.storage.files import join_path
+
 # JSON's white space, strings, numbers and whole numbers. Possessive quantifiers keep the regex
 # engine from recursing on long bodies.
 _SPACE = r"[ \t\r\n]*+"
@@ -17,6 +20,20 @@ NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 COUNT = r"-?(?:0|[1-9][0-9]*+)(?:\.0++)?"
 
 
+def read_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Each upload's ``object_path`` and ``body``, from the table or else from the files themselves.
+
+    The files lie as ``old_uploads/<bucket>/<run folder>/<file>``. Spark skips those of no length.
+    """
+    if UPLOADS.exists(spark, root):
+        return UPLOADS.read(spark, root)
+    files = spark.read.load(join_path(root, UPLOADS.name), "binaryFile", recursiveFileLookup=True)
+    return files.select(
+        F.substring_index("path", f"/{UPLOADS.name}/", -1).alias("object_path"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def tuple_of(*elements: str) -> str:
     """The pattern of a JSON array with exactly these elements."""
     return rf"\[{_SPACE}" + f"{_SPACE},{_SPACE}".join(elements) + rf"{_SPACE}\]"

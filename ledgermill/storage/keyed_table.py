@@ -14,6 +14,7 @@ from ledgermill.storage.versions import VersionedFolder
 
 # Part of the stored format: the batches whose number is a multiple of this hold the whole table.
 _BATCHES_PER_SNAPSHOT = 32
+_KEY = {"key": True}
 
 
 class KeyedTable:
@@ -30,6 +31,13 @@ class KeyedTable:
         self._schema = schema
         self._keys = list(keys)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """A table as committed so far, for a reader. Its stream may still be running."""
+        stored = spark.read.parquet(VersionedFolder(spark, path).current)
+        schema = stored.drop("_deleted", "_batch").schema
+        return cls(spark, path, schema, [field.name for field in schema if field.metadata == _KEY])
+
     def has_batch(self, batch_id: int) -> bool:
         return batch_id in self._folder.versions
 
@@ -43,6 +51,8 @@ class KeyedTable:
         rows = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         if batch_id % _BATCHES_PER_SNAPSHOT == 0 and self._folder.versions:
             rows = self._current_rows(self._history().unionByName(rows))
+        for key in self._keys:
+            rows = rows.withMetadata(key, _KEY)
         with self._folder.new_version(batch_id) as folder:
             rows.write.parquet(folder)
 

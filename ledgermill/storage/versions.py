@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgermill.storage.files import create_marker, join_path, list_names
 from ledgermill.storage.parallel import side_by_side
@@ -83,6 +84,11 @@ class VersionedFolder:
         """One Parquet table of the current version."""
         return self.spark.read.parquet(join_path(self.current, table))
 
+    def read_all(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """A table to which every version adds rows. Only with a schema may there be none yet."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*(join_path(folder, table) for folder in self.versions.values()))
+
 
 def open_output(spark: SparkSession, output_root: str | None, name: str) -> VersionedFolder:
     return VersionedFolder(spark, output_path(spark, output_root, name))

@@ -33,15 +33,14 @@ class BlockMatches:
     """
 
     def __init__(self, arrivals: DataFrame, path: str) -> None:
-        self._spark, self._schema = arrivals.sparkSession, arrivals.schema
+        spark, self._schema = arrivals.sparkSession, arrivals.schema
         headers = arrivals.select(_HEADER).schema
-        self._blocks = KeyedTable(self._spark, join_path(path, "blocks"), headers, ["block_hash"])
-        self._batches = VersionedFolder(self._spark, join_path(path, "rows"))
+        self._blocks = KeyedTable(spark, join_path(path, "blocks"), headers, ["block_hash"])
+        self._batches = VersionedFolder(spark, join_path(path, "rows"))
         self.writer = for_each_batch(arrivals, path, self._absorb)
 
     def read(self) -> DataFrame:
-        folders = [join_path(folder, "matched") for folder in self._batches.versions.values()]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._batches.read_all("matched", self._schema)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         # Even a replayed batch has to be computed, or the state store wouldn't commit it.

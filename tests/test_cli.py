@@ -29,6 +29,13 @@ def test_a_report_takes_its_parameters_and_is_stored_on_request(spark, tmp_path)
     assert sheet.read_text().splitlines() == ["place,miner,total_size", "1,0x01,700"]
 
 
+def test_the_table_that_a_storing_job_returns_can_be_stored_too(spark, tmp_path):
+    locations = ["--data-dir", write_small_exports(tmp_path / "in"), "--output-dir", str(tmp_path)]
+    main(["scam_ranking", *locations, "--k", "1", "--unit", str(10**18), "--format", "csv"])
+    (sheet,) = tmp_path.glob("scam_ranking_*/result/*/*.csv")
+    assert sheet.read_text().splitlines()[1:] == ["1,2,12.0,1,12.0"]
+
+
 def test_a_job_that_stores_needs_somewhere_to_store(capsys):
     with pytest.raises(SystemExit):
         main(["load_blocks", "--data-dir", "anywhere"])

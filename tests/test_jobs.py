@@ -11,6 +11,8 @@ from pathlib import Path
 import pytest
 
 from ledgermill.plans import export_jobs, extracts, incremental, loads, merges, old_uploads
+from ledgermill.reports.activity import summarise_months
+from ledgermill.reports.tallies import tally
 from ledgermill.sources.layouts import HASH_COLUMNS, TRANSACTION
 from ledgermill.sources.tables import UPLOADS
 from ledgermill.statements import statement
@@ -113,6 +115,11 @@ def test_a_rerun_replaces_the_load_and_loses_no_line(spark, awkward_ledger, tmp_
     assert (Path(output.current) / "transactions" / "month=1994-12").is_dir()
 
 
+def test_reports_run_on_the_loaded_table_too(spark, awkward_ledger):
+    months = summarise_months(tally(loads.load_transactions(spark, awkward_ledger)))
+    assert_matches_sql(months, awkward_ledger, statement("monthly_activity_job"))
+
+
 def test_hash_columns_move_to_a_side_table(spark, exports, tmp_path):
     slim = loads.load_blocks(spark, exports, str(tmp_path))
     hashes = open_output(spark, str(tmp_path), "blocks").read("hashes")

@@ -9,6 +9,7 @@ import pytest
 from ledgermill.sources.exports import read_numbered_lines
 from ledgermill.sources.layouts import TRANSACTION
 from ledgermill.sources.object_store import ObjectStore, list_export_files
+from ledgermill.sources.uploads import read_uploads
 from tests.comparing import assert_rows
 from tests.settings import session_settings
 from tests.small_exports import write_small_exports
@@ -35,6 +36,14 @@ def test_files_are_listed_with_their_lines_and_bytes(spark, tmp_path):
     assert_rows(listing.where("file_name = 'extra.csv'"), [("scam_lines", "extra.csv", 4, 1, 7)])
 
 
+def test_old_uploads_are_read_from_their_dated_folders(spark, tmp_path):
+    object_path, body = "my desk/gas01-02-2023_10:00:00/gas.txt", '[["2020-01", [3, 1]]]\n'
+    file = tmp_path / "old_uploads" / object_path
+    file.parent.mkdir(parents=True)
+    file.write_text(body)
+    assert_rows(read_uploads(spark, str(tmp_path)), [(object_path, body)])
+
+
 def test_store_settings_reach_hadoop_for_one_bucket(spark):
     session = spark.newSession()
     ObjectStore("store.example", 9000).attach(session, "s3a://ledger/exports")

@@ -73,4 +73,5 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, m
         table.apply(batch, upserts, deletes)
         table.apply(batch, upserts.withColumn("n", F.col("n") + 100))
         assert_rows(table.read(), expected.items())
+    assert_rows(KeyedTable.open(spark, str(tmp_path)).read(), expected.items())
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
