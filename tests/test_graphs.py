@@ -209,5 +209,26 @@ def test_planted_communities_are_found_despite_a_hub(spark, tmp_path, at_any_siz
     assert set(exposure.values()) == {(0, 0, 0)}
 
 
+@pytest.mark.parametrize(("ledger", "least"), [("sample_ledger", 0.35), ("awkward_ledger", 0.05)])
+def test_communities_cover_all_payers_and_beat_chance(spark, request, ledger, least):
+    ledger = request.getfixturevalue(ledger)
+    payments = fetch(
+        ledger,
+        f"SELECT from_address, to_address FROM ({statement('latest_txs')})"
+        " WHERE value > 0 AND from_address <> to_address",
+    )
+    rows = network.address_communities(spark, ledger).collect()
+    community = {row.address: row.community_id for row in rows}
+    sizes = Counter(community.values())
+    assert len(rows) == len(community) and set(community) == set().union(*payments)
+    assert all(row.community_size == sizes[row.community_id] for row in rows)
+    assert all(community[name] == name <= address for address, name in community.items())
+
+    volumes = Counter(community[end] for payment in payments for end in payment)
+    inside = np.mean([community[src] == community[dst] for src, dst in payments])
+    by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+    assert inside - by_chance >= least
+
+
 def test_an_empty_ledger_has_no_communities(spark, empty_ledger):
     assert rows_of(network.address_communities(spark, empty_ledger)) == []

@@ -46,6 +46,39 @@ def test_an_empty_ledger_gives_no_rows(spark, empty_ledger, model):
     assert rows_of(model(spark, empty_ledger)) == []
 
 
+@pytest.mark.parametrize(
+    ("model", "column", "highest", "keys"),
+    [
+        (
+            scam_addresses.scam_address_classifier,
+            "score",
+            1,
+            "SELECT to_address FROM ledger_txs"
+            " WHERE to_address NOT IN (SELECT address FROM ledger_contracts)"
+            " GROUP BY 1 HAVING count(DISTINCT from_address) >= 3",
+        ),
+        (
+            sender_segments.sender_segments,
+            "segment",
+            5,
+            "SELECT DISTINCT from_address FROM ledger_txs"
+            " WHERE from_address IS NOT NULL AND gas IS NOT NULL",
+        ),
+        (
+            anomalies.tx_anomaly_scores,
+            "anomaly_score",
+            1_000,
+            "SELECT DISTINCT tx_hash FROM ledger_txs",
+        ),
+    ],
+    ids=["addresses", "senders", "transactions"],
+)
+def test_awkward_rows_all_get_a_usable_answer(spark, awkward_ledger, model, column, highest, keys):
+    rows = model(spark, awkward_ledger).collect()
+    assert_rows([row[:1] for row in rows], fetch(awkward_ledger, keys))
+    assert all(0 <= row[column] <= highest for row in rows)
+
+
 def test_address_scores_separate_held_out_scams(spark, big_sample_ledger, tmp_path):
     rows = scam_addresses.scam_address_classifier(spark, big_sample_ledger, str(tmp_path)).collect()
     eligible = """
