@@ -2,11 +2,11 @@
 
 A vertex without outgoing edges shares its score with everyone, exactly as the random jump does,
 so scores are proportional to the solution of ``rank = 1 + damping * passed``. That form needs no
-global sum between iterations.
+global sum between iterations, and such dead ends can be left until the rest has settled.
 
-Every vertex holds a ``rank`` and a ``residual`` that it has yet to pass on, at first 0 and 1. The
-solution is linear in the residuals, so once none is above ``e``, no rank is short by more than the
-share ``e`` of its true value.
+Every other vertex holds a ``rank`` and a ``residual`` that it has yet to pass on, at first 0 and 1.
+The solution is linear in the residuals, so once none is above ``e``, no rank is short by more than
+the share ``e`` of its true value.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.graph.edges import Graph
+from ledgermill.graph.edges import Graph, with_end_labels
 from ledgermill.operators.frames import union_all
-from ledgermill.operators.joins import SkewedSide, lookup_join
-from ledgermill.settings import HOT_KEY_ROWS
+from ledgermill.operators.joins import SkewedSide
+from ledgermill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from ledgermill.storage.scratch import checkpoint, save
 
 # Iterations that share one plan also share one shuffle of the edges, but take longer to plan.
@@ -27,54 +27,73 @@ _RESTING_SHARE = 0.02
 
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The graph's vertices with their ``score``, each within ``tolerance`` of its true value.
-
-    A step only uses the edges of vertices that still have a residual worth passing on. Most of a
-    payment graph settles early, so the later steps work on its few closed circles.
-    """
+    """The graph's vertices with their ``score``, each within ``tolerance`` of its true value."""
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The damping must lie in [0, 1) and the tolerance must be positive.")
-    allowed_residual = tolerance / (1 + tolerance)
-    is_active = F.col("residual") > allowed_residual * _RESTING_SHARE
-    estimate = F.col("rank") + F.col("residual")
-
     vertices = graph.vertices.frame
-    task_rows = HOT_KEY_ROWS.of(vertices.sparkSession)
-    # A hub's edges are dealt into shards, so that no task has to take them all.
-    shards = F.ceil(F.col("out_degree") / task_rows)
-    degrees = graph.vertices.select(F.col("id").alias("src"), "out_degree")
-    all_links = checkpoint(
-        lookup_join(graph.edges.frame, degrees, "src").select(
+    spark = vertices.sparkSession
+    # A hub's edges are dealt into shards, none larger than half of a task's fair share.
+    shard_size = max(HOT_KEY_ROWS.of(spark), graph.edges.rows // (2 * SHUFFLE_PARTITIONS.of(spark)))
+
+    out_degrees = graph.vertices.select("id", F.col("out_degree").alias("label"))
+    links = (
+        with_end_labels(graph.edges.frame, out_degrees)
+        .where(F.col("dst_label") > 0)
+        .select(
             "src",
-            F.pmod(F.hash("dst"), shards).alias("shard"),
+            F.pmod(F.hash("dst"), F.ceil(F.col("src_label") / shard_size)).alias("shard"),
             "dst",
-            (damping / F.col("out_degree")).alias("share"),
+            (damping / F.col("src_label")).alias("share"),
         )
     )
-    by_sender = SkewedSide(all_links, "src")
-    ranks = vertices.selectExpr("id AS src", "out_degree", "0D AS rank", "1D AS residual")
+    out_degree = F.col("out_degree")
+    senders = vertices.where(out_degree > 0).select(
+        F.col("id").alias("src"), out_degree, F.ceil(out_degree / shard_size).alias("shards")
+    )
+    ranks = _settle(senders, checkpoint(links), allowed_residual=tolerance / (1 + tolerance))
+
+    shares = ranks.select("src", (damping * F.col("rank") / out_degree).alias("share"))
+    passed = (
+        SkewedSide(graph.edges.frame, "src")
+        .join_sized(shares, graph.vertices.size)
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.sum("share").alias("passed"))
+    )
+    rank = 1 + F.coalesce("passed", F.lit(0))
+    ranked = save(vertices.join(passed, "id", "left"), total=F.sum(rank))
+    return ranked.frame.withColumn("score", rank / F.lit(ranked.measures["total"])).drop("passed")
+
+
+def _settle(senders: DataFrame, all_links: DataFrame, allowed_residual: float) -> DataFrame:
+    """Pass residuals on until none is above the allowed one, and give each sender its ``rank``.
+
+    A step only uses the links of vertices that still have a residual worth passing on. Most of a
+    payment graph settles early, so the later steps work on its few closed circles.
+    """
+    is_active = F.col("residual") > allowed_residual * _RESTING_SHARE
     progress = {
-        "largest": F.max("residual"),
-        "total": F.sum(estimate),
+        "unsettled": F.count_if(F.col("residual") > allowed_residual),
         "active": F.count_if(is_active),
-        "active_hubs": F.count_if(is_active & (shards > 1)),
+        "active_hubs": F.count_if(is_active & (F.col("shards") > 1)),
         "resting_links": F.sum(F.when(is_active, 0).otherwise(F.col("out_degree"))),
     }
-    while ((state := save(ranks, **progress)).measures["largest"] or 0) > allowed_residual:
+    by_sender = SkewedSide(all_links, "src")
+    state = save(senders.withColumns({"rank": F.lit(0.0), "residual": F.lit(1.0)}), **progress)
+    while state.measures["unsettled"]:
         active, links = state.where(is_active, state.measures["active"]), all_links
-        if state.measures["resting_links"] > task_rows:
+        if state.measures["resting_links"] > HOT_KEY_ROWS.of(senders.sparkSession):
             links = checkpoint(by_sender.join(active.select("src"), "left_semi"))
-        held = active.frame.select("src", F.col("residual").alias("amount"), shards.alias("shards"))
-        ranks = _pass_on(state.frame, held, links, sharded=state.measures["active_hubs"] > 0)
-
-    score = (estimate / F.lit(state.measures["total"])).alias("score")
-    return vertices.join(state.frame.select(F.col("src").alias("id"), score), "id")
+        held = active.frame.selectExpr("src", "residual AS amount", "shards")
+        sharded = state.measures["active_hubs"] > 0
+        state = save(_pass_on(state.frame, held, links, sharded), **progress)
+    return state.frame.withColumn("rank", F.col("rank") + F.col("residual"))
 
 
 def _pass_on(state: DataFrame, held: DataFrame, links: DataFrame, sharded: bool) -> DataFrame:
     """Let the vertices in ``held`` pass on what they hold and receive, for several iterations."""
     amounts = held
     for _ in range(_ITERATIONS_PER_STEP - 1):
+        # Only the rows of ``held`` have shards, which tells its vertices from those that rest.
         amounts = (
             held.union(_send(amounts, links, sharded))
             .groupBy("src")
@@ -87,9 +106,8 @@ def _pass_on(state: DataFrame, held: DataFrame, links: DataFrame, sharded: bool)
         union_all([state, sent, received])
         .groupBy("src")
         .agg(
-            F.max("out_degree").alias("out_degree"),
-            F.sum("rank").alias("rank"),
-            F.sum("residual").alias("residual"),
+            *(F.max(name).alias(name) for name in ("out_degree", "shards")),
+            *(F.sum(name).alias(name) for name in ("rank", "residual")),
         )
     )
 
@@ -99,6 +117,6 @@ def _send(amounts: DataFrame, links: DataFrame, sharded: bool) -> DataFrame:
     keys = ["src"]
     if sharded:
         keys.append("shard")
-        amounts = amounts.selectExpr("*", "explode(sequence(0, greatest(shards - 1, 0))) AS shard")
+        amounts = amounts.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
     joined = links.join(amounts.hint("shuffle_hash"), keys)
     return joined.selectExpr("dst AS src", "amount * share AS amount", "bigint(NULL) AS shards")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
-from ledgermill.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from ledgermill.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from ledgermill.storage.scratch import Saved, save
 
 # The list of hot keys is broadcast, and this bounds it. A key that misses the list has under a
@@ -33,7 +33,7 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], rows_per_task: int | None =
     """The keys with too many rows for one task, and the number of ``_shards`` that each needs."""
     spark = frame.sparkSession
     rows_per_task = rows_per_task or HOT_KEY_ROWS.of(spark)
-    most_shards = _SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_shards = _SHARDS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark)
     shards = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(most_shards))
     return save(
         frame.groupBy(*keys)

@@ -26,3 +26,6 @@ HOT_KEY_ROWS = Limit("spark.ledgermill.hotKeyRows", 50_000)
 
 # The bytes of new files that a stream takes into one micro-batch.
 STREAM_BATCH_BYTES = Limit("spark.ledgermill.streamBatchBytes", 4 * 2**30)
+
+# Spark's own setting, which says over how many tasks a hot key can be spread.
+SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

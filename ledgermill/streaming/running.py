@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermill.session import is_local
+from ledgermill.settings import SHUFFLE_PARTITIONS
 from ledgermill.storage.files import exists, join_path
 from ledgermill.storage.keyed_table import KeyedTable
 from ledgermill.storage.scratch import checkpoint
@@ -85,7 +86,7 @@ def run_streams(spark: SparkSession, *writers: DataStreamWriter, every: str | No
     defaults = dict(_STATE_STORE_DEFAULTS)
     if is_local(spark):
         # Each shuffle partition opens a state store, and one machine has no use for 200.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults[SHUFFLE_PARTITIONS.key] = str(spark.sparkContext.defaultParallelism)
     queries = []
     try:
         with _session_defaults(spark, defaults):

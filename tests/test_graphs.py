@@ -11,6 +11,7 @@ import pytest
 
 from ledgermill.functions.numbers import ETHER
 from ledgermill.reports import blocks, network, scam_network
+from ledgermill.sources.tables import TXS
 from ledgermill.statements import statement
 from ledgermill.storage import scratch
 from tests.comparing import assert_matches_sql, assert_rows, fetch, rows_of
@@ -63,6 +64,15 @@ def test_pagerank_solves_its_equations(spark, any_ledger):
         assert max(abs(row.score / exact[at[row.address]] - 1) for row in rows) <= 1e-3
 
 
+def test_pagerank_of_a_hub_whose_edges_are_sharded(spark, tmp_path, as_if_large):
+    spokes = [f"s{n}" for n in range(60)]
+    txs = [tx(*pair) for spoke in spokes for pair in (("hub", spoke), (spoke, "hub"))]
+    feed = TXS.read(spark, write_ledger(tmp_path, ledger_txs=txs))
+    scores = dict(network.rank_addresses(feed, damping=0.5).select("address", "score").collect())
+    hub = (0.5 / 61 + 0.5) / 1.5
+    assert scores == pytest.approx({"hub": hub, **dict.fromkeys(spokes, (1 - hub) / 60)}, rel=1e-3)
+
+
 def components_by_search(ledger: str) -> list[tuple]:
     contracts, neighbours = addresses_in(ledger, "ledger_contracts"), defaultdict(set)
     for src, dst in fetch(ledger, PAIRS + " AND value > 0"):
