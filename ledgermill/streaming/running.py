@@ -92,8 +92,10 @@ def run_streams(spark: SparkSession, *writers: DataStreamWriter, every: str | No
         with _session_defaults(spark, defaults):
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            pass
+        # Waiting on each in turn notices a failure while another stream is still running.
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
