@@ -5,6 +5,7 @@ Where both sides have already been reduced to a few rows per key, a plain ``join
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -22,6 +23,7 @@ _MAX_HOT_KEYS = 10_000
 _SHARDS_PER_PARTITION = 16
 _STREAM_SHARDS = 16
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -95,7 +97,8 @@ class SkewedSide:
         columns = self._frame.columns
         # Unlike a random number, this salt is the same when a task is retried. The partition id
         # spreads exact copies of one row.
-        salt = F.hash(F.spark_partition_id(), *columns)
+        hashable = [name for name, kind in self._frame.dtypes if not _UNHASHABLE.search(kind)]
+        salt = F.hash(F.spark_partition_id(), *hashable)
         # A null key matches nothing, so its rows may go anywhere.
         shard = F.when(present(*self._keys), F.pmod(salt, F.col("_shards"))).otherwise(salt)
         return self._with_shard_counts(self._frame).select(*columns, shard.alias("_shard"))

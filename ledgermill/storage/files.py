@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -24,8 +26,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
+    create_file(spark, path, [])
+
+
+def create_file(spark: SparkSession, path: str, contents: Iterable[bytes]) -> None:
+    """Write a small file piece by piece, failing if it is already there."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    stream = file_system.create(location, False)
+    try:
+        for piece in contents:
+            stream.write(piece)
+    finally:
+        stream.close()
 
 
 def _locate(spark: SparkSession, path: str):

@@ -99,7 +99,7 @@ def as_table(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: better for large results that are read in parts."""
     spark = frame.sparkSession
     path = fresh_folder(spark)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
