@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.llm.documents import whole_text
 from ledgermill.llm.hilbert import hilbert_keys
-from ledgermill.llm.tokenizer import BYTE_BPE, flat_bytes, load_tokenizer, read_vocabulary
+from ledgermill.llm.tokenizer import BYTE_BPE, binaries, flat_bytes, load_tokenizer, read_vocabulary
 from ledgermill.llm.workers import map_slices, per_slice
 from ledgermill.operators.joins import lookup_join
 from ledgermill.storage.scratch import as_table
@@ -112,7 +112,7 @@ def _tokenize(texts: pa.Array, definition: str, end_id: int, id_type: np.dtype)
     ended = np.insert(ids.astype(id_type), starts[1:], end_id)
     starts = starts + np.arange(len(starts))
     return pa.StructArray.from_arrays(
-        [_binaries(ended, starts), np.diff(starts), keys], ["ids", "doc_tokens", "curve_key"]
+        [binaries(ended, starts), np.diff(starts), keys], ["ids", "doc_tokens", "curve_key"]
     )
 
 
@@ -143,7 +143,7 @@ def _cut(documents: pa.RecordBatch, sequence_tokens: int, id_type: np.dtype) ->
             "doc_id": documents["doc_id"].take(doc),
             "start": begin - position[doc],
             "length": length,
-            "ids": _binaries(ids, np.append(0, length.cumsum())),
+            "ids": binaries(ids, np.append(0, length.cumsum())),
             "doc_tokens": tokens[doc],
             "sequence_id": sequence,
             "offset": begin % sequence_tokens,
@@ -152,11 +152,6 @@ def _cut(documents: pa.RecordBatch, sequence_tokens: int, id_type: np.dtype) ->
     )
 
 
-def _binaries(ids: np.ndarray, starts: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(starts.astype(np.int64) * ids.itemsize), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).cast(pa.binary())
-
-
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer = load_tokenizer(definition)

@@ -12,25 +12,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.documents import whole_text
-from ledgermill.llm.tokenizer import (
-    BYTE_BPE,
-    expand_chunks,
-    load_tokenizer,
-    packed,
-    read_vocabulary,
-)
+from ledgermill.llm.tokenizer import BYTE_BPE, load_tokenizer, read_vocabulary
 from ledgermill.llm.workers import map_slices, per_slice
 from ledgermill.settings import BROADCAST_BYTES
 from ledgermill.storage.scratch import as_table
 
-# What an entry of a Python dictionary takes besides its key's characters.
+# What an entry takes in a task's hash table, besides its own bytes.
 _ENTRY_BYTES = 100
-_TALLY = "struct<common_tokens: long, rare: array<struct<pre_token: string, frequency: int>>>"
+_TALLY = "struct<common_tokens: long, rare: array<struct<pre_token: binary, frequency: int>>>"
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str = BYTE_BPE) -> DataFrame:
@@ -67,23 +62,23 @@ def _pieces_per_pre_token(texts: DataFrame, definition: str) -> DataFrame:
     """Every distinct ``pre_token`` with its ``uses`` in the corpus and its number of ``pieces``."""
 
     def count_uses(batch: pa.RecordBatch) -> pa.RecordBatch:
-        pre_tokens, codes = _pre_tokenize(batch["text"], definition)
-        uses = np.bincount(codes.flatten().to_numpy())
-        return pa.record_batch({"pre_token": pa.array(pre_tokens, pa.string()), "uses": uses})
+        cut = load_tokenizer(definition).pre_tokenize(batch["text"])
+        uses = np.bincount(cut.codes().values.to_numpy())
+        return pa.record_batch({"pre_token": cut.pre_tokens, "uses": uses})
 
     def count_pieces(pre_tokens: pa.Array) -> pa.Array:
         counts = map(load_tokenizer(definition).piece_count, pre_tokens.to_pylist())
         return pa.array(list(counts), pa.int64())
 
     return (
-        map_slices(texts.select("text"), count_uses, "pre_token string, uses long")
+        map_slices(texts.select("text"), count_uses, "pre_token binary, uses long")
         .groupBy("pre_token")
         .agg(F.sum("uses").alias("uses"))
         .withColumn("pieces", per_slice(count_pieces, F.col("pre_token"), "long"))
     )
 
 
-def _commonest(vocabulary: DataFrame) -> dict[str, int]:
+def _commonest(vocabulary: DataFrame) -> pa.Table:
     """The pieces of the pre-tokens with the most uses per byte, as many as may be broadcast."""
     size = F.octet_length("pre_token") + _ENTRY_BYTES
     # Four grades per doubling, so there are a few hundred at most.
@@ -95,22 +90,22 @@ def _commonest(vocabulary: DataFrame) -> dict[str, int]:
         if room < 0:
             break
         lowest = next_grade
-    chosen = vocabulary.where(grade >= lowest).select("pre_token", "pieces").toArrow()
-    return dict(zip(chosen["pre_token"].to_pylist(), chosen["pieces"].to_pylist()))
+    return vocabulary.where(grade >= lowest).select("pre_token", "pieces").toArrow()
 
 
 def _tally(texts: pa.Array, definition: str, common: Broadcast) -> pa.StructArray:
     """Per text, the tokens of its common pre-tokens, and the frequencies of the others."""
-    pre_tokens, codes = _pre_tokenize(texts, definition)
+    cut = load_tokenizer(definition).pre_tokenize(texts)
+    codes = cut.codes()
     uses = codes.value_parent_indices().to_numpy().astype(np.int64) << 32 | codes.values.to_numpy()
     pairs, frequency = np.unique(uses, return_counts=True)
     text, code = pairs >> 32, pairs & 0xFFFF_FFFF
-    known = common.value
-    pieces = np.array([known.get(pre_token, 0) for pre_token in pre_tokens], np.int64)[code]
+    entries = pc.index_in(cut.pre_tokens, common.value["pre_token"])
+    pieces = common.value["pieces"].take(entries).fill_null(0).to_numpy()[code]
 
     is_rare = pieces == 0
     rare = pa.StructArray.from_arrays(
-        [pa.array(pre_tokens, pa.string()).take(code[is_rare]), frequency[is_rare].astype("i4")],
+        [cut.pre_tokens.take(code[is_rare]), frequency[is_rare].astype(np.int32)],
         ["pre_token", "frequency"],
     )
     offsets = np.searchsorted(text[is_rare], np.arange(len(texts) + 1)).astype(np.int32)
@@ -118,14 +113,3 @@ def _tally(texts: pa.Array, definition: str, common: Broadcast) -> pa.StructArra
     return pa.StructArray.from_arrays(
         [common_tokens, pa.ListArray.from_arrays(offsets, rare)], ["common_tokens", "rare"]
     )
-
-
-def _pre_tokenize(texts: pa.Array, definition: str) -> tuple[list[str], pa.ListArray]:
-    """The distinct pre-tokens of some texts, and each text as positions in that list."""
-    split, positions = load_tokenizer(definition).pre_tokens, {}
-
-    def number(chunk: str) -> bytes:
-        return packed([positions.setdefault(word, len(positions)) for word in split(chunk)])
-
-    codes = expand_chunks(texts, number)
-    return list(positions), codes

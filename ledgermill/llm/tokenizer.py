@@ -1,23 +1,26 @@
 """Tokenizer files, and cutting texts so that a word is worked on once and not at every use.
 
-Texts are cut into chunks, mostly single words, at places where a pre-token always ends. Only the
-distinct chunks then go through the ``tokenizers`` library's own normalizer and pre-tokenizer, so
-its Unicode rules hold exactly.
+Texts are cut into chunks at places where a pre-token always ends. Most are plain Latin words,
+which are pre-tokens as they stand. The distinct others go through the ``tokenizers`` library's own
+normalizer and pre-tokenizer, so its Unicode rules hold exactly.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
 import string
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -45,12 +48,14 @@ _LETTER_BYTES = {ord(letter): byte for byte, letter in enumerate(_BYTE_LETTERS)}
 _BYTES = np.arange(0x100)
 # The four excepted bytes lead the UTF-8 of all white space beyond ASCII.
 _STARTS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
-_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 _ENDS_WORD = np.isin(_BYTES, list(b",.!?;:\n"))
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_IS_ASCII_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+# In UTF-8, the other letters are the byte C3 followed by one of these.
+_ENDS_ACCENTED_LETTER = np.isin(_BYTES, [letter.encode()[-1] for letter in _LETTERS])
 
-_CACHED_CHUNKS = 2**18
-_CACHED_LENGTH = 48
+_CACHED_WORDS = 2**19
+_CACHED_LENGTH = 32
 
 
 def read_vocabulary(path: str) -> str:
@@ -62,6 +67,23 @@ def read_vocabulary(path: str) -> str:
     return Path(folder, path).read_text(encoding="utf-8")
 
 
+@dataclass(frozen=True)
+class PreTokenized:
+    """Some texts as lists of chunks, and those as lists of the distinct ``pre_tokens`` (bytes)."""
+
+    texts: pa.ListArray
+    chunks: pa.ListArray
+    pre_tokens: pa.Array
+
+    def codes(self) -> pa.ListArray:
+        """Each text as positions in ``pre_tokens``."""
+        return _substitute(self.texts, self.chunks)
+
+    def ids(self, pieces: pa.ListArray) -> pa.ListArray:
+        """Each text's ids, given those of every pre-token."""
+        return _substitute(self.texts, _substitute(self.chunks, pieces))
+
+
 class Tokenizer:
     """The steps of a BPE tokenizer from the ``tokenizers`` library, one by one."""
 
@@ -74,46 +96,82 @@ class Tokenizer:
             raise ValueError("Only BPE with byte-level or lower-case word splitting is supported.")
         library = tokenizers.Tokenizer.from_str(definition)
         self.size = library.get_vocab_size()
-        self.specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(map(re.escape, self.specials), key=len, reverse=True)
-        self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self._keeps_words = steps == _BYTE_LEVEL
+        self._specials = {each["content"].encode(): each["id"] for each in settings["added_tokens"]}
+        longest_first = sorted(map(re.escape, self._specials), key=len, reverse=True)
+        self._around_specials = re.compile(b"(%s)" % (b"|".join(longest_first) or b"(?!)")).split
+        self._lower_cases = steps == _LOWER_CASE_WORDS
         self._normalize = library.normalizer.normalize_str if settings["normalizer"] else str
         self._split = library.pre_tokenizer.pre_tokenize_str
         self._pieces = library.model.tokenize
 
-    def pre_tokens(self, chunk: str) -> list[str]:
-        """What is merged separately, in the vocabulary's alphabet. A special token is its own."""
-        if self._keeps_words and _LATIN_WORD.fullmatch(chunk):
-            return [chunk.encode().decode("latin-1").translate(_BYTE_LETTERS)]
+    def pre_tokenize(self, texts: pa.Array) -> PreTokenized:
+        """Cut texts into what is merged separately. A special token is a pre-token of its own."""
+        data, text_starts = flat_bytes(texts)
+        chunk_starts = _chunk_starts(data, text_starts)
+        chunks = binaries(data, chunk_starts).dictionary_encode()
+        distinct = chunks.dictionary.cast(pa.string())
+        is_word = np.asarray(pc.match_substring_regex(distinct, f"^ ?[{_LETTERS}]+$"))
+        words = distinct.filter(is_word)
+        if self._lower_cases:
+            words = pc.utf8_lower(pc.ascii_ltrim(words, " "))
+        others = map(self._split_chunk, chunks.dictionary.filter(~is_word).to_pylist())
+        singles = _lists(np.arange(len(words) + 1), words.cast(pa.binary()))
+        split = pa.concat_arrays([singles, pa.array(list(others), singles.type)])
+        places = np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum())
+        split = split.take(places - 1)
+        pre_tokens = split.flatten().dictionary_encode()
+        return PreTokenized(
+            _lists(np.searchsorted(chunk_starts, text_starts), chunks.indices),
+            _lists(split.offsets.to_numpy(), pre_tokens.indices),
+            pre_tokens.dictionary,
+        )
+
+    def piece_count(self, pre_token: bytes) -> int:
+        return 1 if pre_token in self._specials else len(self._pieces(_in_letters(pre_token)))
+
+    def piece_ids(self, word: str) -> list[int]:
+        """The library's own ids for a pre-token in the vocabulary's alphabet."""
+        return [piece.id for piece in self._pieces(word)]
+
+    def text_encoder(self, merge: Callable[[str], list[int]]) -> Callable[[pa.Array], pa.ListArray]:
+        """A function from texts to lists of ids, which has ``merge`` encode the pre-tokens."""
+        known = _EncodedWords(self._specials, merge)
+
+        def encode(texts: pa.Array) -> pa.ListArray:
+            cut = self.pre_tokenize(texts)
+            packed = map(known.__getitem__, cut.pre_tokens.to_numpy(zero_copy_only=False))
+            ids, starts = flat_bytes(pa.array(list(packed), pa.binary()))
+            return cut.ids(_lists(starts // 4, ids.view(np.int32)))
+
+        return encode
+
+    def _split_chunk(self, chunk: bytes) -> list[bytes]:
         found = []
         for part in self._around_specials(chunk):
-            if part in self.specials:
+            if part in self._specials:
                 found.append(part)
             else:
-                found += [pre_token for pre_token, _ in self._split(self._normalize(part))]
+                words = self._split(self._normalize(part.decode()))
+                found += [token_bytes(word) for word, _ in words]
         return found
 
-    def piece_count(self, pre_token: str) -> int:
-        return 1 if pre_token in self.specials else len(self._pieces(pre_token))
-
-    def piece_ids(self, pre_token: str) -> list[int]:
-        """The library's own ids for an ordinary pre-token."""
-        return [piece.id for piece in self._pieces(pre_token)]
 
-    def text_encoder(self, merge: Callable[[str], list[int]]) -> Callable[[pa.Array], pa.ListArray]:
-        """A function from texts to lists of ids, which has ``merge`` encode the pre-tokens."""
+class _EncodedWords(dict):
+    """The ids of pre-tokens as 32-bit numbers, for as many pre-tokens as there is room."""
 
-        def encode(chunk: str) -> bytes:
-            ids = []
-            for word in self.pre_tokens(chunk):
-                ids += [self.specials[word]] if word in self.specials else merge(word)
-            return packed(ids)
+    def __init__(self, specials: dict[bytes, int], merge: Callable[[str], list[int]]) -> None:
+        super().__init__({text: np.int32(number).tobytes() for text, number in specials.items()})
+        self._merge = merge
 
-        remembered = lru_cache(_CACHED_CHUNKS)(encode)
-        return lambda texts: expand_chunks(
-            texts, lambda chunk: (remembered if len(chunk) <= _CACHED_LENGTH else encode)(chunk)
-        )
+    def __missing__(self, pre_token: bytes) -> bytes:
+        # Common words turn up early, so it is the latest arrivals that make room.
+        if len(self) >= _CACHED_WORDS:
+            for _ in range(_CACHED_WORDS // 4):
+                self.popitem()
+        ids = array("i", self._merge(_in_letters(pre_token))).tobytes()
+        if len(pre_token) <= _CACHED_LENGTH:
+            self[pre_token] = ids
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -127,24 +185,6 @@ def token_bytes(token: str) -> bytes:
     return token.translate(_LETTER_BYTES).encode("latin-1")
 
 
-def packed(numbers: Iterable[int]) -> bytes:
-    return array("i", numbers).tobytes()
-
-
-def expand_chunks(texts: pa.Array, numbers_of: Callable[[str], bytes]) -> pa.ListArray:
-    """Replace each chunk of each text by ``packed`` numbers, asking once per distinct chunk."""
-    data, text_starts = flat_bytes(texts)
-    chunk_starts = _chunk_starts(data, text_starts)
-    chunks = pa.LargeStringArray.from_buffers(
-        len(chunk_starts) - 1, pa.py_buffer(chunk_starts), pa.py_buffer(data)
-    ).dictionary_encode()
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-    replaced = pa.array(list(map(numbers_of, distinct)), pa.large_binary()).take(chunks.indices)
-    numbers, starts = flat_bytes(replaced)
-    offsets = starts[np.searchsorted(chunk_starts, text_starts)] // 4
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), numbers.view(np.int32))
-
-
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of strings or binaries, and where each value starts, followed by the end."""
     values = values.cast(pa.large_binary())
@@ -153,17 +193,44 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
+def binaries(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the numbers from each start to the next."""
+    offsets = pa.py_buffer(starts.astype(np.int64) * numbers.itemsize)
+    buffers = [None, offsets, pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).cast(pa.binary())
+
+
 def _chunk_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Cut before the space in front of a word, and between a letter and punctuation."""
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = (data[:-1] == ord(" ")) & _STARTS_NO_SPACE[data[1:]]
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    cuts[spaces] = _STARTS_NO_SPACE[data[spaces + 1]]
     # A space at the end of a text is not in front of the next text's first word.
     cuts[text_starts - 1] = False
-    cuts[1:-1] |= _IS_LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
+    marks = np.flatnonzero((data[2:] < ord("A")) & (data[2:] != ord(" "))) + 2
+    last = data[marks - 1]
+    accented = (data[marks - 2] == 0xC3) & _ENDS_ACCENTED_LETTER[last]
+    cuts[marks] = _ENDS_WORD[data[marks]] & (_IS_ASCII_LETTER[last] | accented)
     cuts[text_starts] = True
     return np.flatnonzero(cuts)
 
 
+def _in_letters(pre_token: bytes) -> str:
+    return codecs.charmap_decode(pre_token, "strict", _BYTE_LETTERS)[0]
+
+
+def _lists(starts: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(starts.astype(np.int32), values)
+
+
+def _substitute(lists: pa.ListArray, replacements: pa.ListArray) -> pa.ListArray:
+    """Replace every number in the lists by all numbers of the replacement at that position."""
+    # Arrow gathers short binaries several times faster than short lists.
+    packed = binaries(replacements.values.to_numpy(), replacements.offsets.to_numpy())
+    numbers, starts = flat_bytes(packed.take(lists.values))
+    return _lists(starts[lists.offsets.to_numpy()] // 4, numbers.view(np.int32))
+
+
 def _steps(stage: dict | None) -> list[dict]:
     steps = [] if stage is None else stage.get("normalizers", stage.get("pretokenizers", [stage]))
     return [{key: step[key] for key in step if key != "trim_offsets"} for step in steps]

@@ -21,7 +21,7 @@ from ledgermill.storage.scratch import fresh_folder
 Values = TypeVar("Values", pa.Array, pa.RecordBatch)
 
 # Working on text takes many times its size, so Spark's batches are cut down to this.
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 8 * 2**20
 _PACKAGE_ARCHIVE = "ledgermill-package.zip"
 _SHIPPING = threading.Lock()
 
