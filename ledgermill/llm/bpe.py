@@ -48,6 +48,17 @@ def decode(ids: ColumnOrName, tokenizer_file: str = WORD_BPE) -> Column:
     return per_slice(lambda lists: _decoder(definition)(lists), as_column(ids), "string")
 
 
+def round_trip(text: ColumnOrName, tokenizer_file: str = WORD_BPE) -> Column:
+    """A struct of a text's ``ids`` and what they are ``decoded`` to, in one pass through Python."""
+    definition = read_vocabulary(tokenizer_file)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = _encoder(definition)(texts)
+        return pa.StructArray.from_arrays([ids, _decoder(definition)(ids)], ["ids", "decoded"])
+
+    return per_slice(there_and_back, whole_text(text), "ids array<int>, decoded string")
+
+
 class PrefixEncoder:
     """The merges of a BPE model, arranged for encoding prefix by prefix."""
 

@@ -61,11 +61,12 @@ def encoded_documents(
 ) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", bpe.encode("text", tokenizer_file).alias("ids")).select(
+    encoded = docs.select("doc_id", bpe.round_trip("text", tokenizer_file).alias("trip"))
+    return encoded.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer_file), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
