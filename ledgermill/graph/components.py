@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.graph.edges import both_directions, compose, first_label, relabel
 from ledgermill.operators.joins import SkewedSide
-from ledgermill.storage.scratch import Saved, save
+from ledgermill.storage.scratch import Saved, save, save_step
 
 
 def connected_components(edges: Saved) -> DataFrame:
@@ -29,7 +29,7 @@ def connected_components(edges: Saved) -> DataFrame:
         )
         two_hops = SkewedSide(arcs, "src").join_sized(nearest, 2 * edges.size)
         mappings.append(save(two_hops.groupBy(F.col("dst").alias("id")).agg(first_label(seed))))
-        edges = save(
+        edges = save_step(
             relabel(edges.frame, mappings[-1])
             .where(F.col("src") != F.col("dst"))
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))

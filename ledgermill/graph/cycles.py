@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermill.graph.edges import both_directions, first_label, with_end_labels
 from ledgermill.operators.frames import union_all
 from ledgermill.operators.joins import SkewedSide, lookup_join
-from ledgermill.storage.scratch import Saved, save
+from ledgermill.storage.scratch import Saved, save, save_step
 
 # Trimming is repeated while it leaves less than this share of the edges.
 _WORTH_TRIMMING = 0.7
@@ -30,7 +30,7 @@ def strong_components(edges: Saved) -> DataFrame:
         closed = label["ancestor"] == label["descendant"]
         found.append(firsts.frame.where(closed).select("id", label["ancestor"].alias("label")))
         labelled = with_end_labels(edges.frame, firsts.where(~closed))
-        edges = save(labelled.where("src_label = dst_label").select("src", "dst"))
+        edges = save_step(labelled.where("src_label = dst_label").select("src", "dst"))
     return union_all(found)
 
 
@@ -44,7 +44,7 @@ def _trim(edges: Saved) -> Saved:
             .where("label")
         )
         before = edges.rows
-        edges = save(with_end_labels(edges.frame, save(inner)).select("src", "dst"))
+        edges = save_step(with_end_labels(edges.frame, save(inner)).select("src", "dst"))
         if edges.rows > _WORTH_TRIMMING * before:
             break
     return edges
@@ -66,7 +66,7 @@ def _first_relatives(edges: Saved, seed: int) -> Saved:
         own = labels.frame.withColumnRenamed("src", "dst")
         jumps = lookup_join(own.withColumnRenamed("label", "src"), labels, keys)
         offers = union_all([own.withColumn("old", F.col("label")), jumps, along_arcs.join(labels)])
-        state = save(
+        state = save_step(
             offers.groupBy("reversed", F.col("dst").alias("src")).agg(
                 first_label(seed), F.max("old").alias("old")
             ),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import fits_broadcast, lookup_join
-from ledgermill.storage.scratch import Saved, checkpoint, save
+from ledgermill.storage.scratch import Saved, checkpoint, save, save_step
 
 
 def longest_paths(nodes: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def jump_to_roots(nodes: DataFrame) -> list[Saved]:
     )
     tables, travelling = [], None
     while True:
-        tables.append(save(pointers, travelling=F.count_if(~F.col("arrived"))))
+        tables.append(save_step(pointers, travelling=F.count_if(~F.col("arrived"))))
         before, travelling = travelling, tables[-1].measures["travelling"]
         # If a step brings no pointer home, the rest are going in circles.
         if travelling in (0, before):
@@ -82,7 +82,7 @@ def _with_ancestors(marked: DataFrame, pointers: list[Saved], expected: int) ->
         for _ in range(_jumps_per_step(table)):
             reached = lookup_join(marked, table.select("id", "target"), "id")
             marked = reached.select(F.explode(F.array("id", "target")).alias("id"))
-        saved = save(marked.distinct())
+        saved = save_step(marked.distinct())
         marked = saved.frame
         if saved.rows == expected:
             break

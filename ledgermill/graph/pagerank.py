@@ -11,14 +11,17 @@ the share ``e`` of its true value.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.graph.edges import Graph, with_end_labels
 from ledgermill.operators.frames import union_all
-from ledgermill.operators.joins import SkewedSide
+from ledgermill.operators.joins import SkewedSide, fits_broadcast
 from ledgermill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
-from ledgermill.storage.scratch import checkpoint, save
+from ledgermill.storage.scratch import checkpoint, save, save_step
 
 # Iterations that share one plan also share one shuffle of the edges, but take longer to plan.
 _ITERATIONS_PER_STEP = 4
@@ -77,31 +80,36 @@ def _settle(senders: DataFrame, all_links: DataFrame, allowed_residual: float) -
         "active_hubs": F.count_if(is_active & (F.col("shards") > 1)),
         "resting_links": F.sum(F.when(is_active, 0).otherwise(F.col("out_degree"))),
     }
-    by_sender = SkewedSide(all_links, "src")
+    spark, by_sender = senders.sparkSession, SkewedSide(all_links, "src")
     state = save(senders.withColumns({"rank": F.lit(0.0), "residual": F.lit(1.0)}), **progress)
     while state.measures["unsettled"]:
         active, links = state.where(is_active, state.measures["active"]), all_links
-        if state.measures["resting_links"] > HOT_KEY_ROWS.of(senders.sparkSession):
+        if state.measures["resting_links"] > HOT_KEY_ROWS.of(spark):
             links = checkpoint(by_sender.join(active.select("src"), "left_semi"))
         held = active.frame.selectExpr("src", "residual AS amount", "shards")
         sharded = state.measures["active_hubs"] > 0
-        state = save(_pass_on(state.frame, held, links, sharded), **progress)
+        # A hash table can't spill, so each task's share of the senders has to fit in memory.
+        hashed = fits_broadcast(spark, active.size // SHUFFLE_PARTITIONS.of(spark))
+        send = partial(_send, links=links, sharded=sharded, hashed=hashed)
+        state = save_step(_pass_on(state.frame, held, send), **progress)
     return state.frame.withColumn("rank", F.col("rank") + F.col("residual"))
 
 
-def _pass_on(state: DataFrame, held: DataFrame, links: DataFrame, sharded: bool) -> DataFrame:
+def _pass_on(
+    state: DataFrame, held: DataFrame, send: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Let the vertices in ``held`` pass on what they hold and receive, for several iterations."""
     amounts = held
     for _ in range(_ITERATIONS_PER_STEP - 1):
         # Only the rows of ``held`` have shards, which tells its vertices from those that rest.
         amounts = (
-            held.union(_send(amounts, links, sharded))
+            held.union(send(amounts))
             .groupBy("src")
             .agg(F.sum("amount").alias("amount"), F.max("shards").alias("shards"))
             .where("shards IS NOT NULL")
         )
     sent = amounts.selectExpr("src", "amount AS rank", "-amount AS residual")
-    received = _send(amounts, links, sharded).selectExpr("src", "amount AS residual")
+    received = send(amounts).selectExpr("src", "amount AS residual")
     return (
         union_all([state, sent, received])
         .groupBy("src")
@@ -112,11 +120,11 @@ def _pass_on(state: DataFrame, held: DataFrame, links: DataFrame, sharded: bool)
     )
 
 
-def _send(amounts: DataFrame, links: DataFrame, sharded: bool) -> DataFrame:
+def _send(amounts: DataFrame, links: DataFrame, sharded: bool, hashed: bool) -> DataFrame:
     """What arrives at the far end of each link, in the columns of ``amounts``."""
     keys = ["src"]
     if sharded:
         keys.append("shard")
         amounts = amounts.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-    joined = links.join(amounts.hint("shuffle_hash"), keys)
+    joined = links.join(amounts.hint("shuffle_hash" if hashed else "merge"), keys)
     return joined.selectExpr("dst AS src", "amount * share AS amount", "bigint(NULL) AS shards")

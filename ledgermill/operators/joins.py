@@ -16,9 +16,9 @@ from ledgermill.functions.columns import present
 from ledgermill.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from ledgermill.storage.scratch import Saved, save
 
-# The list of hot keys is broadcast, and this bounds it. A key that misses the list has under a
-# ten-thousandth of the rows and is joined in the ordinary way.
-_MAX_HOT_KEYS = 10_000
+# The list of hot keys is broadcast, and this bounds it. A key that misses the list has far fewer
+# rows than one task's share, on any cluster, and is joined in the ordinary way.
+_MAX_HOT_KEYS = 250_000
 # Enough to spread one key evenly over all tasks. More would only make more copies of its partners.
 _SHARDS_PER_PARTITION = 16
 _STREAM_SHARDS = 16

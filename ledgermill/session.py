@@ -33,5 +33,5 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """True if the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """True if the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,5 +1,5 @@
 """Where jobs put things: checkpoints, run folders and tables that change over time.
 
-Nothing here overwrites or deletes. New contents go to a new folder and become visible when a
+No result is overwritten or deleted. New contents go to a new folder and become visible when a
 marker file is created, which is atomic on object stores as well as on file systems.
 """

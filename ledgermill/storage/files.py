@@ -40,6 +40,28 @@ def create_file(spark: SparkSession, path: str, contents: Iterable[bytes]) -> No
         stream.close()
 
 
+def read_file(spark: SparkSession, path: str, most_bytes: int = 2**31 - 1) -> bytes:
+    """A small file, or the start of a large one, unpacked if its name says it is compressed."""
+    file_system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(_hadoop_conf(spark))
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        return bytes(stream.readNBytes(most_bytes))
+    finally:
+        stream.close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this run made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(_hadoop_conf(spark)), location
+
+
+def _hadoop_conf(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()

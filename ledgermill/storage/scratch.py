@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -15,12 +16,11 @@ from pyspark.sql import types as T
 
 from ledgermill.functions.columns import ColumnOrName
 from ledgermill.session import is_local
-from ledgermill.storage.files import join_path
+from ledgermill.storage.files import join_path, remove_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# A size of at least 1E+1000 bytes.
-_RUNAWAY_ESTIMATE = re.compile(r"E\+\d{4}")
+_TABLES_TO_RELEASE: ContextVar[list[str]] = ContextVar("tables_to_release")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,41 +68,68 @@ class Saved:
 
 def save(frame: DataFrame, **measures: Column) -> Saved:
     """Checkpoint a DataFrame, measuring its size and the given aggregates in the same pass."""
-    row_bytes = _row_bytes(frame.schema)
-    observation = Observation()
-    stored = checkpoint(
-        frame.observe(
-            observation,
-            F.expr("count(1) AS _rows"),
-            F.expr(f"coalesce(sum({row_bytes}), 0) AS _size"),
-            F.expr(f"coalesce(max({row_bytes}), 0) AS _widest"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-    )
-    seen = dict(observation.get)
-    return Saved(stored, seen.pop("_rows"), seen.pop("_size"), seen.pop("_widest"), seen)
+    return _measured(checkpoint, frame, measures)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and cut its lineage.
+def save_step(frame: DataFrame, **measures: Column) -> Saved:
+    """Like ``save``, for what one step of a loop hands to the next.
 
     A checkpoint inherits the size estimate of its plan, and each self-join squares that estimate,
-    so a loop would soon have the optimizer multiply numbers of millions of digits. Once an estimate
-    has run away, a table is written instead, whose size is that of its files.
+    so a loop would soon have the optimizer multiply numbers of millions of digits. A table's size
+    is that of its files.
     """
+    return _measured(as_table, frame, measures)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and cut its lineage."""
     shared_folder(frame.sparkSession)
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().toString()
-    return as_table(frame) if _RUNAWAY_ESTIMATE.search(estimate) else frame.checkpoint()
+    return frame.checkpoint()
 
 
 def as_table(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: better for large results that are read in parts."""
     spark = frame.sparkSession
     path = fresh_folder(spark)
+    _TABLES_TO_RELEASE.get([]).append(path)
     frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def releasing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that a block makes when it ends.
+
+    Results that read them must be stored inside the block. Checkpoints are Spark's to clean up.
+    """
+    made: list[str] = []
+    outer = _TABLES_TO_RELEASE.set(made)
+    try:
+        yield
+    finally:
+        _TABLES_TO_RELEASE.reset(outer)
+        for path in made:
+            remove_folder(spark, path)
+
+
+def _measured(
+    store: Callable[[DataFrame], DataFrame], frame: DataFrame, measures: Mapping[str, Column]
+) -> Saved:
+    row_bytes = _row_bytes(frame.schema)
+    observation = Observation()
+    stored = store(
+        frame.observe(
+            observation,
+            F.expr("count(1) AS _rows"),
+            F.expr(f"coalesce(sum({row_bytes}), 0) AS _size"),
+            F.expr(f"coalesce(max({row_bytes}), 0) AS _widest"),
+            *(measure.alias(name) for name, measure in measures.items()),
+        )
+    )
+    seen = dict(observation.get)
+    return Saved(stored, seen.pop("_rows"), seen.pop("_size"), seen.pop("_widest"), seen)
+
+
 def _row_bytes(schema: T.StructType, prefix: str = "") -> str:
     """SQL for the bytes that a row takes in memory: a word per field plus the variable parts."""
     variable = (_variable_bytes(f"{prefix}`{field.name}`", field.dataType) for field in schema)
