@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgermill.llm.workers import per_value
 from ledgermill.operators.frames import union_all
 from ledgermill.operators.joins import SkewedSide
-from ledgermill.storage.scratch import save
+from ledgermill.storage.scratch import save, save_step
 
 # A fit has converged when a step lowers its determinant by less than a thousandth.
 _TOLERANCE = 1e-3
@@ -68,7 +68,7 @@ def fit_mcd(points: DataFrame, least_spreads: Sequence[float], support: float =
         shells = _sum_shells(by_group.join(moving), axes).join(moving.frame, ["group", "start"])
         refitted = shells.withColumn("next", per_value(refit, F.struct("model", "shells"), _MODEL))
         gains = F.col("next.log_det") < F.col("model.log_det") - _TOLERANCE
-        step = save(
+        step = save_step(
             refitted.select("group", "start", F.col("next").alias("model"), gains.alias("gains")),
             moving=F.count_if("gains"),
         )
