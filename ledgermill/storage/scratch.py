@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,8 @@ from ledgermill.storage.files import join_path, remove_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A saved result is read by at most one task for this many bytes, and two more.
+_LEAST_TASK_BYTES = 2**19
 _TABLES_TO_RELEASE: ContextVar[list[str]] = ContextVar("tables_to_release")
 
 
@@ -78,7 +81,7 @@ def save_step(frame: DataFrame, **measures: Column) -> Saved:
     so a loop would soon have the optimizer multiply numbers of millions of digits. A table's size
     is that of its files.
     """
-    return _measured(as_table, frame, measures)
+    return _measured(partial(as_table, compression="snappy"), frame, measures)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -87,12 +90,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def as_table(frame: DataFrame) -> DataFrame:
+def as_table(frame: DataFrame, compression: str = "zstd") -> DataFrame:
     """Like ``checkpoint``, but as Parquet: better for large results that are read in parts."""
     spark = frame.sparkSession
     path = fresh_folder(spark)
     _TABLES_TO_RELEASE.get([]).append(path)
-    frame.write.parquet(path, compression="zstd")
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -127,6 +130,7 @@ def _measured(
         )
     )
     seen = dict(observation.get)
+    stored = stored.coalesce(2 + seen["_size"] // _LEAST_TASK_BYTES)
     return Saved(stored, seen.pop("_rows"), seen.pop("_size"), seen.pop("_widest"), seen)
 
 
