@@ -24,7 +24,7 @@ from ledgermill.llm.groups import Forest, first_reachable, tiles
 from ledgermill.llm.pruned_graph import paired_products, range_search, robust_prune
 from ledgermill.llm.workers import map_slices
 from ledgermill.operators.joins import lookup_join
-from ledgermill.storage.scratch import as_table, checkpoint
+from ledgermill.storage.scratch import as_table, save
 
 log = logging.getLogger(__name__)
 
@@ -75,10 +75,10 @@ def group_similar_vectors(
     effort = 1
     while True:
         plan = ShardPlan(shard_size, effort * chord(min_cosine - _ROUNDING), effort * _OVERLAP)
-        found = checkpoint(_search(points, _build_graph(points, plan), min_cosine, effort * _BEAM))
-        totals = checkpoint(
+        found = save(_search(points, _build_graph(points, plan), min_cosine, effort * _BEAM)).frame
+        totals = save(
             found.groupBy("id").agg(F.sum("points").alias("points"), F.sum("rows").alias("rows"))
-        )
+        ).frame
         recall = _audit(points, totals, min_cosine, audit_size)
         log.info("Recall of the graph search at effort %d: %.4f", effort, recall)
         if recall >= min_recall:

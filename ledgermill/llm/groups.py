@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.graph.components import connected_components
 from ledgermill.operators.joins import lookup_join
-from ledgermill.storage.scratch import checkpoint, save
+from ledgermill.storage.scratch import save
 
 
 def tiles(draw: Column, blocks: Column) -> Column:
@@ -58,6 +58,6 @@ def first_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``reached``.
     """
     labels = connected_components(save(links.distinct()))
-    members = checkpoint(nodes.select("id", "first").join(labels, "id"))
+    members = save(nodes.select("id", "first").join(labels, "id")).frame
     groups = members.groupBy("label").agg(F.min("first").alias("reached"))
     return lookup_join(members, groups, "label").select("id", "reached")

@@ -19,7 +19,7 @@ from ledgermill.llm.documents import keyed_rows, row_key, whole_text
 from ledgermill.llm.robust import fit_mcd, squared_distance
 from ledgermill.llm.workers import per_value
 from ledgermill.operators.joins import lookup_join
-from ledgermill.storage.scratch import as_table, checkpoint, save
+from ledgermill.storage.scratch import as_table, save
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -96,16 +96,13 @@ def drop_low_quality(
 
 def _fit_peers(passed: DataFrame, min_peers: int) -> DataFrame:
     """The ``model`` of each ``origin`` that has enough peers, alone or in its language's pool."""
-    points = checkpoint(passed.select("origin", "point").distinct())
+    points = save(passed.select("origin", "point").distinct()).frame
     is_large = F.col("count") >= min_peers
     own_source = F.when(is_large, F.col("origin.source")).alias("source")
     group = F.struct("origin.lang", own_source, (~is_large).alias("pooled"))
     origins = save(points.groupBy("origin").count().withColumn("group", group))
-    large_enough = origins.frame.groupBy("group").agg(F.sum("count").alias("peers"))
-    models = fit_mcd(
-        checkpoint(lookup_join(points, origins, "origin").select("group", "point")),
-        list(_AXES.values()),
-    ).join(large_enough.where(F.col("peers") >= min_peers), "group")
+    peers = save(lookup_join(points, origins, "origin").select("group", "point")).frame
+    models = fit_mcd(peers, list(_AXES.values())).where(F.col("model.points") >= min_peers)
     return lookup_join(origins.frame, models, "group").select("origin", "model")
 
 

@@ -31,7 +31,8 @@ _TOLERANCE = 1e-3
 # Shells are even in asinh(log(squared distance / edge) / _FINE_RANGE).
 _FINE_RANGE = 0.01
 _SHELLS_PER_UNIT = 4
-_MODEL = "struct<center: array<double>, whitening: array<double>, edge: double, log_det: double>"
+_FITS_PER_TASK = 1_000
+_MODEL = "center array<double>, whitening array<double>, edge double, log_det double, points long"
 
 
 def squared_distance(axes: int) -> Column:
@@ -65,8 +66,12 @@ def fit_mcd(points: DataFrame, least_spreads: Sequence[float], support: float =
     by_group, settled = SkewedSide(points, "group"), []
     moving = save(_starting_models(points, least_spreads))
     while not settled or moving.rows:
-        shells = _sum_shells(by_group.join(moving), axes).join(moving.frame, ["group", "start"])
-        refitted = shells.withColumn("next", per_value(refit, F.struct("model", "shells"), _MODEL))
+        refitted = (
+            _sum_shells(by_group.join(moving), axes)
+            .join(moving.frame, ["group", "start"])
+            .coalesce(math.ceil((moving.rows + 1) / _FITS_PER_TASK))
+            .withColumn("next", per_value(refit, F.struct("model", "shells"), _MODEL))
+        )
         gains = F.col("next.log_det") < F.col("model.log_det") - _TOLERANCE
         step = save_step(
             refitted.select("group", "start", F.col("next").alias("model"), gains.alias("gains")),
@@ -144,6 +149,7 @@ def _refit(fit: dict, least_spreads: np.ndarray, support: float, inflation: floa
         "whitening": np.linalg.inv(root).ravel(),
         "edge": fit["model"]["edge"] * math.exp(_FINE_RANGE * math.sinh(outermost)),
         "log_det": 2 * np.log(root.diagonal()).sum(),
+        "points": int(counts.sum()),
     }
 
 
