@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from ledgermill.functions.columns import ColumnOrName, as_column
 from ledgermill.llm.documents import whole_text
 from ledgermill.llm.tokenizer import WORD_BPE, load_tokenizer, read_vocabulary, token_bytes
-from ledgermill.llm.workers import per_slice
+from ledgermill.llm.workers import kept_in_worker, per_slice
 
 # A symbol with the end-of-word mark is spelt as one character, this far above the plain symbol.
 _WORD_END = 0x200
@@ -133,13 +133,13 @@ class PrefixEncoder:
         return False
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     merges = PrefixEncoder(json.loads(definition)["model"])
     return load_tokenizer(definition).text_encoder(merges.encode)
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _decoder(definition: str) -> Callable[[pa.ListArray], pa.Array]:
     settings = json.loads(definition)
     if settings["decoder"] and settings["decoder"]["type"] != "ByteLevel":

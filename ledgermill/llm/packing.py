@@ -8,7 +8,7 @@ space, and the stream is cut into sequences. Only the very last sequence needs p
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgermill.llm.documents import whole_text
 from ledgermill.llm.hilbert import hilbert_keys
 from ledgermill.llm.tokenizer import BYTE_BPE, binaries, flat_bytes, load_tokenizer, read_vocabulary
-from ledgermill.llm.workers import map_slices, per_slice
+from ledgermill.llm.workers import kept_in_worker, map_slices, per_slice
 from ledgermill.operators.joins import lookup_join
 from ledgermill.storage.scratch import as_table
 
@@ -152,13 +152,13 @@ def _cut(documents: pa.RecordBatch, sequence_tokens: int, id_type: np.dtype) ->
     )
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer = load_tokenizer(definition)
     return tokenizer.text_encoder(tokenizer.piece_ids)
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _projection(vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each token's hashed feature, and the directions to project on; the same in every task."""
     random = np.random.RandomState(0)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import ColumnOrName
 from ledgermill.llm.documents import whole_text
 from ledgermill.llm.tokenizer import read_vocabulary
-from ledgermill.llm.workers import per_slice
+from ledgermill.llm.workers import kept_in_worker, per_slice
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Random Base64 has about 1.3 characters per token, random hex 1.7, and names in code 3 or more.
@@ -156,7 +156,7 @@ def _replace(text: str, spans: list[Span], placeholder: str) -> str:
     return placeholder.join([*between, text[position:]])
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _encoding(ranks: str) -> tiktoken.Encoding:
     entries = map(str.split, ranks.splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in entries}

@@ -15,7 +15,6 @@ import string
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +22,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 
+from ledgermill.llm.workers import kept_in_worker
+
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 
@@ -174,7 +175,7 @@ class _EncodedWords(dict):
         return ids
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def load_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer that a file's contents define, built once per process."""
     return Tokenizer(definition)

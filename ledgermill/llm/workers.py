@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import lru_cache
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -20,10 +24,12 @@ from ledgermill.storage.scratch import fresh_folder
 
 Values = TypeVar("Values", pa.Array, pa.RecordBatch)
 
-# Working on text takes many times its size, so Spark's batches are cut down to this.
+# Working on text takes many times its size, so it is taken in slices of at most this.
 _SLICE_BYTES = 8 * 2**20
 _PACKAGE_ARCHIVE = "ledgermill-package.zip"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPING = threading.Lock()
+_CACHES = []
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -40,6 +46,16 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(path)
 
 
+def kept_in_worker(build: Callable) -> Callable:
+    """Decorator: a worker remembers the last result until it is given other work.
+
+    Spark reuses its Python workers, which would otherwise pile up the vocabularies of all the
+    operators that they have ever run.
+    """
+    _CACHES.append(lru_cache(maxsize=1)(build))
+    return _CACHES[-1]
+
+
 def slices(values: Values) -> Iterator[Values]:
     """The values in order, in pieces of a few megabytes. A single value is never cut."""
     if len(values) > 1 and values.nbytes > _SLICE_BYTES:
@@ -51,11 +67,12 @@ def slices(values: Values) -> Iterator[Values]:
 
 def per_slice(compute: Callable[[pa.Array], pa.Array], column: Column, returns: str) -> Column:
     """A column computed by a function from arrays to equally long arrays."""
-    ship_package(SparkSession.active())
+    work = _Work(SparkSession.active())
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(compute, slices(batch))
+        with work.task():
+            for batch in batches:
+                yield from map(compute, slices(batch))
 
     # The mark keeps Catalyst from running the function again for every filter on its result.
     return F.arrow_udf(in_slices, returns).asNondeterministic()(column)
@@ -73,11 +90,12 @@ def map_slices(
     frame: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Replace each slice of rows by whatever rows a function makes of it."""
-    ship_package(frame.sparkSession)
+    work = _Work(frame.sparkSession)
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(compute, slices(batch))
+        with work.task():
+            for batch in batches:
+                yield from map(compute, slices(batch))
 
     return frame.mapInArrow(in_slices, schema)
 
@@ -86,16 +104,41 @@ def map_rows(
     frame: DataFrame, compute: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition's rows, in their order, through a generator of rows."""
-    ship_package(frame.sparkSession)
+    work = _Work(frame.sparkSession)
     kind = _arrow_type(schema)
 
     def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_lots(compute(_tuples(batches))):
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
+        with work.task():
+            for rows in _in_lots(compute(_tuples(batches))):
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
 
     return frame.mapInArrow(streamed, schema)
 
 
+class _Work:
+    """One use of a Python function in a plan, which all its tasks share."""
+
+    _last_in_worker: uuid.UUID | None = None
+
+    def __init__(self, spark: SparkSession) -> None:
+        ship_package(spark)
+        # Spark's default batch of 64 MB is held several times over, in and outside the heap.
+        if spark.conf.get(_BATCH_BYTES, None) is None:
+            spark.conf.set(_BATCH_BYTES, _SLICE_BYTES * 3 // 4)
+        self._id = uuid.uuid4()
+
+    @contextmanager
+    def task(self) -> Iterator[None]:
+        if _Work._last_in_worker != self._id:
+            _Work._last_in_worker = self._id
+            for cache in _CACHES:
+                cache.cache_clear()
+            gc.collect()
+        yield
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for piece in slices(batch):
