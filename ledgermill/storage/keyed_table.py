@@ -2,80 +2,85 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermill.operators.frames import union_all
-from ledgermill.operators.ranking import latest_per_key
+from ledgermill.operators.joins import lookup_join
+from ledgermill.storage.files import create_file, join_path, list_names, read_file
+from ledgermill.storage.scratch import save
 from ledgermill.storage.versions import VersionedFolder
 
-# Part of the stored format: the batches whose number is a multiple of this hold the whole table.
-_BATCHES_PER_SNAPSHOT = 32
-_KEY = {"key": True}
+_MANIFEST = "_manifest.json"
+_PART = "part="
 
 
 class KeyedTable:
-    """A snapshot and the changes since, so that a batch writes only the rows that it changed.
+    """A table divided into parts, of which a batch rewrites only those that it changes.
 
-    Each batch commits one version under its own number, which makes replaying it harmless.
+    ``part`` gives each row's part, as letters, digits and hyphens. Each batch commits one version
+    under its own number, which makes replaying it harmless. The version's ``_manifest.json`` names
+    the current folder of every part, and those folders hold the current rows and no others.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], part: Column
     ) -> None:
-        self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._schema = schema
         self._keys = list(keys)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
-        """A table as committed so far, for a reader. Its stream may still be running."""
-        stored = spark.read.parquet(VersionedFolder(spark, path).current)
-        schema = stored.drop("_deleted", "_batch").schema
-        return cls(spark, path, schema, [field.name for field in schema if field.metadata == _KEY])
+        self._part = part.cast("string")
+        self._parts = _manifest(self._folder)["parts"] if self._folder.versions else {}
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id in self._folder.versions
 
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of some parts, or of all."""
+        chosen = self._parts if parts is None else self._parts.keys() & parts
+        return _read(self._folder, self._schema, [self._parts[part] for part in chosen])
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
     def apply(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Commit a batch's changed rows and removed keys, unless that batch is already in."""
+        """Commit a batch's new or changed rows and its removed rows, unless it is already in."""
         if self.has_batch(batch_id):
             return
-        rows = upserts.withColumn("_deleted", F.lit(False))
-        if deletes is not None:
-            rows = union_all([rows, deletes.withColumn("_deleted", F.lit(True))])
-        rows = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        if batch_id % _BATCHES_PER_SNAPSHOT == 0 and self._folder.versions:
-            rows = self._current_rows(self._history().unionByName(rows))
-        for key in self._keys:
-            rows = rows.withMetadata(key, _KEY)
+        rows, touched, spark = upserts, set(), self._folder.spark
+        if self._parts:
+            marked = upserts.withColumn("_stays", F.lit(True))
+            changes = save(marked if deletes is None else union_all([marked, deletes]))
+            touched, keys = self.parts_of(changes.frame), changes.select(*self._keys)
+            unchanged = lookup_join(self.read(touched), keys, self._keys, "left_anti")
+            rows = unchanged.unionByName(changes.frame.where("_stays").drop("_stays"))
         with self._folder.new_version(batch_id) as folder:
-            rows.write.parquet(folder)
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows.
-
-        ``narrow`` may filter the stored rows before the changes are resolved, which saves shuffling
-        the whole table. If it keeps a row, it must also keep that key's later rows and deletions.
-        """
-        rows = self._history() if narrow is None else narrow(self._history())
-        if len(self._folders_to_read()) > 1:
-            rows = self._current_rows(rows)
-        return rows.where(~F.col("_deleted")).select(*self._schema.names)
-
-    def _folders_to_read(self) -> list[str]:
-        versions = self._folder.versions
-        snapshot = max((n for n in versions if n % _BATCHES_PER_SNAPSHOT == 0), default=0)
-        return [folder for number, folder in versions.items() if number >= snapshot]
-
-    def _history(self) -> DataFrame:
-        schema = StructType(list(self._schema)).add("_deleted", "boolean").add("_batch", "long")
-        return self._spark.read.schema(schema).parquet(*self._folders_to_read())
-
-    def _current_rows(self, history: DataFrame) -> DataFrame:
-        columns = [name for name in history.columns if name not in self._keys]
-        return latest_per_key(history, self._keys, "_batch", columns).where(~F.col("_deleted"))
+            divided = rows.withColumn("part", self._part).hint("rebalance", "part")
+            divided.write.partitionBy("part").parquet(folder)
+            parts = {part: place for part, place in self._parts.items() if part not in touched}
+            for name in list_names(spark, folder):
+                if name.startswith(_PART):
+                    parts[name.removeprefix(_PART)] = join_path(folder.rpartition("/")[2], name)
+            manifest = json.dumps({"schema": self._schema.jsonValue(), "parts": parts})
+            create_file(spark, join_path(folder, _MANIFEST), [manifest.encode()])
+        self._parts = parts
+
+
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table as committed so far. Its stream may still be running."""
+    folder = VersionedFolder(spark, path)
+    manifest = _manifest(folder)
+    return _read(folder, StructType.fromJson(manifest["schema"]), manifest["parts"].values())
+
+
+def _manifest(folder: VersionedFolder) -> dict:
+    return json.loads(read_file(folder.spark, join_path(folder.current, _MANIFEST)))
+
+
+def _read(folder: VersionedFolder, schema: StructType, places: Iterable[str]) -> DataFrame:
+    paths = (join_path(folder.path, place) for place in places)
+    return folder.spark.read.schema(schema).parquet(*paths)

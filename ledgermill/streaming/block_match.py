@@ -7,56 +7,64 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
 from ledgermill.operators.frames import union_all
-from ledgermill.operators.joins import SkewedSide
+from ledgermill.operators.joins import SkewedSide, lookup_join
 from ledgermill.sources.tables import BLOCKS, TXS
+from ledgermill.storage.batch_log import BatchLog
 from ledgermill.storage.files import join_path
-from ledgermill.storage.keyed_table import KeyedTable
 from ledgermill.storage.scratch import checkpoint, save
-from ledgermill.storage.versions import VersionedFolder, output_path
-from ledgermill.streaming.repeats import drop_repeats
+from ledgermill.storage.versions import output_path
+from ledgermill.streaming.repeats import not_yet_stored
 from ledgermill.streaming.running import for_each_batch, run_streams
 
 _PLACEMENT = ["tx_hash", "block_hash"]
 _HEADER = ["block_hash", "block_number", "miner", "block_timestamp"]
 
 
-def first_arrivals(txs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Both feeds as one, without repeats. The rows of blocks have no ``tx_hash``."""
-    return drop_repeats(union_all([txs.select(_PLACEMENT), blocks.select(_HEADER)]), _PLACEMENT)
+def both_feeds(txs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Both feeds as one. The rows of blocks have no ``tx_hash``."""
+    return union_all([txs.select(_PLACEMENT), blocks.select(_HEADER)])
 
 
 class BlockMatches:
-    """The matches so far, the blocks so far, and the transactions still waiting for theirs.
+    """The matches so far, the blocks so far, and the transactions that came before their block.
 
-    Without a watermark Spark's own stream join would keep every transaction for ever, and all
-    those of one block in one task. Here a transaction is let go as soon as it has been matched.
+    Without a watermark Spark's own stream join would keep every transaction in its state for ever,
+    and all those of one block in one task. Here the tables are the only state. A batch adds to
+    them, and looks up just its own blocks; an early transaction is read once, when its block comes.
     """
 
     def __init__(self, arrivals: DataFrame, path: str) -> None:
-        spark, self._schema = arrivals.sparkSession, arrivals.schema
-        headers = arrivals.select(_HEADER).schema
-        self._blocks = KeyedTable(spark, join_path(path, "blocks"), headers, ["block_hash"])
-        self._batches = VersionedFolder(spark, join_path(path, "rows"))
+        schemas = {
+            "matched": arrivals.schema,
+            "blocks": arrivals.select(_HEADER).schema,
+            "early": arrivals.select(_PLACEMENT).schema,
+        }
+        self._log = BatchLog(arrivals.sparkSession, join_path(path, "rows"), schemas, "block_hash")
         self.writer = for_each_batch(arrivals, path, self._absorb)
 
     def read(self) -> DataFrame:
-        return self._batches.read_all("matched", self._schema)
+        return self._log.read("matched")
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # Even a replayed batch has to be computed, or the state store wouldn't commit it.
-        arrived = checkpoint(batch)
-        if batch_id in self._batches.versions:
+        log = self._log
+        if log.has_batch(batch_id):
             return
-        self._blocks.apply(batch_id, arrived.where(F.isnull("tx_hash")).select(_HEADER))
-
-        unmatched = arrived.where(present("tx_hash")).select(_PLACEMENT)
-        if self._batches.versions:
-            unmatched = unmatched.unionByName(self._batches.read("waiting"))
-        wanted = unmatched.select("block_hash").distinct()
-        found = self._blocks.read(lambda stored: stored.join(wanted, "block_hash", "left_semi"))
-        by_block, headers = SkewedSide(unmatched, "block_hash"), save(found)
-        tables = {"matched": by_block.join(headers), "waiting": by_block.join(headers, "left_anti")}
-        self._batches.publish(tables, number=batch_id)
+        arrived = checkpoint(batch.distinct())
+        txs = arrived.where(present("tx_hash")).select(_PLACEMENT)
+        wanted = arrived.select("block_hash").distinct()
+        known = save(log.near("blocks", wanted).join(wanted, "block_hash", "left_semi")).frame
+        blocks = arrived.where(F.isnull("tx_hash")).select(_HEADER)
+        new = save(blocks.join(known, "block_hash", "left_anti"))
+
+        by_block, headers = SkewedSide(txs, "block_hash"), save(known.union(new.frame))
+        released = lookup_join(log.near("early", new.frame), new, "block_hash")
+        matches = by_block.join(headers).unionByName(released)
+        tables = {
+            "matched": not_yet_stored(matches, _PLACEMENT, log, "matched"),
+            "blocks": new.frame,
+            "early": by_block.join(headers, "left_anti"),
+        }
+        log.append(batch_id, tables)
 
 
 def stream_tx_block_match(
@@ -67,7 +75,7 @@ def stream_tx_block_match(
     A transaction that was delivered in two blocks has two rows, and one whose block never arrives
     has none.
     """
-    arrivals = first_arrivals(TXS.stream(spark, data_dir), BLOCKS.stream(spark, data_dir))
+    arrivals = both_feeds(TXS.stream(spark, data_dir), BLOCKS.stream(spark, data_dir))
     table = BlockMatches(arrivals, output_path(spark, output_dir, "tx_blocks"))
     run_streams(spark, table.writer, every=every)
     return table.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,19 +14,20 @@ from ledgermill.sources.exports import stream_lines
 from ledgermill.sources.layouts import TRANSACTION
 from ledgermill.sources.records import TX_TIME, sift_lines, typed_fields
 from ledgermill.sources.tables import LISTINGS, TXS
+from ledgermill.storage.scratch import Saved, save
 from ledgermill.storage.versions import output_path
-from ledgermill.streaming.repeats import drop_repeats
+from ledgermill.streaming.repeats import DistinctTable
 from ledgermill.streaming.running import AppendedTable, run_streams
 
 _INGESTED = ("from_address", "to_address", "value", "gas", "gas_price", "block_timestamp")
 _ALERT = ("tx_hash", "scam_id", "to_address", "value")
 
 
-def type_new_lines(usable: DataFrame) -> DataFrame:
-    """A typed row for each distinct line. Only a line's SHA-256 is remembered."""
+def type_lines(usable: DataFrame) -> DataFrame:
+    """A typed row for each line, with the SHA-256 ``digest`` by which a resent one is known."""
     digest = F.unhex(F.sha2("line", 256)).alias("digest")
     typed = usable.select(digest, *typed_fields(TRANSACTION, ["tx_hash", *_INGESTED]))
-    return drop_repeats(typed, ["digest"]).select("tx_hash", utc_month().alias("month"), *_INGESTED)
+    return typed.select("tx_hash", utc_month().alias("month"), *_INGESTED, "digest")
 
 
 def stream_tx_ingest(
@@ -32,25 +35,26 @@ def stream_tx_ingest(
 ) -> DataFrame:
     """Load arriving export lines into a typed table, dropping resent ones and keeping rejects."""
     usable, bad = sift_lines(stream_lines(spark, data_dir, TRANSACTION), TX_TIME)
-    loaded = AppendedTable(type_new_lines(usable), output_path(spark, output_dir, "ingested_txs"))
+    path = output_path(spark, output_dir, "ingested_txs")
+    loaded = DistinctTable(usable, type_lines, path, ["digest"], locator="block_timestamp")
     rejected = AppendedTable(bad, output_path(spark, output_dir, "ingest_rejects"))
     run_streams(spark, loaded.writer, rejected.writer, every=every)
-    return loaded.read()
+    return loaded.read().drop("digest")
 
 
-def raise_alerts(txs: DataFrame, listings: DataFrame) -> DataFrame:
+def raise_alerts(txs: DataFrame, scams: Saved) -> DataFrame:
     """One alert per positive payment and scam that lists its recipient."""
     payments = txs.where(F.col("value") > 0).select("tx_hash", "to_address", "value")
-    scams = list_scam_addresses(listings).withColumnRenamed("address", "to_address")
-    alerts = lookup_join(payments, scams, "to_address")
-    return drop_repeats(alerts.select(*_ALERT), _ALERT)
+    return lookup_join(payments, scams, "to_address").select(*_ALERT)
 
 
 def stream_scam_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Raise an alert when a payment to a listed scam address arrives, but not for redeliveries."""
-    alerts = raise_alerts(TXS.stream(spark, data_dir), LISTINGS.read(spark, data_dir))
-    table = AppendedTable(alerts, output_path(spark, output_dir, "scam_alerts"))
+    addresses = list_scam_addresses(LISTINGS.read(spark, data_dir))
+    alerts = partial(raise_alerts, scams=save(addresses.withColumnRenamed("address", "to_address")))
+    path = output_path(spark, output_dir, "scam_alerts")
+    table = DistinctTable(TXS.stream(spark, data_dir), alerts, path, _ALERT, locator="tx_hash")
     run_streams(spark, table.writer, every=every)
     return table.read()

@@ -2,26 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgermill.storage.batch_log import BatchLog
+from ledgermill.storage.files import join_path
+from ledgermill.storage.scratch import checkpoint
+from ledgermill.streaming.running import for_each_batch
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row for each key, however much later the key is repeated.
+
+class DistinctTable:
+    """The first row for each key that ``derive`` makes of a stream, however late it is repeated.
 
     On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a row that is resent
-    millions of times would flood one task. Copies are therefore thinned out where they are read,
-    one Arrow batch at a time. Spark has no built-in for that.
+    millions of times would flood one task. Within a batch it does. What is left is compared with
+    the stored rows that have the same ``locator``, a column on which repeats must agree.
     """
-    keys = list(keys)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = rows.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    def __init__(
+        self,
+        stream: DataFrame,
+        derive: Callable[[DataFrame], DataFrame],
+        path: str,
+        keys: Sequence[str],
+        locator: str,
+    ) -> None:
+        spark = stream.sparkSession
+        schema = derive(spark.read.schema(stream.schema).parquet()).schema
+        self._log = BatchLog(spark, join_path(path, "rows"), {"rows": schema}, locator)
+        self._derive = derive
+        self._keys = list(keys)
+        self.writer = for_each_batch(stream, path, self._absorb)
+
+    def read(self) -> DataFrame:
+        return self._log.read("rows")
+
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._log.has_batch(batch_id):
+            new = not_yet_stored(self._derive(batch), self._keys, self._log, "rows")
+            self._log.append(batch_id, {"rows": new})
+
+
+def not_yet_stored(rows: DataFrame, keys: Sequence[str], log: BatchLog, table: str) -> DataFrame:
+    """One row for each key that a table lacks. Null is a value like any other."""
+    distinct, key = checkpoint(rows.dropDuplicates(list(keys))), F.struct(*keys).alias("_key")
+    stored = log.near(table, distinct).select(key)
+    return distinct.select("*", key).join(stored, "_key", "left_anti").drop("_key")

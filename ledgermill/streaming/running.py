@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermill.session import is_local
 from ledgermill.settings import SHUFFLE_PARTITIONS
 from ledgermill.storage.files import exists, join_path
 from ledgermill.storage.keyed_table import KeyedTable
-from ledgermill.storage.scratch import checkpoint
 
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,34 +39,22 @@ class AppendedTable:
 
 
 class UpdatedTable:
-    """A streaming aggregate's changed rows, upserted into a ``KeyedTable`` at ``<path>/rows``.
+    """A streaming aggregate's changed rows, upserted into a ``KeyedTable`` at ``<path>/rows``."""
 
-    ``select`` may pick from each batch the rows to store.
-    """
-
-    def __init__(
-        self,
-        totals: DataFrame,
-        path: str,
-        key: str,
-        select: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        self._table = KeyedTable(totals.sparkSession, join_path(path, "rows"), totals.schema, [key])
-        self._select = select
+    def __init__(self, totals: DataFrame, path: str, key: str, part: Column) -> None:
+        rows = join_path(path, "rows")
+        self._table = KeyedTable(totals.sparkSession, rows, totals.schema, [key], part)
         self.writer = for_each_batch(totals, path, self._upsert).outputMode("update")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        # The state store only commits a batch that is computed in full. That goes for a replayed
-        # batch too, and a join could skip its input when the other side is empty.
+        # The state store only commits a batch that is computed in full, even a replayed one.
         if self._table.has_batch(batch_id):
             changed.write.format("noop").mode("append").save()
-        elif self._select is None:
-            self._table.apply(batch_id, changed)
         else:
-            self._table.apply(batch_id, self._select(checkpoint(changed)))
+            self._table.apply(batch_id, changed)
 
 
 def for_each_batch(

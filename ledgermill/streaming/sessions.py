@@ -4,22 +4,28 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
+from ledgermill.functions.dates import DAY_SECONDS
 from ledgermill.operators.joins import lookup_join
 from ledgermill.operators.sessions import merge_spans
 from ledgermill.sources.tables import TXS
 from ledgermill.storage.files import join_path
 from ledgermill.storage.keyed_table import KeyedTable
-from ledgermill.storage.scratch import checkpoint, save
+from ledgermill.storage.scratch import checkpoint
 from ledgermill.storage.versions import output_path
 from ledgermill.streaming.running import for_each_batch, run_streams
 
 SESSION_GAP_SECONDS = 1_800
 
 _KEY = ["from_address", "session_start"]
+# The table is divided by a hash of the sender and by the period in which a session starts. Those
+# that outlast a period lie apart, so that a batch needn't search all earlier periods for them.
+_SENDER_BUCKETS = 4
+_PERIOD_SECONDS = 14 * DAY_SECONDS
+_LONG = "long"
 
 
 def as_single_sessions(txs: DataFrame) -> DataFrame:
@@ -41,25 +47,40 @@ def unite_sessions(sessions: DataFrame) -> DataFrame:
 def absorb_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Merge new transactions into the stored sessions, removing those that grow into others.
 
-    Only the batch's own senders are read, and only sessions recent enough to touch the batch.
+    Only the parts around the batch's own rows are read, and of those each sender's sessions that
+    its own new rows can reach. A very late row therefore costs no more than any other.
     """
     if table.has_batch(batch_id):
         return
     if batch_id == 0:
         table.apply(batch_id, unite_sessions(batch))
         return
-    arrived = save(unite_sessions(batch), earliest=F.min("session_start"))
-    reach = F.lit(arrived.measures["earliest"]).cast("bigint") - SESSION_GAP_SECONDS
-    senders = arrived.frame.select("from_address").distinct()
+    arrived = checkpoint(unite_sessions(batch))
+    since = F.col("session_start") - SESSION_GAP_SECONDS
+    until = F.col("session_end") + SESSION_GAP_SECONDS
+    periods = F.sequence(_period(since) - 1, _period(until)).cast("array<string>")
+    parts = arrived.select(F.explode(F.transform(F.array_append(periods, _LONG), _part))).distinct()
+    nearby = table.read(part for (part,) in parts.collect())
+    reaches = arrived.groupBy("from_address").agg(
+        F.min(since).alias("since"), F.max(until).alias("until")
+    )
+    before = checkpoint(
+        lookup_join(nearby, reaches, "from_address")
+        .where("session_end >= since AND session_start <= until")
+        .drop("since", "until")
+    )
+    after = checkpoint(unite_sessions(before.unionByName(arrived)))
+    same = [*_KEY, "tx_count"]
+    changed, gone = after.join(before, same, "left_anti"), before.join(after, same, "left_anti")
+    table.apply(batch_id, changed, gone)
+
+
+def _period(time: Column) -> Column:
+    return F.floor(time / _PERIOD_SECONDS)
 
-    def within_reach(stored: DataFrame) -> DataFrame:
-        recent = stored.where(F.col("session_end") >= reach)
-        return lookup_join(recent, senders, "from_address", "left_semi")
 
-    before = checkpoint(table.read(within_reach))
-    after = checkpoint(unite_sessions(before.unionByName(arrived.frame)))
-    changed = after.join(before, [*_KEY, "tx_count"], "left_anti")
-    table.apply(batch_id, changed, deletes=before.join(after, _KEY, "left_anti"))
+def _part(period: Column) -> Column:
+    return F.concat_ws("-", F.pmod(F.xxhash64("from_address"), F.lit(_SENDER_BUCKETS)), period)
 
 
 def stream_sender_sessions(
@@ -72,6 +93,9 @@ def stream_sender_sessions(
     """
     singles = as_single_sessions(TXS.stream(spark, data_dir))
     path = output_path(spark, output_dir, "sender_sessions")
-    table = KeyedTable(spark, join_path(path, "rows"), singles.schema, _KEY)
+    start = F.col("session_start")
+    is_long = F.col("session_end") - start > _PERIOD_SECONDS
+    part = _part(F.when(is_long, _LONG).otherwise(_period(start).cast("string")))
+    table = KeyedTable(spark, join_path(path, "rows"), singles.schema, _KEY, part)
     run_streams(spark, for_each_batch(singles, path, partial(absorb_batch, table)), every=every)
     return table.read()

@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import present
 from ledgermill.functions.dates import HOUR_SECONDS, utc_month
 from ledgermill.functions.numbers import exact_mean, sum_or_zero
+from ledgermill.operators.joins import lookup_join
+from ledgermill.reports.tallies import sums
 from ledgermill.sources.exports import stream_lines
 from ledgermill.sources.feed import distinct_addresses
 from ledgermill.sources.layouts import TRANSACTION
 from ledgermill.sources.records import TX_TIME, valid_records
 from ledgermill.sources.tables import CONTRACTS, TXS
-from ledgermill.storage.versions import output_path
-from ledgermill.streaming.running import AppendedTable, UpdatedTable, run_streams
+from ledgermill.storage.files import join_path
+from ledgermill.storage.keyed_table import KeyedTable
+from ledgermill.storage.scratch import save
+from ledgermill.storage.versions import VersionedFolder, output_path
+from ledgermill.streaming.running import AppendedTable, UpdatedTable, for_each_batch, run_streams
 
 _LEADERS = 10
 _WINDOW_SECONDS = HOUR_SECONDS
 _SLIDE_SECONDS = 900
 _ALLOWED_LAG_SECONDS = HOUR_SECONDS
+# How the stored tables are divided.
+_CONTRACT_PARTS = 32
+_WINDOWS_PER_PART = 10_000
 
 
 def average_months(txs: DataFrame) -> DataFrame:
@@ -37,7 +45,8 @@ def stream_monthly_activity(
     """Keep the monthly count, mean value and mean gas price current as export lines arrive."""
     lines = stream_lines(spark, data_dir, TRANSACTION)
     months = average_months(valid_records(lines, TX_TIME, "value", "gas_price", "block_timestamp"))
-    table = UpdatedTable(months, output_path(spark, output_dir, "monthly_activity"), "month")
+    path = output_path(spark, output_dir, "monthly_activity")
+    table = UpdatedTable(months, path, "month", part=F.lit("all"))
     run_streams(spark, table.writer, every=every)
     return table.read()
 
@@ -55,30 +64,56 @@ def total_receipts(txs: DataFrame) -> DataFrame:
     )
 
 
-def flag_leaders(totals: DataFrame) -> DataFrame:
-    """Add ``in_top_ten``. It is worked out on reading, as any row can change it for another."""
-    leaders = totals.orderBy(F.desc("total_value"), "address").limit(_LEADERS)
-    flags = leaders.select("address", F.lit(True).alias("in_top_ten"))
-    return totals.join(F.broadcast(flags), "address", "left").fillna({"in_top_ten": False})
+class ContractTotals:
+    """Every contract's totals in ``<path>/rows``, and the ten largest in ``<path>/leaders``.
+
+    The tables are the only state, so nothing is kept for other recipients. A batch is summed before
+    it meets the contracts, so the busiest of them brings one row to the join.
+    """
+
+    def __init__(self, txs: DataFrame, contracts: DataFrame, path: str) -> None:
+        spark, schema = txs.sparkSession, total_receipts(txs).schema
+        part = F.pmod(F.xxhash64("address"), F.lit(_CONTRACT_PARTS))
+        self._totals = KeyedTable(spark, join_path(path, "rows"), schema, ["address"], part)
+        self._leaders = VersionedFolder(spark, join_path(path, "leaders"))
+        self._contracts = save(distinct_addresses(contracts))
+        self.writer = for_each_batch(txs, path, self._absorb)
+
+    def read(self) -> DataFrame:
+        """The totals, each with whether it is ``in_top_ten``."""
+        flags = F.broadcast(self._top_ten().select("address", F.lit(True).alias("in_top_ten")))
+        return self._totals.read().join(flags, "address", "left").fillna({"in_top_ten": False})
+
+    def _top_ten(self) -> DataFrame:
+        return self._leaders.read("top_ten") if self._leaders.versions else self._totals.read([])
+
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if self._totals.has_batch(batch_id):
+            return
+        added = save(lookup_join(total_receipts(batch), self._contracts, "address", "left_semi"))
+        stored = self._totals.read(self._totals.parts_of(added.frame))
+        changed = (
+            lookup_join(stored, added.select("address"), "address", "left_semi")
+            .union(added.frame)
+            .groupBy("address")
+            .agg(*sums("tx_count", "total_value", "total_gas"))
+        )
+        if batch_id not in self._leaders.versions:
+            # Totals only grow, so only a changed contract can join the leaders.
+            others = self._top_ten().join(added.frame, "address", "left_anti")
+            top_ten = changed.union(others).orderBy(F.desc("total_value"), "address")
+            self._leaders.publish({"top_ten": top_ten.limit(_LEADERS)}, number=batch_id)
+        self._totals.apply(batch_id, changed)
 
 
 def stream_contract_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each contract's received value and gas, and the top ten, current.
-
-    Totals are kept for all recipients and matched with the contracts afterwards, so the busiest
-    contract brings one row per batch to the join.
-    """
-    contracts = distinct_addresses(CONTRACTS.read(spark, data_dir))
-    table = UpdatedTable(
-        total_receipts(TXS.stream(spark, data_dir)),
-        output_path(spark, output_dir, "contract_totals"),
-        "address",
-        select=lambda changed: changed.join(contracts, "address", "left_semi"),
-    )
+    """Keep each contract's received value and gas, and the top ten, current."""
+    path = output_path(spark, output_dir, "contract_totals")
+    table = ContractTotals(TXS.stream(spark, data_dir), CONTRACTS.read(spark, data_dir), path)
     run_streams(spark, table.writer, every=every)
-    return flag_leaders(table.read())
+    return table.read()
 
 
 def is_late() -> Column:
@@ -110,7 +145,9 @@ def stream_gas_price_windows(
     """Track the gas price over sliding one-hour windows, and set late deliveries aside."""
     priced = TXS.stream(spark, data_dir).where(present("gas_price", "block_timestamp"))
     windows = slide_price_windows(priced.where(~is_late()))
-    table = UpdatedTable(windows, output_path(spark, output_dir, "gas_windows"), "window_start")
+    path = output_path(spark, output_dir, "gas_windows")
+    part = F.floor(F.col("window_start") / (_WINDOWS_PER_PART * _SLIDE_SECONDS))
+    table = UpdatedTable(windows, path, "window_start", part)
     late = AppendedTable(priced.where(is_late()), output_path(spark, output_dir, "late_txs"))
     run_streams(spark, table.writer, late.writer, every=every)
     return table.read()

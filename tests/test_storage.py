@@ -9,9 +9,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill.storage import keyed_table
-from ledgermill.storage.keyed_table import KeyedTable
-from ledgermill.storage.scratch import CHECKPOINT_DIR, as_table, save, shared_folder
+from ledgermill.storage import batch_log
+from ledgermill.storage.batch_log import BatchLog, read_batch_log
+from ledgermill.storage.keyed_table import KeyedTable, read_keyed_table
+from ledgermill.storage.scratch import (
+    CHECKPOINT_DIR,
+    as_table,
+    releasing_tables,
+    save,
+    save_step,
+    shared_folder,
+)
 from ledgermill.storage.versions import VersionedFolder
 from tests.comparing import assert_rows
 from tests.ledgers import frame_of
@@ -40,12 +48,20 @@ def test_saving_measures_bytes_and_not_only_rows(spark):
     assert 1_300 <= saved.size <= 1_400
 
 
-def test_repeated_self_joins_stay_quick_to_plan(spark):
-    numbers, tables_written = spark.range(3), 0
+def test_repeated_self_joins_stay_quick_to_plan(spark, capsys):
+    numbers = spark.range(3)
     for _ in range(7):
-        numbers = save(numbers.join(numbers, "id").join(numbers, "id")).frame
-        tables_written += bool(numbers.inputFiles())
-    assert tables_written == 1 and numbers.count() == 3
+        numbers = save_step(numbers.join(numbers, "id").join(numbers, "id")).frame
+    numbers.explain("cost")
+    assert "E+" not in capsys.readouterr().out and numbers.count() == 3
+
+
+def test_a_job_releases_the_tables_that_it_made_and_no_others(spark):
+    earlier = as_table(spark.range(3))
+    with releasing_tables(spark):
+        (made,) = as_table(earlier.coalesce(1)).inputFiles()
+        assert Path(made.removeprefix("file://")).exists()
+    assert not Path(made.removeprefix("file://")).parent.exists() and earlier.count() == 3
 
 
 def test_only_committed_versions_are_visible(spark, tmp_path):
@@ -59,19 +75,37 @@ def test_only_committed_versions_are_visible(spark, tmp_path):
     assert VersionedFolder(spark, str(tmp_path)).read("numbers").count() == 1
 
 
-def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_BATCHES_PER_SNAPSHOT", 3)
+def test_a_keyed_table_follows_a_dictionary_and_rewrites_only_changed_parts(spark, tmp_path):
     random, expected, schema = Random(0), {}, "key bigint, n bigint"
-    for batch in range(8):
-        keys = random.sample(range(10), 6)
-        upserts = frame_of(spark, schema, [(key, batch) for key in keys[:4]])
-        deletes = frame_of(spark, "key bigint", [(key,) for key in keys[4:]])
+    for batch in range(6):
+        keys = random.sample(range(12), 5)
+        upserts = frame_of(spark, schema, [(key, batch) for key in keys[:3]])
+        deletes = frame_of(spark, "key bigint", [(key,) for key in keys[3:]])
         expected = {key: n for key, n in expected.items() if key not in keys}
-        expected |= dict.fromkeys(keys[:4], batch)
+        expected |= dict.fromkeys(keys[:3], batch)
 
-        table = KeyedTable(spark, str(tmp_path), upserts.schema, ["key"])
+        table = KeyedTable(spark, str(tmp_path), upserts.schema, ["key"], F.col("key") % 6)
+        untouched = [str(part) for part in set(range(6)) - {key % 6 for key in keys}]
+        files = set(table.read(untouched).inputFiles())
         table.apply(batch, upserts, deletes)
         table.apply(batch, upserts.withColumn("n", F.col("n") + 100))
         assert_rows(table.read(), expected.items())
-    assert_rows(KeyedTable.open(spark, str(tmp_path)).read(), expected.items())
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+        assert set(table.read(untouched).inputFiles()) == files
+    assert_rows(read_keyed_table(spark, str(tmp_path)), expected.items())
+
+
+def test_a_batch_log_stays_in_few_folders_and_pushes_lookups_down(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(batch_log, "_MERGED", 2)
+    log = BatchLog(spark, str(tmp_path), {"rows": spark.range(0).schema}, "id")
+    for batch in range(6):
+        log.append(batch, {"rows": spark.range(1_000 * batch, 1_000 * (batch + 1))})
+    stored = read_batch_log(spark, str(tmp_path))
+    assert_rows(stored, zip(range(6_000)))
+    assert len({Path(path).parent for path in stored.inputFiles()}) == 2
+    assert_rows(log.near("rows", spark.range(10, 2_000)), zip(range(10, 2_000)))
+    few = log.near("rows", spark.range(7, 9_000, 4_000))
+    assert_rows(few, [(7,), (4_007,)])
+    few.explain("formatted")
+    assert "In(id" in capsys.readouterr().out

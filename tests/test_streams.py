@@ -14,9 +14,10 @@ from ledgermill.settings import STREAM_BATCH_BYTES
 from ledgermill.sources.tables import TXS
 from ledgermill.statements import statement
 from ledgermill.storage import versions
-from ledgermill.streaming import events, sessions, totals
-from ledgermill.streaming.repeats import drop_repeats
-from ledgermill.streaming.running import AppendedTable
+from ledgermill.storage.keyed_table import read_keyed_table
+from ledgermill.streaming import events, repeats, sessions, totals
+from ledgermill.streaming.repeats import DistinctTable
+from ledgermill.streaming.running import run_streams
 from tests.awkward_ledger import awkward_tables
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.ledgers import deliver, instant, tx, write_ledger
@@ -70,17 +71,44 @@ def test_a_crashed_batch_counts_once(
     assert_matches_sql(result, awkward_ledger, statement(name))
 
 
-def test_masses_of_copies_are_thinned_out_before_the_shuffle(spark, tmp_path):
-    deliver(tmp_path, "ledger_txs", [tx("a", None)] * 20_000 + [tx("a", "b"), tx("a", "")])
-    distinct = drop_repeats(TXS.stream(spark, str(tmp_path)), ["from_address", "to_address"])
-    table = AppendedTable(distinct, str(tmp_path / "out"))
-    query = table.writer.trigger(availableNow=True).start()
-    assert query.awaitTermination(120)
-    (state,) = query.recentProgress[0].stateOperators
-    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+def test_masses_of_copies_are_thinned_out_before_the_shuffle(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(repeats, "checkpoint", lambda frame: frame.explain() or frame)
+    keys = ["from_address", "to_address"]
+    for _ in range(2):
+        deliver(tmp_path, "ledger_txs", [tx("a", None)] * 20_000 + [tx("a", "b"), tx("a", "")])
+        stream, output = TXS.stream(spark, str(tmp_path)), str(tmp_path / "out")
+        table = DistinctTable(stream, lambda batch: batch, output, keys, "to_address")
+        run_streams(spark, table.writer)
+    plan = capsys.readouterr().out
+    assert "partial_first" in plan and "Arrow" not in plan
     assert_rows(table.read().select("to_address"), [(None,), ("b",), ("",)])
 
 
+def test_only_contracts_are_kept_and_the_top_ten_is_stored(spark, tmp_path):
+    deliver(tmp_path, "ledger_contracts", [{"address": f"c{n:02}"} for n in range(12)])
+    for txs in ([tx("a", f"c{n:02}", n) for n in range(20)], [tx("a", "c01", 1)]):
+        deliver(tmp_path, "ledger_txs", txs)
+        totals.stream_contract_totals(spark, str(tmp_path), str(tmp_path))
+    top_ten = versions.open_output(spark, str(tmp_path), "contract_totals/leaders").read("top_ten")
+    assert_rows(top_ten.select("address"), [(f"c{n:02}",) for n in (1, *range(3, 12))])
+    assert read_keyed_table(spark, f"{tmp_path}/contract_totals/rows").count() == 12
+    assert not (tmp_path / "contract_totals/checkpoint/state").exists()
+
+
+def test_a_small_batch_rewrites_only_its_own_sessions_part(spark, tmp_path):
+    def arrive(*times: int) -> set[str]:
+        deliver(tmp_path, "ledger_txs", [tx("a", "b", 1, time) for time in times])
+        stored = sessions.stream_sender_sessions(spark, str(tmp_path), f"{tmp_path}/out")
+        return set(stored.inputFiles())
+
+    # One session of 50 days, and three short ones in other years.
+    before = arrive(*range(0, 4_320_001, 1_800), 10**8, 2 * 10**8, 3 * 10**8)
+    after = arrive(4_321_800, 10**8 - 1_800)
+    assert len(before) == len(after) == 4 and len(before & after) == 2
+    expected = [(0, 2_402), (10**8 - 1_800, 2), (2 * 10**8, 1), (3 * 10**8, 1)]
+    assert_rows(spark.read.parquet(*after).select("session_start", "tx_count"), expected)
+
+
 def test_a_late_row_bridges_two_sessions(spark, tmp_path):
     def arrive(*times: int | None) -> list[tuple]:
         deliver(tmp_path, "ledger_txs", [tx("a", "b", 5, time) for time in times])
