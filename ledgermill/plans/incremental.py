@@ -10,6 +10,7 @@ from ledgermill.functions.dates import utc_month
 from ledgermill.functions.numbers import ratio, sum_or_zero
 from ledgermill.sources.tables import TXS
 from ledgermill.storage.versions import open_output
+from ledgermill.streaming.running import for_each_batch, run_streams
 
 # What a load adds to a month, and the name of the month's running total of it.
 _RUNNING_TOTALS = {
@@ -23,8 +24,7 @@ _RUNNING_TOTALS = {
 def apply_loads(history: DataFrame | None, deliveries: DataFrame) -> DataFrame:
     """Extend a history, which has one row per ``load_month`` and ``month``, by new deliveries.
 
-    A row holds what that load added to the month, the month's totals after it, and in
-    ``loaded_until`` the time of its last delivery.
+    A row holds what that load added to the month, and the month's totals after it.
     """
     additions = deliveries.where(present("block_timestamp")).select(
         utc_month(F.unix_seconds("loaded_at")).alias("load_month"),
@@ -33,17 +33,13 @@ def apply_loads(history: DataFrame | None, deliveries: DataFrame) -> DataFrame:
         F.col("value").alias("added_value"),
         present("gas_price").cast("int").alias("added_prices"),
         F.col("gas_price").alias("added_gas_price"),
-        F.col("loaded_at").alias("loaded_until"),
     )
     if history is not None:
         additions = additions.unionByName(history.select(*additions.columns))
     so_far = Window.partitionBy("month").orderBy("load_month")
     return (
         additions.groupBy("load_month", "month")
-        .agg(
-            *(sum_or_zero(added).alias(added) for added in _RUNNING_TOTALS),
-            F.max("loaded_until").alias("loaded_until"),
-        )
+        .agg(*(sum_or_zero(added).alias(added) for added in _RUNNING_TOTALS))
         .withColumns({total: F.sum(added).over(so_far) for added, total in _RUNNING_TOTALS.items()})
     )
 
@@ -53,18 +49,22 @@ def incremental_monthly_totals(
 ) -> DataFrame:
     """Bring the stored monthly totals up to date, and return each month as every load left it.
 
-    Only rows delivered after the newest stored one are read, and late ones restate their own
-    month. That mark is committed with the totals, so no stop can make a load count twice.
+    Only files that haven't been applied are read, whatever times their rows carry, and late rows
+    restate their own month. A file stream remembers which batch took which file, and the totals are
+    committed under that batch's number, so no stop can lose a file or make it count twice.
     """
     output = open_output(spark, output_dir, "monthly_totals")
-    deliveries, history = TXS.read(spark, data_dir), None
+
+    def apply_batch(deliveries: DataFrame, batch_id: int) -> None:
+        if batch_id not in output.versions:
+            stored = output.read("history") if output.versions else None
+            output.publish({"history": apply_loads(stored, deliveries)}, number=batch_id)
+
+    run_streams(spark, for_each_batch(TXS.stream(spark, data_dir), output.path, apply_batch))
     if output.versions:
         history = output.read("history")
-        applied_until = history.agg(F.unix_micros(F.max("loaded_until"))).first()[0]
-        if applied_until is not None:
-            is_new = F.col("loaded_at") > F.timestamp_micros(F.lit(applied_until))
-            deliveries = deliveries.where(is_new)
-    history = output.publish({"history": apply_loads(history, deliveries)})["history"]
+    else:
+        history = apply_loads(None, spark.createDataFrame([], TXS.schema))
     avg_gas_price = ratio("total_gas_price", "price_count").alias("avg_gas_price")
     return history.select(
         "load_month", "month", "added_txs", "tx_count", "total_value", avg_gas_price

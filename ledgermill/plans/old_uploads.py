@@ -11,11 +11,13 @@ from ledgermill.functions.dates import month_start
 from ledgermill.functions.numbers import ratio
 from ledgermill.operators.frames import union_all
 from ledgermill.sources.uploads import (
-    COUNT,
     NUMBER,
     STRING,
+    body_records,
+    count_value,
     has_shape,
     read_uploads,
+    string_value,
     tuple_of,
     upload_records,
 )
@@ -38,17 +40,28 @@ class Sheet:
     texts: tuple[str, ...]
     label: str | None = None
 
+    def judge(self, uploads: DataFrame) -> DataFrame:
+        """The uploads of this kind, with the ``reason`` why one can't be flattened, or else null.
+
+        It is 'shape', or 'count' if a count is no whole number of at most 64 bits.
+        """
+        value = tuple_of(*[STRING] * (len(self.texts) - 1), NUMBER, NUMBER)
+        counts = F.transform(body_records(), lambda record: F.element_at(record, -1))
+        bad_count = F.exists(counts, lambda count: count_value(count).isNull())
+        reason = F.when(~has_shape(value), "shape").when(bad_count, "count")
+        own_kind = uploads.where(F.col("object_path").endswith(f"/{self.name}.txt"))
+        return own_kind.withColumn("reason", reason)
+
     def flatten(self, uploads: DataFrame) -> DataFrame:
-        """One flat row per record of the uploads of this kind that have its shape."""
+        """One flat row per record of the uploads of this kind that can be flattened."""
         key, *inner = self.texts
-        own_kind = uploads.where(F.col("object_path").endswith(f"/{self.name}.txt"))
-        return upload_records(own_kind, tuple_of(*[STRING] * len(inner), NUMBER, COUNT)).select(
+        return upload_records(self.judge(uploads).where(F.isnull("reason"))).select(
             "object_path",
             "record_no",
             F.col("record_key").alias(key),
-            *(F.get("items", at).try_cast("string").alias(name) for at, name in enumerate(inner)),
+            *(string_value(F.get("items", at)).alias(name) for at, name in enumerate(inner)),
             F.get("items", len(inner)).try_cast("double").alias("total"),
-            F.get("items", len(inner) + 1).try_cast("bigint").alias("tx_count"),
+            count_value(F.get("items", len(inner) + 1)).alias("tx_count"),
         )
 
     def with_means(self, rows: DataFrame) -> DataFrame:
@@ -78,11 +91,16 @@ SHEETS = (
 def old_uploads_to_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flatten uploaded scam and gas results to four CSV tables, and derive means from those."""
+    """Flatten uploaded scam and gas results to four CSV tables, and derive means from those.
+
+    A fifth table, ``refused``, lists the uploads of these kinds that couldn't be flattened.
+    """
     run = Run(spark, "old_uploads_to_csv", output_dir)
     uploads = read_uploads(spark, data_dir)
     flat = {sheet: sheet.flatten(uploads) for sheet in SHEETS}
+    refused = union_all(sheet.judge(uploads) for sheet in SHEETS).where(F.isnotnull("reason"))
     with side_by_side(spark) as start:
+        start(run.write_csv, "refused", refused.select("object_path", "reason"))
         for sheet, rows in flat.items():
             start(run.write_csv, sheet.name, rows)
     return union_all(
@@ -97,12 +115,12 @@ def list_figures(uploads: DataFrame) -> DataFrame:
     """
 
     def is_text(item: Column) -> Column:
-        return F.schema_of_variant(item) == "STRING"
+        return item.startswith('"')
 
-    first_text = F.get(F.filter("items", is_text), 0).cast("string")
+    first_text = string_value(F.get(F.filter("items", is_text), 0))
     numbers = F.filter("items", lambda item: ~is_text(item))
     return (
-        upload_records(uploads)
+        upload_records(uploads.where(has_shape()))
         .withColumn("label", F.nullif(first_text, F.lit(_CONTRACT_MARKER)))
         .select("*", F.posexplode(numbers).alias("position", "number"))
         .select(

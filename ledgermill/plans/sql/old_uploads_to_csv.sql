@@ -4,6 +4,7 @@ WITH named AS (
 ), good AS (
     SELECT * FROM named WHERE sheet <> ''
     QUALIFY bool_and(is_record AND coalesce(TRY_CAST(items[-1] AS DOUBLE) % 1 = 0, false)
+        AND TRY_CAST(items[-1] AS BIGINT) IS NOT NULL
         AND kinds = CASE sheet WHEN 'categories' THEN ['string', 'number', 'number']
             ELSE ['number', 'number'] END) OVER (PARTITION BY object_path)
 )

@@ -34,7 +34,9 @@ class Table:
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that works through a backlog in micro-batches of bounded size."""
-    return spark.readStream.option("maxBytesPerTrigger", STREAM_BATCH_BYTES.of(spark))
+    # By default Spark ignores a file that is a week older than the newest, as a restored one is.
+    options = {"maxBytesPerTrigger": STREAM_BATCH_BYTES.of(spark), "maxFileAge": "36500d"}
+    return spark.readStream.options(**options)
 
 
 def stream_pattern(root: str, name: str) -> str:

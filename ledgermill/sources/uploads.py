@@ -1,37 +1,48 @@
 """Result files in the old upload format: one JSON array of ``[key, value]`` records.
 
-Spark's JSON parser extracts the values, but it ignores whatever follows the first array and takes
-``"5"`` for a number. A pattern therefore checks each body's shape first.
+Spark's JSON parsers ignore whatever follows the first array, take ``"5"`` for a number, and give up
+on long numbers and bodies. Patterns therefore check each body's shape and cut it into its values.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.functions.numbers import parse_amount
 from ledgermill.sources.tables import UPLOADS
 from ledgermill.storage.files import join_path
 
-# JSON's white space, strings, numbers and whole numbers. Possessive quantifiers keep the regex
-# engine from recursing on long bodies.
+# JSON's white space, strings and numbers. Possessive quantifiers keep the regex engine from
+# recursing on long bodies.
 _SPACE = r"[ \t\r\n]*+"
 STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-COUNT = r"-?(?:0|[1-9][0-9]*+)(?:\.0++)?"
+_SCALAR = f"(?:{NUMBER}|{STRING})"
+_LONGEST_STRING = str(2**31 - 1)
 
 
 def read_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Each upload's ``object_path`` and ``body``, from the table or else from the files themselves.
 
-    The files lie as ``old_uploads/<bucket>/<run folder>/<file>``. Spark skips those of no length.
+    The files lie as ``old_uploads/<bucket>/<run folder>/<file>``.
     """
     if UPLOADS.exists(spark, root):
         return UPLOADS.read(spark, root)
     files = spark.read.load(join_path(root, UPLOADS.name), "binaryFile", recursiveFileLookup=True)
-    return files.select(
-        F.substring_index("path", f"/{UPLOADS.name}/", -1).alias("object_path"),
+    folder = f"/{UPLOADS.name}/"
+    bodies = files.select(
+        F.substring_index("path", folder, -1).alias("object_path"),
         F.col("content").cast("string").alias("body"),
     )
+    # Spark's listing has the files of no length, but its scan skips them.
+    paths = [unquote(path).rpartition(folder)[2] for path in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"object_path": pa.array(paths, pa.string())}))
+    empty = listed.join(bodies, "object_path", "left_anti")
+    return bodies.union(empty.withColumn("body", F.lit("")))
 
 
 def tuple_of(*elements: str) -> str:
@@ -44,29 +55,49 @@ def list_of(element: str) -> str:
     return rf"\[{_SPACE}(?:{element}(?:{_SPACE},{_SPACE}{element})*+)?{_SPACE}\]"
 
 
-ANY_VALUE = f"(?:{NUMBER}|{list_of(f'(?:{NUMBER}|{STRING})')})"
+ANY_VALUE = f"(?:{NUMBER}|{list_of(_SCALAR)})"
 
 
 def has_shape(value_pattern: str = ANY_VALUE) -> Column:
     """True if ``body`` is one complete array of records with a string key and such a value."""
-    return F.col("body").rlike(rf"\A{_SPACE}{list_of(tuple_of(STRING, value_pattern))}{_SPACE}\z")
+    body = F.coalesce("body", F.lit(""))
+    return body.rlike(rf"\A{_SPACE}{list_of(tuple_of(STRING, value_pattern))}{_SPACE}\z")
+
 
+def body_records() -> Column:
+    """The records of a ``body`` that has the shape, each as the JSON texts of its key and items."""
+    records = F.regexp_extract_all("body", F.lit(tuple_of(STRING, ANY_VALUE)), 0)
+    return F.transform(records, lambda record: F.regexp_extract_all(record, F.lit(_SCALAR), 0))
 
-def upload_records(uploads: DataFrame, value_pattern: str = ANY_VALUE) -> DataFrame:
-    """One row per record of every upload that has the right shape throughout.
 
-    Columns: ``object_path``, ``record_no`` (from 1), ``record_key`` and ``items``, the record's
-    value as an array of variants. A bare number becomes an array of one.
+def upload_records(uploads: DataFrame) -> DataFrame:
+    """One row per record of uploads that have the shape.
+
+    Columns: ``object_path``, ``record_no`` (from 1), ``record_key`` and ``items``, the JSON texts
+    of the record's numbers and strings.
     """
-    records = F.try_parse_json("body").try_cast("array<array<variant>>")
-    value = F.get("record", 1)
-    return (
-        uploads.where(has_shape(value_pattern))
-        .select("object_path", F.posexplode(records).alias("position", "record"))
-        .select(
-            "object_path",
-            (F.col("position") + 1).alias("record_no"),
-            F.get("record", 0).cast("string").alias("record_key"),
-            F.coalesce(value.try_cast("array<variant>"), F.array(value)).alias("items"),
-        )
+    records = uploads.select("object_path", F.posexplode(body_records()).alias("at", "record"))
+    return records.select(
+        "object_path",
+        (F.col("at") + 1).alias("record_no"),
+        string_value(F.get("record", 0)).alias("record_key"),
+        F.slice("record", 2, F.size("record")).alias("items"),
     )
+
+
+def string_value(item: Column) -> Column:
+    """The text that a JSON string stands for."""
+    as_list = F.concat(F.lit("["), item, F.lit("]"))
+    return F.get(F.from_json(as_list, "array<string>", {"maxStringLen": _LONGEST_STRING}), 0)
+
+
+def count_value(item: Column) -> Column:
+    """A JSON number as a bigint, however it is written; null unless it is whole and fits."""
+    mantissa = F.substring_index(F.lower(item), "e", 1)
+    digits = F.translate(mantissa, "-.", "")
+    exponent = F.regexp_extract(item, "[eE](.+)", 1).try_cast("double")
+    fraction_digits = F.length(F.regexp_extract(mantissa, r"\.(.+)", 1))
+    trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    is_zero = trailing_zeros == F.length(digits)
+    is_whole = fraction_digits - trailing_zeros <= F.coalesce(exponent, F.lit(0))
+    return F.when(is_zero | is_whole, parse_amount(item).try_cast("bigint"))

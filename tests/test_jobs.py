@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import csv
 import json
+import os
 import re
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ledgermill.plans import export_jobs, extracts, incremental, loads, merges, old_uploads
 from ledgermill.reports.activity import summarise_months
@@ -21,7 +23,7 @@ from ledgermill.storage.runs import Run
 from ledgermill.storage.versions import open_output
 from tests.awkward_ledger import awkward_tables
 from tests.comparing import assert_matches_sql, assert_rows, fetch, rows_of
-from tests.ledgers import frame_of, numbered, write_ledger
+from tests.ledgers import deliver, frame_of, instant, numbered, tx, write_ledger
 from tests.small_exports import write_small_exports
 
 
@@ -31,7 +33,7 @@ def exports(tmp_path_factory) -> str:
 
 
 @contextmanager
-def failing_to_commit(name: str):
+def failing_to_commit(name: str, error: type[Exception] = OSError):
     """Expect the block to be stopped just before it commits the output of that name."""
     create_marker = versions.create_marker
 
@@ -40,7 +42,7 @@ def failing_to_commit(name: str):
             raise OSError("made-up failure")
         create_marker(spark, path)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(error, match="made-up"):
         patch.setattr(versions, "create_marker", create_or_fail)
         yield
 
@@ -179,17 +181,31 @@ def test_compaction_stores_every_column(spark, awkward_ledger, tmp_path):
     )
 
 
-def test_loads_are_applied_once_and_without_the_earlier_rows(spark, awkward_ledger, tmp_path):
+def test_loads_are_applied_once_in_any_order_and_despite_stops(spark, tmp_path):
     txs = awkward_tables(seed=1)["ledger_txs"]
-    times = sorted({row["loaded_at"] for row in txs})
-    output = str(tmp_path / "out")
-    for part, (start, end) in enumerate([(0, 0), (0, 30), (20, 150), (150, None), (0, None)]):
-        arrived = [row for row in txs if row["loaded_at"] in times[start:end]]
-        ledger = write_ledger(tmp_path / str(part), ledger_txs=arrived)
-        with failing_to_commit("monthly_totals"):
+    ledger, output = write_ledger(tmp_path / "in"), str(tmp_path / "out")
+    for part in range(3):
+        deliver(ledger, "ledger_txs", txs[part::3])
+        with failing_to_commit("monthly_totals", StreamingQueryException):
             incremental.incremental_monthly_totals(spark, ledger, output)
         result = incremental.incremental_monthly_totals(spark, ledger, output)
-    assert_matches_sql(result, awkward_ledger, statement("incremental_monthly_totals"))
+        assert_matches_sql(result, ledger, statement("incremental_monthly_totals"))
+
+
+def test_a_later_file_counts_whatever_its_times_and_old_files_are_not_reread(spark, tmp_path):
+    def totals() -> list[tuple]:
+        return rows_of(incremental.incremental_monthly_totals(spark, str(tmp_path), str(tmp_path)))
+
+    deliver(tmp_path, "ledger_txs", [tx("a", "b", 8, loaded_at=instant(1_000))])
+    assert totals() == [("1970-01", "1970-01", 1, 1, 8, None)]
+    (applied,) = (tmp_path / "ledger_txs.parquet").iterdir()
+    # Damaged on purpose: reading it again would fail.
+    applied.write_bytes(b"no longer Parquet")
+    late = [tx("a", "b", 8, loaded_at=instant(time)) for time in (999, 1_000, 1_001)]
+    deliver(tmp_path, "ledger_txs", late)
+    (restored,) = set(applied.parent.iterdir()) - {applied}
+    os.utime(restored, (10**9, 10**9))
+    assert totals() == totals() == [("1970-01", "1970-01", 4, 4, 32, None)]
 
 
 def test_csv_extracts_keep_odd_text_and_every_digit(spark, awkward_ledger, tmp_path):
@@ -226,6 +242,24 @@ def test_old_uploads_become_flat_sheets_and_a_list_of_failures(spark, tmp_path):
     ]
 
 
+def test_no_upload_vanishes_without_being_listed(spark, tmp_path):
+    counts = ["1e3", "12.50e1", "-0.0", "25e-1", "1.00000000000000000001", str(2**63)]
+    bodies = {f"{count}/gas.txt": f'[["a",[5,1]],["b",[6,{count}]]]' for count in counts}
+    bodies |= {"long/gas.txt": f'[["a",[0.{"3" * 1_100},1]]]', "null/gas.txt": None}
+    uploads = [{"object_path": path, "body": body} for path, body in bodies.items()]
+    ledger, output = write_ledger(tmp_path / "in", old_uploads=uploads), tmp_path / "out"
+
+    flat = old_uploads.old_uploads_to_csv(spark, ledger, str(output))
+    expected = [(5.0, 1)] * 3 + [(6.0, 1_000), (6.0, 125), (6.0, 0), (1 / 3, 1)]
+    assert_rows(flat.select("total", "tx_count"), expected)
+    refused = [(f"{count}/gas.txt", "count") for count in counts[3:]] + [("null/gas.txt", "shape")]
+    assert_rows([tuple(record.values()) for record in csv_records(output, "refused")], refused)
+
+    parsed = old_uploads.parse_old_uploads(spark, ledger, str(output))
+    (unreadable,) = csv_records(output, "unreadable")
+    assert {row.object_path for row in parsed.collect()} ^ {unreadable["object_path"]} == {*bodies}
+
+
 def test_a_very_long_upload_is_read_whole(spark):
     body = json.dumps([[str(n), ["é" * (50_000 if n == 0 else 1), n]] for n in range(100_000)])
     uploads = frame_of(spark, UPLOADS.schema, [("whole", body), ("cut", body[:-1])])
