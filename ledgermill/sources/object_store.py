@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.operators.frames import union_all
 from ledgermill.sources.exports import read_text_files
 from ledgermill.sources.layouts import LAYOUTS
+from ledgermill.storage.files import read_file
+from ledgermill.storage.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -71,12 +77,37 @@ def list_export_files(
         read_text_files(spark, root, layout).select(
             F.lit(layout.export).alias("export_name"),
             "file_name",
+            "file_path",
             F.octet_length("line").alias("bytes"),
         )
         for layout in LAYOUTS
     )
-    return lines.groupBy("export_name", "file_name").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(F.col("bytes") == 0).alias("empty_lines"),
-        F.sum("bytes").alias("byte_count"),
+    files = checkpoint(
+        lines.groupBy("export_name", "file_name", "file_path").agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("bytes") == 0).alias("empty_lines"),
+            F.sum("bytes").alias("byte_count"),
+        )
+    )
+    # Spark's text reader drops a byte order mark, which is part of a file's first line here.
+    has_mark = F.startswith("head", F.lit(BOM_UTF8))
+    mark_is_line = F.col("head").isin(*(BOM_UTF8 + end for end in (b"", b"\r", b"\n")))
+    return (
+        files.join(_first_bytes(files), "file_path")
+        .groupBy("export_name", "file_name")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            (F.sum("empty_lines") - F.count_if(mark_is_line)).alias("empty_lines"),
+            (F.sum("byte_count") + len(BOM_UTF8) * F.count_if(has_mark)).alias("byte_count"),
+        )
     )
+
+
+def _first_bytes(files: DataFrame) -> DataFrame:
+    """Each ``file_path`` with the ``head`` of its file, at one short request per file."""
+    spark = files.sparkSession
+    paths = [path for (path,) in files.select("file_path").collect()]
+    with ThreadPoolExecutor() as pool:
+        heads = pool.map(lambda path: read_file(spark, unquote(path), len(BOM_UTF8) + 1), paths)
+    schema = pa.schema({"file_path": pa.string(), "head": pa.binary()})
+    return spark.createDataFrame(pa.table([paths, list(heads)], schema=schema))

@@ -36,12 +36,22 @@ def test_files_are_listed_with_their_lines_and_bytes(spark, tmp_path):
     assert_rows(listing.where("file_name = 'extra.csv'"), [("scam_lines", "extra.csv", 4, 1, 7)])
 
 
+def test_a_byte_order_mark_is_counted(spark, tmp_path):
+    write_small_exports(tmp_path)
+    (tmp_path / "scam_lines" / "a %.csv").write_bytes("\ufeffabc\n".encode())
+    (tmp_path / "scam_lines" / "b.csv.gz").write_bytes(gzip.compress("\ufeff\r\n\r\n".encode()))
+    listing = list_export_files(spark, str(tmp_path)).where("file_name != 'export.csv'")
+    assert_rows(listing.drop("export_name"), [("a %.csv", 1, 0, 6), ("b.csv.gz", 2, 1, 3)])
+
+
 def test_old_uploads_are_read_from_their_dated_folders(spark, tmp_path):
     object_path, body = "my desk/gas01-02-2023_10:00:00/gas.txt", '[["2020-01", [3, 1]]]\n'
     file = tmp_path / "old_uploads" / object_path
     file.parent.mkdir(parents=True)
     file.write_text(body)
-    assert_rows(read_uploads(spark, str(tmp_path)), [(object_path, body)])
+    file.with_name("100% empty+.txt").touch()
+    empty = (object_path.replace("gas.txt", "100% empty+.txt"), "")
+    assert_rows(read_uploads(spark, str(tmp_path)), [(object_path, body), empty])
 
 
 def test_store_settings_reach_hadoop_for_one_bucket(spark):
