@@ -5,28 +5,36 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from ledgermill.catalog import CATALOG
 from ledgermill.session import build_session
+from ledgermill.sources.layouts import LAYOUTS
 from ledgermill.sources.object_store import ObjectStore
+from ledgermill.sources.records import declare_header
 from ledgermill.storage.runs import Run
+from ledgermill.storage.scratch import releasing_tables
+
+Catalog = Mapping[str, Callable[..., DataFrame]]
 
 _SHOWN_ROWS = 20
+_EXPORTS = {layout.export: layout for layout in LAYOUTS}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, catalog: Catalog = CATALOG) -> None:
     """Run one job and show the first rows of its result.
 
     The whole result is stored if ``--format`` is given, and with ``--output-dir`` alone for a job
     that stores nothing itself.
     """
-    parser = build_parser()
+    parser = build_parser(catalog)
     args = parser.parse_args(argv)
     if args.format and not args.output_dir:
         parser.error("--format needs --output-dir")
+    if any(export not in _EXPORTS for export, _ in args.header):
+        parser.error(f"--header is for one of {', '.join(_EXPORTS)}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgermill").setLevel(logging.INFO)
 
@@ -34,20 +42,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"ledgermill {args.job}")
     for location in filter(None, (args.data_dir, args.output_dir)):
         store.attach(spark, location)
+    for export, line in args.header:
+        declare_header(spark, _EXPORTS[export], line)
 
-    job = CATALOG[args.job]
+    job = catalog[args.job]
     options = {name: getattr(args, name) for name in _options(job)}
-    result = job(spark, args.data_dir, **options)
-    if args.format or (args.output_dir and "output_dir" not in options):
-        result = _store(Run(spark, args.job, args.output_dir), result, args.format)
-    result.show(_SHOWN_ROWS, truncate=80)
+    with releasing_tables(spark):
+        result = job(spark, args.data_dir, **options)
+        if args.format or (args.output_dir and "output_dir" not in options):
+            result = _store(Run(spark, args.job, args.output_dir), result, args.format)
+        result.show(_SHOWN_ROWS, truncate=80)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(catalog: Catalog = CATALOG) -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are the job's own parameters."""
     parser = argparse.ArgumentParser(prog="ledgermill", description="Analyse a public ledger.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in CATALOG.items():
+    for name, job in catalog.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -62,6 +73,14 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     command.add_argument("--data-dir", required=True, help="folder or URI of the input")
     command.add_argument("--output-dir", required=stores_itself, help="folder or URI to write to")
     command.add_argument("--format", choices=("json", "csv"), help="store the returned table")
+    command.add_argument(
+        "--header",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("EXPORT", "LINE"),
+        help="the header line of an export whose fields have other names",
+    )
     for option, default in defaults.items():
         if option != "output_dir":
             command.add_argument(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import all_of
@@ -17,6 +17,8 @@ from ledgermill.functions.numbers import WEI, parse_amount, parse_integer
 from ledgermill.functions.text import ascii_lower, split_fields, split_quoted_fields
 from ledgermill.sources.layouts import BLOCK, CONTRACT, SCAM, TRANSACTION, Layout
 
+_HEADER_SETTING = "spark.ledgermill.header."
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -59,7 +61,9 @@ def with_fields(lines: DataFrame, quoted: bool = False) -> DataFrame:
 def valid_records(lines: DataFrame, rule: Rule, *names: str) -> DataFrame:
     """The named fields, typed, of the lines that pass a rule and are no header."""
     # A header has no readable number, so only rules without needs have to look for one.
-    keep = rule.passes() if rule.needs else rule.passes() & ~is_header(rule.layout)
+    keep = rule.passes()
+    if not rule.needs:
+        keep &= ~is_header(lines.sparkSession, rule.layout)
     return with_fields(lines).where(keep).select(*typed_fields(rule.layout, names))
 
 
@@ -72,16 +76,24 @@ def needs_quoting(layout: Layout) -> Column:
     return F.array_size(split_fields("line")) != layout.width
 
 
-def is_header(layout: Layout) -> Column:
-    return all_of(*(raw_field(layout, name) == name for name in layout.header_fields))
+def declare_header(spark: SparkSession, layout: Layout, line: str) -> None:
+    """Have all jobs of a session take this line for a header, for exports with other names."""
+    spark.conf.set(_HEADER_SETTING + layout.export, line)
+
+
+def is_header(spark: SparkSession, layout: Layout) -> Column:
+    """True for a line whose fields hold their own names, and for the declared header."""
+    has_own_names = all_of(*(raw_field(layout, name) == name for name in layout.header_fields))
+    declared = spark.conf.get(_HEADER_SETTING + layout.export, None)
+    return has_own_names if declared is None else has_own_names | (F.col("line") == declared)
 
 
-def first_fault(layout: Layout, needs: Sequence[str] = ()) -> Column:
+def first_fault(spark: SparkSession, layout: Layout, needs: Sequence[str] = ()) -> Column:
     """Why a line is unusable: 'quoting', 'width', 'header' or a needed field's name; else null."""
     fault = (
         F.when(F.isnull("fields"), "quoting")
         .when(~has_width(layout), "width")
-        .when(is_header(layout), "header")
+        .when(is_header(spark, layout), "header")
     )
     for name in needs:
         fault = fault.when(typed_field(layout, name).isNull(), name)
@@ -90,7 +102,8 @@ def first_fault(layout: Layout, needs: Sequence[str] = ()) -> Column:
 
 def sift_lines(lines: DataFrame, rule: Rule, quoted: bool = False) -> tuple[DataFrame, DataFrame]:
     """Divide lines into the usable ones, with ``fields``, and the rest, with a ``reason``."""
-    judged = with_fields(lines, quoted).withColumn("reason", first_fault(rule.layout, rule.needs))
+    fault = first_fault(lines.sparkSession, rule.layout, rule.needs)
+    judged = with_fields(lines, quoted).withColumn("reason", fault)
     usable = F.isnull("reason")
     return judged.where(usable).drop("reason"), judged.where(~usable).drop("fields")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgermill import cli
 from ledgermill.catalog import CATALOG
 from ledgermill.cli import build_parser, main
 from tests.small_exports import write_small_exports
@@ -40,3 +41,32 @@ def test_a_job_that_stores_needs_somewhere_to_store(capsys):
     with pytest.raises(SystemExit):
         main(["load_blocks", "--data-dir", "anywhere"])
     assert "--output-dir" in capsys.readouterr().err
+
+
+@pytest.fixture
+def own_session(spark, monkeypatch):
+    """A session for the command line whose settings don't reach other tests."""
+    session = spark.newSession()
+    monkeypatch.setattr(cli, "build_session", lambda name: session)
+    return session
+
+
+def test_the_store_is_set_for_the_input_and_the_output_bucket(own_session):
+    def job(spark, data_dir, output_dir=None):
+        """Touch neither bucket."""
+        return spark.range(1)
+
+    locations = ["--data-dir", "s3a://exports/ledger", "--output-dir", "s3a://results"]
+    main(["job", *locations, "--endpoint", "store.example", "--port", "9000"], {"job": job})
+    for bucket in ("exports", "results"):
+        assert own_session.conf.get(f"fs.s3a.bucket.{bucket}.endpoint") == "store.example:9000"
+
+
+def test_a_job_runs_between_uris_and_skips_a_declared_header(own_session, tmp_path):
+    write_small_exports(tmp_path / "in")
+    header = ",".join(f"field{n}" for n in range(19))
+    (tmp_path / "in/block_lines/other.csv").write_text(header + "\n")
+    locations = ["--data-dir", (tmp_path / "in").as_uri(), "--output-dir", tmp_path.as_uri()]
+    main(["block_hex_lengths", *locations, "--format", "csv", "--header", "block_lines", header])
+    (sheet,) = tmp_path.glob("block_hex_lengths_*/result/*/*.csv")
+    assert sheet.read_text().splitlines()[1:] == ["8,32,8,8,8"]
