@@ -1,4 +1,7 @@
-"""An exact similarity self-join of sets, by prefix filtering (Xiao et al., WWW 2008)."""
+"""An exact similarity self-join of sets.
+
+It joins on prefixes (Xiao et al., WWW 2008) and on partitions (Deng et al., VLDB 2015) at once.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +17,8 @@ from ledgermill.storage.scratch import Saved, checkpoint, save
 # Each probe meets every set indexed under its element, so shards are far smaller than usual.
 _PROBES_PER_TASK = 500
 _ORDINARY_SET_SIZE = 1_000
+# A set that would need more parts has too many signatures, and is joined on its prefix alone.
+_MOST_PARTS = 16
 
 
 def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -22,25 +27,30 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     ``members`` has distinct rows of ``owner`` and ``element``. Owners of equal sets count as one,
     named by the smallest, so a large family of copies adds no pairs. With each set's elements
     ordered from rare to common, two similar sets must share one of their first few elements.
-    Common elements therefore pair nothing, and no true pair is missed.
+    And with all elements dealt into more parts than the two may have differences, they must agree
+    in a whole part. Candidates have to do both, so even sets of only common elements seldom meet,
+    and no true pair is missed.
 
     Columns: the names ``first`` and ``second``, in order, then ``shared`` and ``similarity``.
     """
     sets = _distinct_sets(save(members), threshold)
     size = F.col("size")
 
-    def prefixes(side: str, least_overlap: Column) -> DataFrame:
+    def signatures(side: str, least_overlap: Column, largest_size: Column) -> DataFrame:
+        """A set's join keys, for pairs whose larger set has from its own size to the given one."""
         prefix = F.slice("elements", 1, (size - least_overlap + 1).cast("int"))
-        return sets.frame.select(
+        return sets.frame.select("*", _part_digests(size, largest_size, threshold)).select(
             F.col("owner").alias(side),
             size.alias(f"{side}_size"),
+            "part",
             F.posexplode(prefix).alias(f"{side}_at", "element"),
         )
 
     # Sets of sizes a and b are similar exactly if they share (a + b) * overlap_share elements.
     overlap_share = threshold / (1 + threshold)
-    probes = prefixes("larger", _times_ceil(size, threshold))
-    index = prefixes("smaller", _times_ceil(size, 2 * overlap_share))
+    largest_partner = _times_ceil(size, 1 / threshold)
+    probes = signatures("larger", _times_ceil(size, threshold), size)
+    index = signatures("smaller", _times_ceil(size, 2 * overlap_share), largest_partner)
     larger_size, smaller_size = F.col("larger_size"), F.col("smaller_size")
     needed = _times_ceil(larger_size + smaller_size, overlap_share)
     possible = F.least(larger_size - F.col("larger_at"), smaller_size - F.col("smaller_at"))
@@ -48,7 +58,7 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         (smaller_size == larger_size) & (F.col("smaller") < F.col("larger"))
     )
     pairs = candidates = checkpoint(
-        SkewedSide(probes, "element", rows_per_task=_PROBES_PER_TASK)
+        SkewedSide(probes, ["element", "part"], rows_per_task=_PROBES_PER_TASK)
         .join(index)
         .where(in_order & (possible >= needed))
         .select("larger", "smaller", "larger_size", "smaller_size")
@@ -71,6 +81,26 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _part_digests(least_size: Column, largest_size: Column, threshold: Fraction) -> Column:
+    """Generator: a digest of each ``part`` of ``elements``, as divided for a range of sizes."""
+    differences = 2 * (1 - threshold) / (1 + threshold)
+
+    def part_count(size: Column) -> Column:
+        most = whole_quotient(size.cast("bigint") * differences.numerator, differences.denominator)
+        return F.least(most + 1, F.lit(_MOST_PARTS + 1)).cast("int")
+
+    def division(parts: Column) -> Column:
+        def digest(part: Column) -> Column:
+            held = F.filter("elements", lambda each: F.pmod(F.xxhash64(each), parts) == part)
+            return F.xxhash64(parts, part, held)
+
+        digests = F.transform(F.sequence(F.lit(0), parts - 1), digest)
+        return F.when(parts <= _MOST_PARTS, digests).otherwise(F.array(F.lit(0)))
+
+    divisions = F.transform(F.sequence(part_count(least_size), part_count(largest_size)), division)
+    return F.explode(F.flatten(divisions)).alias("part")
+
+
 def _distinct_sets(members: Saved, threshold: Fraction) -> Saved:
     """One row per set: its smallest ``owner``, ``size``, and ``elements`` from rare to common."""
     frequencies = members.frame.groupBy("element").count()

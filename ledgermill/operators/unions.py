@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.frames import union_all
 from ledgermill.operators.joins import lookup_join
-from ledgermill.storage.scratch import Saved, save
+from ledgermill.storage.scratch import Saved, checkpoint, save
 
 # A direct join is used while it yields at most this many rows per row of input.
 _MAX_GROWTH = 8
@@ -19,9 +19,9 @@ def count_reached(links: Saved, members: Saved, name: str) -> DataFrame:
     ``links`` holds distinct (owner, set) rows and ``members`` distinct (set, element) rows, under
     any column names. The result has the owner and the count, for the owners that reach anything.
 
-    If a large set has many owners, joining the two would pair each owner with each element. In
-    that case an owner's largest set is only counted, and just its other sets are searched for
-    elements that the largest one lacks.
+    Joining the two would pair each owner of a set with each of its elements, so that is not done
+    for the sets that have many of both. Owners that have the same such sets form a class, and so do
+    elements that lie in the same ones. Only classes are paired, and elements count by their class.
     """
     owner, via = links.frame.columns
     _, element = members.frame.columns
@@ -33,19 +33,40 @@ def count_reached(links: Saved, members: Saved, name: str) -> DataFrame:
         joined = lookup_join(large.frame, small, via)
         return joined.groupBy(owner).agg(F.count_distinct(element).alias(name))
 
-    largest = F.max(F.struct(name, via))
-    anchors = save(
-        lookup_join(links.frame, sizes.where(F.col(name) > 0), via)
-        .groupBy(owner)
-        .agg(largest[via].alias("_anchor"), largest[name].alias(name))
+    # At the cube root, the pairs through the other sets and the pairs of classes are in balance.
+    many = (links.rows + members.rows) ** (1 / 3)
+    crowded = save(sizes.where(F.least("_owners", name) > many).select(via))
+    owner_classes, class_links = _classes(links.frame, crowded, owner, "_owner_class")
+    element_classes, class_members = _classes(members.frame, crowded, element, "_element_class")
+    reaching = save(lookup_join(class_links, class_members, via).drop(via).distinct())
+    class_sizes = element_classes.frame.groupBy("_element_class").agg(F.count("*").alias(name))
+    per_class = (
+        lookup_join(reaching.frame, class_sizes, "_element_class")
+        .groupBy("_owner_class")
+        .agg(F.sum(name).alias(name))
     )
-    other_sets = lookup_join(links.frame, anchors, owner).where(F.col(via) != F.col("_anchor"))
-    beyond_anchor = (
-        lookup_join(members.frame, other_sets, via)
-        .select(owner, F.col("_anchor").alias(via), element)
+    through_crowded = lookup_join(owner_classes.frame, per_class, "_owner_class")
+    only_through_others = (
+        lookup_join(members.frame, lookup_join(links.frame, crowded, via, "left_anti"), via)
+        .select(owner, element)
         .distinct()
-        .transform(lookup_join, members, [via, element], "left_anti")
+        .transform(checkpoint)
+        .transform(lookup_join, owner_classes, owner, "left")
+        .transform(lookup_join, element_classes, element, "left")
+        .transform(lookup_join, reaching, ["_owner_class", "_element_class"], "left_anti")
         .select(owner, F.lit(1).alias(name))
     )
-    counts = beyond_anchor.unionByName(anchors.frame.select(owner, name))
+    counts = only_through_others.unionByName(through_crowded.select(owner, name))
     return counts.groupBy(owner).agg(F.sum(name).alias(name))
+
+
+def _classes(rows: DataFrame, crowded: Saved, item: str, label: str) -> tuple[Saved, DataFrame]:
+    """The class of each item with a crowded set, and the distinct pairs of a class and its sets.
+
+    A class is named by a 128-bit digest of its sets, so they needn't be gathered in an array.
+    """
+    (via,) = crowded.frame.columns
+    rows = lookup_join(rows, crowded, via, "left_semi")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), via)).alias(f"half{half}") for half in range(2))
+    classes = save(rows.groupBy(item).agg(F.struct(*halves).alias(label)))
+    return classes, lookup_join(rows, classes, item).select(via, label).distinct()

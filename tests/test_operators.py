@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.functions.numbers import WEI
+from ledgermill.operators import similarity, unions
 from ledgermill.operators.asof import with_next_event
 from ledgermill.operators.gaps import missing_ranges
 from ledgermill.operators.joins import hot_keys, lookup_join
@@ -222,3 +223,31 @@ def test_similar_sets_miss_no_pair(spark, threshold):
     members = [(owner, element) for owner, elements in enumerate(sets) for element in elements]
     pairs = similar_sets(frame_of(spark, "owner bigint, element bigint", members), threshold)
     assert_rows(pairs, expected)
+
+
+def test_two_sets_that_all_owners_share_pair_nobody(spark, monkeypatch):
+    size, joined_rows = 20_000, []
+
+    def counting_join(*arguments):
+        joined = lookup_join(*arguments)
+        joined_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(unions, "lookup_join", counting_join)
+    both = spark.range(size).withColumn("via", F.explode(F.lit([0, 1])))
+    links = save(both.selectExpr("id AS owner", "via"))
+    members = save(both.selectExpr("via", f"id + via * {size // 2} AS element"))
+    counts = count_reached(links, members, "reached")
+    assert_rows(counts.groupBy("reached").count(), [(size * 3 // 2, size)])
+    assert max(joined_rows) <= 2 * size
+
+
+def test_sets_of_only_common_elements_make_few_candidates(spark, monkeypatch):
+    random, candidates = Random(0), []
+    sets = [random.sample(range(60), 12) for _ in range(4_000)]
+    sets += [sets[0][:10], [*sets[1][1:], 60]]
+    monkeypatch.setattr(similarity, "checkpoint", lambda pairs: candidates.append(pairs) or pairs)
+    members = [(owner, element) for owner, elements in enumerate(sets) for element in elements]
+    pairs = similar_sets(frame_of(spark, "owner bigint, element bigint", members), Fraction(4, 5))
+    assert_rows(pairs, [(0, 4_000, 10, 10 / 12), (1, 4_001, 11, 11 / 13)])
+    assert candidates[0].count() < 0.01 * len(sets) ** 2 / 2
