@@ -112,7 +112,7 @@ def score_recipients(txs: DataFrame, listings: DataFrame, contracts: DataFrame)
 def evaluate_scores(scores: DataFrame) -> DataFrame:
     """One row: the held-out ``addresses``, how many are ``listed``, and the ``area_under_roc``."""
     held_out = scores.where("held_out").selectExpr("double(is_listed) AS label", "score")
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(held_out)
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(held_out)
     both_kinds = F.min("label") < F.max("label")
     return held_out.agg(
         F.count("*").alias("addresses"),

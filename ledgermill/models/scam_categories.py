@@ -15,16 +15,15 @@ from ledgermill.storage.scratch import Saved, checkpoint, save
 
 CATEGORIES = ("Phishing", "Scamming", "Fake ICO")
 
-# A word that fewer training scams use says more about one scam than about a category.
-_MIN_SCAMS_PER_WORD = 3
 
-
-def predict_categories(listings: DataFrame) -> DataFrame:
+def predict_categories(listings: DataFrame, min_scams_per_word: int = 3) -> DataFrame:
     """Per scam, its ``known_category``, whether it is ``held_out``, and a ``predicted_category``.
 
     A category is known if all of a scam's rows that have one agree on one of ``CATEGORIES``. The
     model is naive Bayes on each scam's distinct words. Scams whose id ends in 0 or 5 are held out
-    of training. The vocabulary stays a DataFrame, so it may be as large as the list.
+    of training. The vocabulary stays a DataFrame, so it may be as large as the list. A word that
+    fewer than ``min_scams_per_word`` training scams use says more about one scam than about a
+    category, and is no evidence.
     """
     only_category = F.when(F.min("category") == F.max("category"), F.min("category"))
     label = F.when(~F.col("held_out"), F.col("known_category"))
@@ -43,7 +42,7 @@ def predict_categories(listings: DataFrame) -> DataFrame:
         lookup_join(words, scams.where(present(label)), "scam_id")
         .groupBy("word")
         .agg(*(F.count_if(label == category).alias(category) for category in learned))
-        .where(sum(F.col(category) for category in learned) >= _MIN_SCAMS_PER_WORD),
+        .where(sum(F.col(category) for category in learned) >= min_scams_per_word),
         **{category: F.sum(category) for category in learned},
     )
     likelihoods = [F.sum(_log_likelihood(name, vocabulary)).alias(name) for name in learned]
@@ -80,10 +79,10 @@ def evaluate_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def scam_category_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_scams_per_word: int = 3
 ) -> DataFrame:
     """Predict each scam's category from its name and URL, to fill in absent or odd ones."""
-    predictions = checkpoint(predict_categories(LISTINGS.read(spark, data_dir)))
+    predictions = checkpoint(predict_categories(LISTINGS.read(spark, data_dir), min_scams_per_word))
     run = Run(spark, "scam_category_classifier", output_dir)
     run.write_json("quality", evaluate_predictions(predictions))
     return predictions

@@ -14,6 +14,8 @@ from ledgermill.storage.scratch import save
 
 # A spread below this is noise from adding up doubles, and the feature counts as constant.
 _MIN_SPREAD = 1e-12
+# K-means always converges, so it is given no limit that could end it sooner.
+_NO_LIMIT = 2**31 - 1
 
 
 def describe_senders(txs: DataFrame) -> DataFrame:
@@ -33,7 +35,8 @@ def describe_senders(txs: DataFrame) -> DataFrame:
 def segment_senders(txs: DataFrame, segments: int = 6, starts: int = 2) -> DataFrame:
     """Each sender's description with its ``segment``, by k-means on standardised logarithms.
 
-    K-means can settle in a poor local optimum, so the best of several ``starts`` is kept.
+    Each fit runs until its centers stand still. That may be in a poor local optimum, so the best of
+    several ``starts`` is kept.
     """
     features = [
         F.log1p(figure)
@@ -54,7 +57,7 @@ def segment_senders(txs: DataFrame, segments: int = 6, starts: int = 2) -> DataF
 
     points = senders.frame.withColumn("features", array_to_vector(F.array(*coordinates)))
     # The block solver fails when there are fewer different points than segments.
-    kmeans = KMeans(k=segments, solver="row", tol=0.02, maxIter=50, predictionCol="segment")
+    kmeans = KMeans(k=segments, solver="row", maxIter=_NO_LIMIT, predictionCol="segment")
     fits = (kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
