@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
+from ledgermill.operators.joins import lookup_join
 from ledgermill.operators.ranking import latest_per_key
 from ledgermill.sources.exports import read_numbered_lines
 from ledgermill.sources.feed import latest_deliveries
@@ -41,12 +42,14 @@ def compact_deliveries(txs: DataFrame) -> DataFrame:
     A ``block_count`` above 1 means that the transaction moved after its block was abandoned.
     """
     latest = F.max_by(F.struct(*_TX_FIELDS, "loaded_at"), "loaded_at").alias("latest")
-    # A distinct count in the same aggregation would shuffle the wide rows twice.
+    # A distinct count in the same aggregation would shuffle the wide rows twice. Only the few
+    # transactions that don't have exactly one block are joined.
     blocks = txs.groupBy("tx_hash").agg(F.count_distinct("block_hash").alias("block_count"))
     return (
         txs.groupBy("tx_hash")
         .agg(latest, F.count("*").alias("deliveries"))
-        .join(blocks, "tx_hash")
+        .transform(lookup_join, blocks.where("block_count != 1"), "tx_hash", "left", blocks)
+        .fillna({"block_count": 1})
         .select("tx_hash", "latest.*", "deliveries", "block_count")
     )
 

@@ -13,6 +13,7 @@ from ledgermill.operators.ranking import preview, top_k_per_group
 from ledgermill.reports.tallies import read_tallies, sums, tally
 from ledgermill.sources.feed import latest_deliveries
 from ledgermill.sources.tables import CONTRACTS, LISTINGS, TXS
+from ledgermill.storage.scratch import checkpoint
 
 _WEEK_DAYS = 7
 
@@ -148,7 +149,7 @@ def sample_months(txs: DataFrame, per_month: int = 200, seed: int = 0) -> DataFr
     The draw orders transactions by a seeded hash, so it is the same for any order of the rows
     and after any retry.
     """
-    dated = (
+    dated = checkpoint(
         latest_deliveries(txs, "to_address", "value", "block_timestamp")
         .where(present("block_timestamp"))
         .select("tx_hash", utc_month().alias("month"), "to_address", "value")

@@ -20,7 +20,7 @@ from ledgermill.sources.feed import distinct_addresses
 from ledgermill.sources.layouts import CONTRACT
 from ledgermill.sources.records import CONTRACT_WIDTH, needs_quoting, sift_lines, typed_fields
 from ledgermill.sources.tables import CONTRACTS, TXS
-from ledgermill.storage.scratch import checkpoint
+from ledgermill.storage.scratch import checkpoint, save
 
 # A call's input starts with 0x and the eight hex digits that select a method.
 _SELECTOR_LENGTH = 10
@@ -126,13 +126,13 @@ def top_contract_gas_vs_rest(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def find_dormant(txs: DataFrame, contracts: DataFrame, idle_days: int = 180) -> DataFrame:
     """Contracts never called, or last called over ``idle_days`` before the newest transaction."""
-    last_calls = txs.groupBy(F.col("to_address").alias("address")).agg(
-        F.max("block_timestamp").alias("last_call")
-    )
-    idle = txs.agg(F.max("block_timestamp")).scalar() - F.col("last_call")
+    recipients = txs.groupBy(F.col("to_address").alias("address"))
+    last_call = F.max("block_timestamp").alias("last_call")
+    last_calls = save(recipients.agg(last_call), now=F.max("last_call"))
+    idle = F.lit(last_calls.measures["now"]).cast("bigint") - F.col("last_call")
     return (
         distinct_addresses(contracts)
-        .join(last_calls, "address", "left")
+        .join(last_calls.frame, "address", "left")
         .where(F.isnull("last_call") | (idle > idle_days * DAY_SECONDS))
         .select("address", "last_call", whole_quotient(idle, DAY_SECONDS).alias("idle_days"))
     )

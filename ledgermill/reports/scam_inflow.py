@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import present
 from ledgermill.functions.dates import month_start
 from ledgermill.functions.numbers import HUNDRED_ETHER, in_units, quotient_digits
-from ledgermill.operators.joins import lookup_join
-from ledgermill.operators.ranking import top_k
+from ledgermill.operators.joins import fits_broadcast, lookup_join
+from ledgermill.operators.ranking import top_k, top_k_per_group
 from ledgermill.reports.tallies import read_tallies, tally
 from ledgermill.sources.exports import read_records
 from ledgermill.sources.feed import distinct_addresses
@@ -31,13 +31,18 @@ class ScamInflow:
     """
 
     def __init__(self, tallies: DataFrame, scams: DataFrame) -> None:
-        self._scams = scams
-        self._received = save(
-            tallies.groupBy("address", "month")
-            .agg(F.sum("total_value").alias("wei"), F.sum("value_count").alias("tx_count"))
-            .join(distinct_addresses(scams), "address", "left_semi")
-            .where(F.col("tx_count") > 0)
-        )
+        def per_month(rows: DataFrame) -> DataFrame:
+            totals = (F.sum("total_value").alias("wei"), F.sum("value_count").alias("tx_count"))
+            return rows.groupBy("address", "month").agg(*totals).where(F.col("tx_count") > 0)
+
+        listed = save(scams.select("scam_id", "category", "address"))
+        self._scams = listed.frame
+        # Hardly any transaction pays a scam, so if it can be done in place, filtering comes first.
+        if fits_broadcast(scams.sparkSession, listed.size):
+            paid = per_month(lookup_join(tallies, listed.select("address"), "address", "left_semi"))
+        else:
+            paid = per_month(tallies).join(distinct_addresses(self._scams), "address", "left_semi")
+        self._received = save(paid)
 
     @classmethod
     def from_exports(cls, spark: SparkSession, data_dir: str) -> ScamInflow:
@@ -115,13 +120,13 @@ def rank_scams(by_scam: DataFrame, k: int = 5, unit: int = HUNDRED_ETHER) -> Dat
 
 def pick_most_lucrative(by_scam: DataFrame, unit: int = HUNDRED_ETHER) -> DataFrame:
     """The best scam by the ``measure`` 'avg' and by 'total', each with its ``best_value``."""
-
-    def best(measure: str, exact: Column, value: Column) -> DataFrame:
-        winner = by_scam.withColumn("exact", exact).orderBy(F.desc("exact"), "scam_id").limit(1)
-        return winner.select(F.lit(measure).alias("measure"), "scam_id", value.alias("best_value"))
-
-    by_mean = best("avg", _exact_mean(), _avg_value(unit))
-    return by_mean.unionByName(best("total", F.col("wei"), _total_value(unit)))
+    by_mean = F.col("measure") == "avg"
+    entries = by_scam.withColumn("measure", F.explode(F.lit(["avg", "total"])))
+    entries = entries.withColumn("mean", F.when(by_mean, _exact_mean()))
+    order = (F.desc("mean"), F.when(~by_mean, F.col("wei")).desc(), "scam_id")
+    best_value = F.when(by_mean, _avg_value(unit)).otherwise(_total_value(unit))
+    winners = top_k_per_group(entries, ["measure"], 1, *order)
+    return winners.select("measure", "scam_id", best_value.alias("best_value"))
 
 
 def most_lucrative_scam(spark: SparkSession, data_dir: str, unit: int = HUNDRED_ETHER) -> DataFrame:

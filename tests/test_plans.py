@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import lookup_join
-from ledgermill.reports import activity, addresses, contracts, footprint, gas, miners
+from ledgermill.reports import activity, addresses, contracts, footprint, gas, miners, scam_inflow
 from ledgermill.settings import BROADCAST_BYTES
 from ledgermill.sources.tables import TXS
 from tests.settings import session_settings
@@ -72,3 +72,19 @@ def test_only_a_lookup_that_was_measured_to_fit_is_broadcast(spark, plan_of):
         narrow, wide = (spark.range(5).withColumn("text", F.lit("x" * n)) for n in (1, 500))
         assert "Broadcast" in plan_of(lookup_join(spark.range(100), narrow, "id"))
         assert "Broadcast" not in plan_of(lookup_join(spark.range(100), wide, "id"))
+
+
+@pytest.mark.parametrize("report", [activity.monthly_audit_sample, contracts.dormant_contracts])
+def test_the_feed_is_not_scanned_again_after_it_was_reduced(spark, sample_ledger, plan_of, report):
+    assert "ledger_txs" not in plan_of(report(spark, sample_ledger))
+
+
+def test_scam_payments_are_picked_before_the_shuffle(spark, sample_ledger, monkeypatch, capsys):
+    save = scam_inflow.save
+    monkeypatch.setattr(scam_inflow, "save", lambda frame: frame.explain() or save(frame))
+    winners = scam_inflow.most_lucrative_scam(spark, sample_ledger)
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    winners.explain()
+    assert "Union" not in capsys.readouterr().out
