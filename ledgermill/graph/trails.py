@@ -8,41 +8,55 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.graph.forest import jump_to_roots
+from ledgermill.operators.asof import with_next_event
 from ledgermill.operators.frames import union_all
 from ledgermill.operators.joins import SkewedSide, lookup_join
-from ledgermill.storage.scratch import checkpoint, save
+from ledgermill.storage.scratch import checkpoint, save, save_step
 
 # Most searches end within this many steps. One that doesn't is worth the cost of shortcuts.
-_PLAIN_STEPS = 16
+_PLAIN_STEPS = 8
+# Arrivals are stored step by step, and only gathered when there are this many tables of them.
+_MOST_TABLES = 16
 
 
 def follow_trails(first_hops: DataFrame, edges: DataFrame) -> DataFrame:
     """Every vertex that a trail reaches, with its fewest ``hops`` and earliest ``reached_at``.
 
     Trails begin with ``first_hops`` (``dst``, ``time``) and go on along ``edges`` (``src``,
-    ``dst``, ``time``), which should be stored, as every step reads them. Trails are never listed.
-    A vertex keeps only the arrivals that no other beats in both hops and time, and only new ones
-    are followed further.
+    ``dst``, ``time``), which are distinct and should be stored, as every step reads them. Trails
+    are never listed. A step stores and follows only the arrivals that no other beats in both hops
+    and time.
 
     Columns: ``id``, ``hops`` and ``reached_at``.
     """
-    is_new = F.col("is_new")
-    along_edges = SkewedSide(edges.select("src", "dst", "time", F.lit(1).alias("length")), "src")
-    arrivals = first_hops.selectExpr("dst", "1 AS hops", "time", "true AS is_new")
+    plain_edges = edges.selectExpr("src", "dst", "time AS leaves", "time", "1 AS length")
+    along_edges = SkewedSide(plain_edges, "src")
+    starts = first_hops.selectExpr("dst", "1 AS hops", "time", "true AS is_new")
+    frontier = save(_unbeaten(starts).drop("is_new"))
+    found = [frontier.frame]
     for step in count(1):
-        state = save(_unbeaten(arrivals), new=F.count_if(is_new))
-        if not state.measures["new"]:
+        if not frontier.rows:
             break
-        frontier = state.where(is_new, state.measures["new"])
         if step == _PLAIN_STEPS:
-            along_edges, frontier = SkewedSide(_skip_relays(first_hops, edges), "src"), state
+            along_edges = SkewedSide(_skip_relays(first_hops, edges), "src")
+            frontier = save_step(union_all(found))
+            found = [frontier.frame]
+        elif len(found) == _MOST_TABLES:
+            found = [save_step(union_all(found)).frame]
         departures = frontier.select(
             F.col("dst").alias("src"), "hops", F.col("time").alias("since")
         )
-        onward = along_edges.join(departures).where("time >= since")
-        known = state.frame.withColumn("is_new", F.lit(False))
-        arrivals = known.union(onward.selectExpr("dst", "hops + length", "time", "true"))
-    return state.frame.groupBy(F.col("dst").alias("id")).agg(
+        onward = save(
+            along_edges.join(departures)
+            .where("leaves >= since")
+            .groupBy("dst", F.expr("hops + length AS hops"))
+            .agg(F.min("time").alias("time"), F.lit(True).alias("is_new"))
+        )
+        rivals = lookup_join(union_all(found), onward.select("dst"), "dst", "left_semi")
+        arrivals = onward.frame.union(rivals.withColumn("is_new", F.lit(False)))
+        frontier = save_step(_unbeaten(arrivals).where("is_new").drop("is_new"))
+        found.append(frontier.frame)
+    return union_all(found).groupBy(F.col("dst").alias("id")).agg(
         F.min("hops").alias("hops"), F.min("time").alias("reached_at")
     )
 
@@ -63,24 +77,24 @@ def _unbeaten(arrivals: DataFrame) -> DataFrame:
 def _skip_relays(first_hops: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges, with those that leave a chain of relays moved to its start and given a ``length``.
 
-    A relay has a single incoming edge. Laundering passes money through thousands of them, and
-    pointer jumping covers such a chain in a logarithmic number of steps. Relays that form a closed
-    circle can't be reached, and their edges are dropped.
+    A relay has a single sender, however many payments that makes. Laundering passes money through
+    thousands of them. The best way to catch an edge out of a relay is the last edge into it that is
+    no later, so the edges form a forest, and pointer jumping finds when each one's trail ``leaves``
+    the start of its chain. Relays in a closed circle can't be reached, and their edges are dropped.
     """
     relays = save(
-        union_all([first_hops.select("dst", "time"), edges])
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.count("*").alias("ways_in"), F.min("src").alias("src"), F.min("time").alias("time"))
-        .where("ways_in = 1")
-    )
-    entered = relays.select(F.col("id").alias("src"), F.col("time").alias("entered"))
-    chains = lookup_join(relays.frame, entered, "src", "left").select(
-        "id", F.when(F.col("entered") <= F.col("time"), F.col("src")).alias("parent")
+        union_all([first_hops.select("dst"), edges])
+        .groupBy(F.col("dst").alias("relay"))
+        .agg(((F.count("src") == F.count("*")) & (F.min("src") == F.max("src"))).alias("single"))
+        .where("single")
     )
-    places = jump_to_roots(chains)[-1].frame.withColumnRenamed("id", "src")
-    shortcuts = (
-        lookup_join(edges, places.join(entered.frame, "src"), "src", "left")
-        .where("entered IS NULL OR (arrived AND entered <= time)")
-        .selectExpr("nvl(target, src) AS src", "dst", "time", "int(nvl(distance, 0) + 1) AS length")
+    edge, before = F.struct("src", "dst", "time"), (-F.col("time")).alias("before")
+    leaving = edges.select(edge.alias("id"), F.col("src").alias("relay"), before)
+    entering = edges.select(edge.alias("parent"), F.col("dst").alias("relay"), before)
+    into_relays = lookup_join(entering, relays, "relay", "left_semi")
+    chains = with_next_event(leaving, into_relays, ["relay"], "before", ["parent"])
+    places = jump_to_roots(chains.select("id", "next_event.parent"))[-1].frame.where("arrived")
+    shortcuts = places.selectExpr(
+        "target.src", "id.dst", "target.time AS leaves", "id.time", "int(distance + 1) AS length"
     )
     return checkpoint(shortcuts)
