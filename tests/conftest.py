@@ -17,6 +17,7 @@ from tests.settings import AS_IF_LARGE, session_settings
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.ui.explainMode": "simple",
@@ -44,12 +45,12 @@ def at_any_size(request, spark):
 
 @pytest.fixture(scope="session")
 def sample_ledger() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def big_sample_ledger() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +61,9 @@ def awkward_ledger(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_ledger(tmp_path_factory) -> str:
     return write_ledger(tmp_path_factory.mktemp("empty"))
+
+
+def _sample(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
