@@ -55,7 +55,7 @@ _IS_ASCII_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 # In UTF-8, the other letters are the byte C3 followed by one of these.
 _ENDS_ACCENTED_LETTER = np.isin(_BYTES, [letter.encode()[-1] for letter in _LETTERS])
 
-_CACHED_WORDS = 2**19
+_CACHED_WORDS = 2**20
 _CACHED_LENGTH = 32
 
 

@@ -8,7 +8,6 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 from typing import Any, TypeVar
@@ -25,7 +24,7 @@ from ledgermill.storage.scratch import fresh_folder
 Values = TypeVar("Values", pa.Array, pa.RecordBatch)
 
 # Working on text takes many times its size, so it is taken in slices of at most this.
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 12 * 2**20
 _PACKAGE_ARCHIVE = "ledgermill-package.zip"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPING = threading.Lock()
@@ -70,9 +69,9 @@ def per_slice(compute: Callable[[pa.Array], pa.Array], column: Column, returns:
     work = _Work(SparkSession.active())
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with work.task():
-            for batch in batches:
-                yield from map(compute, slices(batch))
+        work.take_over_worker()
+        for batch in batches:
+            yield from map(compute, slices(batch))
 
     # The mark keeps Catalyst from running the function again for every filter on its result.
     return F.arrow_udf(in_slices, returns).asNondeterministic()(column)
@@ -93,9 +92,9 @@ def map_slices(
     work = _Work(frame.sparkSession)
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with work.task():
-            for batch in batches:
-                yield from map(compute, slices(batch))
+        work.take_over_worker()
+        for batch in batches:
+            yield from map(compute, slices(batch))
 
     return frame.mapInArrow(in_slices, schema)
 
@@ -108,9 +107,9 @@ def map_rows(
     kind = _arrow_type(schema)
 
     def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with work.task():
-            for rows in _in_lots(compute(_tuples(batches))):
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
+        work.take_over_worker()
+        for rows in _in_lots(compute(_tuples(batches))):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
 
     return frame.mapInArrow(streamed, schema)
 
@@ -127,16 +126,15 @@ class _Work:
             spark.conf.set(_BATCH_BYTES, _SLICE_BYTES * 3 // 4)
         self._id = uuid.uuid4()
 
-    @contextmanager
-    def task(self) -> Iterator[None]:
+    def take_over_worker(self) -> None:
+        """Free what the worker still holds of other work."""
         if _Work._last_in_worker != self._id:
             _Work._last_in_worker = self._id
             for cache in _CACHES:
                 cache.cache_clear()
             gc.collect()
-        yield
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
