@@ -7,6 +7,7 @@ Modularity discounts the ties that a vertex's volume alone would explain.
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,78 +16,88 @@ from ledgermill.functions.numbers import sum_or_zero
 from ledgermill.graph.edges import both_directions, compose, relabel
 from ledgermill.operators.frames import union_all
 from ledgermill.operators.joins import SkewedSide, lookup_join
-from ledgermill.storage.scratch import Saved, checkpoint, save
+from ledgermill.storage.scratch import Saved, save, save_step
 
-_SWEEPS_PER_LEVEL = 3
-_FINAL_SWEEPS = 2
-# A level that adds less modularity than this is the last.
-_MIN_GAIN = 0.02
+# Vertices have settled when all their best moves together would add less modularity than this.
+_TOLERANCE = 1e-3
+# A level hands over to the next when this share of what it could gain at first is left. The rest
+# is gained faster on smaller levels, or else on the next pass.
+_HANDOVER = 0.05
 
 
 def find_communities(edges: Saved) -> DataFrame:
     """Give each vertex (``id``) of a graph with edge ``weight`` the ``label`` of its community.
 
     On each level vertices move to the neighbouring community that suits them best. Then every
-    community becomes one vertex of the next, smaller level. At the end the original vertices get
-    another chance to move, which corrects early mistakes. Direction plays no role.
+    community becomes one vertex of the next, smaller level. After the last level the original
+    vertices may move again, which corrects early mistakes. Such passes are repeated until both the
+    vertices and whole communities have settled. Direction plays no role.
     """
-    mappings = []
-    level = original = _Level(both_directions(edges.frame))
-    if not edges.rows:
-        return original.alone().select("id", "label")
-    while True:
-        mappings.append(level.improve(level.alone(), _SWEEPS_PER_LEVEL))
-        finer, level = level, _Level(relabel(level.arcs, mappings[-1]))
-        if level.modularity - finer.modularity < _MIN_GAIN:
-            break
-    merged = original.vertices.frame.join(compose(mappings), "id")
-    return original.improve(merged, _FINAL_SWEEPS).frame.select("id", "label")
+    original = _Level(both_directions(edges.frame))
+    members = original.alone()
+    while edges.rows and (moved := original.improve(members)) is not None:
+        level, mappings = original, []
+        while moved is not None:
+            mappings.append(moved)
+            level = _Level(relabel(level.arcs, moved))
+            moved = level.improve(level.alone())
+        members = save_step(original.vertices.frame.join(compose(mappings), "id")).frame
+    return members.select("id", "label")
 
 
 class _Level:
     """An undirected graph, stored as arcs in both directions."""
 
     def __init__(self, arcs: DataFrame) -> None:
-        self.arcs = checkpoint(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        is_loop = F.col("src") == F.col("dst")
-        self.vertices = save(
-            self.arcs.groupBy(F.col("src").alias("id")).agg(
-                F.sum("weight").cast("double").alias("strength"),
-                F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("inside"),
-            ),
-            total=F.sum("strength"),
-            inside=F.sum("inside"),
-            squares=F.sum(F.col("strength") ** 2),
-        )
-
-    @property
-    def modularity(self) -> float:
-        """The modularity of having each of this level's vertices as a community."""
-        sums = self.vertices.measures
-        return sums["inside"] / sums["total"] - sums["squares"] / sums["total"] ** 2
+        self.arcs = save_step(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))).frame
+        strength = F.sum("weight").cast("double").alias("strength")
+        vertices = self.arcs.groupBy(F.col("src").alias("id")).agg(strength)
+        self.vertices = save(vertices, total=F.sum("strength"))
 
     def alone(self) -> DataFrame:
         return self.vertices.frame.withColumn("label", F.col("id"))
 
-    def improve(self, members: DataFrame, sweeps: int) -> Saved:
-        """Move the vertices (``id``, ``strength``, ``label``) between communities."""
-        for sweep in range(sweeps):
-            saved = save(self._sweep(members, to_larger=sweep % 2 == 0))
-            members = saved.frame
-        return saved
+    def improve(self, members: DataFrame) -> Saved | None:
+        """Better communities for the vertices (``id``, ``strength``, ``label``); None if settled.
+
+        Many vertices move at once: in turns only to larger or only to smaller communities, which
+        keeps them from trading places. Should their moves still cancel out, those are taken back
+        and fewer vertices move, so modularity only ever rises.
+        """
+        total = self.vertices.measures["total"]
+        standing, share = None, 1.0
+        for sweep in count():
+            # Up to a constant, modularity is the sum of the vertices' gains where they are.
+            appraised = save_step(
+                self._appraise(members),
+                modularity=F.round(F.sum("own_gain") / total, 9),
+                headroom=2 * F.sum(F.col("best_gain") - F.col("own_gain")) / total,
+            )
+            if standing is None:
+                enough = max(_TOLERANCE, _HANDOVER * appraised.measures["headroom"])
+            modularity = appraised.measures["modularity"]
+            if standing is None or modularity > standing.measures["modularity"]:
+                standing = appraised
+            elif modularity < standing.measures["modularity"]:
+                share /= 2
+            else:
+                share = min(2 * share, 0.5)
+            if standing.measures["headroom"] < enough:
+                return standing.select("id", "own.label") if sweep else None
+            in_turn = (F.col("best") > F.col("own")) == (sweep % 2 == 0)
+            is_drawn = F.pmod(F.xxhash64(F.lit(sweep), "id"), F.lit(2**32)) < share * 2**32
+            label = F.when(in_turn & is_drawn, F.col("best.label")).otherwise(F.col("own.label"))
+            members = standing.frame.select("id", "strength", label.alias("label"))
 
     @cached_property
     def _ties(self) -> SkewedSide:
         """Each vertex's ``id`` and ``strength`` beside every neighbour, to join on ``dst``."""
         arcs = self.arcs.where(F.col("src") != F.col("dst")).withColumnRenamed("src", "id")
         ties = lookup_join(arcs, self.vertices.select("id", "strength"), "id")
-        return SkewedSide(checkpoint(ties), "dst")
+        return SkewedSide(save(ties).frame, "dst")
 
-    def _sweep(self, members: DataFrame, to_larger: bool) -> DataFrame:
-        """Move every vertex whose best community is larger than its own, or else smaller.
-
-        All vertices move at once, and allowing one direction only keeps them from trading places.
-        """
+    def _appraise(self, members: DataFrame) -> DataFrame:
+        """Each vertex's ``own`` and ``best`` community, and its gain from being in either."""
         size = self.vertices.size
         volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
         placed = SkewedSide(members, "label").join_sized(volumes, size)
@@ -102,7 +113,9 @@ class _Level:
         others_volume = F.col("volume") - F.when(is_own, strength).otherwise(0)
         gain = F.col("weight") - strength * others_volume / self.vertices.measures["total"]
         community = F.struct("volume", F.xxhash64("label"), "label")
-        best = F.max_by(community, F.struct(gain, is_own, community))
-        own = F.max(F.when(is_own, community))
-        chosen = F.when((best > own) == to_larger, best).otherwise(own)
-        return options.groupBy("id", "strength").agg(chosen["label"].alias("label"))
+        return options.groupBy("id", "strength").agg(
+            F.max(F.when(is_own, community)).alias("own"),
+            F.max(F.when(is_own, gain)).alias("own_gain"),
+            F.max_by(community, F.struct(gain, is_own, community)).alias("best"),
+            F.max(gain).alias("best_gain"),
+        )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import SkewedSide, lookup_join
+from ledgermill.operators.numbering import number_rows
 from ledgermill.storage.scratch import Saved, checkpoint, save
 
 
@@ -24,18 +25,22 @@ class Graph:
     edges: Saved
 
     @classmethod
-    def from_pairs(cls, pairs: DataFrame) -> Graph:
-        """Build a graph from distinct pairs of names in ``src`` and ``dst``."""
+    def from_pairs(cls, pairs: DataFrame, stable_ids: bool = False) -> Graph:
+        """Build a graph from distinct pairs of names in ``src`` and ``dst``.
+
+        With ``stable_ids`` the vertices are numbered by name, whatever the partitioning, at the
+        cost of a sort. An algorithm needs that if it breaks ties by id.
+        """
         pairs = checkpoint(pairs)
         ends = pairs.select(F.posexplode(F.array("src", "dst")).alias("is_dst", "name"))
-        vertices = save(
-            ends.groupBy("name")
-            .agg(
-                F.count_if(F.col("is_dst") == 1).alias("in_degree"),
-                F.count_if(F.col("is_dst") == 0).alias("out_degree"),
-            )
-            .withColumn("id", F.monotonically_increasing_id())
+        names = ends.groupBy("name").agg(
+            F.count_if(F.col("is_dst") == 1).alias("in_degree"),
+            F.count_if(F.col("is_dst") == 0).alias("out_degree"),
         )
+        if stable_ids:
+            vertices = save(number_rows(names, ["name"], "id"))
+        else:
+            vertices = save(names.withColumn("id", F.monotonically_increasing_id()))
         ids = vertices.select(F.col("name").alias("id"), F.col("id").alias("label"))
         return cls(vertices, save(relabel(pairs, ids)))
 

@@ -104,7 +104,7 @@ def group_communities(txs: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.count("*").alias("weight"), F.sum("value").alias("value"))
     )
-    graph = Graph.from_pairs(ties)
+    graph = Graph.from_pairs(ties, stable_ids=True)
     scams = save(
         graph.vertices.frame.join(distinct_addresses(listings, "name"), "name").select(
             "id", F.lit(True).alias("listed")

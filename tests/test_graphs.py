@@ -16,6 +16,7 @@ from ledgermill.statements import statement
 from ledgermill.storage import scratch
 from tests.comparing import assert_matches_sql, assert_rows, fetch, rows_of
 from tests.ledgers import tx, write_ledger
+from tests.settings import session_settings
 
 PAIRS = "SELECT DISTINCT from_address, to_address FROM ledger_txs WHERE from_address <> to_address"
 
@@ -30,14 +31,18 @@ def any_ledger(request) -> str:
 @pytest.fixture
 def saved_steps(monkeypatch) -> list:
     """Gains an entry for each intermediate result that a job saves."""
-    taken, checkpoint = [], scratch.checkpoint
+    taken = []
 
-    def counting_checkpoint(frame):
-        taken.append(frame.columns)
-        assert len(taken) < 200, "the job doesn't converge"
-        return checkpoint(frame)
+    def counting(store):
+        def count_and_store(frame, **options):
+            taken.append(frame.columns)
+            assert len(taken) < 200, "the job doesn't converge"
+            return store(frame, **options)
 
-    monkeypatch.setattr(scratch, "checkpoint", counting_checkpoint)
+        return count_and_store
+
+    for name in ("checkpoint", "as_table"):
+        monkeypatch.setattr(scratch, name, counting(getattr(scratch, name)))
     return taken
 
 
@@ -196,6 +201,29 @@ def test_a_long_laundering_chain_is_traced_in_few_steps(spark, tmp_path, saved_s
     assert len(saved_steps) < 40
 
 
+def test_a_long_chain_with_several_payments_per_hop_is_traced_in_few_steps(
+    spark, tmp_path, saved_steps
+):
+    txs = [tx(f"r{n}", f"r{n + 1}", time=3 * n + late) for n in range(1_000) for late in (n % 5, 6)]
+    listings = [{"scam_id": "1", "address": "r0"}]
+    ledger = write_ledger(tmp_path, ledger_txs=txs, scam_listings=listings)
+    expected = trails_by_search(ledger, 50)
+    assert_rows(scam_network.scam_fund_tracing(spark, ledger), expected)
+    assert len(expected) == 1_000 and len(saved_steps) < 40
+
+
+def test_communities_do_not_depend_on_partitioning(spark, awkward_ledger):
+    def communities(partitions: str) -> list[tuple]:
+        settings = {
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        with session_settings(spark, settings):
+            return rows_of(network.address_communities(spark, awkward_ledger))
+
+    assert_rows(communities("1"), communities("4"))
+
+
 def test_planted_communities_are_found_despite_a_hub(spark, tmp_path, at_any_size):
     random = Random(0)
     groups = [[f"{letter}{n:02}" for n in range(12)] for letter in "abcde"]
