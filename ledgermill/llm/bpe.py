@@ -21,11 +21,14 @@ from pyspark.sql import Column
 from ledgermill.functions.columns import ColumnOrName, as_column
 from ledgermill.llm.documents import whole_text
 from ledgermill.llm.tokenizer import WORD_BPE, load_tokenizer, read_vocabulary, token_bytes
-from ledgermill.llm.workers import kept_in_worker, per_slice
+from ledgermill.llm.workers import kept_in_worker, per_slice, slices
 
 # A symbol with the end-of-word mark is spelt as one character, this far above the plain symbol.
 _WORD_END = 0x200
+# The automaton and the decoder leave a worker less room for its caches.
 _CACHED_PAIRS = 2**17
+_CACHED_WORDS = 2**19
+_DECODED_AT_ONCE = 2**20
 
 
 def encode(text: ColumnOrName, tokenizer_file: str = WORD_BPE) -> Column:
@@ -136,7 +139,7 @@ class PrefixEncoder:
 @kept_in_worker
 def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     merges = PrefixEncoder(json.loads(definition)["model"])
-    return load_tokenizer(definition).text_encoder(merges.encode)
+    return load_tokenizer(definition).text_encoder(merges.encode, _CACHED_WORDS)
 
 
 @kept_in_worker
@@ -160,4 +163,4 @@ def _decoder(definition: str) -> Callable[[pa.ListArray], pa.Array]:
         texts = [text[len(separator) :].decode(errors="replace") for text in joined.to_pylist()]
         return pa.array(texts, pa.string())
 
-    return decode_lists
+    return lambda lists: pa.concat_arrays(map(decode_lists, slices(lists, _DECODED_AT_ONCE)))

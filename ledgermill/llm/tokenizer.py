@@ -134,9 +134,11 @@ class Tokenizer:
         """The library's own ids for a pre-token in the vocabulary's alphabet."""
         return [piece.id for piece in self._pieces(word)]
 
-    def text_encoder(self, merge: Callable[[str], list[int]]) -> Callable[[pa.Array], pa.ListArray]:
+    def text_encoder(
+        self, merge: Callable[[str], list[int]], cached_words: int = _CACHED_WORDS
+    ) -> Callable[[pa.Array], pa.ListArray]:
         """A function from texts to lists of ids, which has ``merge`` encode the pre-tokens."""
-        known = _EncodedWords(self._specials, merge)
+        known = _EncodedWords(self._specials, merge, cached_words)
 
         def encode(texts: pa.Array) -> pa.ListArray:
             cut = self.pre_tokenize(texts)
@@ -160,14 +162,17 @@ class Tokenizer:
 class _EncodedWords(dict):
     """The ids of pre-tokens as 32-bit numbers, for as many pre-tokens as there is room."""
 
-    def __init__(self, specials: dict[bytes, int], merge: Callable[[str], list[int]]) -> None:
+    def __init__(
+        self, specials: dict[bytes, int], merge: Callable[[str], list[int]], room: int
+    ) -> None:
         super().__init__({text: np.int32(number).tobytes() for text, number in specials.items()})
         self._merge = merge
+        self._room = room
 
     def __missing__(self, pre_token: bytes) -> bytes:
         # Common words turn up early, so it is the latest arrivals that make room.
-        if len(self) >= _CACHED_WORDS:
-            for _ in range(_CACHED_WORDS // 4):
+        if len(self) >= self._room:
+            for _ in range(self._room // 4):
                 self.popitem()
         ids = array("i", self._merge(_in_letters(pre_token))).tobytes()
         if len(pre_token) <= _CACHED_LENGTH:

@@ -55,11 +55,11 @@ def kept_in_worker(build: Callable) -> Callable:
     return _CACHES[-1]
 
 
-def slices(values: Values) -> Iterator[Values]:
+def slices(values: Values, most_bytes: int = _SLICE_BYTES) -> Iterator[Values]:
     """The values in order, in pieces of a few megabytes. A single value is never cut."""
-    if len(values) > 1 and values.nbytes > _SLICE_BYTES:
-        yield from slices(values[: len(values) // 2])
-        yield from slices(values[len(values) // 2 :])
+    if len(values) > 1 and values.nbytes > most_bytes:
+        yield from slices(values[: len(values) // 2], most_bytes)
+        yield from slices(values[len(values) // 2 :], most_bytes)
     elif len(values):
         yield values
 
