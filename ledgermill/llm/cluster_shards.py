@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.workers import ship_package
@@ -20,20 +21,33 @@ _SAMPLED_PER_CHILD = 32
 _LLOYD_STEPS = 5
 # A shard with more than this share of its parent is a dense mass, which clustering can't divide.
 _LEAST_PROGRESS = 0.8
-_POINT = ("id", "draw", "vector")
+_POINT = ("id", "draw", "sketch")
+
+
+def sketch(vector: Column) -> Column:
+    """A finite, non-zero vector's direction in a byte per component: enough for finding the way."""
+    peak = F.greatest(F.array_max(vector).cast("double"), -F.array_min(vector).cast("double"))
+    peaks = F.array_repeat(peak, F.size(vector))
+    return F.zip_with(vector, peaks, lambda x, most: F.rint(x / most * 127).cast("byte"))
+
+
+def read_sketches(sketches: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches at length 1, and the greatest angle by which rounding can have turned each."""
+    matrix = _as_matrix(sketches)
+    lengths = np.linalg.norm(matrix, axis=1)
+    blur = np.arcsin(np.minimum(math.sqrt(matrix.shape[1]) / 2 / lengths, 1))
+    return matrix / lengths[:, None], blur
 
 
 def scaled_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors as doubles, scaled by powers of two so that no square overflows."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    matrix = _as_matrix(vectors)
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
     return np.ldexp(matrix, -exponents)
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:
-    """Vectors at length 1, in single precision, which is enough for finding the way."""
+    """Vectors at length 1, in single precision."""
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
@@ -62,83 +76,130 @@ class ShardPlan:
 
     A shard that is too large is divided by k-means, again and again. A vector goes to its nearest
     center, and to up to ``overlap - 1`` more if it is within ``radius`` of their boundary. Centers
-    are fitted on about 32 sampled vectors each, and at most 256 at once; every vector is assigned.
+    are fitted on 32 to 64 sampled vectors each, and at most 256 at once; every vector is assigned.
+
+    A mass of near copies can't be divided like that. Its vectors within ``core_angle`` of their
+    center form a core, and are known to be within twice that angle of each other.
     """
 
     size: int
     radius: float
     overlap: int
+    core_angle: float
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Refine the ``shard`` of each ``id``, ``draw`` (a hash) and ``vector``; one row per shard.
+        """Refine the ``shard`` of each ``id``, ``draw`` (a hash) and ``sketch``; one row per shard.
 
-        ``blocks`` is 1, or for a dense mass the number of blocks that it has to be cut into.
+        A shard that stays too large is cut into blocks. Each row has its ``block``, which has to
+        meet the shard's first ``partners`` blocks, and the name of its ``core``, mostly null.
         """
         ship_package(points.sparkSession)
-        members, finished = points.withColumn("parent_rows", F.lit(None).cast("long")), []
+        unplaced = {"parent_outer": F.lit(None).cast("long"), "is_central": F.lit(False)}
+        members, finished, crowds = points.withColumns(unplaced), [], []
+        outer, is_large = F.count_if(~F.col("is_central")), F.col("rows") > self.size
+        shrank = F.coalesce(outer <= _LEAST_PROGRESS * F.max("parent_outer"), F.lit(True))
         while True:
-            rows = F.count("*")
-            shrank = F.coalesce(rows <= _LEAST_PROGRESS * F.max("parent_rows"), F.lit(True))
             shards = save(
                 members.groupBy("shard").agg(
-                    rows.alias("rows"), ((rows > self.size) & shrank).alias("divide")
+                    F.count("*").alias("rows"),
+                    outer.alias("outer"),
+                    ((outer > self.size) & shrank).alias("divide"),
                 ),
                 dividing=F.count_if("divide"),
+                crowded=F.count_if(is_large & ~F.col("divide")),
             )
-            sized = lookup_join(members.select("shard", *_POINT), shards, "shard")
-            blocks = F.ceil(F.col("rows") / self.size).alias("blocks")
-            finished.append(sized.where("NOT divide").select("shard", *_POINT, blocks))
+            sized = lookup_join(members.select("shard", "is_central", *_POINT), shards, "shard")
+            one_block = ("0L AS block", "1L AS partners", "string(NULL) AS core")
+            finished.append(sized.where(~is_large).selectExpr("shard", *_POINT, *one_block))
+            if shards.measures["crowded"]:
+                crowds.append(sized.where(is_large & ~F.col("divide")))
             if not shards.measures["dividing"]:
-                return union_all(finished)
+                break
             members = as_table(self._divide(sized.where("divide")))
+        if crowds:
+            finished.append(self._cut_into_blocks(union_all(crowds)))
+        return union_all(finished)
+
+    def _cut_into_blocks(self, crowds: DataFrame) -> DataFrame:
+        """A shard's largest core fills its last blocks, which need not meet each other."""
+        name = F.concat(F.min("shard"), F.lit("/core")).alias("core")
+        cores = crowds.where("is_central").groupBy("id").agg(name)
+        crowds = as_table(crowds.select("shard", "rows", *_POINT).join(cores, "id", "left"))
+        largest = (
+            crowds.groupBy("shard", "core")
+            .agg(F.count("core").alias("rows"))
+            .groupBy("shard")
+            .agg(F.max(F.struct("rows", "core")).alias("largest"))
+        )
+        inner = F.ceil(F.col("largest.rows") / self.size)
+        outer = F.ceil((F.col("rows") - F.col("largest.rows")) / self.size)
+        is_inner = F.col("core") == F.col("largest.core")
+        block = F.when(is_inner, outer + F.pmod("draw", inner)).otherwise(F.pmod("draw", outer))
+        partners = F.when(is_inner, outer).otherwise(outer + inner)
+        return lookup_join(crowds, largest, "shard").select(
+            "shard", *_POINT, block.alias("block"), partners.alias("partners"), "core"
+        )
 
     def _divide(self, members: DataFrame) -> DataFrame:
-        half_full = F.ceil(2 * self.overlap * F.col("rows") / self.size)
+        half_full = F.ceil(2 * self.overlap * F.col("outer") / self.size)
         children = F.least(half_full, F.lit(_MOST_CHILDREN))
         # Each shard is dealt into lots as large as its sample, and the first lot is that sample.
-        lots = F.ceil(F.col("rows") / (_SAMPLED_PER_CHILD * children))
-        lot = F.pmod(F.xxhash64("shard", "draw"), lots)
+        # Outer vectors go to fewer lots, so that a central mass doesn't crowd them out of it.
+        lots, outer_lots = (
+            F.ceil(F.col(rows) / (_SAMPLED_PER_CHILD * children)) for rows in ("rows", "outer")
+        )
+        own_lots = F.when(F.col("is_central"), lots).otherwise(outer_lots)
+        lot = F.pmod(F.xxhash64("shard", "draw"), own_lots)
         members = members.withColumns({"children": children, "lots": lots, "lot": lot})
         centers = (
             members.where("lot = 0")
+            .select("shard", "children", "lots", "draw", "sketch")
             .groupBy("shard")
             .applyInArrow(lambda lot: self._fit(lot), "shard string, lots long, centers binary")
             .withColumn("lot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1)))
         )
-        in_lots = members.select("shard", "lot", "rows", *_POINT)
-        vector_type = members.schema["vector"].dataType.simpleString()
         return (
-            in_lots.groupBy("shard", "lot")
+            members.select("shard", "lot", F.col("outer").alias("parent_outer"), *_POINT)
+            .groupBy("shard", "lot")
             .cogroup(centers.groupBy("shard", "lot"))
             .applyInArrow(
                 lambda vectors, fitted: self._route(vectors, fitted),
-                f"shard string, parent_rows long, id long, draw long, vector {vector_type}",
+                "shard string, parent_outer long, id long, draw long, sketch array<byte>, "
+                "is_central boolean",
             )
         )
 
     def _fit(self, sample: pa.Table) -> pa.Table:
-        points = directions(scaled_vectors(sample.sort_by("draw")["vector"]))
+        points = directions(scaled_vectors(sample.sort_by("draw")["sketch"]))
         centers = cluster_centers(points, sample["children"][0].as_py(), 1.5 * self.radius)
         return sample.select(["shard", "lots"])[:1].append_column("centers", [[centers.tobytes()]])
 
     def _route(self, lot: pa.Table, fitted: pa.Table) -> pa.Table:
-        routed = lot.select(["shard", "rows", *_POINT])
-        routed = routed.rename_columns({"rows": "parent_rows"})
+        routed = lot.drop_columns("lot")
         if not len(lot) or not len(fitted):
-            return routed
-        points = directions(scaled_vectors(lot["vector"]))
-        centers = np.frombuffer(fitted["centers"][0].as_py(), np.float32)
+            return routed.append_column("is_central", [np.zeros(len(lot), bool)])
+        points, blur = read_sketches(lot["sketch"])
+        centers = np.frombuffer(fitted["centers"][0].as_py(), np.float32).astype(np.float64)
         centers = centers.reshape(-1, points.shape[1])
+        centers /= np.linalg.norm(centers, axis=1, keepdims=True)
         scores = points @ centers.T
         nearest = np.argsort(-scores, axis=1, kind="stable")[:, : self.overlap]
         lead = scores.max(axis=1, keepdims=True) - np.take_along_axis(scores, nearest, axis=1)
-        apart = np.linalg.norm(centers[nearest] - centers[nearest[:, :1]], axis=2)
+        apart = np.sqrt(np.maximum(2 - 2 * centers @ centers.T, 0))[nearest, nearest[:, :1]]
         rows, choices = np.nonzero(lead <= self.radius * apart)
-        parent = lot["shard"][0].as_py()
-        shards = [f"{parent}/{child}" for child in nearest[rows, choices]]
-        return routed.take(rows).set_column(0, "shard", [shards])
+        children, parent = nearest[rows, choices], lot["shard"][0].as_py()
+        farthest = np.arccos(np.clip(scores[rows, children], -1, 1)) + blur[rows]
+        return (
+            routed.take(rows)
+            .set_column(0, "shard", [[f"{parent}/{child}" for child in children]])
+            .append_column("is_central", [farthest < self.core_angle])
+        )
 
 
 def chord(cosine: float) -> float:
     """The distance of two directions with the given cosine."""
     return math.sqrt(2 - 2 * cosine)
+
+
+def _as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -6,11 +6,15 @@
 4. What it finds is verified in double precision, and counted in the first shard that both share.
 5. Some points are compared with all others. If too many of their links were missed, the whole is
    repeated with more overlap and a wider beam.
+
+The first three steps shuffle only sketches, of a byte per component. The core of a mass of near
+copies is counted as a whole: it is so narrow that the triangle inequality proves all its links.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from functools import partial
 
 import numpy as np
@@ -19,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.cluster_shards import ShardPlan, chord, directions, scaled_vectors
+from ledgermill.llm.cluster_shards import ShardPlan, chord, read_sketches, scaled_vectors, sketch
 from ledgermill.llm.groups import Forest, first_reachable, tiles
 from ledgermill.llm.pruned_graph import paired_products, range_search, robust_prune
 from ledgermill.llm.workers import map_slices
@@ -58,28 +62,31 @@ def group_similar_vectors(
     is_usable = F.isnotnull("label") & is_finite & F.exists(vector, lambda x: x != 0)
     # Two hashes, so that different vectors don't share a key even among billions.
     key = F.struct(*(F.xxhash64(F.lit(n), "label", vector).alias(f"hash{n}") for n in range(2)))
-    rows = embeddings.select("vec_id", "label", "embedding", F.when(is_usable, key).alias("key"))
     shard = F.to_json(F.struct("label", F.size(vector).alias("length")))
+    rows = embeddings.select(
+        "vec_id", shard.alias("shard"), vector.alias("vector"), F.when(is_usable, key).alias("key")
+    )
+    usable = rows.where(F.isnotnull("key"))
     points = as_table(
-        rows.where(F.isnotnull("key"))
-        .groupBy("key")
+        usable.groupBy("key")
         .agg(
-            F.first(shard).alias("shard"),
-            F.first(vector).alias("vector"),
+            F.first("shard").alias("shard"),
+            F.first(sketch(F.col("vector"))).alias("sketch"),
             F.min("vec_id").alias("first"),
             F.count("*").alias("copies"),
         )
         .withColumns({"id": F.monotonically_increasing_id(), "draw": F.col("key.hash0")})
     )
+    audited = points.orderBy("draw").limit(audit_size).select("id", "key", "draw", "shard")
+    probes = _with_vectors(audited, usable).toArrow()
 
-    effort = 1
+    effort, core_angle = 1, math.acos(min_cosine) / 2
     while True:
-        plan = ShardPlan(shard_size, effort * chord(min_cosine - _ROUNDING), effort * _OVERLAP)
-        found = save(_search(points, _build_graph(points, plan), min_cosine, effort * _BEAM)).frame
-        totals = save(
-            found.groupBy("id").agg(F.sum("points").alias("points"), F.sum("rows").alias("rows"))
-        ).frame
-        recall = _audit(points, totals, min_cosine, audit_size)
+        radius = effort * chord(min_cosine - _ROUNDING)
+        plan = ShardPlan(shard_size, radius, effort * _OVERLAP, core_angle)
+        found = _find_links(points, usable, plan.assign(points), min_cosine, effort * _BEAM)
+        totals = save(found.groupBy("id").agg(F.sum("rows").alias("rows"))).frame
+        recall = _audit(probes, usable, totals, min_cosine)
         log.info("Recall of the graph search at effort %d: %.4f", effort, recall)
         if recall >= min_recall:
             break
@@ -108,45 +115,77 @@ def group_similar_vectors(
     )
 
 
-def _build_graph(points: DataFrame, plan: ShardPlan) -> DataFrame:
-    """Each ``id`` with its united ``neighbours`` and the ``places`` (shards) where it lies."""
+def _find_links(
+    points: DataFrame, rows: DataFrame, members: DataFrame, min_cosine: float, beam: int
+) -> DataFrame:
+    """Per tile or core, and linked ``id``: to how many ``rows``, and a connected ``root``."""
+    candidates = as_table(_search(points, _build_graph(members), min_cosine, beam))
+    wanted = points.select("id", "key", "copies").join(candidates.select("id"), "id", "left_semi")
+    verified = (
+        candidates.join(_with_vectors(wanted, rows), "id")
+        .groupBy("shard", "low", "high")
+        .applyInArrow(lambda tile: _verify_tile(tile, min_cosine), "id long, rows long, root long")
+    )
+    return save(verified.union(_link_cores(points, members))).frame
+
+
+def _with_vectors(points: DataFrame, rows: DataFrame) -> DataFrame:
+    """Some points with their exact ``vector`` in place of their ``key``."""
+    copies = lookup_join(rows.select("key", "vector"), points, "key")
+    return copies.drop("key").dropDuplicates(["id"])
+
+
+def _link_cores(points: DataFrame, members: DataFrame) -> DataFrame:
+    in_cores = members.where(F.isnotnull("core")).select("id", "core").distinct()
+    in_cores = save(in_cores.join(points.select("id", "copies"), "id")).frame
+    cores = in_cores.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("id").alias("root"))
+    linked = lookup_join(in_cores, cores, "core")
+    return linked.select("id", (F.col("rows") - F.col("copies")).alias("rows"), "root")
+
+
+def _build_graph(members: DataFrame) -> DataFrame:
+    """Each ``id`` with its united ``neighbours``, its ``core`` and the ``places`` where it lies."""
     return (
-        plan.assign(points)
-        .withColumn("block", F.pmod("draw", "blocks"))
-        .groupBy("shard", "block")
-        .applyInArrow(_prune_block, "id long, shard string, blocks long, neighbours array<long>")
+        members.groupBy("shard", "block")
+        .applyInArrow(
+            _prune_block,
+            "shard string, id long, block long, partners long, core string, neighbours array<long>",
+        )
         .groupBy("id")
         .agg(
             F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
-            F.array_sort(F.collect_list(F.struct("shard", "blocks"))).alias("places"),
+            F.array_sort(F.collect_list(F.struct("shard", "block", "partners"))).alias("places"),
+            F.max("core").alias("core"),
         )
     )
 
 
 def _prune_block(block: pa.Table) -> pa.Table:
     block = block.sort_by("draw")
-    neighbours = robust_prune(directions(scaled_vectors(block["vector"])))
+    neighbours = robust_prune(read_sketches(block["sketch"])[0].astype(np.float32))
     offsets = np.append(0, (neighbours >= 0).sum(axis=1).cumsum()).astype(np.int32)
     lists = pa.ListArray.from_arrays(offsets, block["id"].to_numpy()[neighbours[neighbours >= 0]])
-    return block.select(["id", "shard", "blocks"]).append_column("neighbours", lists)
+    return block.drop_columns(["draw", "sketch"]).append_column("neighbours", lists)
 
 
 def _search(points: DataFrame, graph: DataFrame, min_cosine: float, beam: int) -> DataFrame:
-    """Per tile and linked ``id``: to how many ``points`` and ``rows``, and a connected ``root``."""
+    """Per tile, each ``id`` with candidates: its ``seat`` there, and theirs as bits of ``met``."""
+    # A core counts as a shard that comes before all others.
+    earlier = F.array_compact(F.array_append(F.slice("places.shard", 1, "rank"), F.col("core")))
     return (
-        points.select("id", "draw", "vector", "copies")
+        points.select("id", "draw", "sketch")
         .join(graph, "id")
         .select("*", F.posexplode("places").alias("rank", "place"))
+        .where("place.partners > 0")
         .select(
-            *("id", "draw", "vector", "copies", "neighbours", "place.shard"),
-            F.slice("places.shard", 1, F.col("rank")).alias("earlier_shards"),
-            F.pmod("draw", "place.blocks").alias("block"),
-            tiles(F.col("draw"), F.col("place.blocks")),
+            *("id", "draw", "sketch", "neighbours", "place.shard", "place.block"),
+            earlier.alias("earlier_shards"),
+            tiles(F.col("place.block"), F.col("place.partners")),
         )
         .groupBy("shard", "tile")
         .applyInArrow(
             lambda tile: _search_tile(tile, min_cosine, beam),
-            "id long, points long, rows long, root long",
+            "shard string, low int, high int, id long, seat long, met binary",
         )
     )
 
@@ -156,17 +195,26 @@ def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     tile = tile.sort_by([("block", "ascending"), ("draw", "ascending")]).combine_chunks()
     blocks, block = tile["tile"][0].as_py(), tile["block"].to_numpy()
     asking, asked = (np.flatnonzero(block == blocks[side]) for side in ("low", "high"))
-    left = right = asked[:0]
-    vectors = scaled_vectors(tile["vector"])
+    met = np.zeros((len(tile),) * 2, bool)
     if len(asking) and len(asked):
-        points = directions(vectors[asked])
-        queries = points if blocks["low"] == blocks["high"] else directions(vectors[asking])
-        met = np.zeros((len(tile),) * 2, bool)
-        edges = _edge_matrix(tile.take(asked))
-        query, point = range_search(points, edges, queries, min_cosine - _ROUNDING, beam)
+        sketches, blur = read_sketches(tile["sketch"])
+        least = math.cos(min(math.acos(min_cosine) + 2 * blur.max(), math.pi)) - _ROUNDING
+        points = sketches[asked].astype(np.float32)
+        queries = points if blocks["low"] == blocks["high"] else sketches[asking].astype(np.float32)
+        query, point = range_search(points, _edge_matrix(tile.take(asked)), queries, least, beam)
         met[asking[query], asked[point]] = True
-        left, right = np.nonzero(np.triu(met | met.T, 1) & ~_met_earlier(tile))
+        met = np.triu(met | met.T, 1) & ~_met_earlier(tile)
+    seats = np.flatnonzero(met.any(axis=0) | met.any(axis=1))
+    bits = pa.array(map(bytes, np.packbits(met[seats], axis=1)), pa.binary())
+    seated = tile.select(["shard", "tile", "id"]).take(seats).flatten()
+    return pa.table([*seated.columns, seats, bits], ["shard", "low", "high", "id", "seat", "met"])
+
 
+def _verify_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """Keep the candidates whose exact vectors are close enough, and reduce them to counts."""
+    bits = np.frombuffer(b"".join(tile["met"].to_pylist()), np.uint8).reshape(len(tile), -1)
+    left, right = np.nonzero(np.unpackbits(bits, axis=1)[:, tile["seat"].to_numpy()])
+    vectors = scaled_vectors(tile["vector"])
     lengths = np.linalg.norm(vectors, axis=1)
     cosine = paired_products(vectors, left, vectors, right) / (lengths[left] * lengths[right])
     left, right = left[cosine >= min_cosine], right[cosine >= min_cosine]
@@ -174,9 +222,8 @@ def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     forest.join(left, right)
     ends, others = np.append(left, right), np.append(right, left)
     rows = np.bincount(ends, tile["copies"].to_numpy()[others], len(tile)).astype(np.int64)
-    counts = {"points": np.bincount(ends, minlength=len(tile)), "rows": rows}
     roots = tile["id"].take(forest.roots())
-    return pa.table({"id": tile["id"], **counts, "root": roots}).filter(rows > 0)
+    return pa.table({"id": tile["id"], "rows": rows, "root": roots}).filter(rows > 0)
 
 
 def _edge_matrix(block: pa.Table) -> np.ndarray:
@@ -197,13 +244,13 @@ def _met_earlier(tile: pa.Table) -> np.ndarray:
     return lies_in @ lies_in.T > 0
 
 
-def _audit(points: DataFrame, totals: DataFrame, min_cosine: float, size: int) -> float:
+def _audit(probes: pa.Table, rows: DataFrame, totals: DataFrame, min_cosine: float) -> float:
     """The recall for some points against brute force: by link or by point, whichever is lower."""
-    probes = points.orderBy("draw").limit(size).select("id", "shard", "vector").toArrow()
     count = partial(_count_exactly, probes=probes, min_cosine=min_cosine)
-    found = F.coalesce("points", F.lit(0))
+    everyone = rows.select(F.col("key.hash0").alias("draw"), "shard", "vector")
+    found = F.coalesce("rows", F.lit(0))
     recall = (
-        map_slices(points.select("id", "shard", "vector"), count, "id long, exact long")
+        map_slices(everyone, count, "id long, exact long")
         .groupBy("id")
         .agg(F.sum("exact").alias("exact"))
         .join(totals, "id", "left")
@@ -213,13 +260,13 @@ def _audit(points: DataFrame, totals: DataFrame, min_cosine: float, size: int) -
 
 
 def _count_exactly(batch: pa.RecordBatch, probes: pa.Table, min_cosine: float) -> pa.RecordBatch:
-    ids, counts = probes["id"].to_numpy(), np.zeros(len(probes), np.int64)
+    draws, counts = probes["draw"].to_numpy(), np.zeros(len(probes), np.int64)
     for shard in set(probes["shard"].to_pylist()) & set(batch["shard"].unique().to_pylist()):
         asking = pc.indices_nonzero(pc.equal(probes["shard"], shard)).to_numpy()
         others = batch.filter(pc.equal(batch["shard"], shard))
         vectors = scaled_vectors(others["vector"])
-        lengths, other_ids = np.linalg.norm(vectors, axis=1), others["id"].to_numpy()
+        lengths, other_draws = np.linalg.norm(vectors, axis=1), others["draw"].to_numpy()
         for at, probe in zip(asking, scaled_vectors(probes["vector"].take(asking))):
             cosine = vectors @ probe / (lengths * np.linalg.norm(probe))
-            counts[at] = np.count_nonzero((cosine >= min_cosine) & (other_ids != ids[at]))
-    return pa.record_batch({"id": ids, "exact": counts}).filter(counts > 0)
+            counts[at] = np.count_nonzero((cosine >= min_cosine) & (other_draws != draws[at]))
+    return pa.record_batch({"id": probes["id"].to_numpy(), "exact": counts}).filter(counts > 0)

@@ -11,18 +11,18 @@ from ledgermill.operators.joins import lookup_join
 from ledgermill.storage.scratch import save
 
 
-def tiles(draw: Column, blocks: Column) -> Column:
-    """Generator: the tiles of a row in a crowd that is cut into ``blocks`` by a hash, ``draw``.
+def tiles(block: Column, partners: Column) -> Column:
+    """Generator: the tiles in which a row's ``block`` meets the first ``partners`` of its crowd.
 
-    A ``tile`` holds the blocks ``low`` and ``high``, so any two rows of the crowd meet in a tile
-    although no task gets more than two blocks.
+    A ``tile`` holds the blocks ``low`` and ``high``, so any two rows of the crowd can meet although
+    no task gets more than two blocks. There must be at least one partner.
     """
-    own = F.pmod(draw, blocks).cast("int")
+    own = block.cast("int")
 
     def with_block(other: Column) -> Column:
         return F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
 
-    others = F.sequence(F.lit(0), blocks.cast("int") - 1)
+    others = F.sequence(F.lit(0), partners.cast("int") - 1)
     return F.explode(F.transform(others, with_block)).alias("tile")
 
 

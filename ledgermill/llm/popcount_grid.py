@@ -90,9 +90,10 @@ def link_fingerprints(fingerprints: Saved, radius: int) -> DataFrame:
         .agg(F.ceil(F.count("*") / (share * block_points)).alias("blocks"))
         .where("blocks > 1")
     )
+    blocks = F.coalesce("blocks", F.lit(1))
     together = (
         lookup_join(in_cells(points), crowded, ["grid", "cell"], "left")
-        .select("grid", "cell", "id", tiles(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))))
+        .select("grid", "cell", "id", tiles(F.pmod(F.xxhash64("id"), blocks), blocks))
         .groupBy("grid", "cell", "tile")
         .agg(F.collect_list("id").alias("fingerprints"))
         .where(F.size("fingerprints") > 1)

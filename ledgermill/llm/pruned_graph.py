@@ -21,6 +21,8 @@ def robust_prune(points: np.ndarray) -> np.ndarray:
 
     The nearest remaining candidate becomes a neighbour. It covers the candidates that are closer to
     it, by the factor alpha, than to the point, so the edges that stay lead in different directions.
+    One more edge leads to the nearest earlier point, as if the points were inserted one by one.
+    That connects the graph even where tight clumps fill all their members' candidate lists.
     """
     squared = np.maximum(2 - 2 * points @ points.T, 0)
     np.fill_diagonal(squared, np.inf)
@@ -34,7 +36,8 @@ def robust_prune(points: np.ndarray) -> np.ndarray:
         neighbours[:, place] = np.where(remaining[everyone, first], chosen, -1)
         remaining[everyone, first] = False
         remaining &= _ALPHA**2 * squared[chosen[:, None], candidates] >= from_point
-    return neighbours
+    nearest_earlier = np.where(everyone < everyone[:, None], squared, np.inf).argmin(axis=1)
+    return np.column_stack([neighbours, np.append(-1, nearest_earlier[1:])])
 
 
 def range_search(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.llm import embedding_dedup
-from ledgermill.llm.cluster_shards import directions
+from ledgermill.llm.cluster_shards import ShardPlan, chord, directions, read_sketches, sketch
 from ledgermill.llm.embedding_dedup import group_similar_vectors
 from ledgermill.llm.pruned_graph import range_search, robust_prune
 from tests.comparing import assert_rows
@@ -70,6 +70,39 @@ def test_links_are_found_across_shards_and_within_a_dense_mass(spark, as_if_larg
     assert sum(row[:4] == wanted for row, wanted in zip(found, expected)) >= 0.99 * len(ids)
 
 
+def test_a_core_is_counted_exactly_and_meets_only_the_vectors_around_it(spark, at_any_size):
+    chance = np.random.default_rng(3)
+    vectors = with_near_copies(chance, 200, [0] * 1500, 0.02)
+    fringe = vectors[0] + chance.normal(0, 0.19, (40, 32))
+    vectors = np.vstack([vectors, fringe, vectors[300:310]])
+    table, links = table_of(spark, vectors), exact_links(vectors).sum(axis=1)
+    found = sorted(group_similar_vectors(table, shard_size=100).collect())
+    assert [row.n_links for row in found] == links.tolist()
+
+    named = {"id": F.col("vec_id"), "draw": F.xxhash64("vec_id"), "shard": F.lit("all")}
+    points = table.withColumns({**named, "sketch": sketch(F.col("embedding"))})
+    members = ShardPlan(100, chord(0.98), 2, math.acos(0.98) / 2).assign(points)
+    assert members.agg(F.sum("partners")).first()[0] < 4 * len(vectors)
+
+
+def test_a_sketch_is_turned_by_no_more_than_its_blur(spark):
+    vectors = np.random.default_rng(4).standard_cauchy((200, 32))
+    sketches = table_of(spark, vectors).select(sketch(F.col("embedding"))).toArrow()[0]
+    turned, blur = read_sketches(sketches)
+    cosines = (turned * vectors).sum(axis=1) / np.linalg.norm(vectors, axis=1)
+    assert (np.arccos(cosines) <= blur).all() and blur.max() < 0.023
+
+
+def test_tight_clumps_within_range_of_each_other_are_connected():
+    chance = np.random.default_rng(5)
+    clumps = with_near_copies(chance, 1, [0] * 11, 0.03)
+    points = directions(np.repeat(clumps, 60, axis=0) + chance.normal(0, 1e-3, (720, 32)))
+    neighbours = robust_prune(points)
+    edges = np.zeros((720, 720), bool)
+    edges[np.nonzero(neighbours >= 0)[0], neighbours[neighbours >= 0]] = True
+    assert len(range_search(points, edges | edges.T, points, 0.98, beam=12)[0]) == 720**2
+
+
 def test_a_failed_audit_widens_the_search(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "_OVERLAP", 1)
     vectors = with_near_copies(np.random.default_rng(1), 300, list(range(300)), 0.17)
