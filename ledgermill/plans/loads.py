@@ -7,7 +7,9 @@ the earlier load and a failed one leaves it in place. Lines that can't be used g
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import utc_month
@@ -19,10 +21,12 @@ from ledgermill.sources.records import (
     CONTRACT_WIDTH,
     TX_TIME,
     Rule,
+    judge_lines,
     needs_quoting,
     sift_lines,
     typed_fields,
 )
+from ledgermill.storage.scratch import as_table
 from ledgermill.storage.versions import open_output
 
 
@@ -33,10 +37,9 @@ def load_transactions(
 
     A line needs 15 fields and a readable time. Any other unreadable number becomes null.
     """
-    usable, rejected = sift_lines(read_numbered_lines(spark, data_dir, TRANSACTION), TX_TIME)
-    typed = usable.select("line_id", *typed_fields(TRANSACTION)).select(
-        "line_id", utc_month().alias("month"), *TRANSACTION.names
-    )
+    lines = read_numbered_lines(spark, data_dir, TRANSACTION)
+    usable, rejected = _parse_once(lines, TX_TIME, typed_fields(TRANSACTION))
+    typed = usable.select("line_id", utc_month().alias("month"), *TRANSACTION.names)
     # Rebalancing gives quiet months few files and splits busy ones over many tasks.
     tables = {"transactions": typed.hint("rebalance", "month"), "rejected": rejected}
     output = open_output(spark, output_dir, "transactions")
@@ -48,11 +51,11 @@ def load_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     The hashes take most of a block's space and are rarely read. ``line_id`` joins the two tables.
     """
-    usable, rejected = sift_lines(read_numbered_lines(spark, data_dir, BLOCK), BLOCK_WIDTH)
-    slim_columns = [name for name in BLOCK.names if name not in HASH_COLUMNS]
+    lines = read_numbered_lines(spark, data_dir, BLOCK)
+    usable, rejected = _parse_once(lines, BLOCK_WIDTH, typed_fields(BLOCK))
     tables = {
-        "blocks": usable.select("line_id", *typed_fields(BLOCK, slim_columns)),
-        "hashes": usable.select("line_id", *typed_fields(BLOCK, HASH_COLUMNS)),
+        "blocks": usable.drop(*HASH_COLUMNS),
+        "hashes": usable.select("line_id", *HASH_COLUMNS),
         "rejected": rejected,
     }
     return open_output(spark, output_dir, "blocks").publish(tables)["blocks"]
@@ -65,12 +68,9 @@ def load_contracts(spark: SparkSession, data_dir: str, output_dir: str | None =
     such lines; here they are loaded and marked as ``recovered``.
     """
     lines = read_numbered_lines(spark, data_dir, CONTRACT)
-    usable, rejected = sift_lines(lines, CONTRACT_WIDTH, quoted=True)
-    recovered = needs_quoting(CONTRACT).alias("recovered")
-    tables = {
-        "contracts": usable.select("line_id", *typed_fields(CONTRACT), recovered),
-        "rejected": rejected,
-    }
+    columns = [*typed_fields(CONTRACT), needs_quoting(CONTRACT).alias("recovered")]
+    usable, rejected = _parse_once(lines, CONTRACT_WIDTH, columns, quoted=True)
+    tables = {"contracts": usable, "rejected": rejected}
     return open_output(spark, output_dir, "contracts").publish(tables)["contracts"]
 
 
@@ -89,3 +89,17 @@ def quarantine_bad_lines(
         find_bad_lines(read_numbered_lines(spark, data_dir, layout), layout) for layout in LAYOUTS
     )
     return open_output(spark, output_dir, "quarantine").publish({"lines": bad_lines})["lines"]
+
+
+def _parse_once(
+    lines: DataFrame, rule: Rule, columns: Sequence[Column], quoted: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The usable lines as ``columns``, and the rejected lines, from one pass over an export.
+
+    All tables of a load thus see the same lines, and each reads only its own columns again.
+    """
+    rejected = F.when(F.isnotnull("reason"), F.struct(*lines.columns, "reason")).alias("rejected")
+    judged = judge_lines(lines, rule, quoted)
+    parsed = as_table(judged.select("line_id", *columns, rejected), compression="snappy")
+    is_usable = F.isnull("rejected.reason")
+    return parsed.where(is_usable).drop("rejected"), parsed.where(~is_usable).select("rejected.*")

@@ -100,11 +100,15 @@ def first_fault(spark: SparkSession, layout: Layout, needs: Sequence[str] = ())
     return fault
 
 
+def judge_lines(lines: DataFrame, rule: Rule, quoted: bool = False) -> DataFrame:
+    """All lines with their ``fields``, and the ``reason`` why they are unusable, else null."""
+    fault = first_fault(lines.sparkSession, rule.layout, rule.needs)
+    return with_fields(lines, quoted).withColumn("reason", fault)
+
+
 def sift_lines(lines: DataFrame, rule: Rule, quoted: bool = False) -> tuple[DataFrame, DataFrame]:
     """Divide lines into the usable ones, with ``fields``, and the rest, with a ``reason``."""
-    fault = first_fault(lines.sparkSession, rule.layout, rule.needs)
-    judged = with_fields(lines, quoted).withColumn("reason", fault)
-    usable = F.isnull("reason")
+    judged, usable = judge_lines(lines, rule, quoted), F.isnull("reason")
     return judged.where(usable).drop("reason"), judged.where(~usable).drop("fields")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import lookup_join
+from ledgermill.plans import loads
 from ledgermill.reports import activity, addresses, contracts, footprint, gas, miners, scam_inflow
 from ledgermill.settings import BROADCAST_BYTES
 from ledgermill.sources.tables import TXS
@@ -41,6 +42,20 @@ def test_each_export_is_scanned_and_split_once(spark, sample_ledger, plan_of, re
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("load", [loads.load_transactions, loads.load_blocks, loads.load_contracts])
+def test_a_load_reads_every_line_once(spark, awkward_ledger, monkeypatch, load):
+    read, exports, seen = loads.read_numbered_lines, [], spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: seen.add(1) is None, "boolean").asNondeterministic()
+
+    def read_and_tally(*arguments):
+        exports.append(read(*arguments))
+        return exports[-1].where(tally())
+
+    monkeypatch.setattr(loads, "read_numbered_lines", read_and_tally)
+    load(spark, awkward_ledger)
+    assert seen.value == exports[0].count() > 0
+
+
 def test_fields_that_a_report_does_not_need_are_not_parsed(spark, sample_ledger, plan_of):
     assert "decimal" not in plan_of(activity.monthly_tx_count(spark, sample_ledger))
 
