@@ -1,4 +1,4 @@
-"""Converting the nested-array result files of earlier runs into tables."""
+"""Converting the nested-array result files of earlier runs into tables, and comparing them."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import month_start
 from ledgermill.functions.numbers import ratio
+from ledgermill.operators.asof import with_next_event
 from ledgermill.operators.frames import union_all
 from ledgermill.sources.uploads import (
     NUMBER,
     STRING,
     body_records,
     count_value,
+    dated_uploads,
     has_shape,
     read_uploads,
     string_value,
@@ -23,6 +25,7 @@ from ledgermill.sources.uploads import (
 )
 from ledgermill.storage.parallel import side_by_side
 from ledgermill.storage.runs import Run
+from ledgermill.storage.scratch import checkpoint
 
 # Rankings of contracts carried this constant beside each total.
 _CONTRACT_MARKER = "ct"
@@ -143,3 +146,50 @@ def parse_old_uploads(
     unreadable = uploads.where(~has_shape()).select("object_path", body_bytes)
     Run(spark, "parse_old_uploads", output_dir).write_csv("unreadable", unreadable)
     return list_figures(uploads)
+
+
+def pair_reruns(uploads: DataFrame) -> DataFrame:
+    """Each readable, dated ``object_path`` with the ``previous_path`` of its bucket, job and file.
+
+    Unreadable uploads in between are passed over, and the first upload of a file has no row.
+    """
+    series = ["bucket_name", "job_name", "file_name"]
+    second = F.unix_seconds(F.concat("run_time", F.lit("Z")).cast("timestamp"))
+    runs = checkpoint(dated_uploads(uploads.where(has_shape())).withColumn("second", second))
+    just_after = runs.withColumn("second", F.col("second") + 1)
+    return (
+        with_next_event(just_after, runs, series, "second", ["object_path"])
+        .where(F.isnotnull("next_event"))
+        .select("next_event.object_path", F.col("object_path").alias("previous_path"))
+    )
+
+
+def compare_reruns(uploads: DataFrame) -> DataFrame:
+    """One row per figure that an upload 'added', 'removed' or 'changed' against the one before.
+
+    A figure is known by ``record_key``, ``label`` (empty if there is none) and ``number_no``; if an
+    upload repeats it, the last record counts. Figures are compared as doubles.
+    """
+    pair, name = ["object_path", "previous_path"], ["record_key", "label", "number_no"]
+    sides = pair_reruns(uploads).withColumn("path", F.explode(F.array(*pair)))
+    figures = list_figures(uploads).withColumnRenamed("object_path", "path").fillna({"label": ""})
+
+    def last_in(upload: str) -> Column:
+        return F.max_by("figure", F.when(F.col("path") == F.col(upload), F.col("record_no")))
+
+    old, new = F.col("old_figure"), F.col("new_figure")
+    outcome = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    return (
+        figures.join(sides, "path")
+        .groupBy(*pair, *name)
+        .agg(
+            last_in("previous_path").alias("old_figure"), last_in("object_path").alias("new_figure")
+        )
+        .where(~old.eqNullSafe(new))
+        .select("object_path", *name, "previous_path", outcome.alias("outcome"), old, new)
+    )
+
+
+def old_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that each rerun added to, removed from or changed in an uploaded result."""
+    return compare_reruns(read_uploads(spark, data_dir))

@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import present
 from ledgermill.functions.text import join_fields, split_fields, strip_punctuation, strip_tokens
 from ledgermill.operators.joins import lookup_join
-from ledgermill.sources.uploads import read_uploads
-
-# <bucket>/<job><dd-MM-yyyy_HH:mm:ss>/<file>
-_RUN_PATH = (
-    r"\A(?<bucket>[^/]*)/(?<job>[^/]*)"
-    r"(?<day>[0-9]{2})-(?<month>[0-9]{2})-(?<year>(?!0000)[0-9]{4})"
-    r"_(?<time>(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])/(?<file>[^/]*)\z"
-)
+from ledgermill.sources.uploads import dated_uploads, read_uploads
 
 
 def find_latest_runs(uploads: DataFrame) -> DataFrame:
@@ -24,21 +16,7 @@ def find_latest_runs(uploads: DataFrame) -> DataFrame:
     A file is ``outdated`` if its job has run since without uploading it. Folders that don't end
     in a real date and time, such as renamed ones, are ignored.
     """
-
-    def part(template: str) -> Column:
-        return F.regexp_replace("object_path", _RUN_PATH, template)
-
-    # Times stay text: in this form they sort correctly, and no time zone can shift or skip them.
-    date = "${year}-${month}-${day}"
-    runs = uploads.where(
-        F.col("object_path").rlike(_RUN_PATH) & present(part(date).try_cast("date"))
-    ).select(
-        part("${bucket}").alias("bucket_name"),
-        part("${job}").alias("job_name"),
-        part("${file}").alias("file_name"),
-        part(date + " ${time}").alias("run_time"),
-        "object_path",
-    )
+    runs = dated_uploads(uploads)
     job = ["bucket_name", "job_name"]
     files = runs.groupBy(*job, "file_name").agg(
         F.count("*").alias("run_count"),

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import present
 from ledgermill.functions.numbers import parse_amount
 from ledgermill.sources.tables import UPLOADS
 from ledgermill.storage.files import join_path
@@ -24,6 +25,13 @@ NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _SCALAR = f"(?:{NUMBER}|{STRING})"
 _LONGEST_STRING = str(2**31 - 1)
 
+# <bucket>/<job><dd-MM-yyyy_HH:mm:ss>/<file>
+_RUN_PATH = (
+    r"\A(?<bucket>[^/]*)/(?<job>[^/]*)"
+    r"(?<day>[0-9]{2})-(?<month>[0-9]{2})-(?<year>(?!0000)[0-9]{4})"
+    r"_(?<time>(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])/(?<file>[^/]*)\z"
+)
+
 
 def read_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Each upload's ``object_path`` and ``body``, from the table or else from the files themselves.
@@ -45,6 +53,28 @@ def read_uploads(spark: SparkSession, root: str) -> DataFrame:
     return bodies.union(empty.withColumn("body", F.lit("")))
 
 
+def dated_uploads(uploads: DataFrame) -> DataFrame:
+    """The parts of each ``object_path`` whose run folder ends in a real date and time.
+
+    They are ``bucket_name``, ``job_name``, ``file_name`` and ``run_time``.
+    """
+
+    def part(template: str) -> Column:
+        return F.regexp_replace("object_path", _RUN_PATH, template)
+
+    # Times stay text: in this form they sort correctly, and no time zone can shift or skip them.
+    date = "${year}-${month}-${day}"
+    return uploads.where(
+        F.col("object_path").rlike(_RUN_PATH) & present(part(date).try_cast("date"))
+    ).select(
+        part("${bucket}").alias("bucket_name"),
+        part("${job}").alias("job_name"),
+        part("${file}").alias("file_name"),
+        part(date + " ${time}").alias("run_time"),
+        "object_path",
+    )
+
+
 def tuple_of(*elements: str) -> str:
     """The pattern of a JSON array with exactly these elements."""
     return rf"\[{_SPACE}" + f"{_SPACE},{_SPACE}".join(elements) + rf"{_SPACE}\]"
