@@ -13,7 +13,7 @@ from ledgermill.catalog import CATALOG
 from ledgermill.session import build_session
 from ledgermill.sources.layouts import LAYOUTS
 from ledgermill.sources.object_store import ObjectStore
-from ledgermill.sources.records import declare_header
+from ledgermill.sources.records import declaring_headers
 from ledgermill.storage.runs import Run
 from ledgermill.storage.scratch import releasing_tables
 
@@ -42,12 +42,10 @@ def main(argv: Sequence[str] | None = None, catalog: Catalog = CATALOG) -> None:
     spark = build_session(f"ledgermill {args.job}")
     for location in filter(None, (args.data_dir, args.output_dir)):
         store.attach(spark, location)
-    for export, line in args.header:
-        declare_header(spark, _EXPORTS[export], line)
 
     job = catalog[args.job]
     options = {name: getattr(args, name) for name in _options(job)}
-    with releasing_tables(spark):
+    with releasing_tables(spark), declaring_headers(spark, dict(args.header)):
         result = job(spark, args.data_dir, **options)
         if args.format or (args.output_dir and "output_dir" not in options):
             result = _store(Run(spark, args.job, args.output_dir), result, args.format)

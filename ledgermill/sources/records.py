@@ -6,7 +6,8 @@ stops checking the number of fields once columns are pruned.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,15 +77,32 @@ def needs_quoting(layout: Layout) -> Column:
     return F.array_size(split_fields("line")) != layout.width
 
 
-def declare_header(spark: SparkSession, layout: Layout, line: str) -> None:
-    """Have all jobs of a session take this line for a header, for exports with other names."""
-    spark.conf.set(_HEADER_SETTING + layout.export, line)
+@contextmanager
+def declaring_headers(spark: SparkSession, lines: Mapping[str, str]) -> Iterator[None]:
+    """Have the jobs called in a block take these lines, by export name, for headers."""
+    settings = {_HEADER_SETTING + export: line for export, line in lines.items()}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, line in settings.items():
+        spark.conf.set(key, line)
+    try:
+        yield
+    finally:
+        for key, line in before.items():
+            if line is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, line)
+
+
+def declared_header(spark: SparkSession, layout: Layout) -> str | None:
+    """The header line that the session has been given for an export, if any."""
+    return spark.conf.get(_HEADER_SETTING + layout.export, None)
 
 
 def is_header(spark: SparkSession, layout: Layout) -> Column:
     """True for a line whose fields hold their own names, and for the declared header."""
     has_own_names = all_of(*(raw_field(layout, name) == name for name in layout.header_fields))
-    declared = spark.conf.get(_HEADER_SETTING + layout.export, None)
+    declared = declared_header(spark, layout)
     return has_own_names if declared is None else has_own_names | (F.col("line") == declared)
 
 
