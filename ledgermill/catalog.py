@@ -14,13 +14,24 @@ from ledgermill.models import (
     scam_categories,
     sender_segments,
 )
-from ledgermill.plans import export_jobs, extracts, incremental, loads, merges, old_uploads
+from ledgermill.plans import (
+    export_jobs,
+    export_profile,
+    extracts,
+    incremental,
+    loads,
+    merges,
+    old_uploads,
+    tokens,
+)
 from ledgermill.reports import (
     activity,
     addresses,
     blocks,
     contracts,
+    deployers,
     estimates,
+    fees,
     footprint,
     gas,
     miners,
@@ -43,6 +54,7 @@ _JOBS = (
     export_jobs.gas_trends_job,
     export_jobs.block_footprint_job,
     export_jobs.run_all_reports,
+    export_profile.export_profile_job,
     extracts.block_storage_savings,
     extracts.scam_category_trend,
     extracts.scam_ranking,
@@ -58,6 +70,8 @@ _JOBS = (
     merges.merge_scam_list,
     old_uploads.old_uploads_to_csv,
     old_uploads.parse_old_uploads,
+    old_uploads.old_run_changes,
+    tokens.token_balances_job,
     activity.monthly_tx_count,
     activity.monthly_avg_value,
     activity.recipient_mix_rollup,
@@ -78,10 +92,12 @@ _JOBS = (
     contracts.contract_clone_families,
     contracts.contract_method_calls,
     contracts.similar_contracts,
+    deployers.contract_deployers,
     estimates.approx_active_addresses,
     estimates.approx_value_quantiles,
     estimates.heavy_recipients,
     estimates.approx_audience_overlap,
+    fees.paid_fee_bounds,
     footprint.block_hex_lengths,
     footprint.hex_column_redundancy,
     gas.monthly_gas_price,
