@@ -8,21 +8,18 @@ them out by its line of the matrix, and each shard permutes what it receives.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermill.llm.hypergeometric import take_from_bins
 from ledgermill.operators.joins import lookup_join
 from ledgermill.settings import SHUFFLE_PARTITIONS
-from ledgermill.storage.files import create_file, join_path
-from ledgermill.storage.scratch import as_table, fresh_folder
+from ledgermill.storage.scratch import as_table, save
 
 # monotonically_increasing_id() keeps a row's position in its partition in this many low bits.
 _POSITION_BITS = 33
 _SLICES_PER_TASK = 8
+_LINES_PER_TASK = 64
 
 
 def shuffle_into_shards(frame: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -46,7 +43,7 @@ def shuffle_into_shards(frame: DataFrame, shards: int, seed: int = 0) -> DataFra
     dealt = lookup_join(permuted, _communication_matrix(permuted, shards, seed), "source").select(
         "row",
         "place",
-        F.size(F.filter("ends", lambda end: end <= position)).alias("shard"),
+        _ends_passed(position, shards).alias("shard"),
         F.xxhash64(F.lit(~seed), "place").alias("draw"),
     )
     return _permute_shards(dealt, shards).select(
@@ -61,38 +58,63 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def draw_matrix(
-    partition_rows: Iterable[int], shard_rows: Iterable[int], seed: int
-) -> Iterator[list[int]]:
-    """For one partition after the other, how many of its rows go to each shard.
+def draw_matrix(sources: DataFrame, totals: DataFrame) -> DataFrame:
+    """For each ``source`` partition its ``line``: how many of its ``rows`` go to each shard.
 
-    A partition takes its places without replacement from those that the shards have left.
+    ``totals`` has a ``seed`` and the ``line`` of all partitions together; each of its rows gives a
+    matrix. Half of the partitions take their places from that line without replacement, the others
+    get the rest, and so on down to single partitions. The lines of a level are drawn in parallel.
     """
-    # Unlike NumPy's newer generators, this one draws from more than a billion places.
-    random, free = np.random.RandomState(seed % 2**32), list(shard_rows)
-    for rows in partition_rows:
-        line, elsewhere = [], sum(free)
-        for shard, places in enumerate(free):
-            elsewhere -= places
-            line.append(int(random.hypergeometric(places, elsewhere, rows)) if rows else 0)
-            free[shard] -= line[-1]
-            rows -= line[-1]
-        yield line
+    counted = save(sources, last=F.max("source"))
+    levels = (counted.measures["last"] or 0).bit_length()
+    halves = save(
+        counted.frame.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
+        .groupBy("level", F.expr("shiftright(source, level + 1) AS source"))
+        .agg(F.expr("sum(if(getbit(source, level) = 0, rows, 0)) AS first_rows"))
+    )
+    key = F.xxhash64("seed", "level", "source")
+    first = take_from_bins(F.col("line"), F.col("first_rows"), key)
+    second = F.zip_with("line", "first", lambda both, one: both - one)
+    most_tasks = SHUFFLE_PARTITIONS.of(sources.sparkSession)
+
+    lines = totals.withColumn("source", F.lit(0))
+    for depth in range(levels):
+        if 2**depth > _LINES_PER_TASK:
+            lines = lines.repartition(min(2**depth // _LINES_PER_TASK, most_tasks), "source")
+        own_halves = halves.where(F.col("level") == levels - 1 - depth, rows=2**depth)
+        lines = (
+            lookup_join(lines, own_halves, "source")
+            .withColumn("first", first)
+            .select("seed", "source", F.posexplode(F.array("first", second)).alias("half", "line"))
+            .select("seed", (2 * F.col("source") + F.col("half")).alias("source"), "line")
+        )
+    return lines.join(counted.frame, "source", "left_semi").select("seed", "source", "line")
 
 
 def _communication_matrix(permuted: DataFrame, shards: int, seed: int) -> DataFrame:
     """Per ``source`` partition, the positions at which its rows for each shard end."""
-    spark = permuted.sparkSession
-    sizes = dict(sorted(permuted.groupBy("source").count().collect()))
-    least, larger = divmod(sum(sizes.values()), shards)
-    matrix = draw_matrix(sizes.values(), [least + (n < larger) for n in range(shards)], seed)
-    lines = (
-        json.dumps({"source": source, "ends": np.cumsum(line).tolist()}).encode() + b"\n"
-        for source, line in zip(sizes, matrix)
+    sources = save(permuted.groupBy("source").agg(F.count("*").alias("rows")), total=F.sum("rows"))
+    least, larger = divmod(sources.measures["total"] or 0, shards)
+    totals = permuted.sparkSession.range(1, numPartitions=1).select(
+        F.lit(seed).alias("seed"),
+        F.expr(f"transform(sequence(1, {shards}), n -> {least}L + int(n <= {larger})) AS line"),
     )
-    path = join_path(fresh_folder(spark), "matrix.json")
-    create_file(spark, path, lines)
-    return spark.read.json(path, "source int, ends array<long>", mode="FAILFAST")
+
+    def add_end(ends: Column, rows: Column) -> Column:
+        return F.array_append(ends, F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(0)) + rows)
+
+    ends = F.aggregate("line", F.array().cast("array<bigint>"), add_end)
+    return draw_matrix(sources.frame, totals).select("source", ends.alias("ends"))
+
+
+def _ends_passed(position: Column, shards: int) -> Column:
+    """How many of the ``ends`` are at or before a position, by binary search."""
+    steps = F.lit([2**power for power in reversed(range(shards.bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get("ends", passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _permute_shards(dealt: DataFrame, shards: int) -> DataFrame:

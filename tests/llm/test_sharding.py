@@ -9,12 +9,29 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ledgermill.llm.hypergeometric import hypergeometric
 from ledgermill.llm.sharding import draw_matrix, shuffle_into_shards, write_shards
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, no_documents, odd_rows
 
 
+def matrices(spark, partitions: list[int], shards: list[int], trials: int) -> np.ndarray:
+    sources = spark.createDataFrame(enumerate(partitions), "source int, rows long")
+    line = F.lit(shards).cast("array<long>")
+    totals = spark.range(trials).select(F.col("id").alias("seed"), line.alias("line"))
+    lines = [line for _, _, line in sorted(rows_of(draw_matrix(sources, totals)))]
+    return np.array(lines).reshape(trials, len(partitions), len(shards))
+
+
+def draws_from(spark, urns: list[tuple[int, int, int]], trials: int) -> np.ndarray:
+    urn = F.lit([list(each) for each in urns]).cast("array<array<long>>")[F.col("id") % len(urns)]
+    drawn = spark.range(trials * len(urns)).withColumn("urn", urn)
+    count = hypergeometric(*(F.col("urn")[at] for at in range(3)), F.col("id"))
+    return drawn.select(count.alias("count")).toArrow()["count"].to_numpy().reshape(trials, -1).T
+
+
 def test_every_row_gets_one_slot_and_shards_are_at_most_one_apart(spark, at_any_size):
     rows = odd_rows() + [(7, "a third of the rows are this one")] * 11
     docs = documents(spark, rows)
@@ -46,9 +63,29 @@ def test_the_order_is_random_and_follows_the_seed(spark):
     assert abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.05
 
 
-def test_the_matrix_has_the_distribution_of_a_uniform_shuffle():
+def test_single_draws_have_the_hypergeometric_distribution(spark):
+    urns = [(0, 0, 0), (5, 0, 3), (4, 4, 8), (1, 1, 1), (7, 3, 6), (1, 999, 500), (990, 10, 950)]
+    urns += [(3, 5000, 400), (300, 700, 450)]
+    trials = 20_000
+    for (good, bad, taken), drawn in zip(urns, draws_from(spark, urns, trials)):
+        ways = [math.comb(good, n) * math.comb(bad, taken - n) for n in range(taken + 1)]
+        chances = np.array([each / math.comb(good + bad, taken) for each in ways])
+        shares = np.bincount(drawn, minlength=taken + 1) / trials
+        assert not shares[chances == 0].any()
+        # Kolmogorov's bound, which chance exceeds once in a thousand times.
+        assert np.abs((shares - chances).cumsum()).max() < 1.95 / math.sqrt(trials)
+
+
+def test_draws_from_trillions_have_the_right_mean_and_spread(spark):
+    good, bad, taken = 10**12, 3 * 10**12, 2 * 10**12
+    (drawn,) = draws_from(spark, [(good, bad, taken)], 40_000)
+    standard = (drawn - taken // 4) / math.sqrt(taken * 1 / 4 * 3 / 4 * 1 / 2)
+    assert abs(standard.mean()) < 0.02 and abs(standard.std() - 1) < 0.02
+
+
+def test_the_matrix_has_the_distribution_of_a_uniform_shuffle(spark):
     partitions, shards, trials = [3, 1, 2], [2, 2, 2], 6000
-    draws = (tuple(map(tuple, draw_matrix(partitions, shards, seed))) for seed in range(trials))
+    draws = (tuple(map(tuple, each)) for each in matrices(spark, partitions, shards, trials))
     margins = math.prod(map(math.factorial, partitions + shards)) / math.factorial(6)
     covered = 0
     for matrix, count in Counter(draws).items():
@@ -58,9 +95,9 @@ def test_the_matrix_has_the_distribution_of_a_uniform_shuffle():
     assert covered == pytest.approx(1)
 
 
-def test_the_matrix_is_exact_for_billions_of_rows():
+def test_the_matrix_is_exact_for_billions_of_rows(spark):
     partitions, shards = [10**8] * 300 + [0, 8], [3_750_000_001] * 8
-    matrix = np.array(list(draw_matrix(partitions, shards, 0)))
+    (matrix,) = matrices(spark, partitions, shards, 1)
     assert matrix.sum(axis=1).tolist() == partitions and matrix.sum(axis=0).tolist() == shards
 
 
