@@ -77,7 +77,8 @@ def draw_matrix(sources: DataFrame, totals: DataFrame) -> DataFrame:
     second = F.zip_with("line", "first", lambda both, one: both - one)
     most_tasks = SHUFFLE_PARTITIONS.of(sources.sparkSession)
 
-    lines = totals.withColumn("source", F.lit(0))
+    # Catalyst would fold a plain constant into the first join, and leave that without a key.
+    lines = totals.withColumn("source", F.explode(F.array(F.lit(0))))
     for depth in range(levels):
         if 2**depth > _LINES_PER_TASK:
             lines = lines.repartition(min(2**depth // _LINES_PER_TASK, most_tasks), "source")

@@ -101,6 +101,12 @@ def test_the_matrix_is_exact_for_billions_of_rows(spark):
     assert matrix.sum(axis=1).tolist() == partitions and matrix.sum(axis=0).tolist() == shards
 
 
+def test_the_matrix_is_drawn_by_equi_joins_without_python(spark, capsys):
+    sources = spark.range(4).selectExpr("int(id) AS source", "5L AS rows")
+    draw_matrix(sources, spark.sql("SELECT 0 AS seed, array(10L, 10L) AS line")).explain()
+    assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", capsys.readouterr().out)
+
+
 def test_shards_are_written_in_slot_order_without_python(spark, tmp_path, capsys):
     sharded = shuffle_into_shards(spark.range(100), 3)
     sharded.explain()
