@@ -26,6 +26,29 @@ _STIRLING_ERRORS = [
 
 def hypergeometric(good: Column, bad: Column, taken: Column, key: Column) -> Column:
     """How many ``good`` items there are among those ``taken`` at random. All four are bigints."""
+    return _evaluated_once(
+        F.array(good, bad, taken, key), lambda urn: _draw(urn[0], urn[1], urn[2], urn[3])
+    )
+
+
+def take_from_bins(sizes: Column, taken: Column, key: Column) -> Column:
+    """For bins of the given ``sizes``, how many of the items ``taken`` at random come from each."""
+
+    def next_bin(so_far: Column, size: Column) -> Column:
+        def record(count: Column) -> Column:
+            counts = F.array_append(so_far.counts, count)
+            return _progress(so_far.items_left - size, so_far.wanted - count, counts)
+
+        own_key = F.xxhash64(key, F.size(so_far.counts))
+        count = hypergeometric(size, so_far.items_left - size, so_far.wanted, own_key)
+        return _evaluated_once(count, record)
+
+    items = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
+    start = _progress(items, taken, F.array().cast("array<bigint>"))
+    return F.aggregate(sizes, start, next_bin).counts
+
+
+def _draw(good: Column, bad: Column, taken: Column, key: Column) -> Column:
     least, most = F.greatest(taken - bad, F.lit(0)), F.least(taken, good)
     total = (good + bad).cast("double")
     mean = taken * F.try_divide(good, total)
@@ -35,12 +58,10 @@ def hypergeometric(good: Column, bad: Column, taken: Column, key: Column) -> Col
 
     def log_chance(shift: Column) -> Column:
         """Of the count ``mode + shift``, relative to that of the mode."""
-        return -(
-            _log_factorial_step(mode, shift)
-            + _log_factorial_step(good - mode, -shift)
-            + _log_factorial_step(taken - mode, -shift)
-            + _log_factorial_step(bad - taken + mode, shift)
-        )
+        # Good and bad items, taken and left: the chance is inverse to their four factorials.
+        at_mode = F.array(mode, good - mode, taken - mode, bad - taken + mode)
+        steps = F.zip_with(at_mode, F.array(shift, -shift, -shift, shift), _log_factorial_step)
+        return F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far - step)
 
     def propose(accepted: Column, number: Column) -> Column:
         height, offset = _uniform(key, number), _uniform(key, -number) - 0.5
@@ -57,23 +78,6 @@ def hypergeometric(good: Column, bad: Column, taken: Column, key: Column) -> Col
     return F.coalesce(drawn, F.raise_error("More items were to be taken than there are."))
 
 
-def take_from_bins(sizes: Column, taken: Column, key: Column) -> Column:
-    """For bins of the given ``sizes``, how many of the items ``taken`` at random come from each."""
-
-    def next_bin(so_far: Column, size: Column) -> Column:
-        def record(count: Column) -> Column:
-            counts = F.array_append(so_far.counts, count)
-            return _progress(so_far.items_left - size, so_far.wanted - count, counts)
-
-        own_key = F.xxhash64(key, F.size(so_far.counts))
-        count = hypergeometric(size, so_far.items_left - size, so_far.wanted, own_key)
-        return _evaluated_once(count, record)
-
-    items = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
-    start = _progress(items, taken, F.array().cast("array<bigint>"))
-    return F.aggregate(sizes, start, next_bin).counts
-
-
 def _progress(items_left: Column, wanted: Column, counts: Column) -> Column:
     return F.struct(items_left.alias("items_left"), wanted.alias("wanted"), counts.alias("counts"))
 
