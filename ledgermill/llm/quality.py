@@ -62,9 +62,10 @@ def judge_quality(
     It has ``base_failed`` with under ten words, as a null or empty text has, or with over a fifth
     of its words repeated. Any other is kept unless its Mahalanobis ``distance`` from its peers is
     above ``max_distance``. Peers are all that passed with the same ``lang`` and ``source``, where
-    null is a value like any other. Sources with fewer than ``min_peers`` are pooled by language; in
-    a pool that is still smaller there is no distance and nothing is an outlier. Documents with the
-    same statistics count as one peer, so that a mass of copies doesn't become the norm.
+    null is a value like any other. A source with fewer than ``min_peers`` is judged by all that
+    passed in its language, and a language with fewer by all that passed in the corpus. Only if the
+    whole corpus has fewer is there no distance and no outlier. Documents with the same statistics
+    count as one peer, so that a mass of copies doesn't become the norm.
 
     Every row, repeated or not, gives one row, with a ``row_key`` for finding it again. Other
     columns are ignored, and no rows give no rows.
@@ -95,14 +96,21 @@ def drop_low_quality(
 
 
 def _fit_peers(passed: DataFrame, min_peers: int) -> DataFrame:
-    """The ``model`` of each ``origin`` that has enough peers, alone or in its language's pool."""
-    points = save(passed.select("origin", "point").distinct()).frame
-    is_large = F.col("count") >= min_peers
-    own_source = F.when(is_large, F.col("origin.source")).alias("source")
-    group = F.struct("origin.lang", own_source, (~is_large).alias("pooled"))
-    origins = save(points.groupBy("origin").count().withColumn("group", group))
-    peers = save(lookup_join(points, origins, "origin").select("group", "point")).frame
-    models = fit_mcd(peers, list(_AXES.values())).where(F.col("model.points") >= min_peers)
+    """Each ``origin`` with the ``model`` of the narrowest group around it that has enough peers."""
+    lang, source, unset = F.col("origin.lang"), F.col("origin.source"), F.lit(None)
+    # The width keeps a null language or source apart from the group of all of them.
+    around = (
+        F.struct(F.lit(width).alias("width"), keys[0].alias("lang"), keys[1].alias("source"))
+        for width, keys in enumerate([(lang, source), (lang, unset), (unset, unset)])
+    )
+    group = F.explode(F.array(*around)).alias("group")
+    members = as_table(passed.select(group, "point").distinct())
+    large = members.groupBy("group").count().where(F.col("count") >= min_peers)
+    choices = lookup_join(passed.select("origin").distinct().select("*", group), large, "group")
+    origins = save(choices.groupBy("origin").agg(F.min("group").alias("group")))
+    chosen = origins.frame.select("group").distinct()
+    peers = save(lookup_join(members, chosen, "group", "left_semi")).frame
+    models = fit_mcd(peers, list(_AXES.values()))
     return lookup_join(origins.frame, models, "group").select("origin", "model")
 
 

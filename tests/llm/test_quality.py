@@ -73,6 +73,31 @@ def test_a_document_is_judged_by_its_own_language_and_source(spark):
     assert_rows(kept.select("doc_id", "text", "lang", "source"), good)
 
 
+def test_small_sources_and_rare_languages_are_judged_beside_large_ones(spark):
+    def table(seed: int) -> str:
+        return prose(seed).replace(" ", " | ")
+
+    good = [
+        *((n, prose(n, 60 + n), "en", f"news{n % 2}") for n in range(300)),
+        *((n, table(n), "de", "prices") for n in range(300, 360)),
+        # Tables are the norm in this language, though not in the corpus.
+        (360, table(360), "de", "blog"),
+        (361, prose(361), "en", "blog"),
+        (362, prose(362), "eu", "blog"),
+        (363, prose(363), None, None),
+    ]
+    bad = [
+        *((n, table(n), "en", "spam") for n in range(400, 405)),
+        *((n, table(n % 3), "en", "copies") for n in range(500, 700)),
+        *((n, table(700), "eu", f"mirror{n}") for n in range(700, 760)),
+        (760, table(760), None, None),
+        (761, prose(761), "de", "blog"),
+    ]
+    judged = judge_quality(documents(spark, good + bad))
+    expected = [(row[0], row in good, False, True) for row in good + bad]
+    assert_rows(judged.select("doc_id", "kept", "base_failed", F.isnotnull("distance")), expected)
+
+
 def exact_concentration(points: np.ndarray, start: np.ndarray) -> np.ndarray:
     subset = start
     for _ in range(50):
