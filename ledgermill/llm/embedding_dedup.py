@@ -4,8 +4,8 @@
 2. Each shard builds a graph, and a point's adjacency lists from all its shards are united.
 3. Every point searches the united graph, as far as it lies in each of the point's shards.
 4. What it finds is verified in double precision, and counted in the first shard that both share.
-5. Some points are compared with all others. If too many of their links were missed, the whole is
-   repeated with more overlap and a wider beam.
+5. Points are compared with all others until enough of them have turned out to have links. If too
+   many of those were missed, the whole is repeated with more overlap and a wider beam.
 
 The first three steps shuffle only sketches, of a byte per component. The core of a mass of near
 copies is counted as a whole: it is so narrow that the triangle inequality proves all its links.
@@ -20,13 +20,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgermill.llm.cluster_shards import ShardPlan, chord, read_sketches, scaled_vectors, sketch
 from ledgermill.llm.groups import Forest, first_reachable, tiles
 from ledgermill.llm.pruned_graph import paired_products, range_search, robust_prune
 from ledgermill.llm.workers import map_slices
+from ledgermill.operators.frames import union_all
 from ledgermill.operators.joins import lookup_join
 from ledgermill.storage.scratch import as_table, save
 
@@ -36,6 +37,9 @@ _BEAM = 12
 _OVERLAP = 2
 # The search, in single precision, passes on whatever comes this close to the threshold.
 _ROUNDING = 1e-4
+# A block of probes is sent to every task, so blocks stop doubling once they have this size.
+_PROBE_BYTES = 4 * 2**20
+_PROBES_PER_PRODUCT = 128
 
 
 def group_similar_vectors(
@@ -44,14 +48,20 @@ def group_similar_vectors(
     min_recall: float = 0.95,
     shard_size: int = 1024,
     audit_size: int = 1000,
+    audit_linked: int = 200,
 ) -> DataFrame:
     """Link vectors of equal ``label`` whose cosine is at least ``min_cosine``, and group them.
 
     Every row of ``vec_id``, ``embedding`` and ``label`` gives one row: ``vec_id``, ``n_links`` (the
     other rows linked to it), ``component_id`` (the least ``vec_id`` that links lead to, its own
-    included), ``kept`` (whether that is its own) and ``recall``. No link is below the threshold.
-    ``recall`` is the share of links found for ``audit_size`` vectors that were compared with all
-    others, and is at least ``min_recall``.
+    included), ``kept`` (whether that is its own), ``recall`` and ``audited_links``. No link is
+    below the threshold.
+
+    At least ``audit_size`` vectors are compared with all others, and more until ``audit_linked`` of
+    them have links and lie outside masses of near copies, or none is left. The rarer links are, the
+    nearer this comes to comparing all pairs. ``recall`` is the share found of the ``audited_links``
+    that these vectors have to unequal ones, or the share outside masses if that is lower. It is at
+    least ``min_recall``, or null if there were no links to find.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths don't link. Repeated rows link with each
@@ -77,18 +87,18 @@ def group_similar_vectors(
         )
         .withColumns({"id": F.monotonically_increasing_id(), "draw": F.col("key.hash0")})
     )
-    audited = points.orderBy("draw").limit(audit_size).select("id", "key", "draw", "shard")
-    probes = _with_vectors(audited, usable).toArrow()
+    audit = _Audit(points, usable, min_cosine, audit_size, audit_linked, shard_size)
 
     effort, core_angle = 1, math.acos(min_cosine) / 2
     while True:
         radius = effort * chord(min_cosine - _ROUNDING)
         plan = ShardPlan(shard_size, radius, effort * _OVERLAP, core_angle)
         found = _find_links(points, usable, plan.assign(points), min_cosine, effort * _BEAM)
-        totals = save(found.groupBy("id").agg(F.sum("rows").alias("rows"))).frame
-        recall = _audit(probes, usable, totals, min_cosine)
-        log.info("Recall of the graph search at effort %d: %.4f", effort, recall)
-        if recall >= min_recall:
+        sums = F.sum("rows").alias("rows"), F.max("in_core").alias("in_core")
+        totals = save(found.groupBy("id").agg(*sums)).frame
+        recall, audited_links = audit.measure(totals)
+        log.info("Recall of the search at effort %d: %s of %d links", effort, recall, audited_links)
+        if recall is None or recall >= min_recall:
             break
         if plan.radius > chord(-1) and effort * _BEAM > shard_size:
             raise RuntimeError(f"The graph search reaches a recall of only {recall:.3f}.")
@@ -111,14 +121,15 @@ def group_similar_vectors(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         F.coalesce(component_id == F.col("vec_id"), F.lit(False)).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
+        F.lit(audited_links).cast("long").alias("audited_links"),
     )
 
 
 def _find_links(
     points: DataFrame, rows: DataFrame, members: DataFrame, min_cosine: float, beam: int
 ) -> DataFrame:
-    """Per tile or core, and linked ``id``: to how many ``rows``, and a connected ``root``."""
+    """Per tile or core (``in_core``) and ``id``: its linked ``rows``, and a connected ``root``."""
     candidates = as_table(_search(points, _build_graph(members), min_cosine, beam))
     wanted = points.select("id", "key", "copies").join(candidates.select("id"), "id", "left_semi")
     verified = (
@@ -126,7 +137,8 @@ def _find_links(
         .groupBy("shard", "low", "high")
         .applyInArrow(lambda tile: _verify_tile(tile, min_cosine), "id long, rows long, root long")
     )
-    return save(verified.union(_link_cores(points, members))).frame
+    counted = _link_cores(points, members).withColumn("in_core", F.lit(True))
+    return save(verified.withColumn("in_core", F.lit(False)).union(counted)).frame
 
 
 def _with_vectors(points: DataFrame, rows: DataFrame) -> DataFrame:
@@ -244,19 +256,62 @@ def _met_earlier(tile: pa.Table) -> np.ndarray:
     return lies_in @ lies_in.T > 0
 
 
-def _audit(probes: pa.Table, rows: DataFrame, totals: DataFrame, min_cosine: float) -> float:
-    """The recall for some points against brute force: by link or by point, whichever is lower."""
-    count = partial(_count_exactly, probes=probes, min_cosine=min_cosine)
-    everyone = rows.select(F.col("key.hash0").alias("draw"), "shard", "vector")
-    found = F.coalesce("rows", F.lit(0))
-    recall = (
-        map_slices(everyone, count, "id long, exact long")
-        .groupBy("id")
-        .agg(F.sum("exact").alias("exact"))
-        .join(totals, "id", "left")
-        .agg(F.least(F.sum(found) / F.sum("exact"), F.avg(found / F.col("exact")), F.lit(1.0)))
-    )
-    return recall.first()[0]
+class _Audit:
+    """Links counted by brute force, for blocks of points in the order of their ``draw``."""
+
+    def __init__(
+        self,
+        points: DataFrame,
+        rows: DataFrame,
+        min_cosine: float,
+        block_size: int,
+        min_linked: int,
+        mass_size: int,
+    ) -> None:
+        self._waiting = points.select("id", "key", "draw", "shard")
+        self._rows, self._min_cosine = rows, min_cosine
+        self._block_size, self._min_linked, self._mass_size = block_size, min_linked, mass_size
+        self._counts: list[DataFrame] = []
+        self._count_block()
+
+    def measure(self, totals: DataFrame) -> tuple[float | None, int]:
+        """The recall of a search, null without links, and the number of links that it rests on."""
+        while True:
+            seen = self._compare(totals)
+            if seen.ordinary >= self._min_linked or self._waiting is None:
+                return seen.recall, seen.links or 0
+            self._count_block()
+
+    def _compare(self, totals: DataFrame) -> Row:
+        """The lowest recall by link or by point, of all probes or of those outside masses."""
+        found, exact = F.coalesce("rows", F.lit(0)), F.col("exact")
+        # The links of a mass are many and easy to find, and would hide the loss of all others.
+        is_ordinary = ~F.coalesce("in_core", F.lit(False)) & (exact < self._mass_size)
+
+        def recalls(among: Column) -> list[Column]:
+            hits, links = F.when(among, found), F.when(among, exact)
+            return [F.sum(hits) / F.sum(links), F.avg(hits / links)]
+
+        compared = union_all(self._counts).join(totals, "id", "left")
+        return compared.agg(
+            F.least(*recalls(F.lit(True)), *recalls(is_ordinary)).alias("recall"),
+            F.sum(exact).alias("links"),
+            F.count_if(is_ordinary).alias("ordinary"),
+        ).first()
+
+    def _count_block(self) -> None:
+        block = self._waiting.orderBy("draw").limit(self._block_size)
+        probes = _with_vectors(block, self._rows).toArrow()
+        count = partial(_count_exactly, probes=probes, min_cosine=self._min_cosine)
+        everyone = self._rows.select(F.col("key.hash0").alias("draw"), "shard", "vector")
+        counts = map_slices(everyone, count, "id long, exact long")
+        self._counts.append(save(counts.groupBy("id").agg(F.sum("exact").alias("exact"))).frame)
+        if len(probes) < max(self._block_size, 1):
+            self._waiting = None
+            return
+        self._waiting = self._waiting.where(F.col("draw") > pc.max(probes["draw"]).as_py())
+        if probes.nbytes < _PROBE_BYTES:
+            self._block_size *= 2
 
 
 def _count_exactly(batch: pa.RecordBatch, probes: pa.Table, min_cosine: float) -> pa.RecordBatch:
@@ -266,7 +321,8 @@ def _count_exactly(batch: pa.RecordBatch, probes: pa.Table, min_cosine: float) -
         others = batch.filter(pc.equal(batch["shard"], shard))
         vectors = scaled_vectors(others["vector"])
         lengths, other_draws = np.linalg.norm(vectors, axis=1), others["draw"].to_numpy()
-        for at, probe in zip(asking, scaled_vectors(probes["vector"].take(asking))):
-            cosine = vectors @ probe / (lengths * np.linalg.norm(probe))
-            counts[at] = np.count_nonzero((cosine >= min_cosine) & (other_draws != draws[at]))
+        for at in np.array_split(asking, math.ceil(len(asking) / _PROBES_PER_PRODUCT)):
+            block = scaled_vectors(probes["vector"].take(at))
+            cosine = block @ vectors.T / np.outer(np.linalg.norm(block, axis=1), lengths)
+            counts[at] = ((cosine >= min_cosine) & (other_draws != draws[at, None])).sum(axis=1)
     return pa.record_batch({"id": probes["id"].to_numpy(), "exact": counts}).filter(counts > 0)

@@ -55,7 +55,9 @@ def test_odd_vectors_labels_and_ids(spark):
     cases += [((n, vector, 1), (0, n, True)) for n, vector in enumerate(unusable, 20)]
     table = spark.createDataFrame([row for row, _ in cases], EMBEDDINGS)
     clashing = table.withColumns({name: F.lit("extra") for name in ("key", "id", "shard", "kept")})
-    assert_rows(group_similar_vectors(clashing), [(row[0], *result, 1.0) for row, result in cases])
+    # The chain has 4 links, and the three distinct vectors of label 3 have 2, 3 and 3.
+    expected = [(row[0], *result, 1.0, 12) for row, result in cases]
+    assert_rows(group_similar_vectors(clashing), expected)
 
 
 def test_links_are_found_across_shards_and_within_a_dense_mass(spark, as_if_large):
@@ -115,6 +117,28 @@ def test_a_failed_audit_widens_the_search(spark, monkeypatch):
     assert recalls[0] < 0.999 <= recalls[1]
 
 
+def test_the_audit_goes_on_until_it_has_met_rare_links(spark):
+    vectors = with_near_copies(np.random.default_rng(6), 120, [0, 1, 2], 0.05)
+    row = group_similar_vectors(table_of(spark, vectors), audit_size=20).first()
+    assert (row.recall, row.audited_links) == (1.0, exact_links(vectors).sum())
+
+
+def test_no_links_give_no_recall(spark):
+    row = group_similar_vectors(table_of(spark, np.eye(5))).first()
+    assert row.recall is None and row.audited_links == 0
+
+
+def test_a_mass_does_not_hide_the_links_lost_outside_it(spark, monkeypatch):
+    search, in_half = embedding_dedup._search, F.xxhash64("shard") % 2 == 0
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *args: search(*args).where(in_half))
+    chance = np.random.default_rng(1)
+    pairs = with_near_copies(chance, 300, list(range(300)), 0.17)
+    table = table_of(spark, np.vstack([pairs, with_near_copies(chance, 1, [0] * 300, 0.02)]))
+    found = sorted(group_similar_vectors(table, min_recall=0, shard_size=60).collect())
+    outside = sum(row.n_links for row in found[: len(pairs)]) / exact_links(pairs).sum()
+    assert outside < 1 and found[0].recall == pytest.approx(outside)
+
+
 def test_pruning_keeps_the_nearest_in_each_direction():
     angles = np.array([0, 0.1, 0.2, 0.3, -0.15, -0.25])
     neighbours = robust_prune(directions(np.column_stack([np.cos(angles), np.sin(angles)])))
