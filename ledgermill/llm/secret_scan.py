@@ -51,6 +51,14 @@ _PUBLIC_VALUE = re.compile(
 # then perhaps a number.
 _NAME_PART = re.compile(r"(?:[A-Z]*[a-z]+(?:[A-Z]+[a-z]{2,})*)?[A-Z]*[0-9]*")
 _NAME_SEPARATOR = re.compile(r"[_+=-]")
+# A key in one case has the shape of a name too. Shorter runs tokenize badly even in real names.
+_LETTER_RUN = re.compile(r"[a-z]{4,}|[A-Z]{4,}")
+_LEAST_LETTERS = 16
+_LEAST_DISTINCT_LETTERS = 8
+# Rare words tokenize as badly as keys by chance, the more so the shorter they are. So the limit on
+# characters per token is stricter by a share for each letter that is missing from this length.
+_TELLING_LETTERS = 24
+_STRICTER_PERCENT = 2.5
 
 # How byte-level vocabularies split a text before merging.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -75,6 +83,8 @@ def find_secrets(
     a password, token or key), ``access`` (a cloud access key id), ``hex`` (24 or more hex digits)
     and ``random`` (a string that is no digest or name and has under ``max_chars_per_token``). Spans
     of different kinds may overlap; they are sorted by start, and then in that order of kinds.
+    What is shaped like a name is ``random`` too if 16 or more of its letters have under that limit,
+    which is up to a fifth stricter below 24 letters; so short a key can still pass for a word.
     A null or empty text has none. Rows don't affect each other, and nothing is shuffled.
     """
     spans = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -135,11 +145,33 @@ def _scan(texts: pa.Array, ranks: str, limit: float) -> list[list[Span]]:
 
 
 def _looks_random(candidate: str, encoding: tiktoken.Encoding, limit: float) -> bool:
-    if _PUBLIC_VALUE.fullmatch(candidate) or all(map(_is_identifier, candidate.split("/"))):
+    if _PUBLIC_VALUE.fullmatch(candidate):
         return False
-    starts = range(0, len(candidate), _STRETCH_CHARS)
-    stretches = (candidate[start : start + _STRETCH_CHARS] for start in starts)
-    return len(candidate) < limit * sum(len(encoding.encode_ordinary(part)) for part in stretches)
+    names = candidate.split("/")
+    if all(map(_is_identifier, names)):
+        return any(_has_random_letters(name, encoding, limit) for name in names)
+    return len(candidate) < limit * _count_tokens(candidate, encoding)
+
+
+def _has_random_letters(name: str, encoding: tiktoken.Encoding, limit: float) -> bool:
+    """Whether a name's runs of letters tokenize like a key, together or any one by itself."""
+    if _PUBLIC_VALUE.fullmatch(name):
+        return False
+    # Capitals, digits and separators take many tokens in any name, so they are not counted as such.
+    runs = [run.lower() for run in _LETTER_RUN.findall(name)]
+    counts = [_count_tokens(run, encoding) for run in runs]
+    for letters, tokens in [("".join(runs), sum(counts)), *zip(runs, counts)]:
+        if len(letters) >= _LEAST_LETTERS and len(set(letters)) >= _LEAST_DISTINCT_LETTERS:
+            percent = 100 - _STRICTER_PERCENT * max(_TELLING_LETTERS - len(letters), 0)
+            if 100 * len(letters) < percent * limit * tokens:
+                return True
+    return False
+
+
+def _count_tokens(text: str, encoding: tiktoken.Encoding) -> int:
+    starts = range(0, len(text), _STRETCH_CHARS)
+    stretches = (text[start : start + _STRETCH_CHARS] for start in starts)
+    return sum(len(encoding.encode_ordinary(part)) for part in stretches)
 
 
 def _is_identifier(name: str) -> bool:

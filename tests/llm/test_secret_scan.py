@@ -74,6 +74,19 @@ def test_random_strings_of_unknown_form_are_found(spark):
     assert hits >= 0.98 * len(keys)
 
 
+def test_random_keys_in_one_case_are_found_but_rare_words_are_not(spark):
+    # These keys and words are made up for the test.
+    key = "qzkxvbnwjfplmxcdwqjz"
+    keys = [key, f"{key.upper()}42", "QZKX-VBNW-JFPL-MXCD", f"hooks/production_service_{key}"]
+    words = ["einpfauaueinchpf", "SQLITE_DBCONFIG_DQS_DDL", "en-de-fr-es-nl-pl-cz-sv", "q" * 30]
+    expected = [[("random", 0, len(key))] for key in keys] + [[]] * len(words)
+    assert spans_of(spark, keys + words) == expected
+
+    chance, alphabets = random.Random(2), [string.ascii_lowercase, string.ascii_uppercase] * 150
+    keys = ["".join(chance.choices(letters, k=chance.randint(24, 60))) for letters in alphabets]
+    assert sum(map(bool, spans_of(spark, keys))) >= 0.95 * len(keys)
+
+
 def test_digests_names_and_words_are_not_random(spark):
     digest = hashlib.sha256(b"made up")
     harmless = [
