@@ -79,10 +79,11 @@ def find_secrets(
 ) -> Column:
     """The secrets of a whole text, as an array of ``kind``, ``start`` and ``end``.
 
-    Positions are code points from 0, without the end. The kinds are ``assign`` (the value given to
-    a password, token or key), ``access`` (a cloud access key id), ``hex`` (24 or more hex digits)
-    and ``random`` (a string that is no digest or name and has under ``max_chars_per_token``). Spans
-    of different kinds may overlap; they are sorted by start, and then in that order of kinds.
+    Positions are code points from 0, without the end. The kinds are ``assign`` (a password, token
+    or key being given a value, from that word to the end of the value), ``access`` (a cloud access
+    key id), ``hex`` (24 or more hex digits) and ``random`` (a string that is no digest or name and
+    has under ``max_chars_per_token``). Spans of different kinds may overlap; they are sorted by
+    start, and then in that order of kinds.
     What is shaped like a name is ``random`` too if 16 or more of its letters have under that limit,
     which is up to a fifth stricter below 24 letters; so short a key can still pass for a word.
     A null or empty text has none. Rows don't affect each other, and nothing is shuffled.
@@ -106,8 +107,9 @@ def redact_secrets(
 
     Overlapping secrets become one placeholder. If there is a column ``n_chars``, a changed text
     gets its new length there. Rows without a secret, null texts among them, stay as they are.
+    Of an assignment only the value is replaced.
     """
-    scan = _scanner(ranks_file, max_chars_per_token)
+    scan = _scanner(ranks_file, max_chars_per_token, values_only=True)
 
     def redact(texts: pa.Array) -> pa.Array:
         changed = [
@@ -125,14 +127,17 @@ def redact_secrets(
     return scanned.select(row.alias("row")).select("row.*")
 
 
-def _scanner(ranks_file: str, limit: float) -> Callable[[pa.Array], list[list[Span]]]:
-    return partial(_scan, ranks=read_vocabulary(ranks_file), limit=limit)
+def _scanner(
+    ranks_file: str, limit: float, values_only: bool = False
+) -> Callable[[pa.Array], list[list[Span]]]:
+    return partial(_scan, ranks=read_vocabulary(ranks_file), limit=limit, values_only=values_only)
 
 
-def _scan(texts: pa.Array, ranks: str, limit: float) -> list[list[Span]]:
+def _scan(texts: pa.Array, ranks: str, limit: float, values_only: bool) -> list[list[Span]]:
     encoding, found = _encoding(ranks), [[] for _ in range(len(texts))]
     for kind, (pattern, least_length) in _KINDS.items():
         matcher = re.compile(pattern, re.ASCII)
+        spanned_group = matcher.groups if values_only else 0
         # Arrow's matcher is far faster but gives no positions, so it only picks the texts.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             for match in matcher.finditer(texts[row].as_py()):
@@ -140,7 +145,7 @@ def _scan(texts: pa.Array, ranks: str, limit: float) -> list[list[Span]]:
                 if len(secret) < least_length:
                     continue
                 if kind != "random" or _looks_random(secret, encoding, limit):
-                    found[row].append(Span(kind, *match.span(matcher.groups)))
+                    found[row].append(Span(kind, *match.span(spanned_group)))
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 

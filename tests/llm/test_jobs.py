@@ -49,7 +49,7 @@ def test_reports_digest_what_the_operators_return(spark, folder_of):
     found = jobs.encoded_documents(spark, folder).where("doc_id < 3")
     assert_rows(found, [*encoded, (2, 0, nothing, nothing)])
     secrets = [(doc_id, 0, 0, 0, nothing, "", 0) for doc_id in (1, 2)]
-    secrets.append((3, 1, 0, 0, sha256("assign:8:14"), "assign:8:14", 0))
+    secrets.append((3, 1, 0, 0, sha256("assign:0:14"), "assign:0:14", 0))
     assert_rows(jobs.document_secrets(spark, folder), secrets)
     sharded = jobs.sharded_documents(spark, folder).where("doc_id < 3").drop("shard", "slot")
     expected = [(1, 13, zlib.crc32(b"Token=hello!"), "rows", None), (2, 1, 0, "rows", None)]

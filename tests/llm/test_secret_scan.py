@@ -31,7 +31,7 @@ def plain_spans(text: str) -> list[tuple]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -41,12 +41,12 @@ def plain_spans(text: str) -> list[tuple]:
 
 def test_spans_are_in_code_points_and_obey_the_least_lengths(spark):
     cases = {
-        "😀é API_KEY' :  \"abc.de\"": [("assign", 16, 22)],
+        "😀é API_KEY' :  \"abc.de\"": [("assign", 3, 22)],
         "password=abcde passwd:\tabcdef to\u212aen=abcdef": [],
-        f"token={HEX}": [("assign", 6, 30), ("hex", 6, 30)],
+        f"token={HEX}": [("assign", 0, 30), ("hex", 6, 30)],
         f"{HEX[1:]} {ACCESS[:-1]}": [],
         f"é {ACCESS}": [("access", 2, 22)],
-        "secret=token=abcdef": [("assign", 7, 19)],
+        "secret=token=abcdef": [("assign", 0, 19)],
         "": [],
         None: [],
     }
@@ -54,6 +54,14 @@ def test_spans_are_in_code_points_and_obey_the_least_lengths(spark):
     assert [[span for span in spans if span[0] != "random"] for spans in found] == [*cases.values()]
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_redacted(spark):
+    # This password is made up for the test.
+    text = 'é db_Password": "hunter2" ok'
+    assert spans_of(spark, [text]) == [[("assign", 5, 24)]]
+    redacted = redact_secrets(documents(spark, [(1, text)]))
+    assert_rows(redacted.select("text"), [('é db_Password": "[REDACTED]" ok',)])
+
+
 def test_the_patterns_find_what_a_plain_scan_finds(spark):
     chance = random.Random(0)
     bits = ["Token", "apikey", "=", ":", " ", "'", "abc", "é", "\n", HEX[:12], "AKIA", "MADEUP42"]
