@@ -6,16 +6,13 @@ Modularity discounts the ties that a vertex's volume alone would explain.
 
 from __future__ import annotations
 
-from functools import cached_property
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.numbers import sum_or_zero
-from ledgermill.graph.edges import both_directions, compose, relabel
-from ledgermill.operators.frames import union_all
-from ledgermill.operators.joins import SkewedSide, lookup_join
+from ledgermill.graph.edges import both_directions, compose
+from ledgermill.graph.ties import Ties, list_members
 from ledgermill.storage.scratch import Saved, save, save_step
 
 # Vertices have settled when all their best moves together would add less modularity than this.
@@ -33,45 +30,53 @@ def find_communities(edges: Saved) -> DataFrame:
     vertices may move again, which corrects early mistakes. Such passes are repeated until both the
     vertices and whole communities have settled. Direction plays no role.
     """
+    if not edges.rows:
+        return edges.frame.selectExpr("src AS id", "src AS label")
     original = _Level(both_directions(edges.frame))
     members = original.alone()
-    while edges.rows and (moved := original.improve(members)) is not None:
+    while (moved := original.improve(members)) is not None:
         level, mappings = original, []
         while moved is not None:
-            mappings.append(moved)
-            level = _Level(relabel(level.arcs, moved))
+            mappings.append(save_step(list_members(moved)))
+            level = _Level(level.ties.between_communities(moved), mappings[-1].frame)
             moved = level.improve(level.alone())
         members = save_step(original.vertices.frame.join(compose(mappings), "id")).frame
     return members.select("id", "label")
 
 
 class _Level:
-    """An undirected graph, stored as arcs in both directions."""
+    """An undirected graph, given as arcs in both directions.
 
-    def __init__(self, arcs: DataFrame) -> None:
-        self.arcs = save_step(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))).frame
-        strength = F.sum("weight").cast("double").alias("strength")
-        vertices = self.arcs.groupBy(F.col("src").alias("id")).agg(strength)
+    Above the first level, a vertex has the strength of the ``members`` that bear it as ``label``.
+    """
+
+    def __init__(self, arcs: DataFrame, members: DataFrame | None = None) -> None:
+        summed = save_step(arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        if members is None:
+            members = summed.frame.selectExpr("src AS label", "weight AS strength")
+        strength = F.sum("strength").cast("double").alias("strength")
+        vertices = members.groupBy(F.col("label").alias("id")).agg(strength)
         self.vertices = save(vertices, total=F.sum("strength"))
+        self.ties = Ties(summed.where(F.col("src") != F.col("dst")), self.vertices)
 
     def alone(self) -> DataFrame:
         return self.vertices.frame.withColumn("label", F.col("id"))
 
-    def improve(self, members: DataFrame) -> Saved | None:
+    def improve(self, members: DataFrame) -> DataFrame | None:
         """Better communities for the vertices (``id``, ``strength``, ``label``); None if settled.
 
         Many vertices move at once: in turns only to larger or only to smaller communities, which
         keeps them from trading places. Should their moves still cancel out, those are taken back
-        and fewer vertices move, so modularity only ever rises.
+        and fewer vertices move, so modularity only ever rises. The result is in blocks.
         """
         total = self.vertices.measures["total"]
-        standing, share = None, 1.0
+        placed, standing, share = self.ties.place(members), None, 1.0
         for sweep in count():
             # Up to a constant, modularity is the sum of the vertices' gains where they are.
-            appraised = save_step(
-                self._appraise(members),
+            appraised = save(
+                self.ties.sweep(placed, sweep - 1, share),
                 modularity=F.round(F.sum("own_gain") / total, 9),
-                headroom=2 * F.sum(F.col("best_gain") - F.col("own_gain")) / total,
+                headroom=2 * F.sum("extra_gain") / total,
             )
             if standing is None:
                 enough = max(_TOLERANCE, _HANDOVER * appraised.measures["headroom"])
@@ -83,39 +88,5 @@ class _Level:
             else:
                 share = min(2 * share, 0.5)
             if standing.measures["headroom"] < enough:
-                return standing.select("id", "own.label") if sweep else None
-            in_turn = (F.col("best") > F.col("own")) == (sweep % 2 == 0)
-            is_drawn = F.pmod(F.xxhash64(F.lit(sweep), "id"), F.lit(2**32)) < share * 2**32
-            label = F.when(in_turn & is_drawn, F.col("best.label")).otherwise(F.col("own.label"))
-            members = standing.frame.select("id", "strength", label.alias("label"))
-
-    @cached_property
-    def _ties(self) -> SkewedSide:
-        """Each vertex's ``id`` and ``strength`` beside every neighbour, to join on ``dst``."""
-        arcs = self.arcs.where(F.col("src") != F.col("dst")).withColumnRenamed("src", "id")
-        ties = lookup_join(arcs, self.vertices.select("id", "strength"), "id")
-        return SkewedSide(save(ties).frame, "dst")
-
-    def _appraise(self, members: DataFrame) -> DataFrame:
-        """Each vertex's ``own`` and ``best`` community, and its gain from being in either."""
-        size = self.vertices.size
-        volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
-        placed = SkewedSide(members, "label").join_sized(volumes, size)
-        ties = self._ties.join_sized(placed.selectExpr("id AS dst", "label", "volume"), size)
-        # A row without a neighbour stands for the vertex's own community.
-        options = (
-            union_all([ties, placed])
-            .groupBy("id", "strength", "label", "volume")
-            .agg(sum_or_zero("weight").alias("weight"), F.bool_or(F.isnull("dst")).alias("is_own"))
-        )
-
-        is_own, strength = F.col("is_own"), F.col("strength")
-        others_volume = F.col("volume") - F.when(is_own, strength).otherwise(0)
-        gain = F.col("weight") - strength * others_volume / self.vertices.measures["total"]
-        community = F.struct("volume", F.xxhash64("label"), "label")
-        return options.groupBy("id", "strength").agg(
-            F.max(F.when(is_own, community)).alias("own"),
-            F.max(F.when(is_own, gain)).alias("own_gain"),
-            F.max_by(community, F.struct(gain, is_own, community)).alias("best"),
-            F.max(gain).alias("best_gain"),
-        )
+                return standing.frame if sweep else None
+            placed = standing.frame

@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.workers import ship_package
 from ledgermill.operators.frames import union_all
 from ledgermill.operators.joins import lookup_join
 from ledgermill.storage.scratch import as_table, save
+from ledgermill.storage.shipping import ship_package
 
 _MOST_CHILDREN = 256
 _SAMPLED_PER_CHILD = 32

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import gc
-import io
-import threading
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -18,33 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ledgermill.storage.files import create_file, join_path
-from ledgermill.storage.scratch import fresh_folder
+from ledgermill.storage.shipping import ship_package
 
 Values = TypeVar("Values", pa.Array, pa.RecordBatch)
 
 # Working on text takes many times its size, so it is taken in slices of at most this.
 _SLICE_BYTES = 12 * 2**20
-_PACKAGE_ARCHIVE = "ledgermill-package.zip"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SHIPPING = threading.Lock()
 _CACHES = []
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so they need not install it."""
-    with _SHIPPING:
-        if any(path.endswith(_PACKAGE_ARCHIVE) for path in spark.sparkContext.listFiles):
-            return
-        package, archive = Path(__file__).parents[1], io.BytesIO()
-        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as modules:
-            for module in package.rglob("*.py"):
-                modules.write(module, module.relative_to(package.parent))
-        path = join_path(fresh_folder(spark), _PACKAGE_ARCHIVE)
-        create_file(spark, path, [archive.getvalue()])
-        spark.sparkContext.addPyFile(path)
-
-
 def kept_in_worker(build: Callable) -> Callable:
     """Decorator: a worker remembers the last result until it is given other work.
 
