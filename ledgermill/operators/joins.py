@@ -81,10 +81,12 @@ class SkewedSide:
             raise ValueError(f"The join type must be one of {_JOIN_TYPES}, not {how!r}.")
         if fits_broadcast(self._frame.sparkSession, size):
             return self._frame.join(F.broadcast(right), self._keys, how)
+        # Without the hint Spark may broadcast either side on an estimate. That comes from the size
+        # of compressed files and ignores exploded arrays, so it can be far too low.
         if not self._hot.rows:
-            return self._frame.join(right, self._keys, how)
+            return self._frame.join(right.hint("merge"), self._keys, how)
         every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard")
-        copies = self._with_shard_counts(right).select(*right.columns, every_shard)
+        copies = self._with_shard_counts(right).select(*right.columns, every_shard).hint("merge")
         return self._sharded.join(copies, [*self._keys, "_shard"], how).drop("_shard")
 
     @cached_property

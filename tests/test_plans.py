@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ledgermill.operators.joins import lookup_join
 from ledgermill.plans import loads
 from ledgermill.reports import activity, addresses, contracts, footprint, gas, miners, scam_inflow
-from ledgermill.settings import BROADCAST_BYTES
+from ledgermill.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from ledgermill.sources.tables import TXS
+from ledgermill.storage.scratch import save
 from tests.settings import session_settings
 
 
@@ -89,6 +90,17 @@ def test_only_a_lookup_that_was_measured_to_fit_is_broadcast(spark, plan_of):
         assert "Broadcast" not in plan_of(lookup_join(spark.range(100), wide, "id"))
 
 
+@pytest.mark.parametrize("hot_key_rows", ["50000", "1"])
+def test_a_side_that_only_looks_small_is_not_broadcast(spark, plan_of, hot_key_rows):
+    def exploded(copies: int) -> DataFrame:
+        return spark.range(copies).select(F.explode(F.sequence(F.lit(1), F.lit(5_000))).alias("n"))
+
+    with session_settings(spark, {BROADCAST_BYTES.key: "1000", HOT_KEY_ROWS.key: hot_key_rows}):
+        joined = lookup_join(save(exploded(2)).frame, exploded(1), "n")
+        assert "SortMergeJoin Inner" in plan_of(joined)
+        assert joined.count() == 10_000
+
+
 @pytest.mark.parametrize("report", [activity.monthly_audit_sample, contracts.dormant_contracts])
 def test_the_feed_is_not_scanned_again_after_it_was_reduced(spark, sample_ledger, plan_of, report):
     assert "ledger_txs" not in plan_of(report(spark, sample_ledger))
