address_profiles: total each pair of addresses once

Symptom: Profiling 0.04 GB of transactions shuffled 247 MB, about six times the input.
Evidence: The distinct count of counterparties shuffled every pair from both sides, each with all the running totals: 1,009,296 rows and 111 MB, the largest of the three shuffles.
Fix: Sum both directions into one row per pair first and list its two sides afterwards, so counterparties is a plain count; busy addresses and pairs still collapse before each shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 237 -> 212 s, shuffle 2.55 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 352 -> 235 MB; at 6 GB of input CPU 752 -> 594 s, shuffle 16.08 -> 12.38 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.99 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 310 -> 319 MB; with hot keys, at 1 GB of input CPU 226 -> 178 s, shuffle 2.25 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 386 -> 268 MB.

@@ -65,23 +65,48 @@ def profile_addresses(txs: DataFrame) -> DataFrame:
     """Per address, what it sent and received, with how many others, and when first and last.
 
     Every transaction counts once, as last delivered. A payment to itself counts on both sides.
+    Two addresses share one row of totals, so counting counterparties takes no distinct count.
     """
-    sends, value = F.col("is_sender"), F.col("value")
+
+    def total(as_sender: str, as_recipient: str) -> Column:
+        own = F.when(F.col("is_sender"), F.col(as_sender)).otherwise(F.col(as_recipient))
+        return sum_or_zero(own)
+
     return (
-        list_both_sides(latest_deliveries(txs, *PAYMENT_COLUMNS))
+        list_both_sides(_total_by_pair(latest_deliveries(txs, *PAYMENT_COLUMNS)))
         .groupBy("address")
         .agg(
-            F.count_if(sends).alias("sent_count"),
-            F.count_if(~sends).alias("received_count"),
-            sum_or_zero(F.when(sends, value)).alias("sent_value"),
-            sum_or_zero(F.when(~sends, value)).alias("received_value"),
-            F.count_distinct(F.nullif("other", "address")).alias("counterparties"),
-            F.min("block_timestamp").alias("first_seen"),
-            F.max("block_timestamp").alias("last_seen"),
+            total("forth_count", "back_count").alias("sent_count"),
+            total("back_count", "forth_count").alias("received_count"),
+            total("forth_value", "back_value").alias("sent_value"),
+            total("back_value", "forth_value").alias("received_value"),
+            F.count_if(F.col("other") != F.col("address")).alias("counterparties"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 
 
+def _total_by_pair(txs: DataFrame) -> DataFrame:
+    """Per pair of addresses, what went forth from ``from_address`` to ``to_address``, and back.
+
+    The lesser address is the pair's ``from_address``. If either is null, both stay as they are.
+    """
+    sender, recipient, value = F.col("from_address"), F.col("to_address"), F.col("value")
+    back = F.coalesce(sender > recipient, F.lit(False))
+    return txs.groupBy(
+        F.when(back, recipient).otherwise(sender).alias("from_address"),
+        F.when(back, sender).otherwise(recipient).alias("to_address"),
+    ).agg(
+        F.count_if(~back).alias("forth_count"),
+        F.count_if(back).alias("back_count"),
+        F.sum(F.when(~back, value)).alias("forth_value"),
+        F.sum(F.when(back, value)).alias("back_value"),
+        F.min("block_timestamp").alias("first_seen"),
+        F.max("block_timestamp").alias("last_seen"),
+    )
+
+
 def address_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of every address."""
     return profile_addresses(TXS.read(spark, data_dir))

@@ -82,6 +82,13 @@ def test_copies_of_a_transaction_collapse_before_the_shuffle(spark, sample_ledge
     assert "partial_max_by" in plan and plan.count("ReadSchema") == 1
 
 
+def test_two_addresses_are_shuffled_as_one_pair(spark, sample_ledger, plan_of):
+    plan = plan_of(addresses.address_profiles(spark, sample_ledger))
+    steps = re.findall(r"^\(\d+\) (Exchange|Generate)", plan, re.MULTILINE)
+    assert steps == ["Exchange", "Exchange", "Generate", "Exchange"]
+    assert "count(distinct" not in plan
+
+
 def test_only_a_lookup_that_was_measured_to_fit_is_broadcast(spark, plan_of):
     limits = {BROADCAST_BYTES.key: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, limits):

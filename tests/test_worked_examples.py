@@ -204,6 +204,30 @@ def test_activity_by_day(check):
     check("export_recipient_months", [(*row, text % row) for row in months], ledger_txs=txs)
 
 
+def test_address_profiles_with_nulls_repeats_and_both_directions(check):
+    txs = [
+        *[tx("a", "b", 10**30, 5)] * 2,
+        tx("a", "b", None, None),
+        tx("b", "a", 2, 3),
+        tx("b", "b", 4, 9),
+        tx("a", None, 8, 1),
+        tx(None, "a", 16, 7),
+        tx(None, None, 32, 0),
+        tx("a", "", 64, 6),
+        tx("A", None, None, None),
+        tx("a", "replaced", 128, 99, tx_hash="resent", loaded_at=instant(100)),
+        tx(None, "c", 256, 2, tx_hash="resent", loaded_at=instant(101)),
+    ]
+    profiles = [
+        ("a", 4, 2, 10**30 + 72, 18, 2, 1, 7),
+        ("b", 2, 3, 6, 10**30 + 4, 1, 3, 9),
+        ("c", 0, 1, 0, 256, 0, 2, 2),
+        ("", 0, 1, 0, 64, 1, 6, 6),
+        ("A", 1, 0, 0, 0, 0, None, None),
+    ]
+    check("address_profiles", profiles, ledger_txs=txs)
+
+
 def test_activity_by_month(check):
     txs = [
         *[tx("a", "both", 2, 0, loaded_at=instant(3_600.9))] * 2,
