address_daily_balances: shuffle short keys, not addresses

Symptom: Daily balances over 0.04 GB of transactions shuffled 177 MB, about four times the input.
Evidence: Every row carried 42-character addresses through three shuffles of 90, 50 and 38 MB; all three are needed, since daily totals keep a busy address out of a single task.
Fix: Group by a bigint fingerprint of each address and merge-join the text back at the end, with no broadcast; a count first shows that no two addresses share a fingerprint, and otherwise the text is kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 317 -> 282 s, shuffle 1.77 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.45 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 252 -> 218 MB; at 6 GB of input CPU 922 -> 715 s, shuffle 10.76 -> 6.81 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.68 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 299 -> 278 s, shuffle 1.58 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.41 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 285 -> 218 MB.

@@ -10,6 +10,7 @@ from ledgermill.functions.dates import DAY_SECONDS, utc_day, utc_month
 from ledgermill.functions.numbers import ratio, sum_or_zero
 from ledgermill.operators.joins import lookup_join
 from ledgermill.operators.near_match import Nearness, first_near_match
+from ledgermill.operators.short_keys import ShortKeys
 from ledgermill.sources.feed import (
     PAYMENT_COLUMNS,
     distinct_addresses,
@@ -118,14 +119,16 @@ def track_balances(txs: DataFrame) -> DataFrame:
     Balances start at 0 and leave out fees and rewards, so they may be negative. The running sum
     is taken over daily totals, which gives the busiest address one row per day.
     """
-    transfers = latest_deliveries(txs, *PAYMENT_COLUMNS).where(present(*PAYMENT_COLUMNS))
+    keyed = ShortKeys(txs, ["from_address", "to_address"])
+    transfers = latest_deliveries(keyed.rows, *PAYMENT_COLUMNS).where(present(*PAYMENT_COLUMNS))
     flow = F.when(F.col("is_sender"), -1).otherwise(1) * F.col("value")
-    return (
+    balances = (
         list_both_sides(transfers)
         .groupBy("address", utc_day().alias("day"))
         .agg(F.sum(flow).alias("net_flow"))
         .withColumn("balance", F.sum("net_flow").over(Window.partitionBy("address").orderBy("day")))
     )
+    return keyed.restore(balances, "address")
 
 
 def address_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:

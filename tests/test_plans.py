@@ -89,6 +89,14 @@ def test_two_addresses_are_shuffled_as_one_pair(spark, sample_ledger, plan_of):
     assert "count(distinct" not in plan
 
 
+def test_balances_are_shuffled_without_address_text(spark, sample_ledger, plan_of):
+    plan = plan_of(addresses.address_daily_balances(spark, sample_ledger))
+    keys = re.findall(r"hashpartitioning\(address#\d+(L?)", plan)
+    assert keys == ["L"] * 3, "daily totals, running sum and address list go by a bigint"
+    assert plan.index("xxhash64(from_address") < plan.index("partial_max_by")
+    assert "partial_sum" in plan and "Broadcast" not in plan
+
+
 def test_only_a_lookup_that_was_measured_to_fit_is_broadcast(spark, plan_of):
     limits = {BROADCAST_BYTES.key: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, limits):

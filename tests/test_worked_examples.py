@@ -9,8 +9,10 @@ import hashlib
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermill.catalog import CATALOG
+from ledgermill.operators import short_keys
 from ledgermill.sources.layouts import CONTRACT
 from tests.comparing import assert_rows
 from tests.ledgers import instant, numbered, tx, write_ledger
@@ -29,6 +31,12 @@ def check(spark, tmp_path):
     return run
 
 
+@pytest.fixture(params=["distinct", "colliding"])
+def any_fingerprints(request, monkeypatch):
+    if request.param == "colliding":
+        monkeypatch.setattr(short_keys, "_fingerprint", F.length)
+
+
 def scam(scam_id: str, address: str | None, **fields) -> dict:
     return {"scam_id": scam_id, "address": address, **fields}
 
@@ -228,6 +236,31 @@ def test_address_profiles_with_nulls_repeats_and_both_directions(check):
     check("address_profiles", profiles, ledger_txs=txs)
 
 
+def test_balances_with_nulls_repeats_and_odd_addresses(check, any_fingerprints):
+    txs = [
+        *[tx("a", "A", 10**30, 0)] * 2,
+        tx("A", "", 1, DAY),
+        tx("a", "a", 2, 2 * DAY),
+        tx("a ", "a", 0, 2 * DAY),
+        tx(None, "a", 4, 0),
+        tx("a", None, 8, 0),
+        tx("a", "no value", None, 0),
+        tx("a", "no time", 16, None),
+        tx("a", "replaced", 32, 0, tx_hash="resent", loaded_at=instant(1)),
+        tx("a", None, 32, 0, tx_hash="resent", loaded_at=instant(2)),
+    ]
+    days = [
+        ("a", 1, -(10**30), -(10**30)),
+        ("a", 3, 0, -(10**30)),
+        ("A", 1, 10**30, 10**30),
+        ("A", 2, -1, 10**30 - 1),
+        ("", 2, 1, 1),
+        ("a ", 3, 0, 0),
+    ]
+    balances = [(address, date(1970, 1, day), *figures) for address, day, *figures in days]
+    check("address_daily_balances", balances, ledger_txs=txs)
+
+
 def test_activity_by_month(check):
     txs = [
         *[tx("a", "both", 2, 0, loaded_at=instant(3_600.9))] * 2,
