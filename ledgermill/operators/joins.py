stream_tx_block_match: drop repeated transactions once

Symptom: Matching 0.05 GB of transactions and blocks wrote 168 MB of shuffle and read 146 MB.
Evidence: Every transaction was shuffled twice just to drop repeats: 61 MB on arrival, and 85 MB again with its block's header attached.
Fix: Drop repeats once, before headers are attached and within the join's own shuffle unless it broadcasts or a block is hot; one left join then tells early, new and late rows apart, and only late ones are compared with stored matches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 544 -> 415 s, shuffle 2.52 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 303 -> 152 MB; at 6 GB of input CPU 1270 -> 1036 s, shuffle 17.43 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.78 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 187 MB; with hot keys, at 1 GB of input CPU 353 -> 395 s, shuffle 2.52 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 303 -> 152 MB.

@@ -89,6 +89,11 @@ class SkewedSide:
         copies = self._with_shard_counts(right).select(*right.columns, every_shard).hint("merge")
         return self._sharded.join(copies, [*self._keys, "_shard"], how).drop("_shard")
 
+    @property
+    def has_hot_keys(self) -> bool:
+        """True if some key has too many rows for one task."""
+        return self._hot.rows > 0
+
     @cached_property
     def _hot(self) -> Saved:
         return hot_keys(self._counted_on, self._keys, self._rows_per_task)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import present
 from ledgermill.operators.frames import union_all
-from ledgermill.operators.joins import SkewedSide, lookup_join
+from ledgermill.operators.joins import SkewedSide, fits_broadcast, lookup_join
+from ledgermill.operators.ranking import latest_per_key
 from ledgermill.sources.tables import BLOCKS, TXS
 from ledgermill.storage.batch_log import BatchLog
 from ledgermill.storage.files import join_path
@@ -17,7 +18,8 @@ from ledgermill.streaming.repeats import not_yet_stored
 from ledgermill.streaming.running import for_each_batch, run_streams
 
 _PLACEMENT = ["tx_hash", "block_hash"]
-_HEADER = ["block_hash", "block_number", "miner", "block_timestamp"]
+_BLOCK_FIELDS = ["block_number", "miner", "block_timestamp"]
+_HEADER = ["block_hash", *_BLOCK_FIELDS]
 
 
 def both_feeds(txs: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -49,24 +51,53 @@ class BlockMatches:
         log = self._log
         if log.has_batch(batch_id):
             return
-        arrived = checkpoint(batch.distinct())
+        arrived = checkpoint(batch)
         txs = arrived.where(present("tx_hash")).select(_PLACEMENT)
         wanted = arrived.select("block_hash").distinct()
         known = save(log.near("blocks", wanted).join(wanted, "block_hash", "left_semi")).frame
-        blocks = arrived.where(F.isnull("tx_hash")).select(_HEADER)
-        new = save(blocks.join(known, "block_hash", "left_anti"))
-
-        by_block, headers = SkewedSide(txs, "block_hash"), save(known.union(new.frame))
-        released = lookup_join(log.near("early", new.frame), new, "block_hash")
-        matches = by_block.join(headers).unionByName(released)
+        new = save(_list_blocks(arrived).join(known, "block_hash", "left_anti"))
+
+        waiting = log.near("early", new.frame)
+        released = checkpoint(lookup_join(waiting, new, "block_hash", "left_semi"))
+        placed = checkpoint(_attach_blocks(txs.unionByName(released), known, new.frame))
+        # Only a transaction that comes later than its block can have been matched before.
+        is_new = F.col("is_new")
+        late = not_yet_stored(placed.where(~is_new).drop("is_new"), _PLACEMENT, log, "matched")
         tables = {
-            "matched": not_yet_stored(matches, _PLACEMENT, log, "matched"),
+            "matched": placed.where(is_new).drop("is_new").unionByName(late),
             "blocks": new.frame,
-            "early": by_block.join(headers, "left_anti"),
+            "early": placed.where(is_new.isNull()).select(_PLACEMENT),
         }
         log.append(batch_id, tables)
 
 
+def _list_blocks(arrived: DataFrame) -> DataFrame:
+    """One header per block. Its number tells a block from a transaction that lacks its hash."""
+    blocks = arrived.where(F.isnull("tx_hash"))
+    return latest_per_key(blocks, ["block_hash"], "block_number", _BLOCK_FIELDS)
+
+
+def _attach_blocks(txs: DataFrame, known: DataFrame, new: DataFrame) -> DataFrame:
+    """Each placement once, with its header and whether the block ``is_new``; null if it is absent.
+
+    If the join has to shuffle whole blocks, repeats are dropped in that same shuffle. If it
+    broadcasts the headers or splits a hot block, they are dropped first, while rows are narrow.
+    """
+    known = known.withColumn("is_new", F.lit(False))
+    headers = save(known.union(new.withColumn("is_new", F.lit(True))))
+    by_block = SkewedSide(_distinct_within_blocks(txs), "block_hash", counted_on=txs)
+    if fits_broadcast(txs.sparkSession, headers.size) or by_block.has_hot_keys:
+        by_block = SkewedSide(txs.distinct(), "block_hash", counted_on=txs)
+    return by_block.join(headers, "left")
+
+
+def _distinct_within_blocks(txs: DataFrame) -> DataFrame:
+    """Like ``distinct``, but it leaves the rows partitioned and sorted by block."""
+    previous = F.lag("tx_hash").over(Window.partitionBy("block_hash").orderBy("tx_hash"))
+    marked = txs.withColumn("is_repeat", F.col("tx_hash").eqNullSafe(previous))
+    return marked.where(~F.col("is_repeat")).select(_PLACEMENT)
+
+
 def stream_tx_block_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
@@ -10,12 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgermill.catalog import CATALOG
-from ledgermill.settings import STREAM_BATCH_BYTES
+from ledgermill.settings import BROADCAST_BYTES, STREAM_BATCH_BYTES
 from ledgermill.sources.tables import TXS
 from ledgermill.statements import statement
 from ledgermill.storage import versions
 from ledgermill.storage.keyed_table import read_keyed_table
-from ledgermill.streaming import events, repeats, sessions, totals
+from ledgermill.storage.scratch import checkpoint
+from ledgermill.streaming import block_match, events, repeats, sessions, totals
 from ledgermill.streaming.repeats import DistinctTable
 from ledgermill.streaming.running import run_streams
 from tests.awkward_ledger import awkward_tables
@@ -84,6 +86,77 @@ def test_masses_of_copies_are_thinned_out_before_the_shuffle(spark, tmp_path, mo
     assert_rows(table.read().select("to_address"), [(None,), ("b",), ("",)])
 
 
+@pytest.fixture
+def tx_shuffles(monkeypatch, capsys) -> list[tuple[str, str]]:
+    """The columns and keys of each shuffle that brings arriving transactions to their blocks."""
+    found = []
+
+    def note_shuffles(frame):
+        frame.explain("formatted")
+        plan = capsys.readouterr().out
+        if "Scan parquet" not in plan:
+            found.extend(re.findall(r"\) Exchange\nInput (.*tx_hash.*)\nArguments: (.*)", plan))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(block_match, "checkpoint", note_shuffles)
+    return found
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_transactions_of_a_new_block_are_shuffled_once(
+    spark, tmp_path, monkeypatch, tx_shuffles, broadcast_bytes
+):
+    looked_up = []
+
+    def note_lookups(rows, *arguments):
+        looked_up.extend(rows_of(rows.select("tx_hash")))
+        return repeats.not_yet_stored(rows, *arguments)
+
+    monkeypatch.setattr(block_match, "not_yet_stored", note_lookups)
+    for number, placements in enumerate([{"t0": "b0"}, {"t1": "b1", "late": "b0"}]):
+        txs = [{"tx_hash": name, "block_hash": block} for name, block in placements.items()]
+        deliver(tmp_path, "ledger_txs", txs * 2)
+        deliver(tmp_path, "ledger_blocks", [{"block_hash": f"b{number}", "block_number": number}])
+        with session_settings(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
+            matches = block_match.stream_tx_block_match(spark, str(tmp_path), f"{tmp_path}/out")
+        assert len(tx_shuffles) == number + 1
+    assert not any("miner" in columns for columns, _ in tx_shuffles)
+    assert looked_up == [("late",)]
+    assert_rows(matches.select("tx_hash", "block_number"), [("t0", 0), ("t1", 1), ("late", 0)])
+
+
+def test_a_hot_block_is_not_gathered_in_one_task(spark, tmp_path, tx_shuffles, as_if_large):
+    txs = [tx("a", "b") for _ in range(20)] + [tx("a", "b")] * 1_000
+    blocks = [{"block_hash": "0xb0", "block_number": 0}]
+    ledger = write_ledger(tmp_path, ledger_txs=txs, ledger_blocks=blocks)
+    assert block_match.stream_tx_block_match(spark, ledger).count() == 21
+    assert tx_shuffles and all(re.search("tx_hash|_shard", keys) for _, keys in tx_shuffles)
+
+
+def test_matches_with_nulls_repeats_and_late_blocks(spark, tmp_path, at_any_size):
+    def arrive(placements: list[tuple], *headers: tuple) -> list[tuple]:
+        txs = [{"tx_hash": name, "block_hash": block} for name, block in placements]
+        fields = ("block_hash", "block_number", "miner", "block_timestamp")
+        deliver(tmp_path, "ledger_txs", txs)
+        deliver(tmp_path, "ledger_blocks", [dict(zip(fields, header)) for header in headers])
+        return rows_of(block_match.stream_tx_block_match(spark, str(tmp_path), f"{tmp_path}/out"))
+
+    full, bare, unnamed = ("b", 1, "m", 10), ("bare", None, None, None), ("", 2, "", 0)
+    first = [("t", "b"), ("t", "bare"), ("", ""), ("t", None), ("t", "never"), (None, "implied")]
+    matched = [("t", *full)]
+    assert_rows(arrive(first * 10, full, full, (None, 3, "m", 30)), matched)
+    assert_rows(arrive(first), matched)
+    matched += [("t", *bare), ("", *unnamed), ("u", *full), ("u", "implied", None, None, None)]
+    last = [("t", "b"), ("t", "bare"), ("u", "b"), ("u", "b"), ("u", "implied")]
+    assert_rows(arrive(last, full, bare, unnamed), matched)
+
+
+def test_a_block_in_two_versions_matches_once(spark, tmp_path, at_any_size):
+    blocks = [{"block_hash": "0xb0", "block_number": 0, "miner": miner} for miner in ("m", None)]
+    ledger = write_ledger(tmp_path, ledger_txs=[tx("a", "b")], ledger_blocks=blocks)
+    assert block_match.stream_tx_block_match(spark, ledger).count() == 1
+
+
 def test_only_contracts_are_kept_and_the_top_ten_is_stored(spark, tmp_path):
     deliver(tmp_path, "ledger_contracts", [{"address": f"c{n:02}"} for n in range(12)])
     for txs in ([tx("a", f"c{n:02}", n) for n in range(20)], [tx("a", "c01", 1)]):
