stream_tx_block_match: skip lookups in an empty log

Symptom: A stream's first batch wrote shuffle data that nothing read: 70 MB written against 63 MB read for 0.05 GB of input.
Evidence: Spark does not know that a scan of no files is empty, so it shuffled the batch's side of each lookup before dropping the join; the plans held 5 exchanges.
Fix: A lookup in a log without any batch now returns a table that is known to be empty, so those joins are removed while planning.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 544 -> 415 s, shuffle 2.52 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 303 -> 152 MB; at 6 GB of input CPU 1270 -> 1036 s, shuffle 17.43 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.78 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 187 MB; with hot keys, at 1 GB of input CPU 353 -> 395 s, shuffle 2.52 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 303 -> 152 MB.

@@ -43,7 +43,8 @@ class BatchLog:
         """At least those rows of a table that share their locator with one of the given rows."""
         stored, locator = self.read(table), F.col(self._locator)
         if not self._folder.versions:
-            return stored
+            # Spark drops a join with a table known to be empty, but not with a scan of no files.
+            return stored.limit(0)
         values = rows.select(locator).distinct().take(_MOST_PUSHED_VALUES + 1)
         if len(values) <= _MOST_PUSHED_VALUES:
             wanted = locator.isin([value for (value,) in values if value is not None])

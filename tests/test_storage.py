@@ -109,3 +109,12 @@ def test_a_batch_log_stays_in_few_folders_and_pushes_lookups_down(
     assert_rows(few, [(7,), (4_007,)])
     few.explain("formatted")
     assert "In(id" in capsys.readouterr().out
+
+
+def test_a_lookup_in_an_empty_batch_log_shuffles_nothing(spark, tmp_path, capsys, as_if_large):
+    rows = spark.range(5)
+    stored = BatchLog(spark, str(tmp_path), {"rows": rows.schema}, "id").near("rows", rows)
+    found, lacking = stored.join(rows, "id", "left_semi"), rows.join(stored, "id", "left_anti")
+    found.union(lacking).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert (found.count(), lacking.count()) == (0, 5)
